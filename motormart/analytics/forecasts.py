@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from motormart.analytics.values import WITHOUT_VEHICLE, month_start_values
 from motormart.functions.dates import index_to_month_key
@@ -12,8 +13,8 @@ from motormart.operators.frames import summarize
 from motormart.register.counts import code_list
 
 MIN_HISTORY_MONTHS = 24
-# A price that seems to move by more than this, in logarithms, within a month was mistyped.
-_MAX_MONTHLY_MOVE = 1.0
+# A price this many times above or below its series' median was mistyped, and is not learnt from.
+_TYPING_ERROR = 20
 
 # Dealers push registrations through from this day of the month on.
 MONTH_END_FROM = 27
@@ -25,59 +26,78 @@ _PRIOR_REGISTRATIONS = 10
 def backtest_commodities(fact: DataFrame, indicators: DataFrame, last_month: date, horizon: int = 3) -> DataFrame:
     """Forecast each commodity series for the months after ``last_month``, beside what really happened.
 
-    The last known price is carried forward by the move that its commodity typically makes in each month
-    of the year, learnt from all areas together.
+    The model is an autoregression with seasons. A price's ``gap`` is its logarithmic distance from its
+    series' mean. Next month's gap is a share of this month's, plus a push that depends on the month of
+    the year. Share and pushes are learnt per commodity, from all areas together.
     """
     cutoff = last_month.year * 12 + last_month.month - 1
-    prices = month_start_values(fact.where(f"{WITHOUT_VEHICLE} AND obs_value > 0"), indicators, "feed = 'commodity'")
+    positive = fact.where(f"{WITHOUT_VEHICLE} AND obs_value > 0")
+    timeline = "PARTITION BY indicator_id ORDER BY month, value_id"
+    whole_series = f"OVER ({timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    prices = (
+        month_start_values(positive, indicators, "feed = 'commodity'")
+        .selectExpr("*", f"IF(month <= {cutoff}, ln(obs_value), NULL) AS learnt")
+        .selectExpr("*", f"IF(abs(learnt - median(learnt) OVER (PARTITION BY indicator_id)) < ln({_TYPING_ERROR}), learnt, NULL) AS trusted")
+        .selectExpr("*", f"avg(trusted) {whole_series} AS level", f"IF(lag(month) OVER ({timeline}) = month - 1, lag(trusted) OVER ({timeline}), NULL) AS before")
+        .selectExpr("*", "trusted - level AS gap", "before - level AS gap_before")
+    )
     actuals = ", ".join(f"max(obs_value) FILTER (WHERE month = {cutoff + step})" for step in range(1, horizon + 1))
-    learning = f"FILTER (WHERE month <= {cutoff})"
     series = summarize(
         prices,
         ["indicator_id", "indicator_no"],
-        f"count(*) {learning} AS history_count",
-        f"max(month) {learning} AS last_month",
-        f"max_by(obs_value, month) {learning} AS last_known",
+        "count(learnt) AS history_count",
+        "max_by(obs_value, month) FILTER (WHERE learnt IS NOT NULL) AS last_known",
+        "max(struct(month, level, gap)) FILTER (WHERE gap IS NOT NULL) AS origin",
         f"array({actuals}) AS actuals",
     ).where(f"history_count >= {MIN_HISTORY_MONTHS}")
     return (
-        series.join(_typical_moves(prices.where(f"month <= {cutoff}")), "indicator_no", "left")
+        series.join(_commodity_models(prices), "indicator_no", "left")
         .selectExpr("*", "posexplode(actuals) AS (step, actual)")
         .withColumn("date_key", index_to_month_key(f"{cutoff + 1} + step") * 100 + 1)
         .selectExpr(
-            "indicator_id",
-            "date_key",
-            "history_count",
-            "last_known",
-            "actual",
-            f"""last_known * exp(aggregate(
-                    sequence(last_month + 1, {cutoff + 1} + step), 0D, (move, month) -> move + coalesce(moves[month % 12], 0D)
-                )) AS forecast""",
+            *("indicator_id", "date_key", "history_count", "last_known", "actual"),
+            f"""coalesce(
+                    exp(origin.level + aggregate(
+                        sequence(origin.month + 1, {cutoff + 1} + step),
+                        origin.gap,
+                        (gap, month) -> share * gap + coalesce(pushes[month % 12], 0D))),
+                    last_known) AS forecast""",
         )
     )
 
 
-def _typical_moves(history: DataFrame) -> DataFrame:
-    """Per commodity, the map ``moves`` from month of the year to its mean logarithmic price change.
+def _commodity_models(prices: DataFrame) -> DataFrame:
+    """Per commodity, the least-squares ``share`` and the map ``pushes`` by month of the year.
 
-    A mean is shrunk by its own noise, so without a clear pattern the forecast is the last known price.
+    Measuring gaps from a short series' own mean understates the share, which Kendall's correction of
+    (1 + 3 share) / length makes up for.
     """
-    timeline = "OVER (PARTITION BY indicator_id ORDER BY month, value_id)"
-    moves = history.selectExpr(
-        "indicator_no",
-        "month % 12 AS season",
-        f"IF(lag(month) {timeline} = month - 1, ln(obs_value) - ln(lag(obs_value) {timeline}), NULL) AS move",
-    ).where(f"abs(move) <= {_MAX_MONTHLY_MOVE}")
-    # Sums of decimals, unlike sums of doubles, do not depend on the order in which tasks finish.
+
+    def mean(value: str) -> str:
+        # Sums of decimals, unlike sums of doubles, do not depend on the order in which tasks finish.
+        return f"DOUBLE(sum(CAST({value} AS DECIMAL(28, 12)))) / count(*)"
+
+    pairs = prices.selectExpr("*", "count(gap) OVER (PARTITION BY indicator_id) AS length").dropna(subset=["gap", "gap_before"])
     seasons = summarize(
-        moves,
-        ["indicator_no", "season"],
+        pairs,
+        ["indicator_no", F.expr("month % 12 AS season")],
         "count(*) AS n",
-        "DOUBLE(sum(CAST(move AS DECIMAL(13, 12)))) / count(*) AS mean",
-        "DOUBLE(sum(CAST(move * move AS DECIMAL(13, 12)))) / count(*) AS mean_square",
-    ).selectExpr("*", "try_divide(greatest(mean_square - mean * mean, 0), (n - 1) * mean * mean) AS noise_share")
+        "sum(length) AS lengths",
+        f"{mean('gap_before')} AS x",
+        f"{mean('gap')} AS y",
+        f"{mean('gap_before * gap_before')} AS xx",
+        f"{mean('gap_before * gap')} AS xy",
+    )
     return summarize(
-        seasons, ["indicator_no"], "map_from_entries(collect_list((season, IF(noise_share < 1, mean * (1 - noise_share), 0)))) AS moves"
+        seasons,
+        ["indicator_no"],
+        f"try_divide({mean('n * (xy - x * y)')}, {mean('n * (xx - x * x)')}) AS slope",
+        "sum(lengths) / sum(n) AS length",
+        "collect_list(struct(season, x, y)) AS seasons",
+    ).selectExpr(
+        "indicator_no",
+        "greatest(0, least(1, slope + (1 + 3 * slope) / length)) AS share",
+        "map_from_entries(transform(seasons, s -> (s.season, s.y - share * s.x))) AS pushes",
     )
 
 
