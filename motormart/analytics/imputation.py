@@ -34,15 +34,19 @@ def predict_drives(approvals: DataFrame, code_lists: DataFrame) -> DataFrame:
                   regexp_replace(approval_code, '-[^-]*+$', '') AS family, fuel, label) AS profile""",
     )
     profiles = materialize(summarize(known, ["profile"], "count(*) AS approvals").selectExpr("*", "profile.*"))
-    return known.join(_predictions(profiles), "profile").selectExpr(
+    return known.join(_predictions(profiles), "profile", "left").selectExpr(
         "approval_code", "profile.label AS known_power_code", "predicted_power_code"
     )
 
 
 def _label_counts(profiles: DataFrame, name: str, *level: str) -> DataFrame:
-    """Per value of ``level``, the map ``name`` from label to approvals; the fuel list bounds its size."""
+    """Per value of ``level``, the struct ``name``: its labelled approvals in ``total`` and as the map ``by_label``.
+
+    The fuel list bounds the size of the map.
+    """
     counts = summarize(profiles.where("label IS NOT NULL"), [*level, "label"], "sum(approvals) AS approvals")
-    return summarize(counts, level, f"map_from_entries(collect_list((label, approvals))) AS {name}")
+    by_label = "map_from_entries(collect_list((label, approvals)))"
+    return summarize(counts, level, f"struct(sum(approvals) AS total, {by_label} AS by_label) AS {name}")
 
 
 def _predictions(profiles: DataFrame) -> DataFrame:
@@ -51,16 +55,18 @@ def _predictions(profiles: DataFrame) -> DataFrame:
         counted = counted.join(_label_counts(profiles, f"in_{level}", level), level, "left")
 
     def others(counts: str) -> str:
-        return f"(coalesce({counts}[drive], 0) - INT(label <=> drive))"
+        return f"(coalesce({counts}.by_label[drive], 0) - is_own)"
 
     def all_others(counts: str) -> str:
-        return f"(coalesce(aggregate(map_values({counts}), 0L, (a, b) -> a + b), 0) - INT(label IS NOT NULL))"
+        return f"(coalesce({counts}.total, 0) - INT(label IS NOT NULL))"
 
-    overall_share = f"{others('in_all')} / {all_others('in_all')}"
-    maker_share = f"({others('in_maker')} + {overall_share}) / ({all_others('in_maker')} + 1)"
-    burns_fuel = f"IF(fuel = '', 1D, ({others('in_fuel')} + {_UNSEEN}D) / ({others('in_all')} + 1))"
-    score = f"({others('in_family')} + {maker_share}) * {burns_fuel}"
-    candidates = f"filter(map_keys(in_all), drive -> {others('in_all')} > 0)"
-    return counted.selectExpr(
-        "profile", f"array_min(transform({candidates}, drive -> struct(-({score}) AS loss, drive))).drive AS predicted_power_code"
+    candidates = (
+        counted.selectExpr("*", "explode(in_all.by_label) AS (drive, everywhere)")
+        .selectExpr("*", "INT(label <=> drive) AS is_own")
+        .where("everywhere > is_own")
     )
+    overall_share = f"(everywhere - is_own) / {all_others('in_all')}"
+    maker_share = f"({others('in_maker')} + {overall_share}) / ({all_others('in_maker')} + 1)"
+    burns_fuel = f"IF(fuel = '', 1D, ({others('in_fuel')} + {_UNSEEN}D) / (everywhere - is_own + 1))"
+    loss = f"-({others('in_family')} + {maker_share}) * {burns_fuel}"
+    return summarize(candidates, ["profile"], f"min(struct({loss} AS loss, drive)).drive AS predicted_power_code")

@@ -48,17 +48,12 @@ def demand_correlation(fact: DataFrame, monthly_cars: DataFrame) -> DataFrame:
     ``monthly_cars`` has at most a row per month of the calendar, and is broadcast.
     """
     demand = monthly_cars.select(month_key("month").alias("month_key"), "registrations")
-    means = summarize(
-        fact.where(is_finite("obs_value")),
-        [*SERIES_KEY, F.expr("INT(date_key DIV 100) AS month_key")],
-        steady_mean("obs_value").alias("value"),
+    values = fact.where(is_finite("obs_value")).selectExpr("*", "INT(date_key DIV 100) AS month_key")
+    months = summarize(
+        values.join(F.broadcast(demand), "month_key"), [*SERIES_KEY, "month_key", "registrations"], steady_mean("obs_value").alias("value")
     )
-    return summarize(
-        means.join(F.broadcast(demand), "month_key"),
-        SERIES_KEY,
-        "count(*) AS month_count",
-        correlation("registrations", "value").alias("correlation"),
-    ).where(f"month_count >= {MIN_MONTHS}")
+    series = summarize(months, SERIES_KEY, "count(*) AS month_count", correlation("registrations", "value").alias("correlation"))
+    return series.where(f"month_count >= {MIN_MONTHS}")
 
 
 def energy_pass_through(fact: DataFrame, indicators: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from motormart.sources.inputs import Inputs, MissingInputError
 from motormart.storage.store import FORMATS, MissingTableError, Store
 from motormart.streaming import commodities, deliveries, indicators, registrations, reports
 from motormart.streaming.folding import StreamSettings
-from motormart.warehouse.exports import ExportError
+from motormart.warehouse.exports import ExportError, ExportStyle
 from motormart.warehouse.integrity import IntegrityError
 
 JOBS = {
@@ -27,6 +27,7 @@ JOBS = {
     "refresh": refresh.refresh,
     "load-series": loads.load_macro_series,
     "add-unseen": loads.add_unseen_macro_figures,
+    "load-files": loads.load_delivered_files,
     "load-registrations": loads.load_registrations,
     "backfill-reports": loads.backfill_reports,
     "correct": maintenance.correct,
@@ -67,8 +68,11 @@ _OPTIONS = {
     "last_run": {"--last-run": {**_DAY, "help": "recount only the days touched since this date"}},
     "cutoff": {"--cutoff": {**_DAY, "required": True, "help": "last day to keep"}},
     "variant": {"--macro-from": {"choices": _VARIANTS, "default": "series", "help": "default: %(default)s"}},
-    "file_format": {"--format": {"choices": FORMATS, "default": "parquet", "help": "default: %(default)s"}},
-    "as_text": {"--typed": {"action": "store_true", "help": "keep column types instead of writing text"}},
+    "style": {
+        "--format": {"choices": FORMATS, "default": "parquet", "help": "default: %(default)s"},
+        "--typed": {"action": "store_true", "help": "keep column types instead of writing text"},
+        "--null-text": {"help": "write this word for a null in a text column"},
+    },
     "sheets": {"--sheet": {"action": "append", "help": "name, or position from 0, of a sheet to open; repeatable"}},
     "skip_rows": {"--skip-rows": {"type": int, "default": 0, "help": "rows to leave out at the top of each sheet"}},
     "settings": {
@@ -131,10 +135,8 @@ def _argument(name: str, spark: SparkSession, options: argparse.Namespace) -> ob
             return key_of(options.cutoff)
         case "variant":
             return _VARIANTS[options.macro_from]
-        case "file_format":
-            return options.format
-        case "as_text":
-            return not options.typed
+        case "style":
+            return ExportStyle(options.format, not options.typed, options.null_text)
         case "sheets":
             return options.sheet and [int(sheet) if sheet.isdecimal() else sheet for sheet in options.sheet]
         case "settings":

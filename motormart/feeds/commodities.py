@@ -9,7 +9,8 @@ from motormart.feeds.screening import PERIOD_PROBLEM, Normalized, as_rejects, sc
 from motormart.feeds.series import as_observations, winning_lines
 from motormart.functions.dates import date_key, period_start
 from motormart.functions.numbers import to_cents
-from motormart.operators.frames import summarize, with_computed
+from motormart.operators.frames import conform, greatest_per_key, summarize, with_computed
+from motormart.schemas import OBSERVATIONS
 from motormart.sources.csv_files import read_csv_files
 
 # The first year for which the panel is requested.
@@ -44,11 +45,21 @@ def normalize_prices(prices: DataFrame, indicators: DataFrame, years: tuple[int,
     )
 
 
+def _panel_slice(prices: DataFrame, years: tuple[int, int]) -> DataFrame:
+    dated = with_computed(prices.where(_MONTHLY_DOLLARS), first_day=period_start("time_period"))
+    return dated.where(f"year(first_day) BETWEEN {years[0]} AND {years[1]}")
+
+
+def slice_panel(prices: DataFrame, indicators: DataFrame, years: tuple[int, int]) -> DataFrame:
+    """The raw monthly dollar lines of the wanted commodities in a range of years, each once."""
+    wanted = _panel_slice(prices, years).join(_wanted(indicators), _COMMODITY, "left_semi")
+    return wanted.select("line_id", "fetched_at", *_COMMODITY, "time_period", "obs_value").distinct()
+
+
 def availability(prices: DataFrame, indicators: DataFrame, years: tuple[int, int]) -> DataFrame:
     """Which wanted commodities the monthly dollar panel offers in a range of years, and for what periods."""
-    dated = with_computed(prices.where(_MONTHLY_DOLLARS), first_day=period_start("time_period"))
     offered = summarize(
-        dated.where(f"year(first_day) BETWEEN {years[0]} AND {years[1]}"),
+        _panel_slice(prices, years),
         _COMMODITY,
         "count(DISTINCT first_day) AS periods",
         date_key(F.min("first_day")).alias("first_date_key"),
@@ -65,5 +76,12 @@ def read_price_files(landed: DataFrame, indicators: DataFrame) -> tuple[DataFram
         .join(_wanted(indicators), _COMMODITY, "left")
         .withColumn("reason", F.expr("coalesce(problem, IF(indicator_id IS NULL, 'unmapped', reason))"))
     )
-    rows = judged.where("reason IS NULL").selectExpr("file_id", "indicator_id", "commodity", "date_key", "number AS obs_value")
+    rows = judged.where("reason IS NULL").selectExpr("file_id", "record_no", "indicator_id", "commodity", "date_key", "number AS obs_value")
     return rows, as_rejects(judged, "'commodity_csv'", ["file_id", "record_no", *_CSV_COLUMNS.values()])
+
+
+def normalize_price_files(landed: DataFrame, indicators: DataFrame) -> Normalized:
+    """Hand-downloaded prices as observations in whole cents; the last record of the newest file wins."""
+    rows, rejects = read_price_files(landed, indicators)
+    winners = greatest_per_key(rows, ["indicator_id", "date_key"], ["file_id", "record_no"])
+    return Normalized(conform(winners.withColumn("obs_value", to_cents("obs_value")), OBSERVATIONS), rejects)

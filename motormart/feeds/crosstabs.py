@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motormart.feeds.screening import NOT_AVAILABLE
+from motormart.feeds.screening import is_not_available
 from motormart.feeds.series import normalize_macro
-from motormart.feeds.sheets import CROSSTAB_ROUTE, DATA_SHEET, UNLABELLED_CROSSTAB, Layout, normalize_sheets, under_header
+from motormart.feeds.sheets import CROSSTAB_ROUTE, DATA_SHEET, UNLABELLED_CROSSTAB, Layout, normalize_sheets, under_header, unpivot
 from motormart.functions.dates import period_start, quarter_last_month
 from motormart.functions.text import trimmed
+from motormart.operators.frames import with_computed
 
 
 @dataclass(frozen=True)
@@ -63,11 +64,9 @@ def crosstab_cells(*feeds: str, quarter_anchor: str = "end") -> Layout:
         return F.struct(position.alias("position"), heading.alias("raw_period"), day.alias("day"))
 
     def read_header(headers: DataFrame) -> DataFrame:
-        first = by_feed(lambda table: table.label_columns)
-        last = f"size(cells) - 1 - {by_feed(lambda table: table.trailing_columns)}"
-        return headers.withColumn("columns", F.transform("cells", column)).withColumn(
-            "columns", F.expr(f"filter(columns, c -> c.position >= {first} AND c.position <= {last})")
-        )
+        labels, trailing = by_feed(lambda table: table.label_columns), by_feed(lambda table: table.trailing_columns)
+        figures = F.expr(f"greatest(size(cells) - {labels} - {trailing}, 0)")
+        return with_computed(headers, columns=F.slice(F.transform("cells", column), F.expr(f"{labels} + 1"), figures))
 
     def layout(rows: DataFrame) -> DataFrame:
         sheets = rows.where(F.col("feed").isin(*tables)).where(f"sheet = '{DATA_SHEET}'")
@@ -77,8 +76,8 @@ def crosstab_cells(*feeds: str, quarter_anchor: str = "end") -> Layout:
             if table.second_label:
                 exempt = F.expr(f"feed != '{feed}' OR row_idx = {table.header_row}")
                 sheets = sheets.where(exempt | (trimmed(F.get("cells", 1)) == table.second_label))
-        cells = under_header(sheets, by_feed(lambda table: table.header_row), read_header)
-        return _published(cells.withColumn("label", trimmed(F.get("cells", 0))))
+        data = under_header(sheets, by_feed(lambda table: table.header_row), read_header)
+        return _published(unpivot(with_computed(data, label=trimmed(F.get("cells", 0)))))
 
     return layout
 
@@ -93,8 +92,7 @@ def confidence_cells(rows: DataFrame) -> DataFrame:
 
 def _published(cells: DataFrame) -> DataFrame:
     """Route the cells, leaving out figures marked as not available: that is normal here, not an error."""
-    available = ~trimmed("raw_value").eqNullSafe(NOT_AVAILABLE)
-    return cells.where(available).selectExpr("*", f"'{CROSSTAB_ROUTE}' || feed AS route")
+    return cells.where(~is_not_available("raw_value")).selectExpr("*", f"'{CROSSTAB_ROUTE}' || feed AS route")
 
 
 def compare_with_series(rows: DataFrame, lines: DataFrame, indicators: DataFrame) -> DataFrame:

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from motormart.feeds.sheets import DATA_SHEET, labelled_columns, under_header
-from motormart.functions.dates import calendar_day
-from motormart.functions.text import matches, trimmed
+from motormart.feeds.sheets import DATA_SHEET, labelled_columns, under_header, unpivot
+from motormart.functions.dates import keyed_day
 from motormart.operators.frames import with_computed
 
 HEADER_ROW = 1
@@ -18,16 +16,7 @@ DATE_HEADING = "idData"
 def freight_cells(rows: DataFrame) -> DataFrame:
     """The layout of the freight sheet. Columns are found by heading, so their order does not matter."""
     sheets = rows.where(f"feed = 'freight' AND sheet = '{DATA_SHEET}'")
-    cells = under_header(sheets, str(HEADER_ROW), _read_header).selectExpr(
-        "*", "'freight' AS route", "get(cells, date_position) AS raw_period"
-    )
-    digits = trimmed("raw_period")
-    keyed = with_computed(cells, sheet_key=F.when(matches(digits, "[0-9]{8}"), digits.try_cast("int")))
-    return keyed.withColumn("day", calendar_day("sheet_key"))
-
-
-def _read_header(headers: DataFrame) -> DataFrame:
-    date_position = f"INT(array_position(columns.label, '{DATE_HEADING}')) - 1 AS date_position"
-    return labelled_columns(headers).withColumn(
-        "columns", F.expr(f"transform(columns, c -> struct(c.position, c.label, {date_position}))")
+    weeks = under_header(sheets, str(HEADER_ROW), labelled_columns).selectExpr(
+        "*", "'freight' AS route", f"get(cells, INT(array_position(columns.label, '{DATE_HEADING}')) - 1) AS raw_period"
     )
+    return unpivot(with_computed(weeks, day=keyed_day("raw_period")))

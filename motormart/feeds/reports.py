@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motormart.feeds.sheets import Layout, labelled_columns, report_month, under_header
-from motormart.functions.dates import month_number
+from motormart.feeds.sheets import Layout, labelled_columns, report_month, under_header, unpivot
+from motormart.functions.dates import month_number, sql_date
 from motormart.functions.text import is_blank, trimmed
 from motormart.operators.frames import greatest_per_key, summarize, with_computed
 from motormart.periods import LOOKBACK_MONTHS, PRICE_LAG_MONTHS, REPORT_LAG_MONTHS
@@ -48,14 +48,15 @@ MONTH_COLUMNS = 12
 
 def price_cells(rows: DataFrame) -> DataFrame:
     """The layout of the average-price sheet, whose figures are a month older than the report."""
-    sheets = _dated_reports(rows.where(f"sheet = '{PRICE_SHEET}' AND row_idx IN {(PRICE_HEADER_ROW, *PRICE_ROWS)}"))
+    sheets = rows.where(f"feed = 'report' AND sheet = '{PRICE_SHEET}' AND row_idx IN {(PRICE_HEADER_ROW, *PRICE_ROWS)}")
+    data = under_header(sheets, str(PRICE_HEADER_ROW), lambda headers: labelled_columns(_of_dated_reports(headers)))
     vehicle_types = " ".join(f"WHEN {row} THEN {vehicle_type}" for row, vehicle_type in PRICE_ROWS.items())
-    return under_header(sheets, str(PRICE_HEADER_ROW), labelled_columns).selectExpr(
+    return unpivot(data).selectExpr(
         "*",
         "'price' AS route",
         f"CASE row_idx {vehicle_types} END AS vehicle_type",
         f"add_months(report_month, {REPORT_LAG_MONTHS - PRICE_LAG_MONTHS}) AS day",
-        "STRING(day) AS raw_period",
+        "file_name AS raw_period",
     )
 
 
@@ -64,14 +65,12 @@ def effect_cells(*bases: str) -> Layout:
 
     A blank in a rolling sheet is loaded as null. In the others it is a month still to come, and is left out.
     """
-    sheets = {name: sheet for name, sheet in EFFECT_SHEETS.items() if sheet.basis in bases or not bases}
+    names = [name for name, sheet in EFFECT_SHEETS.items() if sheet.basis in bases or not bases]
 
     def layout(rows: DataFrame) -> DataFrame:
-        described = _dated_reports(rows.where(F.col("sheet").isin(*sheets))).selectExpr(
-            "*", f"{_by_sheet('basis')} AS route", f"{_by_sheet('vehicle_type')} AS vehicle_type"
-        )
-        cells = under_header(described.withColumn("label", _row_label()), _by_sheet("header_row"), _dated_columns)
-        return cells.withColumn("must_map", ~is_blank("raw_value")).where("must_map OR route = 'rolling'")
+        sheets = rows.where("feed = 'report'").where(F.col("sheet").isin(names))
+        cells = unpivot(with_computed(under_header(sheets, _by_sheet("header_row"), _dated_columns), label=_row_label()))
+        return with_computed(cells, must_map=~is_blank("raw_value")).where("must_map OR route = 'rolling'")
 
     return layout
 
@@ -79,9 +78,9 @@ def effect_cells(*bases: str) -> Layout:
 REPORT_LAYOUTS = (price_cells, effect_cells())
 
 
-def _dated_reports(rows: DataFrame) -> DataFrame:
-    """Report rows with their ``report_month``; drafts have none and are left out."""
-    return with_computed(rows.where("feed = 'report'"), report_month=report_month("file_name")).where("report_month IS NOT NULL")
+def _of_dated_reports(rows: DataFrame) -> DataFrame:
+    """The rows with their file's ``report_month``; drafts have none and are left out."""
+    return with_computed(rows, report_month=report_month("file_name")).where("report_month IS NOT NULL")
 
 
 def _by_sheet(setting: str) -> str:
@@ -90,8 +89,7 @@ def _by_sheet(setting: str) -> str:
 
 
 def _row_label() -> Column:
-    label = trimmed(F.get("cells", LABEL_POSITION))
-    return F.when(label == REVENUE_LABEL_AS_PRINTED, EFFECT_LABELS[0]).otherwise(label)
+    return F.regexp_replace(trimmed(F.get("cells", LABEL_POSITION)), rf"\A{REVENUE_LABEL_AS_PRINTED}\z", EFFECT_LABELS[0])
 
 
 def _month_headings() -> Column:
@@ -113,26 +111,30 @@ def _dated_columns(headers: DataFrame) -> DataFrame:
     """
     last_month = "try_element_at(filter(headings, h -> h.month IS NOT NULL), -1).month"
     first_january = "get(filter(headings, h -> h.month = 1), 0).position"
-    return (
-        with_computed(headers, headings=_month_headings())
-        .transform(
-            with_computed,
-            last_year=F.expr(f"year(report_month) - IF(route = 'rolling' AND {last_month} > month(report_month), 1, 0)"),
-            new_year_at=F.expr(f"IF(route = 'rolling', {first_january}, NULL)"),
-        )
-        .selectExpr(
-            "*",
-            """transform(headings, h -> struct(
-                   h.position, h.raw_period,
-                   make_date(last_year - IF(h.position < new_year_at, 1, 0), h.month, 1) AS day)) AS columns""",
-        )
+    described = with_computed(
+        _of_dated_reports(headers),
+        route=F.expr(_by_sheet("basis")),
+        vehicle_type=F.expr(_by_sheet("vehicle_type")),
+        headings=_month_headings(),
+    )
+    anchored = with_computed(
+        described,
+        last_year=F.expr(f"year(report_month) - IF(route = 'rolling' AND {last_month} > month(report_month), 1, 0)"),
+        new_year_at=F.expr(f"IF(route = 'rolling', {first_january}, NULL)"),
     )
+    day = "make_date(last_year - IF(h.position < new_year_at, 1, 0), h.month, 1)"
+    return with_computed(anchored, columns=F.expr(f"transform(headings, h -> struct(h.position, h.raw_period, {day} AS day))"))
+
+
+def is_report_of(month: date) -> Column:
+    """Whether a sheet row belongs to a report that is named after the month starting on that day."""
+    return F.expr("feed = 'report'") & (report_month("file_name") == sql_date(month))
 
 
 def undated_reports(rows: DataFrame) -> DataFrame:
     """The report files whose name holds no report month, and which are therefore never loaded."""
     files = rows.where("feed = 'report'").select("area", "file_name", "modified_at")
-    return files.where(report_month("file_name").isNull()).distinct()
+    return with_computed(files.distinct(), month=report_month("file_name")).where("month IS NULL").drop("month")
 
 
 def select_reports(rows: DataFrame, indicators: DataFrame, run_dates: Sequence[date]) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from motormart.functions.dates import CALENDAR_END, CALENDAR_START, date_key
 from motormart.functions.numbers import to_number
 from motormart.functions.text import is_blank, trimmed
-from motormart.operators.frames import with_computed
+from motormart.operators.frames import stack, with_computed
+from motormart.schemas import OBSERVATION_COLUMNS
 
 # How statistical offices mark a figure that is not available.
 NOT_AVAILABLE = ".."
@@ -27,6 +28,17 @@ class Normalized(NamedTuple):
     rejects: DataFrame
 
 
+def stack_feeds(feeds: Sequence[Normalized]) -> Normalized:
+    """Several feeds as one batch. ``feed_rank`` is a feed's position, so that a later one can win a shared figure."""
+    ranked = (feed.observations.selectExpr(*OBSERVATION_COLUMNS, f"{rank} AS feed_rank") for rank, feed in enumerate(feeds))
+    return Normalized(stack(ranked), stack(feed.rejects for feed in feeds))
+
+
+def is_not_available(text: str) -> Column:
+    """Whether the trimmed text is the mark for a figure that is not available. Never null."""
+    return F.contains(text, F.lit(NOT_AVAILABLE)) & trimmed(text).eqNullSafe(NOT_AVAILABLE)
+
+
 def screen(rows: DataFrame, first_day: Column, raw_value: str) -> DataFrame:
     """Parse a figure's period and value once, adding ``first_day``, ``date_key``, ``number`` and ``reason``.
 
@@ -34,11 +46,10 @@ def screen(rows: DataFrame, first_day: Column, raw_value: str) -> DataFrame:
     A blank value is loadable, as null. Any other text that is no number is rejected instead, so that a
     typing error cannot erase a stored value.
     """
-    number = to_number(raw_value)
-    parsed = with_computed(rows, first_day=first_day, number=number)
+    parsed = with_computed(rows, first_day=first_day, number=to_number(raw_value))
     value_problem = (
         F.when(F.expr("number IS NOT NULL") | is_blank(raw_value), None)
-        .when(trimmed(raw_value) == NOT_AVAILABLE, "not_available")
+        .when(is_not_available(raw_value), "not_available")
         .otherwise("bad_value")
     )
     return parsed.withColumns(

@@ -20,7 +20,6 @@ from motormart.functions.dates import (
     period_start,
     quarter_label,
     quarter_last_month,
-    sql_date,
 )
 from motormart.functions.text import fits_key_pattern, trimmed
 from motormart.operators.frames import summarize, with_computed
@@ -51,7 +50,7 @@ def match_requests(lines: DataFrame, indicators: DataFrame, feeds: Sequence[str]
 
 def slice_series(lines: DataFrame, indicators: DataFrame, start: date) -> DataFrame:
     """The raw lines that answer each macro or rate request from the period ``start`` on, each once."""
-    recent = lines.where(period_start("time_period") >= sql_date(start))
+    recent = with_computed(lines, first_day=period_start("time_period")).where(f"first_day >= DATE '{start}'")
     answers = match_requests(recent, indicators, SERIES_FEEDS)
     return answers.select("indicator_id", "line_id", "indicator_no", *_RAW_TEXT).distinct()
 
@@ -143,10 +142,8 @@ def revision_history(lines: DataFrame, indicators: DataFrame) -> DataFrame:
 
     The windows see one row per delivery of a single figure, and share one shuffle.
     """
-    per_series = winning_lines(
-        screen_lines(lines).where("reason IS NULL"), ["area", "dataflow", "series_key", "date_key", "fetched_at"]
-    )
-    delivered = winning_lines(match_requests(per_series, indicators, ["macro"]), ["indicator_id", "date_key", "fetched_at"])
+    answers = match_requests(screen_lines(lines).where("reason IS NULL"), indicators, ["macro"])
+    delivered = winning_lines(answers, ["indicator_id", "date_key", "fetched_at"])
     in_time = "OVER (PARTITION BY indicator_id, date_key ORDER BY fetched_at)"
     return (
         delivered.selectExpr("*", f"row_number() {in_time} = 1 OR number IS DISTINCT FROM lag(number) {in_time} AS is_revision")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from motormart.feeds.screening import Normalized, as_rejects, screen
 from motormart.functions.dates import month_number
 from motormart.functions.text import is_blank, trimmed
-from motormart.operators.frames import greatest_per_key, stack, summarize
+from motormart.operators.frames import greatest_per_key, stack, summarize, with_computed
 from motormart.schemas import NO_VEHICLE
 
 Layout = Callable[[DataFrame], DataFrame]
@@ -40,8 +40,8 @@ _EVIDENCE = ("file_name", "saved", "sheet", "row_idx", "position", "label", "raw
 def report_month(file_name: Column | str) -> Column:
     """The first day of the month in a name that ends like ``... Settembre 2025.xlsx``, else null."""
     ending = r" ([A-Za-z]++) ([0-9]{4})\.xlsx\z"
-    year = F.regexp_extract(file_name, ending, 2).try_cast("int")
-    return F.make_date(year, month_number(F.regexp_extract(file_name, ending, 1)), F.lit(1))
+    new_year = F.regexp_extract(file_name, ending, 2).try_cast("date")
+    return F.add_months(new_year, month_number(F.regexp_extract(file_name, ending, 1)) - 1)
 
 
 def newest_files(rows: DataFrame) -> DataFrame:
@@ -51,25 +51,28 @@ def newest_files(rows: DataFrame) -> DataFrame:
 
 
 def under_header(rows: DataFrame, header_row: str, read_header: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Unpivot the rows below a sheet's header: one row per data row and column, with its ``raw_value``.
+    """The rows below each sheet's header, with whatever ``read_header`` adds to the header row.
 
-    ``header_row`` is a SQL expression. ``read_header`` gets the header rows and adds ``columns``, an array of
-    structs with a ``position`` and whatever the heading tells. So headings are parsed once per sheet,
-    and they reach the data through a join, which does not need a whole sheet in one task.
+    ``header_row`` is a SQL expression. Headings are parsed once per sheet, and they reach the data through
+    a join, which does not need a whole sheet in one task.
     """
     headers = read_header(rows.where(f"row_idx = {header_row}"))
-    return (
-        rows.where(f"row_idx > {header_row}")
-        .join(headers.select(*_SHEET, "columns"), _SHEET)
-        .selectExpr("* EXCEPT (columns)", "inline(columns)")
-        .selectExpr("*", "get(cells, position) AS raw_value")
-    )
+    added = (name for name in headers.columns if name not in rows.columns)
+    return rows.where(f"row_idx > {header_row}").join(headers.selectExpr(*_SHEET, *added), _SHEET)
+
+
+def unpivot(rows: DataFrame) -> DataFrame:
+    """One row per element of ``columns``, a struct with a ``position``, and with the ``raw_value`` found there."""
+    return rows.selectExpr("* EXCEPT (columns)", "inline(columns)").selectExpr("*", "get(cells, position) AS raw_value")
 
 
 def labelled_columns(headers: DataFrame) -> DataFrame:
-    """Read headers whose headings name measures: every column gets its trimmed heading as ``label``."""
-    columns = F.transform("cells", lambda heading, position: F.struct(position.alias("position"), trimmed(heading).alias("label")))
-    return headers.withColumn("columns", columns)
+    """Read headers whose headings name measures: each of the ``columns`` has its trimmed heading as ``label``."""
+
+    def column(heading: Column, position: Column) -> Column:
+        return F.struct(position.alias("position"), trimmed(heading).alias("label"))
+
+    return with_computed(headers, columns=F.transform("cells", column))
 
 
 def normalize_sheets(
@@ -93,7 +96,8 @@ def normalize_sheets(
         "indicator_id", "date_key", "vehicle_type", "winner.number AS obs_value", "winner.precedence", "label", "indicator_no"
     )
 
-    suspects = cells.where("reason IS NOT NULL OR must_map").where(~(is_blank("raw_period") & is_blank("raw_value")))
+    is_spacer = F.expr("first_day IS NULL") & is_blank("raw_period") & is_blank("raw_value")
+    suspects = cells.where("reason IS NOT NULL OR must_map").where(~is_spacer)
     judged = suspects.join(targets, _TARGET, "left").withColumn(
         "reason", F.expr("CASE WHEN indicator_id IS NOT NULL THEN reason WHEN must_map THEN 'unknown_label' END")
     )

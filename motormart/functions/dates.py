@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from motormart.functions.text import as_column, ascii_lower, matches, trimmed
+from motormart.functions.text import as_column, ascii_lower, trimmed, trimmed_match
 from motormart.periods import key_of
 
 CALENDAR_START = date(1990, 1, 1)
 CALENDAR_END = date(2039, 12, 31)
 
-# The spellings of a period, by grain: 2024, 2024-Q2 or 2024q2, 2024-03 or 2024-M03, 2024-03-05.
-PERIOD_FORMS = {
-    "year": r"[0-9]{4}",
-    "quarter": r"[0-9]{4}-?[Qq][1-4]",
-    "month": r"[0-9]{4}-M?(?:0[1-9]|1[0-2])",
-    "day": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
-}
+_YEAR = r"(?!0000)[0-9]{4}"
+# What follows the year in a period of each grain: 2024-03 or 2024-M03, 2024-Q2 or 2024q2, 2024, 2024-03-05.
+PERIOD_FORMS = {"month": r"-M?[0-9]{2}", "quarter": r"-?[Qq][1-4]", "year": "", "day": r"-[0-9]{2}-[0-9]{2}"}
+# Replacements, in order, that leave a period in a form that Spark casts to its first day.
+_TO_ISO = {"month": {"M": ""}, "quarter": {"q": "Q", "-Q": "Q", "Q1": "-01", "Q2": "-04", "Q3": "-07", "Q4": "-10"}}
 
 # The Italian month names, as they appear in report file names and sheet headers.
 MONTH_NAMES = (
@@ -29,21 +27,18 @@ MONTH_NAMES = (
 )
 
 
-def period_start(text: Column | str, grains: Iterable[str] = tuple(PERIOD_FORMS)) -> Column:
+def period_start(text: Column | str, grains: Collection[str] = tuple(PERIOD_FORMS)) -> Column:
     """The first day of the period that trimmed text names; null unless it is a real one of ``grains``."""
-    label = trimmed(text)
-    forms = "|".join(PERIOD_FORMS[grain] for grain in grains)
-    opening_month = F.substring(label, -1, 1).try_cast("int") * 3 - 2
-    iso_spelling = F.when(
-        F.substring(label, -2, 1).isin("Q", "q"), F.concat_ws("-", F.substring(label, 1, 4), opening_month)
-    ).otherwise(F.replace(label, F.lit("M")))
-    return F.when(matches(label, f"(?!0000)(?:{forms})"), iso_spelling.try_cast("date"))
+    label = trimmed_match(text, f"{_YEAR}(?:{'|'.join(PERIOD_FORMS[grain] for grain in grains)})")
+    for grain in grains:
+        for written, iso in _TO_ISO.get(grain, {}).items():
+            label = F.replace(label, F.lit(written), F.lit(iso))
+    return label.try_cast("date")
 
 
 def period_grain(text: Column | str) -> Column:
     """The grain whose form the trimmed text has, else null. It does not check that the period exists."""
-    label = trimmed(text)
-    return F.coalesce(*(F.when(matches(label, form), grain) for grain, form in PERIOD_FORMS.items()))
+    return F.coalesce(*(F.when(trimmed_match(text, _YEAR + form) != "", grain) for grain, form in PERIOD_FORMS.items()))
 
 
 def in_calendar(day: Column | str) -> Column:
@@ -66,6 +61,11 @@ def date_key(day: Column | str) -> Column:
     return month_key(day) * 100 + F.dayofmonth(day)
 
 
+def keyed_day(digits: Column | str) -> Column:
+    """The day that trimmed text names as yyyyMMdd, else null."""
+    return F.regexp_replace(trimmed_match(digits, "[0-9]{8}"), "(....)(..)(..)", "$1-$2-$3").try_cast("date")
+
+
 def calendar_day(key: str) -> Column:
     """The calendar day that the integer column ``key`` names as yyyyMMdd, else null.
 

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from motormart.functions.text import as_column, matches, trimmed
+from motormart.functions.text import as_column, trimmed_match
 
 # A plain cast would also accept "2.0d", hexadecimal floats and "Infinity".
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -19,16 +19,17 @@ def is_finite(value: Column | str) -> Column:
 
 
 def finite(value: Column | str) -> Column:
-    """The value, with NaN and the infinities as null."""
-    value = as_column(value)
-    return F.when(is_finite(value), value)
+    """The value, with NaN and the infinities as null.
+
+    The remainder by infinity keeps a finite value and makes NaN of the others, so a costly ``value``
+    is evaluated once.
+    """
+    return F.nanvl(as_column(value) % math.inf, F.lit(None))
 
 
 def to_number(text: Column | str) -> Column:
     """The finite double that trimmed text spells in decimal or scientific notation, else null."""
-    spelling = trimmed(text)
-    value = spelling.try_cast("double")
-    return F.when(matches(spelling, _NUMBER) & is_finite(value), value)
+    return finite(trimmed_match(text, _NUMBER).try_cast("double"))
 
 
 def to_cents(value: Column | str) -> Column:

@@ -7,11 +7,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with the Unicode property White_Space. Spark's own trim removes the plain space only.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Spark's own trim removes the plain space only, and is slower than a pattern when given all the others.
+_SPACE = r"\p{IsWhite_Space}"
 
 
 def as_column(column: Column | str) -> Column:
@@ -21,12 +18,20 @@ def as_column(column: Column | str) -> Column:
 
 def trimmed(text: Column | str) -> Column:
     """The text without white space, tabs and no-break spaces included, at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, rf"(?s)\A{_SPACE}*+(.*[^{_SPACE}])", 1)
+
+
+def trimmed_match(text: Column | str, pattern: str) -> Column:
+    """The trimmed text if all of it matches a regular expression, else empty text.
+
+    Parsers built on this name their input once, so Spark has nothing to evaluate twice.
+    """
+    return F.regexp_extract(text, rf"\A{_SPACE}*+({pattern}){_SPACE}*+\z", 1)
 
 
 def is_blank(text: Column | str) -> Column:
     """True for null, and for text that is empty or ``NaN`` once trimmed. Never null."""
-    return F.coalesce(trimmed(text), F.lit("")).isin("", "NaN")
+    return F.coalesce(matches(text, f"{_SPACE}*+(?:NaN)?{_SPACE}*+"), F.lit(True))
 
 
 def matches(text: Column | str, pattern: str) -> Column:

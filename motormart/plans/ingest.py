@@ -10,6 +10,7 @@ from functools import partial
 
 from motormart.catalog import harvest
 from motormart.functions.numbers import to_number
+from motormart.schemas import UNOPENED_WORKBOOKS
 from motormart.sources.csv_files import read_csv_files
 from motormart.sources.inputs import Inputs
 from motormart.sources.workbooks import open_workbooks, unopened_workbooks, workbook_cells
@@ -37,7 +38,7 @@ def convert_series_files(inputs: Inputs, store: Store) -> None:
 def unpack_workbooks(inputs: Inputs, store: Store, sheets: Collection[str | int] | None = None, skip_rows: int = 0) -> None:
     """Publish ``workbook_cells`` and ``unopened_workbooks``; see ``open_workbooks`` for the options."""
     opened = materialize(open_workbooks(inputs["landed_files"], sheets, skip_rows))
-    store.publish({"workbook_cells": workbook_cells(opened), "unopened_workbooks": unopened_workbooks(opened)})
+    store.publish({"workbook_cells": workbook_cells(opened), UNOPENED_WORKBOOKS: unopened_workbooks(opened)})
 
 
 def harvest_dataflows(inputs: Inputs, store: Store) -> None:

@@ -7,14 +7,14 @@ from motormart.schemas import FACT_INDICATOR, FACT_REGISTRATION
 from motormart.sources.inputs import Inputs
 from motormart.storage.store import Store
 from motormart.warehouse.corrections import apply_corrections, read_corrections, skipped_corrections
-from motormart.warehouse.exports import export_views
+from motormart.warehouse.exports import TEXT_PARQUET, ExportStyle, export_views
 from motormart.warehouse.facts import flag_counts, flag_values, repair_value_flags
 from motormart.warehouse.views import define_views, star_tables
 
 
-def export_warehouse(warehouse: Store, exports: Store, file_format: str = "parquet", as_text: bool = True) -> None:
+def export_warehouse(warehouse: Store, exports: Store, style: ExportStyle = TEXT_PARQUET) -> None:
     """Point the SQL views at the current release and export the seven serving views."""
-    export_views(define_views(star_tables(warehouse)), exports, file_format, as_text)
+    export_views(define_views(star_tables(warehouse)), exports, style)
 
 
 def roll_back(warehouse: Store, exports: Store, cutoff: int) -> None:

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from motormart.feeds.commodities import FIRST_PANEL_YEAR, normalize_prices
 from motormart.feeds.crosstabs import CROSSTABS, confidence_cells, crosstab_cells
 from motormart.feeds.freight import freight_cells
-from motormart.feeds.reports import REPORT_LAYOUTS
-from motormart.feeds.screening import Normalized
+from motormart.feeds.reports import REPORT_LAYOUTS, is_report_of
+from motormart.feeds.screening import Normalized, stack_feeds
 from motormart.feeds.series import normalize_macro, normalize_rates
 from motormart.feeds.sheets import UNLABELLED_CROSSTAB, Layout, newest_files, normalize_sheets, report_month
 from motormart.functions.dates import CALENDAR_START, sql_date
 from motormart.operators.frames import stack
 from motormart.periods import RunPeriods
 from motormart.plans.bootstrap import read_fact, seed_dimensions, star_draft
-from motormart.plans.loads import stage_counts
+from motormart.plans.loads import stage_counts, stage_values
 from motormart.plans.maintenance import export_warehouse
 from motormart.register.counts import FIRST_REAL_DAY, Register, encoded_counts
 from motormart.schemas import (
@@ -35,7 +35,7 @@ from motormart.sources.inputs import Inputs
 from motormart.storage.parallel import run_together
 from motormart.storage.scratch import materialize
 from motormart.storage.store import Draft, Store
-from motormart.warehouse.facts import last_value_id, upsert_values
+from motormart.warehouse.exports import LATIN1_CSV, TEXT_PARQUET, ExportStyle
 from motormart.warehouse.integrity import IntegrityError, star_violations
 
 REQUIRED_INPUTS = (
@@ -62,7 +62,7 @@ class Variant:
     light_by_drive: bool
     first_registration_day: date
     flag_per_segment: bool
-    export_format: str
+    export_style: ExportStyle
 
 
 SERIES_FED = Variant(
@@ -73,7 +73,7 @@ SERIES_FED = Variant(
     light_by_drive=True,
     first_registration_day=FIRST_REAL_DAY,
     flag_per_segment=False,
-    export_format="parquet",
+    export_style=TEXT_PARQUET,
 )
 CROSSTAB_FED = Variant(
     macro_series=False,
@@ -83,7 +83,7 @@ CROSSTAB_FED = Variant(
     light_by_drive=False,
     first_registration_day=CALENDAR_START,
     flag_per_segment=True,
-    export_format="latin1_csv",
+    export_style=LATIN1_CSV,
 )
 
 
@@ -95,13 +95,12 @@ def refresh(inputs: Inputs, warehouse: Store, exports: Store, periods: RunPeriod
     the work, and changes nothing if it was finished already.
     """
     inputs.require(*REQUIRED_INPUTS)
+    inputs.check_columns(*REQUIRED_INPUTS)
     draft = star_draft(warehouse)
-    old_values, old_counts = read_fact(draft, FACT_INDICATOR), read_fact(draft, FACT_REGISTRATION)
+    old_counts = read_fact(draft, FACT_REGISTRATION)
 
     def load_values() -> None:
-        batch = monthly_batch(inputs, periods, variant)
-        fact = upsert_values(old_values, batch.observations, rank="feed_rank").drop("feed_rank")
-        draft.write_all({FACT_INDICATOR.name: fact, REJECTED_OBSERVATIONS: batch.rejects})
+        stage_values(draft, monthly_batch(inputs, periods, variant))
 
     def load_counts() -> None:
         encoded = encoded_counts(
@@ -110,13 +109,13 @@ def refresh(inputs: Inputs, warehouse: Store, exports: Store, periods: RunPeriod
         stage_counts(draft, encoded, variant.flag_per_segment)
 
     run_together(inputs.spark, [load_values, load_counts, partial(seed_dimensions, inputs, draft)])
-    _check_keys(draft, old_values, old_counts)
+    _check_keys(draft, old_counts)
     draft.publish(run_date=str(periods.run_date))
-    export_warehouse(warehouse, exports, variant.export_format)
+    export_warehouse(warehouse, exports, variant.export_style)
 
 
 def monthly_batch(inputs: Inputs, periods: RunPeriods, variant: Variant = SERIES_FED) -> Normalized:
-    """All feeds of a run, stacked. Should two give the same figure, the greater ``feed_rank`` is meant to win."""
+    """All the indicator feeds of a run, stacked."""
     indicators, lines = inputs["indicators"], inputs["series_observations"]
     years = variant.first_commodity_year and (variant.first_commodity_year, periods.report_month.year)
     feeds = [normalize_macro(lines, indicators)] if variant.macro_series else []
@@ -125,10 +124,7 @@ def monthly_batch(inputs: Inputs, periods: RunPeriods, variant: Variant = SERIES
         normalize_prices(inputs["commodity_prices"], indicators, years),
         normalize_sheets(_current_sheets(inputs, periods, variant), indicators, (*variant.sheet_layouts, *REPORT_LAYOUTS)),
     ]
-    return Normalized(
-        stack(feed.observations.selectExpr(*OBSERVATION_COLUMNS, f"{rank} AS feed_rank") for rank, feed in enumerate(feeds)),
-        stack(feed.rejects for feed in feeds),
-    )
+    return stack_feeds(feeds)
 
 
 def _current_sheets(inputs: Inputs, periods: RunPeriods, variant: Variant) -> DataFrame:
@@ -136,16 +132,16 @@ def _current_sheets(inputs: Inputs, periods: RunPeriods, variant: Variant) -> Da
 
     They are set aside once, because every layout reads them twice and the archive is far larger.
     """
-    is_due_report = F.expr("feed = 'report'") & (report_month("file_name") == sql_date(periods.report_month))
-    return materialize(newest_files(inputs.optional("sheet_rows").where(F.col("feed").isin(*variant.sheet_feeds) | is_due_report)))
+    wanted = F.col("feed").isin(*variant.sheet_feeds) | is_report_of(periods.report_month)
+    return materialize(newest_files(inputs.optional("sheet_rows").where(wanted)))
 
 
-def _check_keys(draft: Draft, old_values: DataFrame, old_counts: DataFrame) -> None:
+def _check_keys(draft: Draft, old_counts: DataFrame) -> None:
     """Add the table of key violations to the draft, and fail if rows of this run cause any."""
-    values = read_fact(draft, FACT_INDICATOR).withColumn("is_new", F.col("value_id") > last_value_id(old_values))
-    counts = read_fact(draft, FACT_REGISTRATION).join(old_counts.selectExpr(*COUNT_KEY, "true AS is_old"), list(COUNT_KEY), "left")
+    old_keys = old_counts.selectExpr(*COUNT_KEY, "true AS is_old")
+    counts = draft.read(FACT_REGISTRATION.name).join(old_keys, list(COUNT_KEY), "left")
     tables = {
-        FACT_INDICATOR.name: values,
+        FACT_INDICATOR.name: draft.read(FACT_INDICATOR.name).selectExpr("*", "outcome = 'inserted' AS is_new"),
         FACT_REGISTRATION.name: counts.selectExpr("*", "is_old IS NULL AS is_new"),
         **{dimension.name: draft.read(dimension.name) for dimension in DIMENSIONS},
     }

@@ -38,7 +38,7 @@ def read_commodity_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     rows, rejects = read_price_files(inputs["landed_files"], inputs["indicators"])
     new_store(spark, "quarantine").publish({REJECTED_OBSERVATIONS: rejects})
-    return rows
+    return rows.drop("record_no")
 
 
 def harvest_dataflow_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

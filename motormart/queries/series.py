@@ -39,6 +39,13 @@ def normalize_commodity_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined(commodities.normalize_prices(inputs["commodity_prices"], inputs["indicators"]))
 
 
+def scan_commodity_panel(spark: SparkSession, data_dir: str, periods: RunPeriods = RUN) -> DataFrame:
+    """The raw panel lines behind the commodity indicators: monthly, in dollars, of the wanted codes and years."""
+    inputs = Inputs(spark, data_dir)
+    years = (commodities.FIRST_PANEL_YEAR, periods.report_month.year)
+    return commodities.slice_panel(inputs["commodity_prices"], inputs["indicators"], years)
+
+
 def commodity_availability(spark: SparkSession, data_dir: str, periods: RunPeriods = RUN) -> DataFrame:
     """Which of the wanted commodities the monthly dollar panel really offers."""
     inputs = Inputs(spark, data_dir)

@@ -48,6 +48,12 @@ FROM {MONTHLY_DOLLAR_LINES} l JOIN indicators i ON i.feed = 'commodity' AND i.ar
 QUALIFY row_number() OVER (PARTITION BY indicator_id, date_key ORDER BY line_id DESC) = 1
 """
 
+PANEL_SLICE_SQL = f"""
+SELECT DISTINCT line_id, fetched_at, area, commodity, time_period, obs_value FROM commodity_prices l
+WHERE freq = 'M' AND unit_measure = 'USD' AND year({period("time_period")}) BETWEEN 2000 AND 2025
+  AND EXISTS (SELECT 1 FROM indicators i WHERE i.feed = 'commodity' AND i.area = l.area AND i.series_key = l.commodity)
+"""
+
 COMMODITY_AVAILABILITY_SQL = f"""
 SELECT area, commodity, count(DISTINCT first_day) AS periods, {date_key("min(first_day)")} AS first_date_key,
        {date_key("max(first_day)")} AS last_date_key

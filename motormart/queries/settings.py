@@ -14,8 +14,9 @@ from motormart.sources.inputs import Inputs
 from motormart.storage.scratch import scratch_folder
 from motormart.storage.store import Store
 
-RUN = RunPeriods(run_date=date(2025, 10, 15))
-LAST_RUN = date(2025, 9, 15)
+RUN_DAY = 15
+RUN = RunPeriods(run_date=date(2025, 10, RUN_DAY))
+LAST_RUN = date(2025, 9, RUN_DAY)
 
 
 def new_store(spark: SparkSession, purpose: str) -> Store:

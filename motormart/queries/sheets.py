@@ -5,13 +5,16 @@ Each normalising query reads all files of its feed and quarantines the cells tha
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from motormart.feeds import crosstabs, reports
 from motormart.feeds.freight import freight_cells
 from motormart.feeds.screening import Normalized
 from motormart.feeds.sheets import Layout, newest_files, normalize_sheets
-from motormart.queries.settings import RUN, new_store, quarantined
+from motormart.periods import RunPeriods
+from motormart.queries.settings import RUN, RUN_DAY, new_store, quarantined
 from motormart.schemas import OBSERVATION_COLUMNS, REJECTED_OBSERVATIONS
 from motormart.sources.inputs import Inputs
 from motormart.storage.store import Output
@@ -31,10 +34,16 @@ def newest_file_per_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest.select("area", "feed", "sheet", "row_idx", "file_name", "modified_at", "cells")
 
 
-def select_monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_report_for_period(spark: SparkSession, data_dir: str, periods: RunPeriods = RUN) -> DataFrame:
+    """The rows of the report that is due at this run, in its last saved form; none for an area that lacks it."""
+    due = Inputs(spark, data_dir)["sheet_rows"].where(reports.is_report_of(periods.report_month))
+    return newest_files(due).select("area", "sheet", "row_idx", "file_name", "modified_at", "cells")
+
+
+def select_monthly_reports(spark: SparkSession, data_dir: str, periods: RunPeriods = RUN) -> DataFrame:
     """For each area and monthly run of the year so far, the reporting periods and the report file, if any."""
     inputs = Inputs(spark, data_dir)
-    run_dates = [RUN.run_date.replace(month=month) for month in range(1, RUN.run_date.month + 1)]
+    run_dates = [date(periods.run_date.year, month, RUN_DAY) for month in range(1, periods.run_date.month + 1)]
     return reports.select_reports(inputs["sheet_rows"], inputs["indicators"], run_dates)
 
 

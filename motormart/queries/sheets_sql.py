@@ -67,6 +67,12 @@ SELECT area, feed, sheet, row_idx, file_name, modified_at, cells FROM sheet_rows
 QUALIFY rank() OVER (PARTITION BY area, feed ORDER BY modified_at DESC, file_name DESC) = 1
 """
 
+DUE_REPORT_SQL = f"""
+SELECT area, sheet, row_idx, file_name, modified_at, cells FROM sheet_rows
+WHERE feed = 'report' AND {REPORT_MONTH} = DATE '2025-09-01'
+QUALIFY rank() OVER (PARTITION BY area ORDER BY modified_at DESC, file_name DESC) = 1
+"""
+
 SELECTED_REPORTS_SQL = f"""
 WITH runs AS (
     SELECT *, date_trunc('month', run_date - INTERVAL 1 MONTH)::DATE AS report_month,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,21 @@ from motormart.operators.frames import stack, summarize
 from motormart.periods import RunPeriods
 from motormart.plans import loads, maintenance
 from motormart.plans.bootstrap import bootstrap
-from motormart.plans.refresh import CROSSTAB_FED, SERIES_FED, Variant, refresh
+from motormart.plans.refresh import CROSSTAB_FED, SERIES_FED, Variant, monthly_batch, refresh
 from motormart.queries.settings import LAST_RUN, RUN, new_store, new_warehouse
-from motormart.schemas import DIM_DATE, DIM_INDICATOR, FACT_INDICATOR, FACT_REGISTRATION
+from motormart.schemas import DIM_DATE, DIM_INDICATOR, FACT_INDICATOR, FACT_REGISTRATION, Table
 from motormart.sources.inputs import Inputs
 from motormart.storage.store import Store
 from motormart.warehouse import integrity, views
 from motormart.warehouse.dimensions import CATEGORY_DIMENSIONS, calendar, dimension_members
-from motormart.warehouse.exports import export_views
+from motormart.warehouse.exports import LATIN1_CSV, TEXT_PARQUET, ExportStyle, export_views
+from motormart.warehouse.facts import preview_upsert
+
+
+def _fact_after(job: Callable[..., None], fact: Table, inputs: Inputs, *arguments: object) -> DataFrame:
+    warehouse = new_warehouse(inputs, fact)
+    job(inputs, warehouse, *arguments)
+    return warehouse.read(fact.name)
 
 
 def _both_facts(warehouse: Store) -> DataFrame:
@@ -38,7 +46,7 @@ def _refreshed(spark: SparkSession, data_dir: str, periods: RunPeriods, variant:
     return _both_facts(warehouse)
 
 
-def _exported(spark: SparkSession, data_dir: str, file_format: str) -> Store:
+def _exported(spark: SparkSession, data_dir: str, style: ExportStyle) -> Store:
     inputs = Inputs(spark, data_dir)
     tables = {
         FACT_INDICATOR.name: inputs["stored_values"],
@@ -46,7 +54,7 @@ def _exported(spark: SparkSession, data_dir: str, file_format: str) -> Store:
         **dimension_members(inputs["indicators"], inputs["code_lists"]),
     }
     exports = new_store(spark, "exports")
-    export_views(views.define_views(tables), exports, file_format)
+    export_views(views.define_views(tables), exports, style)
     return exports
 
 
@@ -77,6 +85,23 @@ def crosstab_refresh(spark: SparkSession, data_dir: str, periods: RunPeriods = R
     return _refreshed(spark, data_dir, periods, CROSSTAB_FED)
 
 
+def union_feeds(spark: SparkSession, data_dir: str, periods: RunPeriods = RUN) -> DataFrame:
+    """The observations that the monthly run would load, from all its feeds."""
+    return monthly_batch(Inputs(spark, data_dir), periods).observations.drop("feed_rank")
+
+
+def preview_refresh(spark: SparkSession, data_dir: str, periods: RunPeriods = RUN) -> DataFrame:
+    """A dry run: per area and feed, how many figures the monthly run would add, revise or erase."""
+    inputs = Inputs(spark, data_dir)
+    return preview_upsert(inputs["stored_values"], monthly_batch(inputs, periods).observations, inputs["indicators"])
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str, periods: RunPeriods = RUN) -> DataFrame:
+    """What the monthly run would reject, per area, feed and reason, each with one example to start from."""
+    rejects = monthly_batch(Inputs(spark, data_dir), periods).rejects
+    return summarize(rejects, ["area", "feed", "reason"], "count(*) AS row_count", "min(evidence) AS example")
+
+
 def rollback_to_cutoff(spark: SparkSession, data_dir: str, cutoff: int = 20250731) -> DataFrame:
     """Delete both facts after a date key, reflag and export again; returns both facts."""
     inputs = Inputs(spark, data_dir)
@@ -88,34 +113,27 @@ def rollback_to_cutoff(spark: SparkSession, data_dir: str, cutoff: int = 2025073
 
 def upsert_indicator_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator fact after merging revised macro series, with what happened to each row."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = new_warehouse(inputs, FACT_INDICATOR)
-    loads.load_macro_series(inputs, warehouse)
-    return warehouse.read(FACT_INDICATOR.name)
+    return _fact_after(loads.load_macro_series, FACT_INDICATOR, Inputs(spark, data_dir))
 
 
 def insert_absent_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator fact after adding only unseen macro figures, consecutively numbered."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = new_warehouse(inputs, FACT_INDICATOR)
-    loads.add_unseen_macro_figures(inputs, warehouse)
-    return warehouse.read(FACT_INDICATOR.name).drop("is_latest")
+    return _fact_after(loads.add_unseen_macro_figures, FACT_INDICATOR, Inputs(spark, data_dir)).drop("is_latest")
 
 
 def backfill_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator fact after loading every monthly report, later ones overriding earlier ones."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = new_warehouse(inputs, FACT_INDICATOR)
-    loads.backfill_reports(inputs, warehouse)
-    return warehouse.read(FACT_INDICATOR.name).drop("outcome")
+    return _fact_after(loads.backfill_reports, FACT_INDICATOR, Inputs(spark, data_dir)).drop("outcome")
+
+
+def load_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indicator fact after loading the hand-delivered workbooks and commodity files."""
+    return _fact_after(loads.load_delivered_files, FACT_INDICATOR, Inputs(spark, data_dir))
 
 
 def correct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator fact after applying the hand-made correction files."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = new_warehouse(inputs, FACT_INDICATOR)
-    maintenance.correct(inputs, warehouse)
-    return warehouse.read(FACT_INDICATOR.name)
+    return _fact_after(maintenance.correct, FACT_INDICATOR, Inputs(spark, data_dir))
 
 
 def flag_latest_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,20 +145,14 @@ def flag_latest_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_registration_fact(spark: SparkSession, data_dir: str, periods: RunPeriods = RUN) -> DataFrame:
     """The registration fact after recounting all closed months."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = new_warehouse(inputs, FACT_REGISTRATION)
-    loads.load_registrations(inputs, warehouse, periods)
-    return warehouse.read(FACT_REGISTRATION.name)
+    return _fact_after(loads.load_registrations, FACT_REGISTRATION, Inputs(spark, data_dir), periods)
 
 
 def incremental_registration_refresh(
     spark: SparkSession, data_dir: str, periods: RunPeriods = RUN, last_run: date = LAST_RUN
 ) -> DataFrame:
     """The registration fact after recounting only the days touched since the last run."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = new_warehouse(inputs, FACT_REGISTRATION)
-    loads.load_registrations(inputs, warehouse, periods, last_run)
-    return warehouse.read(FACT_REGISTRATION.name)
+    return _fact_after(loads.load_registrations, FACT_REGISTRATION, Inputs(spark, data_dir), periods, last_run)
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,13 +177,13 @@ def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_text_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the seven views as Parquet text; returns the exported indicator fact with names and units."""
-    exports = _exported(spark, data_dir, "parquet")
+    exports = _exported(spark, data_dir, TEXT_PARQUET)
     fact = exports.read(FACT_INDICATOR.name)
     return fact.join(exports.read(DIM_INDICATOR.name), "indicator_id", "left").select(*fact.columns, "indicator_name", "unit")
 
 
 def export_csv_latin1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the seven views as Latin-1 CSV; returns the exported indicators with their number of fact rows."""
-    exports = _exported(spark, data_dir, "latin1_csv")
+    exports = _exported(spark, data_dir, LATIN1_CSV)
     fact_rows = summarize(exports.read(FACT_INDICATOR.name), ["indicator_id"], "count(*) AS fact_rows")
     return exports.read(DIM_INDICATOR.name).join(fact_rows, "indicator_id", "left").fillna({"fact_rows": 0})

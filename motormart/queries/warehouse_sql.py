@@ -82,6 +82,18 @@ MONTHLY_BATCH_SQL = _from_current_files(
     *_REPORTS,
 )
 
+PENDING_CHANGES_SQL = f"""
+SELECT area, feed, count(*) FILTER (change = 'added') AS added, count(*) FILTER (change = 'revised') AS revised,
+       count(*) FILTER (change = 'erased') AS erased, count(*) FILTER (change = 'unchanged') AS unchanged
+FROM (SELECT indicator_id,
+             CASE WHEN s.value_id IS NULL THEN 'added'
+                  WHEN b.obs_value IS NOT DISTINCT FROM s.obs_value THEN 'unchanged'
+                  WHEN b.obs_value IS NULL THEN 'erased'
+                  ELSE 'revised' END AS change
+      FROM ({MONTHLY_BATCH_SQL}) b LEFT JOIN stored_values s USING (indicator_id, date_key, vehicle_type))
+JOIN indicators USING (indicator_id) GROUP BY area, feed
+"""
+
 _CROSSTAB_BATCH = _from_current_files(
     sheets_sql.QUARTERLY_OBSERVATIONS_SQL,
     sheets_sql.MONTHLY_AND_YEARLY_CROSSTABS,

@@ -68,6 +68,7 @@ DIMENSIONS = (DIM_DATE, DIM_INDICATOR, DIM_MARKET, DIM_FUEL, DIM_VEHICLE_TYPE)
 # The quarantine tables that loads publish beside the facts.
 REJECTED_OBSERVATIONS = "rejected_observations"
 REJECTED_COUNTS = "rejected_counts"
+UNOPENED_WORKBOOKS = "unopened_workbooks"
 
 OBSERVATIONS = Table(
     "observations",

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import posixpath
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from motormart.operators.frames import conform
 from motormart.schemas import INPUT_TABLES
 from motormart.storage.filesystem import Files
+from motormart.storage.parallel import run_together
 
 
 class MissingInputError(FileNotFoundError):
-    """A table that a job cannot do without is not there."""
+    """A table or column that a job cannot do without is not there."""
 
 
 class Inputs:
@@ -25,6 +27,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str, **frames: DataFrame):
         self.spark = spark
         self.folder = str(folder)
+        self._given = set(frames)
         self._frames = {name: conform(frame, INPUT_TABLES[name]) for name, frame in frames.items()}
 
     def location(self, name: str) -> str:
@@ -39,13 +42,23 @@ class Inputs:
     def missing(self, *names: str) -> list[str]:
         """Those of the named tables that are not there."""
         files = Files(self.spark)
-        return [name for name in names if name not in self._frames and not files.exists(self.location(name))]
+        return [name for name in names if name not in self._given and not files.exists(self.location(name))]
 
     def require(self, *names: str) -> None:
         """Fail now, naming every absent table, rather than in the middle of a run."""
         if missing := self.missing(*names):
             raise MissingInputError(f"{self.folder} lacks {', '.join(missing)}")
 
+    def check_columns(self, *names: str) -> None:
+        """Fail if a table's files lack a declared column, which would be read as nulls and erase stored values."""
+
+        def check(name: str) -> None:
+            found = {column.lower() for column in self.spark.read.parquet(self.location(name)).columns}
+            if absent := [column for column in INPUT_TABLES[name].columns if column not in found]:
+                raise MissingInputError(f"{self.location(name)} lacks the column {', '.join(absent)}")
+
+        run_together(self.spark, (partial(check, name) for name in names if name not in self._given))
+
     def optional(self, name: str) -> DataFrame:
         """The table, or no rows if it is not there."""
         return self.spark.read.schema(INPUT_TABLES[name].ddl).parquet() if self.missing(name) else self[name]

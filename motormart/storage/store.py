@@ -78,10 +78,13 @@ class Store:
         self._release = Release()
 
     def current(self) -> Release:
-        """The newest release."""
-        number = self._release.number
-        while self.files.exists(self.release_file(number + 1)):
-            number += 1
+        """The newest release, found by probing in growing strides, since a stream leaves very many."""
+        number, stride = self._release.number, 1
+        while stride:
+            if self.files.exists(self.release_file(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
         if number != self._release.number:
             saved = json.loads(self.files.read_text(self.release_file(number)))
             tables = {name: StoredTable(**table) for name, table in saved["tables"].items()}

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from motormart.feeds.reports import REPORT_LAYOUTS
 from motormart.feeds.sheets import normalize_sheets, report_month
 from motormart.operators.frames import greatest_per_key, stack
-from motormart.schemas import OBSERVATION_COLUMNS, OBSERVATION_KEY, OBSERVATIONS, REJECTED_OBSERVATIONS
+from motormart.schemas import OBSERVATION_COLUMNS, OBSERVATION_KEY, OBSERVATIONS, REJECTED_OBSERVATIONS, UNOPENED_WORKBOOKS
 from motormart.sources.inputs import Inputs
 from motormart.sources.workbooks import as_sheet_rows, open_workbooks, unopened_workbooks
 from motormart.storage.parallel import run_together
@@ -43,7 +43,7 @@ def load_report_workbooks(inputs: Inputs, store: Store, settings: StreamSettings
             [
                 partial(merge_into, draft, REPORT_OBSERVATIONS, winners, _newer, NEIGHBOURING_INDICATORS, settings),
                 partial(draft.append, REJECTED_OBSERVATIONS, feed.rejects),
-                partial(draft.append, "unopened_workbooks", unopened_workbooks(opened)),
+                partial(draft.append, UNOPENED_WORKBOOKS, unopened_workbooks(opened)),
             ],
         )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -26,18 +27,36 @@ class ExportError(RuntimeError):
         self.failures = dict(failures)
 
 
+@dataclass(frozen=True)
+class ExportStyle:
+    """How views are written: in which of the store's formats, as text or typed, and with what word for null."""
+
+    file_format: str = "parquet"
+    as_text: bool = True
+    null_text: str | None = None
+
+    def render(self, view: DataFrame) -> Output:
+        """A view, ready to be written."""
+        rows = as_latin1_text(view) if self.as_text else view
+        return Output(rows if self.null_text is None else rows.fillna(self.null_text), self.file_format)
+
+
+TEXT_PARQUET = ExportStyle()
+LATIN1_CSV = ExportStyle("latin1_csv")
+
+
 def as_latin1_text(view: DataFrame) -> DataFrame:
     """Every column as text that Latin-1 can hold, booleans as ``True`` and ``False``; nulls stay null."""
 
     def text(name: str, kind: str) -> Column:
-        if kind == "string":
-            return latin1_only(name)
-        return F.expr(f"CASE WHEN {name} THEN 'True' WHEN NOT {name} THEN 'False' END" if kind == "boolean" else f"STRING({name})")
+        if kind == "boolean":
+            return F.expr(f"CASE WHEN {name} THEN 'True' WHEN NOT {name} THEN 'False' END")
+        return latin1_only(name) if kind == "string" else F.expr(f"STRING({name})")
 
     return view.withColumns({name: text(name, kind) for name, kind in view.dtypes})
 
 
-def export_views(views: Mapping[str, DataFrame], exports: Store, file_format: str = "parquet", as_text: bool = True) -> None:
+def export_views(views: Mapping[str, DataFrame], exports: Store, style: ExportStyle = TEXT_PARQUET) -> None:
     """Write each view to its own folder, and publish them together in place of the last export.
 
     A view that fails keeps its last export and does not hold up the others. It is logged, named in the
@@ -48,7 +67,7 @@ def export_views(views: Mapping[str, DataFrame], exports: Store, file_format: st
 
     def export(name: str) -> None:
         try:
-            draft.write(name, Output(as_latin1_text(views[name]) if as_text else views[name], file_format))
+            draft.write(name, style.render(views[name]))
         except (PySparkException, Py4JJavaError) as error:
             _log.exception("export of %s failed", name)
             failures[name] = str(error)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motormart.operators.frames import conform, stack
+from motormart.operators.frames import conform, stack, summarize
 from motormart.operators.latest import in_latest_month, latest_date_key, on_latest_day
 from motormart.operators.merge import absent_rows, lane_id, match_series, replace_rows
 from motormart.operators.numbering import number_rows
@@ -56,6 +56,19 @@ def upsert_values(stored: DataFrame, batch: DataFrame, rank: str | None = None,
     )
 
 
+def preview_upsert(stored: DataFrame, batch: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Per area and feed, how many figures of a batch would be added, revised, erased by a null or left as they are."""
+    compared = batch.join(stored.selectExpr(*OBSERVATION_KEY, "value_id", "obs_value AS stored_value"), list(OBSERVATION_KEY), "left")
+    return summarize(
+        compared.join(indicators, "indicator_id"),
+        ["area", "feed"],
+        "count_if(value_id IS NULL) AS added",
+        "count_if(value_id IS NOT NULL AND obs_value IS NOT NULL AND obs_value IS DISTINCT FROM stored_value) AS revised",
+        "count_if(stored_value IS NOT NULL AND obs_value IS NULL) AS erased",
+        "count_if(value_id IS NOT NULL AND obs_value <=> stored_value) AS unchanged",
+    )
+
+
 def insert_absent_values(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Add the observations whose key is new, numbered on from the greatest id in key order, and reflag.
 

@@ -41,12 +41,14 @@ STATED_EXACTLY = {
     series.normalize_macro_series: series_sql.MACRO_OBSERVATIONS_SQL,
     series.normalize_rate_series: series_sql.RATE_OBSERVATIONS_SQL,
     series.normalize_commodity_prices: series_sql.COMMODITY_OBSERVATIONS_SQL,
+    series.scan_commodity_panel: series_sql.PANEL_SLICE_SQL,
     series.commodity_availability: series_sql.COMMODITY_AVAILABILITY_SQL,
     series.period_date_keys: series_sql.PERIOD_DESCRIPTIONS_SQL,
     series.series_rejects: series_sql.UNLOADABLE_LINES_SQL,
     series.ambiguous_series_periods: series_sql.AMBIGUOUS_PERIODS_SQL,
     series.series_revision_history: series_sql.REVISION_HISTORY_SQL,
     sheets.newest_file_per_feed: sheets_sql.NEWEST_FILES_SQL,
+    sheets.scan_report_for_period: sheets_sql.DUE_REPORT_SQL,
     sheets.select_monthly_reports: sheets_sql.SELECTED_REPORTS_SQL,
     sheets.check_report_layout: sheets_sql.REPORT_LAYOUT_SQL,
     sheets.normalize_freight_index: sheets_sql.FREIGHT_OBSERVATIONS_SQL,
@@ -60,6 +62,8 @@ STATED_EXACTLY = {
     sheets.normalize_multi_series_crosstab: sheets_sql.ENERGY_OBSERVATIONS_SQL,
     sheets.reconcile_crosstab_with_series: sheets_sql.CROSSTAB_COMPARISON_SQL,
     warehouse.bootstrap_warehouse: warehouse_sql.DIMENSION_MEMBERS_SQL,
+    warehouse.union_feeds: warehouse_sql.MONTHLY_BATCH_SQL,
+    warehouse.preview_refresh: warehouse_sql.PENDING_CHANGES_SQL,
     warehouse.rollback_to_cutoff: warehouse_sql.ROLLED_BACK_FACTS_SQL,
     warehouse.insert_absent_observations: warehouse_sql.EXTENDED_VALUES_SQL,
     warehouse.flag_latest_per_series: warehouse_sql.REFLAGGED_VALUES_SQL,

@@ -9,10 +9,11 @@ import pytest
 
 from motormart.plans import loads, maintenance, refresh
 from motormart.plans.bootstrap import adopt_facts, bootstrap
+from motormart.queries import warehouse as queries
 from motormart.schemas import FACTS, INPUT_TABLES, OBSERVATIONS, REJECTED_COUNTS, REJECTED_OBSERVATIONS
 from motormart.sources.inputs import Inputs, MissingInputError
 from motormart.storage.store import Draft, Store
-from motormart.warehouse.exports import ExportError, export_views
+from motormart.warehouse.exports import LATIN1_CSV, ExportError, ExportStyle, export_views
 from motormart.warehouse.facts import insert_absent_values, upsert_values
 from motormart.warehouse.integrity import IntegrityError
 from tests.building import RUN, arrow_table, copy_tables, deliver, frame, read_rows, sheet
@@ -102,6 +103,42 @@ def test_a_missing_required_input_fails_before_any_write(spark, small_tables, tm
     assert [path.name for path in tmp_path.iterdir()] == ["in"]
 
 
+def test_an_input_that_lost_a_column_is_refused(spark, small_tables, tmp_path, store, exports):
+    copy_tables(small_tables, tmp_path / "in", *(INPUT_TABLES.keys() - {"commodity_prices"}))
+    deliver(tmp_path / "in", "commodity_prices", arrow_table("commodity_prices", [{}]).drop_columns("obs_value"))
+    with pytest.raises(MissingInputError, match="lacks the column obs_value"):
+        refresh.refresh(Inputs(spark, tmp_path / "in"), store, exports, RUN)
+
+
+def test_the_quarantine_summary_counts_what_a_refresh_rejects(spark, small_tables, inputs, warehouse, exports):
+    refresh.refresh(inputs, warehouse, exports, RUN)
+    rejected = warehouse.read(REJECTED_OBSERVATIONS).groupBy("area", "feed", "reason").count()
+    assert_rows(queries.quarantine_summary(spark, small_tables).drop("example"), rejected)
+
+
+def test_delivered_files_go_from_their_bytes_into_the_fact(spark, tmp_path):
+    freight = workbook({"Dati": sheet_xml({1: ["idData", "North"], 2: ["20250102", "10"]})})
+    report = workbook({"Prezzi Medi": sheet_xml({5: ["YTD"], 6: ["0.1"]})})
+    files = [
+        {"file_kind": "workbook", "subject": "freight", "payload": freight},
+        {"file_kind": "workbook", "subject": "freight", "payload": freight[:50]},
+        {"file_kind": "workbook", "subject": "report", "file_name": "R Marzo 2025.xlsx", "payload": report},
+        {"file_kind": "commodity_csv", "payload": b"indicator.id,time_period,obs_value\nGOLD,2025-M01,1\nGOLD,2025-01,2.675"},
+    ]
+    indicators = [
+        {"feed": "freight", "source_label": "North"},
+        {"feed": "price", "source_label": "YTD"},
+        {"feed": "commodity", "series_key": "GOLD"},
+    ]
+    tables = {"landed_files": files, "indicators": indicators, "stored_values": [{"date_key": 20250102, "obs_value": 9.0}]}
+    for name, rows in tables.items():
+        deliver(tmp_path, name, arrow_table(name, rows))
+    assert_rows(
+        queries.load_delivered_files(spark, str(tmp_path)).select("indicator_id", "date_key", "obs_value", "outcome"),
+        [(1, 20250102, 10.0, "updated"), (2, 20250201, 0.1, "inserted"), (3, 20250101, 2.68, "inserted")],
+    )
+
+
 def test_stored_violations_are_reported_and_kept_and_sheets_are_optional(spark, small_tables, tmp_path, store, exports):
     copy_tables(small_tables, tmp_path / "in", *(INPUT_TABLES.keys() - {"sheet_rows"}))
     twin = {**read_rows(small_tables, "stored_values")[0], "value_id": -1}
@@ -181,7 +218,7 @@ def test_a_rollback_changes_both_facts_or_neither(inputs, warehouse, exports, mo
 def test_awkward_text_survives_the_csv_export_for_any_reader(spark, exports):
     texts = [" padded\t", 'say "hi", twice', "a\r\nb\nc\r", "back\\", '\\"', "#note", "∆città€5", "€", None]
     view = spark.createDataFrame([(text, number, number > 0) for number, text in enumerate(texts)], "text string, no int, flag boolean")
-    export_views({"view": view}, exports, "latin1_csv")
+    export_views({"view": view}, exports, LATIN1_CSV)
 
     cleaned = [*texts[:6], "città5", None, None]
     assert_rows(exports.read("view"), [(text, str(number), str(number > 0)) for number, text in enumerate(cleaned)])
@@ -192,6 +229,11 @@ def test_awkward_text_survives_the_csv_export_for_any_reader(spark, exports):
     assert read_by_python == dict(enumerate(cleaned))
 
 
+def test_nulls_can_be_exported_as_a_word(spark, exports):
+    export_views({"view": spark.sql("SELECT DOUBLE(NULL) AS value, false AS flag")}, exports, ExportStyle(null_text="nan"))
+    assert_rows(exports.read("view"), [("nan", "False")])
+
+
 def test_a_failed_export_is_reported_and_holds_up_no_other(spark, exports):
     export_views({"good": spark.range(1), "bad": spark.range(1)}, exports)
     broken = spark.range(3).selectExpr("INT(raise_error('made-up failure')) AS id")
