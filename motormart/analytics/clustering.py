@@ -24,17 +24,25 @@ _SETTLED = 1e-6
 
 
 def cluster_trends(fact: DataFrame, indicators: DataFrame, year: int, clusters: int = 3) -> DataFrame:
-    """Give a ``cluster_no`` to every commodity series that has a price for each month of ``year`` and the December before."""
+    """Give a ``cluster_no`` to every commodity series priced in each month of ``year`` and the December before."""
     profiles = materialize(_profiles(fact, indicators, year))
     seeds = profiles.select(*_PROFILE).distinct().orderBy(F.xxhash64(*_PROFILE), *_PROFILE).take(_SEED_PROFILES)
-    centres = _refined(profiles, _starting_centres(np.array(seeds), clusters)) if seeds else np.zeros((1, len(_PROFILE)))
-    return profiles.selectExpr("indicator_id", "area", "indicator_no", "year_ratio", f"{_nearest(centres)} AS cluster_no")
+    centres = (
+        _refined(profiles, _starting_centres(np.array(seeds), clusters)) if seeds else np.zeros((1, len(_PROFILE)))
+    )
+    return profiles.selectExpr(
+        "indicator_id", "area", "indicator_no", "year_ratio", f"{_nearest(centres)} AS cluster_no"
+    )
 
 
 def _profiles(fact: DataFrame, indicators: DataFrame, year: int) -> DataFrame:
     """Per complete series, the logarithm of each month's price relative to the December before."""
     keys = [(year - 1) * 10000 + 1201, *(year * 10000 + month * 100 + 1 for month in _MONTHS)]
-    prices = finite_values(fact.where(f"{WITHOUT_VEHICLE} AND obs_value > 0 AND date_key IN {tuple(keys)}"), indicators, "feed = 'commodity'")
+    prices = finite_values(
+        fact.where(f"{WITHOUT_VEHICLE} AND obs_value > 0 AND date_key IN {tuple(keys)}"),
+        indicators,
+        "feed = 'commodity'",
+    )
     wide = summarize(
         prices,
         ["indicator_id", "area", "indicator_no"],
@@ -51,7 +59,10 @@ def _profiles(fact: DataFrame, indicators: DataFrame, year: int) -> DataFrame:
 
 def _nearest(centres: np.ndarray) -> str:
     """SQL for the number of the centre nearest to a row's profile."""
-    distances = ", ".join(" + ".join(f"pow({name} - ({float(value)!r}D), 2)" for name, value in zip(_PROFILE, centre)) for centre in centres)
+    distances = ", ".join(
+        " + ".join(f"pow({name} - ({float(value)!r}D), 2)" for name, value in zip(_PROFILE, centre))
+        for centre in centres
+    )
     return f"INT(array_position(array({distances}), array_min(array({distances})))) - 1"
 
 

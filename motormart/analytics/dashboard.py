@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from motormart.analytics.values import SERIES, WITHOUT_VEHICLE, dated_values, finite_values
+from motormart.analytics.values import WITHOUT_VEHICLE, dated_values, finite_values
 from motormart.functions.dates import each_month, month_key
 from motormart.operators.frames import stack, summarize
 from motormart.operators.latest import latest_date_key
@@ -39,7 +39,9 @@ def latest_cards(fact: DataFrame, indicators: DataFrame) -> DataFrame:
         "max(obs_value) FILTER (WHERE date_key = latest - 10000L) AS year_ago_value",
     )
     return cards.join(indicators, "indicator_id").selectExpr(
-        *SERIES_KEY, "area", "indicator_name", "unit", *cards.columns[len(SERIES_KEY) :], "obs_value - previous_value AS value_change"
+        *SERIES_KEY, "area", "indicator_name", "unit", *cards.columns[
+            len(SERIES_KEY) :
+        ], "obs_value - previous_value AS value_change"
     )
 
 
@@ -50,10 +52,16 @@ def monthly_panel(fact: DataFrame, indicators: DataFrame, periods: RunPeriods) -
     """
     known = fact.where(f"{WITHOUT_VEHICLE} AND date_key <= {key_of(periods.last_closed_day)}")
     values = dated_values(known, indicators, f"indicator_no IN {tuple(PANEL_COLUMNS)}").selectExpr(
-        "area", f"greatest(trunc(day, 'month'), DATE '{month_start(periods.start)}') AS month", "indicator_no", "date_key", "obs_value"
+        "area",
+        f"greatest(trunc(day, 'month'), DATE '{month_start(periods.start)}') AS month",
+        "indicator_no",
+        "date_key",
+        "obs_value",
     )
     grid = indicators.select("area").distinct().withColumn("month", each_month(periods.start, periods.last_closed_day))
-    newest = (f"max_by(obs_value, IF(indicator_no = {no}, date_key, NULL)) AS {name}" for no, name in PANEL_COLUMNS.items())
+    newest = (
+        f"max_by(obs_value, IF(indicator_no = {no}, date_key, NULL)) AS {name}" for no, name in PANEL_COLUMNS.items()
+    )
     so_far = "OVER (PARTITION BY area ORDER BY month ROWS UNBOUNDED PRECEDING)"
     return (
         summarize(stack([values, grid]), ["area", "month"], *newest)
@@ -70,8 +78,13 @@ def average_rates(fact: DataFrame, indicators: DataFrame, periods: RunPeriods) -
     end = periods.last_closed_day
     changes = dated_values(fact.where(f"{WITHOUT_VEHICLE} AND date_key <= {key_of(end)}"), indicators, "feed = 'rate'")
     pieces = (
-        changes.selectExpr("*", f"lead(day - 1, 1, DATE '{end}') OVER (PARTITION BY indicator_id ORDER BY day, value_id) AS until")
-        .selectExpr("* EXCEPT (month)", "explode(sequence(trunc(day, 'month'), greatest(day, until), INTERVAL 1 MONTH)) AS month")
+        changes.selectExpr(
+            "*", f"lead(day - 1, 1, DATE '{end}') OVER (PARTITION BY indicator_id ORDER BY day, value_id) AS until"
+        )
+        .selectExpr(
+            "* EXCEPT (month)",
+            "explode(sequence(trunc(day, 'month'), greatest(day, until), INTERVAL 1 MONTH)) AS month",
+        )
         .selectExpr("*", "datediff(least(until, last_day(month)), greatest(day, month)) + 1 AS days")
     )
     return summarize(

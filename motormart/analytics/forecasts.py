@@ -32,15 +32,7 @@ def backtest_commodities(fact: DataFrame, indicators: DataFrame, last_month: dat
     """
     cutoff = last_month.year * 12 + last_month.month - 1
     positive = fact.where(f"{WITHOUT_VEHICLE} AND obs_value > 0")
-    timeline = "PARTITION BY indicator_id ORDER BY month, value_id"
-    whole_series = f"OVER ({timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    prices = (
-        month_start_values(positive, indicators, "feed = 'commodity'")
-        .selectExpr("*", f"IF(month <= {cutoff}, ln(obs_value), NULL) AS learnt")
-        .selectExpr("*", f"IF(abs(learnt - median(learnt) OVER (PARTITION BY indicator_id)) < ln({_TYPING_ERROR}), learnt, NULL) AS trusted")
-        .selectExpr("*", f"avg(trusted) {whole_series} AS level", f"IF(lag(month) OVER ({timeline}) = month - 1, lag(trusted) OVER ({timeline}), NULL) AS before")
-        .selectExpr("*", "trusted - level AS gap", "before - level AS gap_before")
-    )
+    prices = _with_gaps(month_start_values(positive, indicators, "feed = 'commodity'"), cutoff)
     actuals = ", ".join(f"max(obs_value) FILTER (WHERE month = {cutoff + step})" for step in range(1, horizon + 1))
     series = summarize(
         prices,
@@ -66,6 +58,25 @@ def backtest_commodities(fact: DataFrame, indicators: DataFrame, last_month: dat
     )
 
 
+def _with_gaps(prices: DataFrame, cutoff: int) -> DataFrame:
+    """Add the series' mean logarithm ``level``, and the ``gap`` from it of this month and of the month before.
+
+    Prices after the cutoff and mistyped ones have no gap, and no part in the level.
+    """
+    timeline = "PARTITION BY indicator_id ORDER BY month, value_id"
+    is_plausible = f"abs(learnt - median(learnt) OVER (PARTITION BY indicator_id)) < ln({_TYPING_ERROR})"
+    return (
+        prices.selectExpr("*", f"IF(month <= {cutoff}, ln(obs_value), NULL) AS learnt")
+        .selectExpr("*", f"IF({is_plausible}, learnt, NULL) AS trusted")
+        .selectExpr(
+            "*",
+            f"avg(trusted) OVER ({timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS level",
+            f"IF(lag(month) OVER ({timeline}) = month - 1, lag(trusted) OVER ({timeline}), NULL) AS before",
+        )
+        .selectExpr("*", "trusted - level AS gap", "before - level AS gap_before")
+    )
+
+
 def _commodity_models(prices: DataFrame) -> DataFrame:
     """Per commodity, the least-squares ``share`` and the map ``pushes`` by month of the year.
 
@@ -77,7 +88,9 @@ def _commodity_models(prices: DataFrame) -> DataFrame:
         # Sums of decimals, unlike sums of doubles, do not depend on the order in which tasks finish.
         return f"DOUBLE(sum(CAST({value} AS DECIMAL(28, 12)))) / count(*)"
 
-    pairs = prices.selectExpr("*", "count(gap) OVER (PARTITION BY indicator_id) AS length").dropna(subset=["gap", "gap_before"])
+    pairs = prices.selectExpr("*", "count(gap) OVER (PARTITION BY indicator_id) AS length").dropna(
+        subset=["gap", "gap_before"]
+    )
     seasons = summarize(
         pairs,
         ["indicator_no", F.expr("month % 12 AS season")],
@@ -101,19 +114,30 @@ def _commodity_models(prices: DataFrame) -> DataFrame:
     )
 
 
-def backtest_registrations(entries: DataFrame, code_lists: DataFrame, first_day: date, cutoff: date, last_day: date) -> DataFrame:
+def backtest_registrations(
+    entries: DataFrame, code_lists: DataFrame, first_day: date, cutoff: date, last_day: date
+) -> DataFrame:
     """Forecast each listed market's daily registrations after ``cutoff``, beside the real counts.
 
     A forecast is the product of a weekday, a month-end and a month factor and the level of the last year
     learnt. Each factor is the ratio of counted to expected registrations under those before it. The
     register is reduced to one row per market and day first, and only that small table is windowed.
     """
-    standing = entries.where(
-        f"is_new = 1 AND is_cancelled = 0 AND plate IS NOT NULL AND registered_on BETWEEN DATE '{first_day}' AND DATE '{last_day}'"
+    standing = entries.where("is_new = 1 AND is_cancelled = 0 AND plate IS NOT NULL").where(
+        f"registered_on BETWEEN DATE '{first_day}' AND DATE '{last_day}'"
+    )
+    daily = summarize(
+        standing.join(code_list(code_lists, "market"), "market_code", "left_semi"),
+        ["market_code", "registered_on"],
+        "count(*) AS n",
     )
-    daily = summarize(standing.join(code_list(code_lists, "market"), "market_code", "left_semi"), ["market_code", "registered_on"], "count(*) AS n")
     days = (
-        summarize(daily, ["market_code"], "map_from_entries(collect_list((registered_on, n))) AS by_day", "min(registered_on) AS since")
+        summarize(
+            daily,
+            ["market_code"],
+            "map_from_entries(collect_list((registered_on, n))) AS by_day",
+            "min(registered_on) AS since",
+        )
         .where(f"since <= DATE '{cutoff}'")
         .selectExpr("*", f"explode(sequence(DATE '{first_day}', DATE '{last_day}')) AS day")
         .selectExpr("market_code", "day", "coalesce(by_day[day], 0) AS actual", "1D AS forecast")
@@ -130,5 +154,7 @@ def backtest_registrations(entries: DataFrame, code_lists: DataFrame, first_day:
 def _rescaled(days: DataFrame, group: str, learnt: str, prior: int) -> DataFrame:
     """Scale the forecasts of each group so that, over its ``learnt`` days, they add up to about the counts."""
     whole_group = f"OVER (PARTITION BY {group} ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    counted, expected = (f"(sum(IF({learnt}, {column}, 0)) {whole_group} + {prior})" for column in ("actual", "forecast"))
+    counted, expected = (
+        f"(sum(IF({learnt}, {column}, 0)) {whole_group} + {prior})" for column in ("actual", "forecast")
+    )
     return days.selectExpr("* EXCEPT (forecast)", f"forecast * {counted} / {expected} AS forecast")

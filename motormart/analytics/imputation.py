@@ -22,7 +22,9 @@ def predict_drives(approvals: DataFrame, code_lists: DataFrame) -> DataFrame:
 
     Approvals that look alike are predicted once, as a ``profile``, so a huge family is a few rows.
     """
-    labelled = approvals.join(code_list(code_lists, "fuel", "power"), "power_code", "left").where("approval_code IS NOT NULL")
+    labelled = approvals.join(code_list(code_lists, "fuel", "power"), "power_code", "left").where(
+        "approval_code IS NOT NULL"
+    )
     known = summarize(
         labelled,
         ["approval_code"],

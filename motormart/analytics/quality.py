@@ -27,7 +27,9 @@ def missing_months(fact: DataFrame, indicators: DataFrame) -> DataFrame:
         dated_values(fact, indicators, f"feed IN {MONTHLY_FEEDS}")
         .selectExpr(*SERIES_KEY, "month", f"month - lag(month) OVER ({SERIES} ORDER BY month) - 1 AS months_missing")
         .where("months_missing > 0")
-        .withColumns({"first_month": index_to_month_key("month - months_missing"), "last_month": index_to_month_key("month - 1")})
+        .withColumns(
+            {"first_month": index_to_month_key("month - months_missing"), "last_month": index_to_month_key("month - 1")}
+        )
         .select(*SERIES_KEY, "first_month", "last_month", "months_missing")
     )
 
@@ -51,7 +53,9 @@ def freshness(fact: DataFrame, indicators: DataFrame) -> DataFrame:
 def with_robust_score(values: DataFrame) -> DataFrame:
     """Add each series' exact ``series_median`` and median ``deviation``, and the row's ``score``, null if that is 0."""
     return (
-        values.selectExpr("*", f"median(obs_value) OVER ({SERIES}) AS series_median", f"count(*) OVER ({SERIES}) AS series_length")
+        values.selectExpr(
+            "*", f"median(obs_value) OVER ({SERIES}) AS series_median", f"count(*) OVER ({SERIES}) AS series_length"
+        )
         .selectExpr("*", f"median(abs(obs_value - series_median)) OVER ({SERIES}) AS deviation")
         .selectExpr("*", f"try_divide({_NORMAL_CONSISTENCY}D * (obs_value - series_median), deviation) AS score")
     )

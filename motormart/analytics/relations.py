@@ -50,16 +50,24 @@ def demand_correlation(fact: DataFrame, monthly_cars: DataFrame) -> DataFrame:
     demand = monthly_cars.select(month_key("month").alias("month_key"), "registrations")
     values = fact.where(is_finite("obs_value")).selectExpr("*", "INT(date_key DIV 100) AS month_key")
     months = summarize(
-        values.join(F.broadcast(demand), "month_key"), [*SERIES_KEY, "month_key", "registrations"], steady_mean("obs_value").alias("value")
+        values.join(F.broadcast(demand), "month_key"), [
+            *SERIES_KEY,
+            "month_key",
+            "registrations",
+        ], steady_mean("obs_value").alias("value")
+    )
+    series = summarize(
+        months, SERIES_KEY, "count(*) AS month_count", correlation("registrations", "value").alias("correlation")
     )
-    series = summarize(months, SERIES_KEY, "count(*) AS month_count", correlation("registrations", "value").alias("correlation"))
     return series.where(f"month_count >= {MIN_MONTHS}")
 
 
 def energy_pass_through(fact: DataFrame, indicators: DataFrame) -> DataFrame:
     """Per area, the least-squares line of consumer energy and fuel prices on crude oil of the month before."""
     fact = fact.where(WITHOUT_VEHICLE)
-    crude = _monthly(fact, indicators, f"indicator_no = {CRUDE_OIL}").selectExpr("area", "month + 1 AS month", "value AS crude")
+    crude = _monthly(fact, indicators, f"indicator_no = {CRUDE_OIL}").selectExpr(
+        "area", "month + 1 AS month", "value AS crude"
+    )
     prices = _monthly(fact, indicators, f"indicator_no IN {CONSUMER_ENERGY_PRICES}")
     slope = "try_divide(covar_pop(crude, value), var_pop(crude))"
     fits = summarize(

@@ -33,7 +33,9 @@ def decompose(fact: DataFrame, indicators: DataFrame) -> DataFrame:
     quarter of the year can be compared with a centred yearly average, which takes two years of values.
     """
     scored = with_robust_score(month_start_values(fact, indicators, UNADJUSTED))
-    values = scored.selectExpr(*OBSERVATION_COLUMNS, "month", f"IF(abs(score) > {_GROSS_ERROR}, NULL, obs_value) AS trusted")
+    values = scored.selectExpr(
+        *OBSERVATION_COLUMNS, "month", f"IF(abs(score) > {_GROSS_ERROR}, NULL, obs_value) AS trusted"
+    )
     local = f"OVER ({_around(6)})"
     return (
         _with_seasonal(_with_frequency(values))
@@ -42,7 +44,8 @@ def decompose(fact: DataFrame, indicators: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             f"""coalesce(
-                    avg(level) {local} + coalesce(regr_slope(level, month) {local}, 0) * (month - avg(level_month) {local}),
+                    avg(level) {local}
+                        + coalesce(regr_slope(level, month) {local}, 0) * (month - avg(level_month) {local}),
                     obs_value - seasonal) AS trend""",
         )
         .selectExpr(
@@ -79,13 +82,16 @@ def _with_seasonal(values: DataFrame) -> DataFrame:
     """Add ``seasonal``: a season's mean distance from the centred yearly average, summing to 0 over a year."""
     # Adding the frames of six and of five months each way gives the two outermost periods half weight.
     weight = f"count(trusted) OVER ({_around(6)}) + count(trusted) OVER ({_around(5)})"
+    is_covered = f"has_centred_year AND weight >= {2 * _MIN_COVERAGE} * periods_per_year"
     total = f"sum(trusted) OVER ({_around(6)}) + sum(trusted) OVER ({_around(5)})"
     return (
         values.selectExpr("*", f"{weight} AS weight", f"{total} AS total")
+        .selectExpr("*", f"IF({is_covered}, trusted - total / weight, NULL) AS swing")
         .selectExpr(
-            "*", f"IF(has_centred_year AND weight >= {2 * _MIN_COVERAGE} * periods_per_year, trusted - total / weight, NULL) AS swing"
+            "*",
+            f"avg(swing) OVER ({_SEASON}) AS effect",
+            f"row_number() OVER ({_SEASON} ORDER BY month) = 1 AS opens_season",
         )
-        .selectExpr("*", f"avg(swing) OVER ({_SEASON}) AS effect", f"row_number() OVER ({_SEASON} ORDER BY month) = 1 AS opens_season")
         .selectExpr(
             "*",
             f"effect - avg(IF(opens_season, effect, NULL)) OVER ({SERIES}) AS seasonal",

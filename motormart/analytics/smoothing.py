@@ -11,7 +11,9 @@ from motormart.analytics.values import finite_values
 from motormart.schemas import OBSERVATION_COLUMNS, OBSERVATIONS, SERIES_KEY
 
 
-def smooth_freight(fact: DataFrame, indicators: DataFrame, level_weight: float = 0.3, trend_weight: float = 0.1) -> DataFrame:
+def smooth_freight(
+    fact: DataFrame, indicators: DataFrame, level_weight: float = 0.3, trend_weight: float = 0.1
+) -> DataFrame:
     """Each finite freight value with its ``smooth_level`` and ``next_value``, the forecast one step ahead.
 
     The recurrence feeds on its own output, which no window function can express. Spark spreads and sorts

@@ -14,7 +14,11 @@ def code_paths(structures: DataFrame) -> DataFrame:
     codelist = ["area", "structure_id", "codelist_id"]
     nodes = structure_codes(structures).selectExpr(*codelist, "code AS node", "parent")
     return resolve_paths(nodes, codelist).selectExpr(
-        *codelist, "node AS code", "path[0] AS root_code", "array_size(path) - 1 AS depth", "array_join(path, ' > ') AS code_path"
+        *codelist,
+        "node AS code",
+        "path[0] AS root_code",
+        "array_size(path) - 1 AS depth",
+        "array_join(path, ' > ') AS code_path",
     )
 
 
@@ -36,7 +40,8 @@ def invalid_codes(lines: DataFrame, constraints: DataFrame) -> DataFrame:
             "line_count",
             f"""inline(IF(
                     size(slots) = size(dimensions),
-                    transform(slots, (code, n) -> struct(n + 1 AS slot_no, code, coalesce(dimensions[n], '{ABSENT}') AS dimension)),
+                    transform(slots, (code, n) -> struct(
+                        n + 1 AS slot_no, code, coalesce(dimensions[n], '{ABSENT}') AS dimension)),
                     array(struct(0 AS slot_no, coalesce(series_key, '') AS code, 'KEY' AS dimension))))""",
         )
     )

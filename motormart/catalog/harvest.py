@@ -77,7 +77,15 @@ def allowed_codes(requests: DataFrame) -> DataFrame:
     """The allowed codes of each dimension of each flow in ``flow_requests``, as text in document order."""
     return (
         constraint_slots(requests)
-        .selectExpr(*_FLOW, "slot_no", "dimension", "array_join(codes, ', ') AS allowed_codes", "structure_id", "name_it", "name_en")
+        .selectExpr(
+            *_FLOW,
+            "slot_no",
+            "dimension",
+            "array_join(codes, ', ') AS allowed_codes",
+            "structure_id",
+            "name_it",
+            "name_en",
+        )
         .fillna(ABSENT)
     )
 
@@ -95,7 +103,9 @@ def failed_requests(requests: DataFrame) -> DataFrame:
 
 def structure_codes(structures: DataFrame) -> DataFrame:
     """One row per area, structure, code list and code."""
-    return structures.selectExpr("area", "structure_id", "inline(content.codelists)").selectExpr("* EXCEPT (codes)", "inline(codes)")
+    return structures.selectExpr("area", "structure_id", "inline(content.codelists)").selectExpr(
+        "* EXCEPT (codes)", "inline(codes)"
+    )
 
 
 def link_dimensions(catalog: Catalog) -> DataFrame:
@@ -106,7 +116,9 @@ def link_dimensions(catalog: Catalog) -> DataFrame:
     dimensions = catalog.structures.selectExpr(
         "area", "structure_id", "content.codelists.codelist_id AS known_lists", "inline(content.dimensions)"
     ).selectExpr("* EXCEPT (known_lists)", "array_contains(known_lists, codelist_id) AS has_codelist")
-    available = summarize(constraint_slots(catalog.constraints), [*_FLOW, "dimension"], "min_by(codes, slot_no) AS codes")
+    available = summarize(
+        constraint_slots(catalog.constraints), [*_FLOW, "dimension"], "min_by(codes, slot_no) AS codes"
+    )
     return (
         catalog.flows.join(dimensions, ["area", "structure_id"], "left")
         .join(available, [*_FLOW, "dimension"], "left")

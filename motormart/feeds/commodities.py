@@ -39,9 +39,13 @@ def normalize_prices(prices: DataFrame, indicators: DataFrame, years: tuple[int,
     wanted = _wanted(indicators)
     loadable = lines.where("reason IS NULL").withColumn("number", to_cents("obs_value"))
     winners = winning_lines(loadable, [*_COMMODITY, "date_key"]).join(wanted, _COMMODITY)
-    judged = lines.join(wanted, _COMMODITY, "left").withColumn("reason", F.expr("IF(indicator_id IS NULL, 'unmapped', reason)"))
+    judged = lines.join(wanted, _COMMODITY, "left").withColumn(
+        "reason", F.expr("IF(indicator_id IS NULL, 'unmapped', reason)")
+    )
     return Normalized(
-        as_observations(winners), as_rejects(judged, "'commodity'", ["line_id", "commodity", "time_period", "obs_value"])
+        as_observations(winners), as_rejects(
+            judged, "'commodity'", ["line_id", "commodity", "time_period", "obs_value"]
+        )
     )
 
 
@@ -76,7 +80,9 @@ def read_price_files(landed: DataFrame, indicators: DataFrame) -> tuple[DataFram
         .join(_wanted(indicators), _COMMODITY, "left")
         .withColumn("reason", F.expr("coalesce(problem, IF(indicator_id IS NULL, 'unmapped', reason))"))
     )
-    rows = judged.where("reason IS NULL").selectExpr("file_id", "record_no", "indicator_id", "commodity", "date_key", "number AS obs_value")
+    rows = judged.where("reason IS NULL").selectExpr(
+        "file_id", "record_no", "indicator_id", "commodity", "date_key", "number AS obs_value"
+    )
     return rows, as_rejects(judged, "'commodity_csv'", ["file_id", "record_no", *_CSV_COLUMNS.values()])
 
 

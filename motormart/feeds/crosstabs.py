@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from motormart.feeds.screening import is_not_available
 from motormart.feeds.series import normalize_macro
-from motormart.feeds.sheets import CROSSTAB_ROUTE, DATA_SHEET, UNLABELLED_CROSSTAB, Layout, normalize_sheets, under_header, unpivot
+from motormart.feeds.sheets import (
+    CROSSTAB_ROUTE,
+    DATA_SHEET,
+    UNLABELLED_CROSSTAB,
+    Layout,
+    normalize_sheets,
+    under_header,
+    unpivot,
+)
 from motormart.functions.dates import period_start, quarter_last_month
 from motormart.functions.text import trimmed
 from motormart.operators.frames import with_computed
@@ -98,7 +106,9 @@ def _published(cells: DataFrame) -> DataFrame:
 def compare_with_series(rows: DataFrame, lines: DataFrame, indicators: DataFrame) -> DataFrame:
     """Each macro figure as the cross-tabs and as the long series give it, with a verdict."""
     key = ["indicator_id", "date_key"]
-    crosstabs = normalize_sheets(rows, indicators, [crosstab_cells(quarter_anchor="start"), confidence_cells]).observations
+    crosstabs = normalize_sheets(
+        rows, indicators, [crosstab_cells(quarter_anchor="start"), confidence_cells]
+    ).observations
     series = normalize_macro(lines, indicators).observations
     return (
         crosstabs.selectExpr(*key, "obs_value AS crosstab_value", "true AS in_crosstab")

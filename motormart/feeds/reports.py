@@ -69,7 +69,9 @@ def effect_cells(*bases: str) -> Layout:
 
     def layout(rows: DataFrame) -> DataFrame:
         sheets = rows.where("feed = 'report'").where(F.col("sheet").isin(names))
-        cells = unpivot(with_computed(under_header(sheets, _by_sheet("header_row"), _dated_columns), label=_row_label()))
+        cells = unpivot(
+            with_computed(under_header(sheets, _by_sheet("header_row"), _dated_columns), label=_row_label())
+        )
         return with_computed(cells, must_map=~is_blank("raw_value")).where("must_map OR route = 'rolling'")
 
     return layout
@@ -89,7 +91,9 @@ def _by_sheet(setting: str) -> str:
 
 
 def _row_label() -> Column:
-    return F.regexp_replace(trimmed(F.get("cells", LABEL_POSITION)), rf"\A{REVENUE_LABEL_AS_PRINTED}\z", EFFECT_LABELS[0])
+    return F.regexp_replace(
+        trimmed(F.get("cells", LABEL_POSITION)), rf"\A{REVENUE_LABEL_AS_PRINTED}\z", EFFECT_LABELS[0]
+    )
 
 
 def _month_headings() -> Column:
@@ -123,7 +127,9 @@ def _dated_columns(headers: DataFrame) -> DataFrame:
         new_year_at=F.expr(f"IF(route = 'rolling', {first_january}, NULL)"),
     )
     day = "make_date(last_year - IF(h.position < new_year_at, 1, 0), h.month, 1)"
-    return with_computed(anchored, columns=F.expr(f"transform(headings, h -> struct(h.position, h.raw_period, {day} AS day))"))
+    return with_computed(
+        anchored, columns=F.expr(f"transform(headings, h -> struct(h.position, h.raw_period, {day} AS day))")
+    )
 
 
 def is_report_of(month: date) -> Column:
@@ -139,9 +145,14 @@ def undated_reports(rows: DataFrame) -> DataFrame:
 
 def select_reports(rows: DataFrame, indicators: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """For each area and run date, the reporting periods and the report that the run would load, if any."""
-    files = summarize(rows.where("feed = 'report'"), ["area", "file_name", "modified_at"], "count(DISTINCT sheet) AS sheet_count")
+    files = summarize(
+        rows.where("feed = 'report'"), ["area", "file_name", "modified_at"], "count(DISTINCT sheet) AS sheet_count"
+    )
     chosen = greatest_per_key(
-        with_computed(files, report_month=report_month("file_name")), ["area", "report_month"], ["modified_at", "file_name"]
+        with_computed(files, report_month=report_month("file_name")), ["area", "report_month"], [
+            "modified_at",
+            "file_name",
+        ]
     )
     lags = {"report_month": REPORT_LAG_MONTHS, "price_month": PRICE_LAG_MONTHS, "lookback_start": LOOKBACK_MONTHS}
     days = ", ".join(f"DATE '{day}'" for day in run_dates)
@@ -163,9 +174,9 @@ def check_layout(rows: DataFrame) -> DataFrame:
     """
     on_price_sheet = F.expr(f"sheet = '{PRICE_SHEET}'")
     below_header = F.expr(f"row_idx - IF(sheet = '{PRICE_SHEET}', {PRICE_HEADER_ROW}, {_by_sheet('header_row')})")
-    headings = F.when(on_price_sheet, F.size(F.filter("cells", lambda cell: trimmed(cell).isin(*PRICE_HEADINGS)))).otherwise(
-        F.size(F.array_compact(_month_headings()["month"]))
-    )
+    price_headings = F.size(F.filter("cells", lambda cell: trimmed(cell).isin(*PRICE_HEADINGS)))
+    month_headings = F.size(F.array_compact(_month_headings()["month"]))
+    headings = F.when(on_price_sheet, price_headings).otherwise(month_headings)
     is_data = F.when(on_price_sheet, F.col("row_idx").isin(*PRICE_ROWS)).otherwise(
         (below_header > 0) & _row_label().isin(*EFFECT_LABELS)
     )
@@ -192,7 +203,8 @@ def check_layout(rows: DataFrame) -> DataFrame:
             f"""CASE WHEN headings IS NULL THEN 'missing'
                      WHEN IF(sheet = '{PRICE_SHEET}', headings != {len(PRICE_HEADINGS)}, headings < {MONTH_COLUMNS - 1})
                          THEN 'bad_header'
-                     WHEN data_rows != IF(sheet = '{PRICE_SHEET}', {len(PRICE_ROWS)}, {len(EFFECT_LABELS)}) THEN 'bad_rows'
+                     WHEN data_rows != IF(sheet = '{PRICE_SHEET}', {len(PRICE_ROWS)}, {len(EFFECT_LABELS)})
+                         THEN 'bad_rows'
                      ELSE 'ok' END AS verdict""",
         )
     )

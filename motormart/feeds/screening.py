@@ -30,7 +30,9 @@ class Normalized(NamedTuple):
 
 def stack_feeds(feeds: Sequence[Normalized]) -> Normalized:
     """Several feeds as one batch. ``feed_rank`` is a feed's position, so that a later one can win a shared figure."""
-    ranked = (feed.observations.selectExpr(*OBSERVATION_COLUMNS, f"{rank} AS feed_rank") for rank, feed in enumerate(feeds))
+    ranked = (
+        feed.observations.selectExpr(*OBSERVATION_COLUMNS, f"{rank} AS feed_rank") for rank, feed in enumerate(feeds)
+    )
     return Normalized(stack(ranked), stack(feed.rejects for feed in feeds))
 
 

@@ -63,7 +63,9 @@ def winning_lines(lines: DataFrame, key: Sequence[str], first_wins: bool = False
 
 def as_observations(winners: DataFrame) -> DataFrame:
     """Winning lines as observations, which keep their ``line_id``."""
-    return winners.selectExpr("indicator_id", "date_key", f"{NO_VEHICLE} AS vehicle_type", "number AS obs_value", "line_id")
+    return winners.selectExpr(
+        "indicator_id", "date_key", f"{NO_VEHICLE} AS vehicle_type", "number AS obs_value", "line_id"
+    )
 
 
 def normalize_macro(lines: DataFrame, indicators: DataFrame, first_wins: bool = False) -> Normalized:
@@ -73,9 +75,13 @@ def normalize_macro(lines: DataFrame, indicators: DataFrame, first_wins: bool =
     cut down to one per series and period before they meet the requests.
     """
     screened = screen_lines(lines)
-    per_series = winning_lines(screened.where("reason IS NULL"), ["area", "dataflow", "series_key", "date_key"], first_wins)
+    per_series = winning_lines(
+        screened.where("reason IS NULL"), ["area", "dataflow", "series_key", "date_key"], first_wins
+    )
     winners = winning_lines(match_requests(per_series, indicators, ["macro"]), ["indicator_id", "date_key"], first_wins)
-    return Normalized(as_observations(winners), as_rejects(match_requests(screened, indicators, ["macro"]), "'macro'", _EVIDENCE))
+    return Normalized(
+        as_observations(winners), as_rejects(match_requests(screened, indicators, ["macro"]), "'macro'", _EVIDENCE)
+    )
 
 
 def normalize_rates(lines: DataFrame, indicators: DataFrame) -> Normalized:
@@ -84,7 +90,9 @@ def normalize_rates(lines: DataFrame, indicators: DataFrame) -> Normalized:
     A key may be reused for another rate, so a delivery is loaded only if its first line bears the
     indicator's title.
     """
-    requests = indicators.where("feed = 'rate'").select("indicator_id", "area", "dataflow", "series_key", "source_label")
+    requests = indicators.where("feed = 'rate'").select(
+        "indicator_id", "area", "dataflow", "series_key", "source_label"
+    )
     answers = lines.join(requests, ["area", "dataflow", "series_key"])
     delivery = ["indicator_id", "fetched_at"]
     titled = F.coalesce(trimmed("title") == F.col("source_label"), F.lit(False))
@@ -146,7 +154,9 @@ def revision_history(lines: DataFrame, indicators: DataFrame) -> DataFrame:
     delivered = winning_lines(answers, ["indicator_id", "date_key", "fetched_at"])
     in_time = "OVER (PARTITION BY indicator_id, date_key ORDER BY fetched_at)"
     return (
-        delivered.selectExpr("*", f"row_number() {in_time} = 1 OR number IS DISTINCT FROM lag(number) {in_time} AS is_revision")
+        delivered.selectExpr(
+            "*", f"row_number() {in_time} = 1 OR number IS DISTINCT FROM lag(number) {in_time} AS is_revision"
+        )
         .where("is_revision")
         .selectExpr(
             "indicator_id",

@@ -90,10 +90,20 @@ def normalize_sheets(
 
     precedence = "struct(report_month, saved, file_name, row_idx, position) AS precedence"
     winners = summarize(
-        cells.where("reason IS NULL"), [*_TARGET, "date_key", "vehicle_type"], f"max(struct({precedence}, number)) AS winner"
+        cells.where("reason IS NULL"), [
+            *_TARGET,
+            "date_key",
+            "vehicle_type",
+        ], f"max(struct({precedence}, number)) AS winner"
     )
     observations = winners.join(targets, _TARGET).selectExpr(
-        "indicator_id", "date_key", "vehicle_type", "winner.number AS obs_value", "winner.precedence", "label", "indicator_no"
+        "indicator_id",
+        "date_key",
+        "vehicle_type",
+        "winner.number AS obs_value",
+        "winner.precedence",
+        "label",
+        "indicator_no",
     )
 
     is_spacer = F.expr("first_day IS NULL") & is_blank("raw_period") & is_blank("raw_value")
@@ -105,7 +115,9 @@ def normalize_sheets(
 
 
 def _as_cells(cells: DataFrame) -> DataFrame:
-    optional = (name if name in cells.columns else f"{default} AS {name}" for name, default in _OPTIONAL_COLUMNS.items())
+    optional = (
+        name if name in cells.columns else f"{default} AS {name}" for name, default in _OPTIONAL_COLUMNS.items()
+    )
     return cells.selectExpr("area", "route", "day", *_EVIDENCE, *optional)
 
 

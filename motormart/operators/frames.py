@@ -42,7 +42,9 @@ def conform(rows: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFram
             return name
         return f"coalesce({name if name in rows.columns else 'NULL'}, {table.defaults[name]})"
 
-    return rows.selectExpr(*(f"CAST({source(name)} AS {kind}) AS {name}" for name, kind in table.columns.items()), *keep)
+    return rows.selectExpr(
+        *(f"CAST({source(name)} AS {kind}) AS {name}" for name, kind in table.columns.items()), *keep
+    )
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -30,12 +30,16 @@ def convert_series_files(inputs: Inputs, store: Store) -> None:
     store.publish(
         {
             "series_records": sound.withColumn("obs_value", to_number("obs_value")),
-            "skipped_records": records.where("problem IS NOT NULL").selectExpr("file_id", "file_name", "record_no", "problem AS reason"),
+            "skipped_records": records.where("problem IS NOT NULL").selectExpr(
+                "file_id", "file_name", "record_no", "problem AS reason"
+            ),
         }
     )
 
 
-def unpack_workbooks(inputs: Inputs, store: Store, sheets: Collection[str | int] | None = None, skip_rows: int = 0) -> None:
+def unpack_workbooks(
+    inputs: Inputs, store: Store, sheets: Collection[str | int] | None = None, skip_rows: int = 0
+) -> None:
     """Publish ``workbook_cells`` and ``unopened_workbooks``; see ``open_workbooks`` for the options."""
     opened = materialize(open_workbooks(inputs["landed_files"], sheets, skip_rows))
     store.publish({"workbook_cells": workbook_cells(opened), UNOPENED_WORKBOOKS: unopened_workbooks(opened)})
@@ -49,7 +53,9 @@ def harvest_dataflows(inputs: Inputs, store: Store) -> None:
 def harvest_constraints(inputs: Inputs, store: Store) -> None:
     """Publish the allowed codes of every catalogued flow as ``constraints``, and the CSV ``retry_list``."""
     requests = materialize(harvest.flow_requests(inputs["landed_files"]))
-    store.publish({"constraints": harvest.allowed_codes(requests), "retry_list": Output(harvest.failed_requests(requests), "csv")})
+    store.publish(
+        {"constraints": harvest.allowed_codes(requests), "retry_list": Output(harvest.failed_requests(requests), "csv")}
+    )
 
 
 def list_failed_requests(inputs: Inputs, store: Store) -> None:
@@ -63,7 +69,11 @@ def list_failed_requests(inputs: Inputs, store: Store) -> None:
 def build_search_table(inputs: Inputs, store: Store) -> None:
     """Publish ``catalog_codes``, the ``skipped_dimensions`` that it lacks, and the CSV ``flow_list``."""
     landed = inputs["landed_files"]
-    parsed = (harvest.catalogued_flows(landed), harvest.constraint_responses(landed), harvest.structure_responses(landed))
+    parsed = (
+        harvest.catalogued_flows(landed),
+        harvest.constraint_responses(landed),
+        harvest.structure_responses(landed),
+    )
     catalog = harvest.Catalog(*run_together(store.spark, (partial(materialize, part) for part in parsed)))
     links = harvest.link_dimensions(catalog)
     store.publish(

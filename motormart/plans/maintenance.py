@@ -46,5 +46,10 @@ def correct(inputs: Inputs, warehouse: Store) -> None:
     records = read_corrections(inputs["landed_files"])
     draft = star_draft(warehouse)
     fact = read_fact(draft, FACT_INDICATOR)
-    draft.write_all({FACT_INDICATOR.name: apply_corrections(fact, records), "skipped_corrections": skipped_corrections(fact, records)})
+    draft.write_all(
+        {
+            FACT_INDICATOR.name: apply_corrections(fact, records),
+            "skipped_corrections": skipped_corrections(fact, records),
+        }
+    )
     draft.publish()

@@ -15,22 +15,14 @@ from motormart.feeds.freight import freight_cells
 from motormart.feeds.reports import REPORT_LAYOUTS, is_report_of
 from motormart.feeds.screening import Normalized, stack_feeds
 from motormart.feeds.series import normalize_macro, normalize_rates
-from motormart.feeds.sheets import UNLABELLED_CROSSTAB, Layout, newest_files, normalize_sheets, report_month
-from motormart.functions.dates import CALENDAR_START, sql_date
-from motormart.operators.frames import stack
+from motormart.feeds.sheets import UNLABELLED_CROSSTAB, Layout, newest_files, normalize_sheets
+from motormart.functions.dates import CALENDAR_START
 from motormart.periods import RunPeriods
 from motormart.plans.bootstrap import read_fact, seed_dimensions, star_draft
 from motormart.plans.loads import stage_counts, stage_values
 from motormart.plans.maintenance import export_warehouse
 from motormart.register.counts import FIRST_REAL_DAY, Register, encoded_counts
-from motormart.schemas import (
-    COUNT_KEY,
-    DIMENSIONS,
-    FACT_INDICATOR,
-    FACT_REGISTRATION,
-    OBSERVATION_COLUMNS,
-    REJECTED_OBSERVATIONS,
-)
+from motormart.schemas import COUNT_KEY, DIMENSIONS, FACT_INDICATOR, FACT_REGISTRATION
 from motormart.sources.inputs import Inputs
 from motormart.storage.parallel import run_together
 from motormart.storage.scratch import materialize
@@ -87,7 +79,9 @@ CROSSTAB_FED = Variant(
 )
 
 
-def refresh(inputs: Inputs, warehouse: Store, exports: Store, periods: RunPeriods, variant: Variant = SERIES_FED) -> None:
+def refresh(
+    inputs: Inputs, warehouse: Store, exports: Store, periods: RunPeriods, variant: Variant = SERIES_FED
+) -> None:
     """Run a month's refresh.
 
     Facts, dimensions, rejects and violations are published in one step, after the keys have been checked,
@@ -104,7 +98,9 @@ def refresh(inputs: Inputs, warehouse: Store, exports: Store, periods: RunPeriod
 
     def load_counts() -> None:
         encoded = encoded_counts(
-            Register.read(inputs), periods, light_by_drive=variant.light_by_drive, first_day=variant.first_registration_day
+            Register.read(
+                inputs
+            ), periods, light_by_drive=variant.light_by_drive, first_day=variant.first_registration_day
         )
         stage_counts(draft, encoded, variant.flag_per_segment)
 
@@ -122,7 +118,9 @@ def monthly_batch(inputs: Inputs, periods: RunPeriods, variant: Variant = SERIES
     feeds += [
         normalize_rates(lines, indicators),
         normalize_prices(inputs["commodity_prices"], indicators, years),
-        normalize_sheets(_current_sheets(inputs, periods, variant), indicators, (*variant.sheet_layouts, *REPORT_LAYOUTS)),
+        normalize_sheets(
+            _current_sheets(inputs, periods, variant), indicators, (*variant.sheet_layouts, *REPORT_LAYOUTS)
+        ),
     ]
     return stack_feeds(feeds)
 

@@ -67,7 +67,8 @@ SELECT area, feed, count(*) AS indicator_count, count(*) - count(newest) AS neve
        count(*) FILTER (newest < best) AS behind, min(newest) AS oldest_date_key, max(newest) AS newest_date_key
 FROM (SELECT *, max(newest) OVER (PARTITION BY indicator_no) AS best
       FROM indicators
-      LEFT JOIN (SELECT indicator_id, max(date_key) AS newest FROM stored_values WHERE obs_value IS NOT NULL GROUP BY ALL)
+      LEFT JOIN (SELECT indicator_id, max(date_key) AS newest
+                 FROM stored_values WHERE obs_value IS NOT NULL GROUP BY ALL)
       USING (indicator_id))
 GROUP BY ALL
 """
@@ -76,7 +77,8 @@ OUTLIERS_SQL = """
 WITH used AS (SELECT * FROM stored_values WHERE isfinite(obs_value)),
 centred AS (
     SELECT * FROM used
-    JOIN (SELECT indicator_id, vehicle_type, median(obs_value) AS series_median FROM used GROUP BY ALL HAVING count(*) >= 8)
+    JOIN (SELECT indicator_id, vehicle_type, median(obs_value) AS series_median
+          FROM used GROUP BY ALL HAVING count(*) >= 8)
     USING (indicator_id, vehicle_type))
 SELECT value_id, indicator_id, date_key, vehicle_type, obs_value, series_median, deviation,
        0.6745 * (obs_value - series_median) / deviation AS score
@@ -88,7 +90,8 @@ WHERE deviation > 0 AND abs(score) > 3.5
 
 UNBALANCED_EFFECTS_SQL = """
 SELECT *, revenue_change - (volume_effect + mix_effect + price_effect) AS residual
-FROM (SELECT area, CASE WHEN indicator_no <= 15 THEN 'rolling' WHEN indicator_no <= 19 THEN 'month' ELSE 'ytd' END AS basis,
+FROM (SELECT area,
+             CASE WHEN indicator_no <= 15 THEN 'rolling' WHEN indicator_no <= 19 THEN 'month' ELSE 'ytd' END AS basis,
              vehicle_type, date_key,
              max(obs_value) FILTER (indicator_no IN (12, 16, 20)) AS revenue_change,
              max(obs_value) FILTER (indicator_no IN (13, 17, 21)) AS volume_effect,
@@ -134,6 +137,7 @@ smoothed AS (
     UNION ALL
     SELECT s.*, 0.3 * s.obs_value + 0.7 * (p.smooth_level + p.trend) AS new_level,
            0.1 * (new_level - p.smooth_level) + 0.9 * p.trend
-    FROM smoothed p JOIN steps s ON s.indicator_id = p.indicator_id AND s.vehicle_type = p.vehicle_type AND s.step = p.step + 1)
+    FROM smoothed p JOIN steps s
+        ON s.indicator_id = p.indicator_id AND s.vehicle_type = p.vehicle_type AND s.step = p.step + 1)
 SELECT indicator_id, date_key, vehicle_type, obs_value, smooth_level, smooth_level + trend AS next_value FROM smoothed
 """

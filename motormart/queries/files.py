@@ -23,9 +23,13 @@ def _ingested(spark: SparkSession, data_dir: str, job: Callable[[Inputs, Store],
     return store.read(table)
 
 
-def read_workbooks(spark: SparkSession, data_dir: str, sheets: Collection[str | int] | None = None, skip_rows: int = 0) -> DataFrame:
+def read_workbooks(
+    spark: SparkSession, data_dir: str, sheets: Collection[str | int] | None = None, skip_rows: int = 0
+) -> DataFrame:
     """The cells of every workbook, optionally of some sheets, by name or position, and below some rows."""
-    return _ingested(spark, data_dir, partial(ingest.unpack_workbooks, sheets=sheets, skip_rows=skip_rows), "workbook_cells")
+    return _ingested(
+        spark, data_dir, partial(ingest.unpack_workbooks, sheets=sheets, skip_rows=skip_rows), "workbook_cells"
+    )
 
 
 def convert_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +73,6 @@ def code_hierarchy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_series_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes in downloaded series keys that the harvested metadata does not allow."""
     inputs = Inputs(spark, data_dir)
-    return codes.invalid_codes(inputs["series_observations"], materialize(harvest.constraint_responses(inputs["landed_files"])))
+    return codes.invalid_codes(
+        inputs["series_observations"], materialize(harvest.constraint_responses(inputs["landed_files"]))
+    )

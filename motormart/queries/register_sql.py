@@ -63,9 +63,11 @@ WITH kept AS (SELECT * FROM {MONTHLY_COUNTS} WHERE month_key BETWEEN 202301 AND
 grid AS (SELECT market_no, {month_key(EVERY_CLOSED_MONTH)} AS month_key FROM (SELECT DISTINCT market_no FROM kept))
 SELECT g.market_no, g.month_key,
        sum(if(k.month_key = g.month_key, k.registrations, 0))::BIGINT AS registrations,
-       sum(if(k.month_key BETWEEN g.month_key // 100 * 100 AND g.month_key, k.registrations, 0))::BIGINT AS year_to_date,
+       sum(if(k.month_key BETWEEN g.month_key // 100 * 100 AND g.month_key, k.registrations, 0))::BIGINT
+           AS year_to_date,
        if(g.month_key >= 202312,
-          sum(if(k.month_key BETWEEN g.month_key - 99 AND g.month_key, k.registrations, 0)), NULL)::BIGINT AS rolling_year,
+          sum(if(k.month_key BETWEEN g.month_key - 99 AND g.month_key, k.registrations, 0)),
+          NULL)::BIGINT AS rolling_year,
        sum(if(k.month_key = g.month_key, k.registrations, 0))
            / sum(k.registrations) FILTER (k.month_key = g.month_key - 100) - 1 AS growth
 FROM grid g JOIN kept k USING (market_no) GROUP BY g.market_no, g.month_key
@@ -77,7 +79,8 @@ WITH shares AS (
            (rank() OVER (PARTITION BY month_key, market_no ORDER BY registrations DESC))::INT AS fuel_rank
     FROM {MONTHLY_COUNTS})
 SELECT s.*, y.fuel_share AS year_ago_share
-FROM shares s LEFT JOIN shares y ON y.month_key = s.month_key - 100 AND y.market_no = s.market_no AND y.fuel_no = s.fuel_no
+FROM shares s LEFT JOIN shares y
+    ON y.month_key = s.month_key - 100 AND y.market_no = s.market_no AND y.fuel_no = s.fuel_no
 """
 
 ROLLUP_SQL = f"""
@@ -91,7 +94,8 @@ GROUP BY ROLLUP (year, quarter, month), CUBE (market_no, fuel_no) HAVING count(*
 
 BEST_SELLERS_SQL = f"""
 SELECT month_key, market_code,
-       (row_number() OVER (PARTITION BY month_key, market_code ORDER BY registrations DESC, approval_code))::INT AS place,
+       (row_number() OVER (PARTITION BY month_key, market_code ORDER BY registrations DESC, approval_code))::INT
+           AS place,
        approval_code, registrations,
        registrations / sum(registrations) OVER (PARTITION BY month_key, market_code) AS market_share
 FROM (SELECT {month_key("registered_on")} AS month_key, market_code, approval_code, count(*) AS registrations
@@ -115,7 +119,8 @@ GROUP BY ALL
 """
 
 REPEATED_PLATES_SQL = f"""
-SELECT clean AS plate, count(*) FILTER (branch = 'light') AS light_rows, count(*) FILTER (branch = 'heavy') AS heavy_rows,
+SELECT clean AS plate, count(*) FILTER (branch = 'light') AS light_rows,
+       count(*) FILTER (branch = 'heavy') AS heavy_rows,
        count(DISTINCT approval_code) AS approvals, min(registered_on) AS first_registered_on,
        max(registered_on) AS last_registered_on
 FROM (SELECT *, translate({trimmed("plate")}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS clean
@@ -156,7 +161,8 @@ GROUP BY ALL
 """
 
 LOAD_DELAYS_SQL = f"""
-SELECT branch, month_key, len(delays) AS row_count, delays[-1] AS max_delay, delays[(row_count * 50 + 99) // 100] AS p50,
+SELECT branch, month_key, len(delays) AS row_count, delays[-1] AS max_delay,
+       delays[(row_count * 50 + 99) // 100] AS p50,
        delays[(row_count * 90 + 99) // 100] AS p90, delays[(row_count * 99 + 99) // 100] AS p99
 FROM (SELECT branch, {month_key("registered_on")} AS month_key,
              list_sort(list((loaded_at::DATE - registered_on)::INT)) AS delays

@@ -36,7 +36,8 @@ RATE_OBSERVATIONS_SQL = f"""
 SELECT indicator_id, {date_key("day")} AS date_key, 2 AS vehicle_type, {number("raw")} AS obs_value
 FROM (SELECT indicator_id, line_id, {period("time_period", "day")} AS day, obs_value AS raw
       FROM series_observations JOIN indicators USING (area, dataflow, series_key) WHERE feed = 'rate'
-      QUALIFY first_value({trimmed("title")}) OVER (PARTITION BY indicator_id, fetched_at ORDER BY line_id) = source_label)
+      QUALIFY first_value({trimmed("title")}) OVER (PARTITION BY indicator_id, fetched_at ORDER BY line_id)
+          = source_label)
 WHERE day {CALENDAR} AND {loadable("raw")}
 QUALIFY row_number() OVER (PARTITION BY indicator_id, day ORDER BY line_id DESC) = 1
 """
@@ -44,7 +45,8 @@ QUALIFY row_number() OVER (PARTITION BY indicator_id, day ORDER BY line_id DESC)
 COMMODITY_OBSERVATIONS_SQL = f"""
 SELECT indicator_id, date_key, 2 AS vehicle_type,
        CASE WHEN isfinite(l.obs_value * 100) THEN round_even(l.obs_value * 100, 0) / 100 END AS obs_value
-FROM {MONTHLY_DOLLAR_LINES} l JOIN indicators i ON i.feed = 'commodity' AND i.area = l.area AND i.series_key = l.commodity
+FROM {MONTHLY_DOLLAR_LINES} l
+JOIN indicators i ON i.feed = 'commodity' AND i.area = l.area AND i.series_key = l.commodity
 QUALIFY row_number() OVER (PARTITION BY indicator_id, date_key ORDER BY line_id DESC) = 1
 """
 
@@ -79,7 +81,8 @@ FROM {DATED_LINES}
 UNLOADABLE_LINES_SQL = f"""
 SELECT * FROM (
     SELECT line_id,
-           CASE WHEN NOT EXISTS (SELECT 1 FROM indicators i WHERE i.feed IN ('macro', 'rate') AND {_ANSWERS}) THEN 'unmapped'
+           CASE WHEN NOT EXISTS (SELECT 1 FROM indicators i WHERE i.feed IN ('macro', 'rate') AND {_ANSWERS})
+                    THEN 'unmapped'
                 WHEN first_day IS NULL THEN 'bad_period'
                 WHEN first_day NOT {CALENDAR} THEN 'outside_calendar'
                 WHEN {trimmed("obs_value")} = '..' THEN 'not_available'
@@ -90,7 +93,8 @@ WHERE reason IS NOT NULL
 """
 
 AMBIGUOUS_PERIODS_SQL = f"""
-SELECT indicator_id, fetched_at, date_key, count(DISTINCT line_id) AS line_count, count(DISTINCT series_key) AS key_count,
+SELECT indicator_id, fetched_at, date_key, count(DISTINCT line_id) AS line_count,
+       count(DISTINCT series_key) AS key_count,
        min(obs_value) AS lowest, max(obs_value) AS highest, list(obs_value ORDER BY line_id)[-1] AS loaded_value
 FROM {MACRO_LINES}
 GROUP BY indicator_id, fetched_at, date_key

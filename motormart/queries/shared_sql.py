@@ -67,7 +67,8 @@ def month_key(day: str) -> str:
 
 def keyed_day(key: str) -> str:
     """The date that eight digits name, else null."""
-    return f"CASE WHEN regexp_full_match({key}::VARCHAR, '[0-9]{{8}}') THEN try_strptime({key}::VARCHAR, '%Y%m%d')::DATE END"
+    digits = f"{key}::VARCHAR"
+    return f"CASE WHEN regexp_full_match({digits}, '[0-9]{{8}}') THEN try_strptime({digits}, '%Y%m%d')::DATE END"
 
 
 def month_number(text: str) -> str:

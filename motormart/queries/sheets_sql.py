@@ -78,7 +78,8 @@ WITH runs AS (
     SELECT *, date_trunc('month', run_date - INTERVAL 1 MONTH)::DATE AS report_month,
            date_trunc('month', run_date - INTERVAL 2 MONTH)::DATE AS price_month,
            date_trunc('month', run_date - INTERVAL 3 MONTH)::DATE AS lookback_start
-    FROM (SELECT area, make_date(2025, unnest(range(1, 11)), 15) AS run_date FROM (SELECT DISTINCT area FROM indicators))),
+    FROM (SELECT area, make_date(2025, unnest(range(1, 11)), 15) AS run_date
+          FROM (SELECT DISTINCT area FROM indicators))),
 files AS (
     SELECT area, {REPORT_MONTH} AS report_month, file_name, modified_at, count(DISTINCT sheet) AS sheet_count
     FROM sheet_rows WHERE feed = 'report' GROUP BY ALL)
@@ -112,7 +113,8 @@ FROM found
 """
 
 _FREIGHT_COLUMNS = f"""(
-    SELECT *, min(pos) FILTER ({trimmed("heading")} = 'idData') OVER (PARTITION BY area, file_name, modified_at) AS date_pos
+    SELECT *, min(pos) FILTER ({trimmed("heading")} = 'idData')
+              OVER (PARTITION BY area, file_name, modified_at) AS date_pos
     FROM {_headings("feed = 'freight' AND sheet = 'Dati'", 1)})"""
 
 FREIGHT_OBSERVATIONS_SQL = _observations(
@@ -156,7 +158,8 @@ _YEARLY = _crosstab("'prices'", 6, "pos >= 1", period("heading", "year"))
 YEARLY_OBSERVATIONS_SQL = f"SELECT *, '0' AS quarter_label FROM ({_YEARLY})"
 
 CONFIDENCE_OBSERVATIONS_SQL = _observations(
-    "(SELECT *, 1 AS pos, cells[2] AS raw FROM sheet_rows WHERE feed = 'confidence' AND sheet = 'Dati' AND row_idx > 7)",
+    "(SELECT *, 1 AS pos, cells[2] AS raw FROM sheet_rows "
+    "WHERE feed = 'confidence' AND sheet = 'Dati' AND row_idx > 7)",
     "i.crosstab = 'confidence'",
     period("cells[1]", "month"),
 )

@@ -69,7 +69,10 @@ def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     return stack(
         warehouse.read(table.name).selectExpr(
-            f"'{dimension}' AS dimension", f"BIGINT({key}) AS member_key", f"{code} AS member_code", f"STRING({name}) AS member_name"
+            f"'{dimension}' AS dimension",
+            f"BIGINT({key}) AS member_key",
+            f"{code} AS member_code",
+            f"STRING({name}) AS member_name",
         )
         for dimension, (table, key, code, name) in members.items()
     )
@@ -179,7 +182,9 @@ def export_text_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the seven views as Parquet text; returns the exported indicator fact with names and units."""
     exports = _exported(spark, data_dir, TEXT_PARQUET)
     fact = exports.read(FACT_INDICATOR.name)
-    return fact.join(exports.read(DIM_INDICATOR.name), "indicator_id", "left").select(*fact.columns, "indicator_name", "unit")
+    return fact.join(exports.read(DIM_INDICATOR.name), "indicator_id", "left").select(
+        *fact.columns, "indicator_name", "unit"
+    )
 
 
 def export_csv_latin1(spark: SparkSession, data_dir: str) -> DataFrame:

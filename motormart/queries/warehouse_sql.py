@@ -29,7 +29,8 @@ SELECT s.value_id, indicator_id, date_key, vehicle_type, if(b.delivered, b.obs_v
             WHEN b.delivered IS NULL THEN 'kept'
             WHEN b.obs_value IS NOT DISTINCT FROM s.obs_value THEN 'unchanged'
             ELSE 'updated' END AS outcome
-FROM stored_values s FULL JOIN (SELECT *, true AS delivered FROM ({batch})) b USING (indicator_id, date_key, vehicle_type)
+FROM stored_values s FULL JOIN (SELECT *, true AS delivered FROM ({batch})) b
+    USING (indicator_id, date_key, vehicle_type)
 """
 
 
@@ -137,7 +138,8 @@ ANTI JOIN stored_values USING (indicator_id, date_key, vehicle_type)
 """
 
 REFLAGGED_VALUES_SQL = """
-SELECT value_id, indicator_id, date_key, vehicle_type, obs_value, latest_date_key, date_key = latest_date_key AS is_latest,
+SELECT value_id, indicator_id, date_key, vehicle_type, obs_value, latest_date_key,
+       date_key = latest_date_key AS is_latest,
        s.is_latest <> (date_key = latest_date_key) AS flag_moved
 FROM stored_values s
 JOIN (SELECT indicator_id, vehicle_type, max(date_key) AS latest_date_key FROM stored_values GROUP BY ALL)
@@ -209,7 +211,8 @@ FROM stored_values v LEFT JOIN indicators USING (indicator_id)
 """
 
 EXPORTED_INDICATORS_SQL = f"""
-SELECT indicator_id::VARCHAR AS indicator_id, nullif({_latin1("area")}, '') AS area, indicator_no::VARCHAR AS indicator_no,
+SELECT indicator_id::VARCHAR AS indicator_id, nullif({_latin1("area")}, '') AS area,
+       indicator_no::VARCHAR AS indicator_no,
        nullif({_latin1("indicator_name")}, '') AS indicator_name, nullif({_latin1("unit")}, '') AS unit,
        {_spelled("is_percent")} AS is_percent, source_no::VARCHAR AS source_no,
        nullif({_latin1("source_name")}, '') AS source_name, nullif({_latin1("source_desc")}, '') AS source_desc,

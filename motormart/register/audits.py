@@ -87,11 +87,14 @@ def count_drift(fresh: DataFrame, stored: DataFrame, periods: RunPeriods) -> Dat
 
 def vintages(register: Register, periods: RunPeriods, lookback: int = LOOKBACK_MONTHS) -> DataFrame:
     """How each month's total grew as entries arrived, by the number of months that they came late."""
+    months_apart = "(year(loaded_at) - year(registered_on)) * 12 + month(loaded_at) - month(registered_on)"
     detail = [
         "year(registered_on) * 100 + month(registered_on) AS month_key",
-        "greatest(0, (year(loaded_at) - year(registered_on)) * 12 + month(loaded_at) - month(registered_on)) AS months_late",
+        f"greatest(0, {months_apart}) AS months_late",
     ]
-    added = summarize(counted_entries(register, periods, detail), ["month_key", "months_late"], "sum(registrations) AS added")
+    added = summarize(
+        counted_entries(register, periods, detail), ["month_key", "months_late"], "sum(registrations) AS added"
+    )
     known_so_far = "sum(added) OVER (PARTITION BY month_key ORDER BY months_late)"
     return added.selectExpr(
         "*",
@@ -133,7 +136,9 @@ def distinct_plates(entries: DataFrame) -> DataFrame:
         f"hll_sketch_agg(xxhash64(plate), {_SKETCH_BITS}) AS plates",
     )
     return summarize(
-        monthly.selectExpr("*", f"explode(array(left(STRING(month), 7), STRING(year(month)), '{ALL}')) AS period_label"),
+        monthly.selectExpr(
+            "*", f"explode(array(left(STRING(month), 7), STRING(year(month)), '{ALL}')) AS period_label"
+        ),
         ["period_label"],
         "sum(row_count) AS row_count",
         "least(hll_sketch_estimate(hll_union_agg(plates)), sum(row_count)) AS distinct_plates",
@@ -147,7 +152,11 @@ def load_delays(entries: DataFrame, periods: RunPeriods) -> DataFrame:
     """
     histogram = summarize(
         entries.where(periods.closed("registered_on")),
-        ["branch", month_key("registered_on").alias("month_key"), F.expr("datediff(loaded_at, registered_on) AS delay")],
+        [
+            "branch",
+            month_key("registered_on").alias("month_key"),
+            F.expr("datediff(loaded_at, registered_on) AS delay"),
+        ],
         "count(*) AS entries",
     )
     group = "PARTITION BY branch, month_key"
@@ -159,5 +168,8 @@ def load_delays(entries: DataFrame, periods: RunPeriods) -> DataFrame:
         ["branch", "month_key"],
         "sum(entries) AS row_count",
         "max(delay) AS max_delay",
-        *(f"min(delay) FILTER (WHERE so_far * 100 >= total * {percent}) AS p{percent}" for percent in _DELAY_PERCENTILES),
+        *(
+            f"min(delay) FILTER (WHERE so_far * 100 >= total * {percent}) AS p{percent}"
+            for percent in _DELAY_PERCENTILES
+        ),
     )

@@ -86,7 +86,9 @@ def counted_entries(register: Register, periods: RunPeriods, detail: Sequence[st
         f"is_new = 1 AND plate IS NOT NULL AND {periods.closed(REPORTING_DAY)} AND {IN_REPORTED_MARKET}"
     )
     # Only the few cancelled entries meet the overrides, so the register is never shuffled by id.
-    restored = candidates.where("is_cancelled = 1").join(register.restored_ids, ["branch", "registration_id"], "left_semi")
+    restored = candidates.where("is_cancelled = 1").join(
+        register.restored_ids, ["branch", "registration_id"], "left_semi"
+    )
     standing = stack([candidates.where("is_cancelled = 0"), restored]).selectExpr("approval_code", *detail)
 
     approvals = summarize(
@@ -120,7 +122,9 @@ def labelled_counts(register: Register, periods: RunPeriods) -> DataFrame:
 
     An unknown fuel is named only after grouping, so it stays apart from a fuel listed under that name.
     """
-    counts = summarize(_classified(register, periods, True), ["branch", "market_label", "fuel_label", "registered_on"], TOTAL)
+    counts = summarize(
+        _classified(register, periods, True), ["branch", "market_label", "fuel_label", "registered_on"], TOTAL
+    )
     return counts.select(
         "branch",
         F.expr("market_label AS market"),
@@ -156,7 +160,11 @@ def encoded_counts(
 
 def loadable_counts(encoded: DataFrame) -> DataFrame:
     """The encoded counts that fit the registration fact, one row per key."""
-    return encoded.where("reason IS NULL").withColumn("date_key", date_key("registered_on")).select(*COUNT_KEY, "registrations")
+    return (
+        encoded.where("reason IS NULL")
+        .withColumn("date_key", date_key("registered_on"))
+        .select(*COUNT_KEY, "registrations")
+    )
 
 
 def dropped_counts(encoded: DataFrame) -> DataFrame:

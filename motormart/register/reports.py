@@ -97,7 +97,8 @@ def best_sellers(register: Register, periods: RunPeriods, places: int = 10) -> D
     counted = counted_entries(register, periods, [month, "market_code"]).dropna(subset=market)
     counts = summarize(counted, [*market, "approval_code"], TOTAL)
     leaders = counts.selectExpr(
-        "*", "row_number() OVER (PARTITION BY month_key, market_code ORDER BY registrations DESC, approval_code) AS place"
+        "*",
+        "row_number() OVER (PARTITION BY month_key, market_code ORDER BY registrations DESC, approval_code) AS place",
     ).where(f"place <= {places}")
     return leaders.join(summarize(counts, market, "sum(registrations) AS market_total"), market).selectExpr(
         *market, "place", "approval_code", "registrations", "registrations / market_total AS market_share"

@@ -97,5 +97,7 @@ def open_files(
                     yield pa.RecordBatch.from_arrays(described.columns + parsed.columns, keep + arrow_schema.names)
                     rows, owners = [], []
 
-    unopened = files.selectExpr(*keep, f"{TRANSFER_PROBLEM} AS problem", "IF(problem IS NULL, payload, NULL) AS payload")
+    unopened = files.selectExpr(
+        *keep, f"{TRANSFER_PROBLEM} AS problem", "IF(problem IS NULL, payload, NULL) AS payload"
+    )
     return unopened.mapInArrow(open_batches, StructType(unopened.schema.fields[: len(keep)] + parsed_schema.fields))

@@ -21,7 +21,16 @@ _FILE_COLUMNS = ("file_id", "area", "subject", "file_name", "modified_at")
 _ROW_DDL = "sheet_no int, sheet string, row_idx int, cells array<string>"
 _ADDRESS = re.compile(r"([A-Z]{1,3})([1-9][0-9]{0,6})")
 # What cut-off, encrypted or otherwise damaged archives and their parts raise.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError, LookupError, ValueError, RuntimeError)
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    OSError,
+    LookupError,
+    ValueError,
+    RuntimeError,
+)
 
 
 def open_workbooks(landed: DataFrame, sheets: Collection[str | int] | None = None, skip_rows: int = 0) -> DataFrame:
@@ -32,7 +41,9 @@ def open_workbooks(landed: DataFrame, sheets: Collection[str | int] | None = Non
     are spelled as in the file; a formula gives its cached value.
     """
     files = spread_files(files_of_kind(landed, "workbook"))
-    return open_files(files, _FILE_COLUMNS, partial(_workbook_rows, sheets=sheets, skip_rows=skip_rows), _ROW_DDL, _DAMAGE)
+    return open_files(
+        files, _FILE_COLUMNS, partial(_workbook_rows, sheets=sheets, skip_rows=skip_rows), _ROW_DDL, _DAMAGE
+    )
 
 
 def workbook_cells(opened: DataFrame) -> DataFrame:
@@ -60,7 +71,11 @@ def _workbook_rows(payload: bytes, sheets: Collection[str | int] | None, skip_ro
     with zipfile.ZipFile(io.BytesIO(payload)) as archive:
         book = _linked_parts(archive, "")["officeDocument"]
         parts = _linked_parts(archive, book)
-        shared = [_string(item) for item in _elements(archive, parts["sharedStrings"], "si")] if "sharedStrings" in parts else []
+        shared = (
+            [_string(item) for item in _elements(archive, parts["sharedStrings"], "si")]
+            if "sharedStrings" in parts
+            else []
+        )
         rows = []
         for sheet_no, tab in enumerate(_elements(archive, book, "sheet")):
             attributes = {name.rpartition("}")[2]: value for name, value in tab.attrib.items()}

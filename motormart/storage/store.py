@@ -162,7 +162,9 @@ class Draft:
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if it is absent."""
         table = self.tables.get(name) or StoredTable(rows.schema.toDDL(), {})
-        self.tables[name] = replace(table, folders={**table.folders, str(len(table.folders)): self._save(name, Output(rows))})
+        self.tables[name] = replace(
+            table, folders={**table.folders, str(len(table.folders)): self._save(name, Output(rows))}
+        )
 
     def write_buckets(self, name: str, rows: DataFrame, bucket: Column, bucket_count: int) -> None:
         """Replace the buckets in which ``rows`` fall and keep the others.

@@ -47,11 +47,15 @@ def monitor_deliveries(inputs: Inputs, store: Store, settings: StreamSettings =
         words = merge_into(draft, SEEN_LINES, _merged(batch), _merged, _FETCH_DAY, settings)
         counts = (f"sum(bit_count({tally})) AS {tally}" for tally in _TALLIES)
         bucket_count = draft.note(SEEN_LINES, "bucket_count")
-        draft.write_buckets(MONITOR, summarize(words, _DELIVERY, *counts, _NEWEST), bucket_of(_FETCH_DAY, bucket_count), bucket_count)
+        draft.write_buckets(
+            MONITOR, summarize(words, _DELIVERY, *counts, _NEWEST), bucket_of(_FETCH_DAY, bucket_count), bucket_count
+        )
 
     tables = {MONITOR: _MONITOR_DDL, SEEN_LINES: f"{_MONITOR_DDL}, word_no bigint"}
     return fold_stream("deliveries", marks, store, tables, fold, settings)
 
 
 def _merged(*words: DataFrame) -> DataFrame:
-    return summarize(stack(words), [*_DELIVERY, "word_no"], *(f"bit_or({tally}) AS {tally}" for tally in _TALLIES), _NEWEST)
+    return summarize(
+        stack(words), [*_DELIVERY, "word_no"], *(f"bit_or({tally}) AS {tally}" for tally in _TALLIES), _NEWEST
+    )

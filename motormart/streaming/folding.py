@@ -95,5 +95,7 @@ def merge_into(
         touched = set(changes.select(F.collect_set(bucket_of(locality, bucket_count))).first()[0])
     else:
         bucket_count = settings.buckets or draft.store.spark.sparkContext.defaultParallelism
-    draft.write_buckets(name, merge(draft.read(name, touched), changes), bucket_of(locality, bucket_count), bucket_count)
+    draft.write_buckets(
+        name, merge(draft.read(name, touched), changes), bucket_of(locality, bucket_count), bucket_count
+    )
     return draft.read(name, touched)

@@ -32,7 +32,9 @@ def refresh_indicators(inputs: Inputs, warehouse: Store, settings: StreamSetting
         known_id = draft.note(FACT_INDICATOR.name, "last_value_id")
 
         def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-            return upsert_values(stored, batch, "line_id", None if known_id is None else F.lit(known_id)).drop("outcome")
+            return upsert_values(
+                stored, batch, "line_id", None if known_id is None else F.lit(known_id)
+            ).drop("outcome")
 
         written = merge_into(draft, FACT_INDICATOR.name, observations, merge, NEIGHBOURING_INDICATORS, settings)
         (last_id,) = written.selectExpr(f"greatest(max(value_id), {known_id or 0})").first()
@@ -41,7 +43,10 @@ def refresh_indicators(inputs: Inputs, warehouse: Store, settings: StreamSetting
     def fold(lines: DataFrame, draft: Draft) -> None:
         feed = normalize_macro(lines, indicators)
         run_together(
-            inputs.spark, [partial(upsert, feed.observations, draft), partial(draft.append, REJECTED_OBSERVATIONS, feed.rejects)]
+            inputs.spark, [
+                partial(upsert, feed.observations, draft),
+                partial(draft.append, REJECTED_OBSERVATIONS, feed.rejects),
+            ]
         )
 
     stream = inputs.stream("series_observations", settings.files_per_batch).drop("fetched_at", "obs_status")

@@ -9,7 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from motormart.operators.frames import stack, summarize
 from motormart.periods import RunPeriods
-from motormart.register.counts import BRANCHES, TOTAL, Register, dropped_counts, encoded_counts, loadable_counts, tag_branch
+from motormart.register.counts import (
+    BRANCHES,
+    TOTAL,
+    Register,
+    dropped_counts,
+    encoded_counts,
+    loadable_counts,
+    tag_branch,
+)
 from motormart.schemas import COUNT_KEY, REJECTED_COUNTS
 from motormart.sources.inputs import Inputs
 from motormart.storage.parallel import run_together
@@ -21,7 +29,9 @@ DAILY_COUNTS = "daily_counts"
 _DDL = "date_key int, fuel_no int, market_no int, registrations bigint"
 
 
-def count_registrations(inputs: Inputs, store: Store, periods: RunPeriods, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
+def count_registrations(
+    inputs: Inputs, store: Store, periods: RunPeriods, settings: StreamSettings = CATCH_UP
+) -> StreamingQuery:
     """Add each batch's counts to the table ``daily_counts``, however late its entries are.
 
     A batch is counted by the batch code, with its handling of popular approvals. The table is bounded by
@@ -32,8 +42,13 @@ def count_registrations(inputs: Inputs, store: Store, periods: RunPeriods, setti
         encoded = materialize(encoded_counts(Register.around(entries, inputs), periods))
         totals = summarize(stack([draft.read(DAILY_COUNTS), loadable_counts(encoded)]), COUNT_KEY, TOTAL)
         run_together(
-            inputs.spark, [partial(draft.write, DAILY_COUNTS, totals), partial(draft.append, REJECTED_COUNTS, dropped_counts(encoded))]
+            inputs.spark, [
+                partial(draft.write, DAILY_COUNTS, totals),
+                partial(draft.append, REJECTED_COUNTS, dropped_counts(encoded)),
+            ]
         )
 
-    stream = stack(tag_branch(inputs.stream(f"{branch}_registrations", settings.files_per_batch), branch) for branch in BRANCHES)
+    stream = stack(
+        tag_branch(inputs.stream(f"{branch}_registrations", settings.files_per_batch), branch) for branch in BRANCHES
+    )
     return fold_stream("registrations", stream.drop("loaded_at"), store, {DAILY_COUNTS: _DDL}, fold, settings)

@@ -10,7 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from motormart.feeds.reports import REPORT_LAYOUTS
 from motormart.feeds.sheets import normalize_sheets, report_month
 from motormart.operators.frames import greatest_per_key, stack
-from motormart.schemas import OBSERVATION_COLUMNS, OBSERVATION_KEY, OBSERVATIONS, REJECTED_OBSERVATIONS, UNOPENED_WORKBOOKS
+from motormart.schemas import (
+    OBSERVATION_COLUMNS,
+    OBSERVATION_KEY,
+    OBSERVATIONS,
+    REJECTED_OBSERVATIONS,
+    UNOPENED_WORKBOOKS,
+)
 from motormart.sources.inputs import Inputs
 from motormart.sources.workbooks import as_sheet_rows, open_workbooks, unopened_workbooks
 from motormart.storage.parallel import run_together
@@ -36,7 +42,11 @@ def load_report_workbooks(inputs: Inputs, store: Store, settings: StreamSettings
         opened = materialize(open_workbooks(files))
         feed = normalize_sheets(as_sheet_rows(opened), indicators, REPORT_LAYOUTS, recency="file_id")
         winners = feed.observations.selectExpr(
-            *OBSERVATION_COLUMNS, "precedence.report_month", "precedence.saved AS file_id", "precedence.row_idx", "precedence.position"
+            *OBSERVATION_COLUMNS,
+            "precedence.report_month",
+            "precedence.saved AS file_id",
+            "precedence.row_idx",
+            "precedence.position",
         )
         run_together(
             inputs.spark,

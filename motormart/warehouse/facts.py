@@ -25,7 +25,9 @@ def last_value_id(fact: DataFrame) -> Column:
     return fact.selectExpr("coalesce(max(value_id), 0)").scalar()
 
 
-def upsert_values(stored: DataFrame, batch: DataFrame, rank: str | None = None, last_id: Column | None = None) -> DataFrame:
+def upsert_values(
+    stored: DataFrame, batch: DataFrame, rank: str | None = None, last_id: Column | None = None
+) -> DataFrame:
     """Overwrite or add the batch's observations, nulls too, and flag each series' newest row afresh.
 
     Stored rows keep their ``value_id``, and new ones get ids above ``last_id``, by default the greatest
@@ -58,12 +60,14 @@ def upsert_values(stored: DataFrame, batch: DataFrame, rank: str | None = None,
 
 def preview_upsert(stored: DataFrame, batch: DataFrame, indicators: DataFrame) -> DataFrame:
     """Per area and feed, how many figures of a batch would be added, revised, erased by a null or left as they are."""
-    compared = batch.join(stored.selectExpr(*OBSERVATION_KEY, "value_id", "obs_value AS stored_value"), list(OBSERVATION_KEY), "left")
+    compared = batch.join(
+        stored.selectExpr(*OBSERVATION_KEY, "value_id", "obs_value AS stored_value"), list(OBSERVATION_KEY), "left"
+    )
     return summarize(
         compared.join(indicators, "indicator_id"),
         ["area", "feed"],
         "count_if(value_id IS NULL) AS added",
-        "count_if(value_id IS NOT NULL AND obs_value IS NOT NULL AND obs_value IS DISTINCT FROM stored_value) AS revised",
+        "count_if(value_id IS NOT NULL AND obs_value IS NOT NULL AND NOT obs_value <=> stored_value) AS revised",
         "count_if(stored_value IS NOT NULL AND obs_value IS NULL) AS erased",
         "count_if(value_id IS NOT NULL AND obs_value <=> stored_value) AS unchanged",
     )

@@ -28,7 +28,14 @@ from motormart.sources.inputs import Inputs
 from motormart.warehouse.dimensions import calendar
 
 # The inputs whose key no upstream system enforces.
-UNGUARDED_INPUTS = ("type_approvals", "cancel_overrides", "series_observations", "commodity_prices", "stored_values", "stored_counts")
+UNGUARDED_INPUTS = (
+    "type_approvals",
+    "cancel_overrides",
+    "series_observations",
+    "commodity_prices",
+    "stored_values",
+    "stored_counts",
+)
 
 _PARENTS = {
     FACT_INDICATOR.name: (DIM_INDICATOR, DIM_DATE, DIM_VEHICLE_TYPE),
@@ -65,7 +72,11 @@ def input_orphans(inputs: Inputs) -> DataFrame:
             "vehicle_type": listed("vehicle_type", "dim_no"),
             "date_key": days,
         },
-        "stored_counts": {"fuel_no": listed("fuel", "dim_no"), "market_no": listed("market", "dim_no"), "date_key": days},
+        "stored_counts": {
+            "fuel_no": listed("fuel", "dim_no"),
+            "market_no": listed("market", "dim_no"),
+            "date_key": days,
+        },
         "light_registrations": of_entries,
         "heavy_registrations": of_entries,
         "type_approvals": dict.fromkeys(("fuel_code", "power_code"), listed("fuel", "code")),

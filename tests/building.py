@@ -57,7 +57,9 @@ def arrow_table(name: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """An input table from whole tuples, or from the columns that differ from a sound row; ids count from 1."""
     table = INPUT_TABLES[name]
     complete = [
-        {**_DEFAULTS.get(name, {}), _ID_COLUMNS.get(name): number, **row} if isinstance(row, Mapping) else dict(zip(table.columns, row))
+        {**_DEFAULTS.get(name, {}), _ID_COLUMNS.get(name): number, **row}
+        if isinstance(row, Mapping)
+        else dict(zip(table.columns, row))
         for number, row in enumerate(rows, start=1)
     ]
     return pa.Table.from_pylist(complete, to_arrow_schema(StructType.fromDDL(table.ddl)))
@@ -91,7 +93,9 @@ def sheet(rows: Mapping[int, list], **file: object) -> list[dict]:
     return [{**file, "row_idx": row_idx, "cells": cells} for row_idx, cells in rows.items()]
 
 
-def monthly_values(values: Iterable[float | None], first_year: int = 2020, step: int = 1, **series: object) -> list[dict]:
+def monthly_values(
+    values: Iterable[float | None], first_year: int = 2020, step: int = 1, **series: object
+) -> list[dict]:
     """The ``stored_values`` of a series that starts in January and has a row every ``step`` months."""
     return [
         {**series, "date_key": (first_year + month // 12) * 10000 + (month % 12 + 1) * 100 + 1, "obs_value": value}
@@ -116,11 +120,15 @@ def sheet_xml(rows: Mapping[int, list]) -> str:
 def workbook(sheets: Mapping[str, str], shared_strings: str = "") -> bytes:
     """An xlsx file from the row markup of each sheet. Its parts are numbered against the tab order."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    package = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def links(targets: Iterable[tuple[str, str]]) -> str:
-        items = (f'<Relationship Id="r{no}" Type="{kinds}/{kind}" Target="{target}"/>' for no, (kind, target) in enumerate(targets))
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{"".join(items)}</Relationships>'
+        items = (
+            f'<Relationship Id="r{no}" Type="{kinds}/{kind}" Target="{target}"/>'
+            for no, (kind, target) in enumerate(targets)
+        )
+        return f'<Relationships {package}>{"".join(items)}</Relationships>'
 
     parts = {f"worksheets/sheet{len(sheets) - no}.xml": rows for no, rows in enumerate(sheets.values())}
     tabs = "".join(f'<sheet name={quoteattr(name)} sheetId="{no + 1}" r:id="r{no}"/>' for no, name in enumerate(sheets))
@@ -128,7 +136,10 @@ def workbook(sheets: Mapping[str, str], shared_strings: str = "") -> bytes:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         archive.writestr("_rels/.rels", links([("officeDocument", "xl/workbook.xml")]))
         archive.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{kinds}"><sheets>{tabs}</sheets></workbook>')
-        archive.writestr("xl/_rels/workbook.xml.rels", links([*(("worksheet", part) for part in parts), ("sharedStrings", "/xl/strings.xml")]))
+        archive.writestr(
+            "xl/_rels/workbook.xml.rels",
+            links([*(("worksheet", part) for part in parts), ("sharedStrings", "/xl/strings.xml")]),
+        )
         archive.writestr("xl/strings.xml", f"<sst {main}>{shared_strings}</sst>")
         for part, rows in parts.items():
             archive.writestr(f"xl/{part}", f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>")

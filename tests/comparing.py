@@ -45,7 +45,11 @@ def _same(left: object, right: object) -> bool:
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """The same rows, as often, in any order."""
     actual, expected = ordered(actual), ordered(expected)
-    differing = [(got, wanted) for got, wanted in zip(actual, expected) if len(got) != len(wanted) or not all(map(_same, got, wanted))]
+    differing = [
+        (got, wanted)
+        for got, wanted in zip(actual, expected)
+        if len(got) != len(wanted) or not all(map(_same, got, wanted))
+    ]
     assert differing[:3] == []
     assert len(actual) == len(expected)
 

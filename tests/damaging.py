@@ -25,7 +25,23 @@ _MAY_BE_NULL = {
     "stored_values": "obs_value",
 }
 _MAY_REPEAT = ("type_approvals", "cancel_overrides", "series_observations", "commodity_prices")
-_ODD_TEXT = (None, None, "", " ", "NaN", "..", "1e999", "-0", "0", ".", "0000", "2024-02-30", "2024q1\n", "GENNAIO ", "a'\"\\,\r\n")
+_ODD_TEXT = (
+    None,
+    None,
+    "",
+    " ",
+    "NaN",
+    "..",
+    "1e999",
+    "-0",
+    "0",
+    ".",
+    "0000",
+    "2024-02-30",
+    "2024q1\n",
+    "GENNAIO ",
+    "a'\"\\,\r\n",
+)
 _ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -1.5)
 
 
@@ -44,7 +60,9 @@ def damaged_copy(source: str, target: Path, seed: int = 1, share: float = 0.03)
                 # Rows with one line id are copies of each other, and have to stay so.
                 dice.seed(f"{seed} {row['line_id']}")
             for column in _MAY_BE_NULL.get(name, "").split():
-                row[column] = damaged(row[column], {str: _ODD_TEXT, float: _ODD_NUMBERS}.get(type(row[column]), (None,)))
+                row[column] = damaged(
+                    row[column], {str: _ODD_TEXT, float: _ODD_NUMBERS}.get(type(row[column]), (None,))
+                )
             if "cells" in row:
                 row["cells"] = [damaged(cell, _ODD_TEXT) for cell in row["cells"]][: damaged(None, (0, 1, 3, 6))]
         if name in _MAY_REPEAT:

@@ -12,7 +12,8 @@ from tests.building import arrow_table, deliver, read_rows
 from tests.comparing import assert_rows
 
 FLOWS = """<m:Root xmlns:m="urn:m"><m:Deep>
-    <m:Dataflow id="F" version="1"><Name xml:lang="it"/><Name xml:lang="en"> a &amp; b </Name><Name xml:lang="en">x</Name>
+    <m:Dataflow id="F" version="1"><Name xml:lang="it"/><Name xml:lang="en"> a &amp; b </Name>
+        <Name xml:lang="en">x</Name>
         <Structure><Ref id="S"/><Ref id="T"/></Structure></m:Dataflow></m:Deep>
     <Dataflow id="F"/><Dataflow/><Dataflow id="G"><Structure/><Structure><Ref id="S"/></Structure></Dataflow>
     <Dataflow id="H"/><Dataflow id="I"/><Dataflow id=""/></m:Root>"""
@@ -20,7 +21,8 @@ CONSTRAINT = """<CubeRegion><KeyValue id="D"><Value>b</Value><Value> a</Value><V
     <KeyValue/><KeyValue id="D"><Value>a</Value></KeyValue></CubeRegion>"""
 STRUCTURE = """<Root><Dimension id="D"><Enumeration><Ref id="L"/></Enumeration></Dimension><Dimension id="E"/>
     <Codelist id="L"><Code id="a"/><Code id="b"><Parent><Ref id="a"/></Parent></Code><Code id="b"/><Code/>
-        <Code id="c"><Parent><Ref id="c"/></Parent></Code></Codelist><Codelist id="L"><Code id="z"/></Codelist></Root>"""
+        <Code id="c"><Parent><Ref id="c"/></Parent></Code></Codelist>
+    <Codelist id="L"><Code id="z"/></Codelist></Root>"""
 
 
 @pytest.fixture(scope="module")
@@ -39,13 +41,23 @@ def awkward_tables(spark, tmp_path_factory):
         ("structure", None, 200, STRUCTURE),
     ]
     files = (
-        {"file_kind": kind, "subject": subject, "url": f"urn:{subject}", "http_status": status, "payload": text.encode()}
+        {
+            "file_kind": kind,
+            "subject": subject,
+            "url": f"urn:{subject}",
+            "http_status": status,
+            "payload": text.encode(),
+        }
         for kind, subject, status, text in responses
     )
     keys = [("F", "b.x.a"), ("F", "a..a"), ("F", "b.x"), ("F", None), ("F", ""), ("G", "b"), ("I", "b")]
     folder = tmp_path_factory.mktemp("awkward")
     deliver(folder, "landed_files", arrow_table("landed_files", files))
-    deliver(folder, "series_observations", arrow_table("series_observations", ({"dataflow": flow, "series_key": key} for flow, key in keys)))
+    deliver(
+        folder,
+        "series_observations",
+        arrow_table("series_observations", ({"dataflow": flow, "series_key": key} for flow, key in keys)),
+    )
     return str(folder)
 
 
@@ -60,7 +72,9 @@ def documents(tables: str, kind: str) -> dict:
     for file in sorted(read_rows(tables, "landed_files"), key=lambda file: file["file_id"]):
         if file["file_kind"] == kind and (file["url"] is None or file["http_status"] == 200):
             try:
-                newest[file["area"], "" if kind == "dataflows" else file["subject"]] = minidom.parseString(file["payload"] or b"")
+                newest[
+                    file["area"], "" if kind == "dataflows" else file["subject"]
+                ] = minidom.parseString(file["payload"] or b"")
             except (ExpatError, LookupError):
                 continue
     return {key: document for key, document in newest.items() if key[1] is not None}
@@ -87,11 +101,17 @@ def text(node) -> str:
 
 
 def name(node, language: str) -> str:
-    return [*(text(found).strip() for found in children(node, "Name") if found.getAttribute("xml:lang") == language), "N/A"][0]
+    return [
+        *(text(found).strip() for found in children(node, "Name") if found.getAttribute("xml:lang") == language),
+        "N/A",
+    ][0]
 
 
 def link(node, tag: str, absent: str | None = None):
-    return [*(attribute(ref, absent=absent) for holder in children(node, tag)[:1] for ref in children(holder, "Ref")), absent][0]
+    return [
+        *(attribute(ref, absent=absent) for holder in children(node, tag)[:1] for ref in children(holder, "Ref")),
+        absent,
+    ][0]
 
 
 def described(flow) -> tuple:
@@ -140,7 +160,9 @@ def test_failed_requests(spark, tables):
     requests = sorted(read_rows(tables, "landed_files"), key=lambda file: file["file_id"])
     expected = []
     for key in flows(tables).keys() - slots(tables).keys():
-        attempts = [file for file in requests if (file["file_kind"], file["area"], file["subject"]) == ("constraint", *key)]
+        attempts = [
+            file for file in requests if (file["file_kind"], file["area"], file["subject"]) == ("constraint", *key)
+        ]
         url, status = (attempts[-1]["url"], attempts[-1]["http_status"]) if attempts else (None, None)
         reason = "malformed" if url is None else {None: "no_answer", 200: "malformed"}.get(status, "http_error")
         expected.append((*key, reason if attempts else "not_requested", len(attempts), url, status))
@@ -156,7 +178,9 @@ def test_flattened_catalog(spark, tables):
             codelist = by_id(anywhere(structure, "Codelist")).get(link(dimension, "Enumeration"))
             slot = by_id(answers.get((area, flow_id), [])).get(dimension_id)
             if codelist and slot:
-                about = attribute(flow, "version"), name(flow, "en"), link(flow, "Structure"), attribute(codelist), name(codelist, "en")
+                about = attribute(flow, "version"), name(flow, "en"), link(flow, "Structure"), attribute(
+                    codelist
+                ), name(codelist, "en")
                 expected.extend(
                     (area, flow_id, dimension_id, code_id, *about, name(code, "en"))
                     for code_id, code in by_id(children(codelist, "Code")).items()
@@ -189,7 +213,9 @@ def test_series_codes_against_their_constraint(spark, tables):
             violations = [(0, key or "", "KEY")]
         else:
             pairs = enumerate(zip(key.split("."), answers[flow]), start=1)
-            violations = [(slot_no, code, attribute(slot)) for slot_no, (code, slot) in pairs if code not in values(slot)]
+            violations = [
+                (slot_no, code, attribute(slot)) for slot_no, (code, slot) in pairs if code not in values(slot)
+            ]
         for violation in violations:
             lines.setdefault((*flow, *violation), set()).add(line["line_id"])
     assert_rows(queries.validate_series_codes(spark, tables), [(*key, len(ids)) for key, ids in lines.items()])

@@ -46,7 +46,9 @@ def test_any_jumble_of_quotes_commas_and_line_breaks_reads_as_in_python(spark):
     texts = ["a,b\n" + "".join(dice.choices(pieces, k=dice.randrange(25))) for _ in range(1500)]
     files = [{"file_id": no, "file_kind": "csv", "payload": text.encode()} for no, text in enumerate(texts)]
     read = read_csv_files(frame(spark, "landed_files", *files), "csv", {"a": "a", "b": "b"})
-    expected = [(file["file_id"], record["a"] or None, record["b"] or None) for file, record in sound_records(files, "csv")]
+    expected = [
+        (file["file_id"], record["a"] or None, record["b"] or None) for file, record in sound_records(files, "csv")
+    ]
     assert len(expected) > 300
     assert_rows(read.where("problem IS NULL").select("file_id", "a", "b"), expected)
 
@@ -58,13 +60,24 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 
 
 def test_bad_files_and_records_are_listed(spark):
-    files = landed(spark, b"\xef\xbb\xbf\r\n B ,a,A\r\n1,2,3\r\n\r\n4,5\r\n", b"a,b\n", b"b\n1", b"a,b\n\xff,1", b"", None)
-    refused = frame(spark, "landed_files", {"file_id": 9, "file_kind": "csv", "url": "u", "http_status": 500, "payload": b"a,b\n1,2"})
+    files = landed(
+        spark, b"\xef\xbb\xbf\r\n B ,a,A\r\n1,2,3\r\n\r\n4,5\r\n", b"a,b\n", b"b\n1", b"a,b\n\xff,1", b"", None
+    )
+    refused = frame(
+        spark,
+        "landed_files",
+        {"file_id": 9, "file_kind": "csv", "url": "u", "http_status": 500, "payload": b"a,b\n1,2"},
+    )
     read = read_csv_files(files.union(refused), "csv", {"a": "a", "b": "b"}, tidy_header=True, required=True)
     assert_rows(read.where("problem IS NULL").select("file_id", "a", "b"), [(1, "2", "1")])
     assert_rows(
         read.select("file_id", "record_no", "problem").dropna(subset="problem"),
-        [(1, 2, "broken_record"), (3, None, "missing_column"), *((no, None, "malformed") for no in (4, 5, 6)), (9, None, "http_error")],
+        [
+            (1, 2, "broken_record"),
+            (3, None, "missing_column"),
+            *((no, None, "malformed") for no in (4, 5, 6)),
+            (9, None, "http_error"),
+        ],
     )
 
 
@@ -80,7 +93,13 @@ def test_series_files_convert_like_a_plain_reading(spark, any_tables):
 def test_commodity_files_read_like_a_plain_reading(spark, any_tables):
     wanted = [row for row in read_rows(any_tables, "indicators") if row["feed"] == "commodity"]
     expected = [
-        (file["file_id"], indicator["indicator_id"], record["indicator.id"], int(f"{month[1]}{month[2]}01"), number(record["obs_value"]))
+        (
+            file["file_id"],
+            indicator["indicator_id"],
+            record["indicator.id"],
+            int(f"{month[1]}{month[2]}01"),
+            number(record["obs_value"]),
+        )
         for file, record in sound_records(read_rows(any_tables, "landed_files"), "commodity_csv", tidy=True)
         if record.keys() >= {"indicator.id", "time_period", "obs_value"} and is_loadable(record["obs_value"])
         if (month := re.fullmatch(r"(199[0-9]|20[0-3][0-9])-M?(0[1-9]|1[0-2])", record["time_period"].strip()))
@@ -104,6 +123,11 @@ def test_an_unusable_correction_is_listed_and_hides_no_earlier_one(spark):
     payload = b"value_id,obs_value\n1,5\n1,oops\n2,\n+3,7\n8,7\n9223372036854775808,7\n"
     records = read_corrections(landed(spark, payload, kind="corrections"))
     corrected = apply_corrections(fact, records)
-    assert_rows(corrected.select("value_id", "obs_value", "corrected"), [(1, 5.0, True), (2, None, True), (3, 1.0, False)])
+    assert_rows(
+        corrected.select("value_id", "obs_value", "corrected"), [(1, 5.0, True), (2, None, True), (3, 1.0, False)]
+    )
     assert_rows(apply_corrections(corrected.drop("corrected"), records), corrected)
-    assert_rows(skipped_corrections(fact, records).select("record_no", "reason"), [(2, "bad_value"), (4, "bad_id"), (5, "unknown_id"), (6, "bad_id")])
+    assert_rows(
+        skipped_corrections(fact, records).select("record_no", "reason"),
+        [(2, "bad_value"), (4, "bad_id"), (5, "unknown_id"), (6, "bad_id")],
+    )

@@ -57,7 +57,9 @@ def test_a_blank_line_erases_a_value_but_a_mistyped_one_does_not(spark, macro):
 
 
 def test_the_first_line_labels_a_whole_rate_delivery(spark):
-    rate = frame(spark, "indicators", {"feed": "rate", "dataflow": "F", "series_key": "M.X", "source_label": "Main rate"})
+    rate = frame(
+        spark, "indicators", {"feed": "rate", "dataflow": "F", "series_key": "M.X", "source_label": "Main rate"}
+    )
     later = {"fetched_at": datetime(2025, 10, 2)}
     delivered = lines(
         spark,
@@ -66,12 +68,16 @@ def test_the_first_line_labels_a_whole_rate_delivery(spark):
         ("2024-06-12", "1", later),
         ("2024-09-18", "2", {**later, "title": "Main rate"}),
     )
-    assert_feed(series.normalize_rates(delivered, rate), {20240612: 4.25}, ["bad_period", *["mislabelled_delivery"] * 2])
+    assert_feed(
+        series.normalize_rates(delivered, rate), {20240612: 4.25}, ["bad_period", *["mislabelled_delivery"] * 2]
+    )
 
 
 def test_a_figure_that_returns_to_an_old_value_is_a_new_version(spark, macro):
     days = [datetime(2025, 9, day) for day in range(1, 7)]
-    delivered = lines(spark, *(("2024", value, {"fetched_at": day}) for value, day in zip(["", None, "1", "1.0", "2", "1"], days)))
+    delivered = lines(
+        spark, *(("2024", value, {"fetched_at": day}) for value, day in zip(["", None, "1", "1.0", "2", "1"], days))
+    )
     assert_rows(
         series.revision_history(delivered, macro).drop("indicator_id", "date_key"),
         [(1, None, days[0], days[2]), (2, 1.0, days[2], days[4]), (3, 2.0, days[4], days[5]), (4, 1.0, days[5], None)],
@@ -113,13 +119,17 @@ REVENUE = {"feed": "rolling", "source_label": "Delta Fatturato"}
 )
 def test_rolling_columns_get_their_year_from_january_and_the_report_month(normalize, month, headings, keys):
     values = [key and str(key) for key in keys]
-    feed = normalize(reports.effect_cells(), REVENUE, effects("Auto-Rolling MERCATO", month, headings, ["∆ Fatturato", *values]))
+    feed = normalize(
+        reports.effect_cells(), REVENUE, effects("Auto-Rolling MERCATO", month, headings, ["∆ Fatturato", *values])
+    )
     assert_feed(feed, {key: float(key) for key in keys if key}, [])
 
 
 def test_a_later_report_beats_an_earlier_one_that_was_saved_again(normalize):
     def report(month: str, value: str | None, day: int) -> list[dict]:
-        return effects("Truck-Rolling MERCATO", month, ["Luglio"], ["Delta Fatturato", value], modified_at=datetime(2025, 10, day))
+        return effects(
+            "Truck-Rolling MERCATO", month, ["Luglio"], ["Delta Fatturato", value], modified_at=datetime(2025, 10, day)
+        )
 
     files = report("Agosto 2025", None, 1), report("Luglio 2025", "1", 2), report("Settembre 2025 (bozza)", "2", 3)
     assert_feed(normalize(reports.effect_cells(), REVENUE, *files), {20250701: None}, [])
@@ -136,7 +146,9 @@ def test_a_january_report_gives_december_prices_for_cars_and_trucks(normalize):
     table = {5: [None, "YTD "], 6: ["Trucks", "0.1"], 7: ["Cars"], 8: ["All", "0.3"]}
     report = sheet(table, feed="report", sheet="Prezzi Medi", file_name="Report Gennaio 2025.xlsx")
     feed = normalize(reports.price_cells, {"feed": "price", "source_label": "YTD"}, report)
-    assert_rows(feed.observations.select("date_key", "vehicle_type", "obs_value"), [(20241201, 0, 0.1), (20241201, 1, None)])
+    assert_rows(
+        feed.observations.select("date_key", "vehicle_type", "obs_value"), [(20241201, 0, 0.1), (20241201, 1, None)]
+    )
 
 
 def test_freight_dates_come_from_the_leftmost_date_column(normalize):
@@ -157,7 +169,12 @@ def test_freight_dates_come_from_the_leftmost_date_column(normalize):
     [
         (
             "gdp",
-            {7: ["Time", "2024-Q2", "2024-Q3", "2024-09"], 8: ["All", "9"], 10: [" All", "1", "..", "3"], 13: ["All", "9"]},
+            {
+                7: ["Time", "2024-Q2", "2024-Q3", "2024-09"],
+                8: ["All", "9"],
+                10: [" All", "1", "..", "3"],
+                13: ["All", "9"],
+            },
             {20240601: 1.0},
             ["bad_period"],
         ),
@@ -167,15 +184,33 @@ def test_freight_dates_come_from_the_leftmost_date_column(normalize):
             {20240201: 1.0},
             [],
         ),
-        ("energy", {6: ["Time", "2024-01", "2024-02", "2024-03"], 7: ["All", "1", "", "3"]}, {20240101: 1.0, 20240201: None}, []),
-        ("prices", {6: ["2020", "2023", "2024"], 7: ["All", "1", "1,5"], 8: ["all", "2", "2"]}, {20230101: 1.0}, ["bad_value"]),
+        (
+            "energy",
+            {6: ["Time", "2024-01", "2024-02", "2024-03"], 7: ["All", "1", "", "3"]},
+            {20240101: 1.0, 20240201: None},
+            [],
+        ),
+        (
+            "prices",
+            {6: ["2020", "2023", "2024"], 7: ["All", "1", "1,5"], 8: ["all", "2", "2"]},
+            {20230101: 1.0},
+            ["bad_value"],
+        ),
     ],
 )
 def test_each_crosstab_layout(normalize, feed, table, figures, reasons):
-    normalized = normalize(crosstabs.crosstab_cells(), {"crosstab": feed, "source_label": "All"}, sheet(table, feed=feed))
+    normalized = normalize(
+        crosstabs.crosstab_cells(), {"crosstab": feed, "source_label": "All"}, sheet(table, feed=feed)
+    )
     assert_feed(normalized, figures, reasons)
 
 
 def test_confidence_needs_neither_header_nor_label(normalize):
-    table = sheet({8: ["2024-01", "1", "x"], 9: ["2024-01", "2"], 10: ["2024-02"], 11: ["Source", "?"]}, feed="confidence")
-    assert_feed(normalize(crosstabs.confidence_cells, {"crosstab": "confidence"}, table), {20240101: 2.0, 20240201: None}, ["bad_period"])
+    table = sheet(
+        {8: ["2024-01", "1", "x"], 9: ["2024-01", "2"], 10: ["2024-02"], 11: ["Source", "?"]}, feed="confidence"
+    )
+    assert_feed(
+        normalize(crosstabs.confidence_cells, {"crosstab": "confidence"}, table),
+        {20240101: 2.0, 20240201: None},
+        ["bad_period"],
+    )

@@ -24,7 +24,15 @@ def check(spark, request):
 
 
 def test_trimming_removes_all_unicode_white_space_and_nothing_else(check):
-    check(text.trimmed, {"\t\N{NO-BREAK SPACE} a b\n\N{IDEOGRAPHIC SPACE}": "a b", " ": "", "\N{ZERO WIDTH SPACE}a": "\N{ZERO WIDTH SPACE}a", None: None})
+    check(
+        text.trimmed,
+        {
+            "\t\N{NO-BREAK SPACE} a b\n\N{IDEOGRAPHIC SPACE}": "a b",
+            " ": "",
+            "\N{ZERO WIDTH SPACE}a": "\N{ZERO WIDTH SPACE}a",
+            None: None,
+        },
+    )
 
 
 def test_blank_text(check):
@@ -33,12 +41,28 @@ def test_blank_text(check):
 
 def test_only_plain_finite_numbers_are_read(check):
     accepted = {"1": 1.0, " -1.5\N{NO-BREAK SPACE}": -1.5, "+.5": 0.5, "5.": 5.0, "1E-2": 0.01}
-    refused = ["..", ".", "1,5", "2.0d", "0x1p3", "NaN", "Infinity", "1e999", "1 2", "1e", "\N{ARABIC-INDIC DIGIT ONE}", "", None]
+    refused = [
+        "..",
+        ".",
+        "1,5",
+        "2.0d",
+        "0x1p3",
+        "NaN",
+        "Infinity",
+        "1e999",
+        "1 2",
+        "1e",
+        "\N{ARABIC-INDIC DIGIT ONE}",
+        "",
+        None,
+    ]
     check(numbers.to_number, accepted | dict.fromkeys(refused))
 
 
 def test_cents_follow_binary_floating_point(check):
-    check(numbers.to_cents, {0.125: 0.12, 1.015: 1.01, 2.675: 2.68, math.nan: None, -math.inf: None, None: None}, "double")
+    check(
+        numbers.to_cents, {0.125: 0.12, 1.015: 1.01, 2.675: 2.68, math.nan: None, -math.inf: None, None: None}, "double"
+    )
 
 
 def test_periods_are_keyed_on_their_first_day(check):
@@ -52,20 +76,43 @@ def test_periods_are_keyed_on_their_first_day(check):
         "0001": 10101,
         "1582-10-10": 15821010,
     }
-    unreal = ["2024-Q5", "2024-13", "2024-3", "2025-02-30", "2024M03", "2024-m03", "2024-M03-01", "0000", "0000-Q1", "24", "", None]
+    unreal = [
+        "2024-Q5",
+        "2024-13",
+        "2024-3",
+        "2025-02-30",
+        "2024M03",
+        "2024-m03",
+        "2024-M03-01",
+        "0000",
+        "0000-Q1",
+        "24",
+        "",
+        None,
+    ]
     check(lambda label: dates.date_key(dates.period_start(label)), real | dict.fromkeys(unreal))
 
 
 def test_a_period_of_another_grain_is_refused(check):
-    check(lambda label: dates.period_start(label, ["month"]), {"2024-03": date(2024, 3, 1), "2024": None, "2024-03-01": None})
+    check(
+        lambda label: dates.period_start(label, ["month"]),
+        {"2024-03": date(2024, 3, 1), "2024": None, "2024-03-01": None},
+    )
 
 
 def test_a_quarter_can_be_keyed_on_its_last_month(check):
-    check(lambda label: dates.date_key(dates.quarter_last_month(dates.period_start(label))), {"2024-Q2": 20240601, "2024-Q4": 20241201})
+    check(
+        lambda label: dates.date_key(dates.quarter_last_month(dates.period_start(label))),
+        {"2024-Q2": 20240601, "2024-Q4": 20241201},
+    )
 
 
 def test_exactly_the_keys_of_calendar_days_name_a_day(spark):
-    keys = spark.range(19_890_000, 20_410_000).selectExpr("INT(id) AS key").union(spark.sql("VALUES (-1), (0), (2147483647)"))
+    keys = (
+        spark.range(19_890_000, 20_410_000)
+        .selectExpr("INT(id) AS key")
+        .union(spark.sql("VALUES (-1), (0), (2147483647)"))
+    )
     named = keys.select("key", dates.calendar_day("key").alias("day")).dropna()
     days = (dates.CALENDAR_START + timedelta(offset) for offset in range(18_262))
     assert dict(named.collect()) == {key_of(day): day for day in days}
@@ -87,12 +134,17 @@ def test_only_ascii_letters_change_case(check):
 def test_empty_pattern_slots_are_wildcards(check):
     cases = {"M.4.X": True, ".4.": True, "M.04.X": False, "M.4": False, "M.4.X.": False, "M.4.X.Y": False, None: False}
     check(lambda key: text.fits_key_pattern(key, F.lit(".4.")), cases)
-    check(lambda pattern: text.fits_key_pattern(F.lit("M.a"), pattern), {"M.a": True, ".": True, "M.A": False, "": False, None: False})
+    check(
+        lambda pattern: text.fits_key_pattern(F.lit("M.a"), pattern),
+        {"M.a": True, ".": True, "M.A": False, "": False, None: False},
+    )
 
 
 def test_correlation_is_null_for_a_constant_side(spark):
     rows = spark.range(5).selectExpr("id AS x", "-2.0D * id AS falling", "0.1D AS flat")
-    assert tuple(rows.agg(numbers.correlation("x", "falling"), numbers.correlation("x", "flat")).first()) == (pytest.approx(-1), None)
+    assert tuple(
+        rows.agg(numbers.correlation("x", "falling"), numbers.correlation("x", "flat")).first()
+    ) == (pytest.approx(-1), None)
 
 
 def test_run_periods_cross_new_year():

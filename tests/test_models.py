@@ -18,7 +18,13 @@ from tests.building import frame, monthly_values, read_rows
 from tests.comparing import assert_rows, configured, ordered
 
 COMMODITY = {"feed": "commodity", "indicator_no": 24}
-FUELS = [("fuel", "P", None, 0), ("fuel", "H", None, 1), ("fuel", "D", None, 7), ("fuel", "ND", None, 99), ("fuel", "S", None, None)]
+FUELS = [
+    ("fuel", "P", None, 0),
+    ("fuel", "H", None, 1),
+    ("fuel", "D", None, 7),
+    ("fuel", "ND", None, 99),
+    ("fuel", "S", None, None),
+]
 
 
 def is_finite(value: float | None) -> bool:
@@ -66,9 +72,13 @@ def test_commodity_forecasts_beat_the_last_known_price(spark, any_tables):
 def test_commodity_forecasts_see_nothing_after_the_cutoff(spark, medium_tables):
     inputs = Inputs(spark, medium_tables)
     fact = inputs["stored_values"]
-    other_future = fact.withColumn("obs_value", F.expr("IF(date_key > 20250501, obs_value * 1.7, obs_value)")).repartition(5)
+    other_future = fact.withColumn(
+        "obs_value", F.expr("IF(date_key > 20250501, obs_value * 1.7, obs_value)")
+    ).repartition(5)
     first, second = (
-        ordered(forecasts.backtest_commodities(rows, inputs["indicators"], date(2025, 5, 1)).drop("actual")) for rows in (fact, other_future)
+        ordered(
+            forecasts.backtest_commodities(rows, inputs["indicators"], date(2025, 5, 1)).drop("actual")
+        ) for rows in (fact, other_future)
     )
     assert first == second
 
@@ -114,16 +124,22 @@ def test_every_profile_is_nearest_to_the_mean_of_its_own_cluster(spark, any_tabl
         if prices.keys() >= {20231201, *keys}
     }
     rows = queries.cluster_commodity_trends(spark, any_tables).collect()
-    assert {row.indicator_id: row.year_ratio for row in rows} == pytest.approx({key: math.exp(moves[-1]) for key, moves in profiles.items()})
+    assert {row.indicator_id: row.year_ratio for row in rows} == pytest.approx(
+        {key: math.exp(moves[-1]) for key, moves in profiles.items()}
+    )
 
-    points, assigned = np.array([profiles[row.indicator_id] for row in rows]), np.array([row.cluster_no for row in rows])
+    points, assigned = np.array([profiles[row.indicator_id] for row in rows]), np.array(
+        [row.cluster_no for row in rows]
+    )
     assert set(assigned) == {0, 1, 2}
     means = np.array([points[assigned == cluster].mean(axis=0) for cluster in range(3)])
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == assigned).all()
 
 
 def test_planted_groups_are_found_among_more_series_than_the_start_looks_at(spark):
-    indicators = spark.range(2000).selectExpr("id AS indicator_id", "'A' AS area", "INT(id % 3) AS indicator_no", "'commodity' AS feed")
+    indicators = spark.range(2000).selectExpr(
+        "id AS indicator_id", "'A' AS area", "INT(id % 3) AS indicator_no", "'commodity' AS feed"
+    )
     fact = indicators.selectExpr("*", "explode(sequence(0, 12)) AS month").selectExpr(
         "indicator_id",
         "IF(month = 0, 20231201, 20240001 + 100 * month) AS date_key",
@@ -131,20 +147,29 @@ def test_planted_groups_are_found_among_more_series_than_the_start_looks_at(spar
         "exp(0.05 * month * indicator_no + hash(indicator_id, month) / 1e11) AS obs_value",
     )
     first, second = (clustering.cluster_trends(fact.repartition(parts), indicators, 2024) for parts in (1, 7))
-    assert first.select("indicator_no", "cluster_no").distinct().count() == first.select("cluster_no").distinct().count() == 3
+    assert first.select("indicator_no", "cluster_no").distinct().count() == first.select(
+        "cluster_no"
+    ).distinct().count() == 3
     assert_rows(first, second)
 
 
 @pytest.mark.parametrize(("growth", "clusters"), [([], 0), ([1, 1], 1), ([1, 2, 2, 1], 2), ([1, 2, 3, 4, 4], 3)])
 def test_there_are_fewer_clusters_only_for_fewer_distinct_profiles(spark, growth, clusters):
-    series = (monthly_values([1.0] * 12 + [float(factor)] * 12, 2023, indicator_id=no) for no, factor in enumerate(growth, start=1))
+    series = (
+        monthly_values([1.0] * 12 + [float(factor)] * 12, 2023, indicator_id=no)
+        for no, factor in enumerate(growth, start=1)
+    )
     fact = frame(spark, "stored_values", *(row for rows in series for row in rows))
     result = clustering.cluster_trends(fact, frame(spark, "indicators", *[COMMODITY] * 5), 2024)
     assert {row.cluster_no for row in result.collect()} == set(range(clusters))
 
 
 def test_predicted_drives_beat_the_commonest_of_the_family(spark, any_tables):
-    usable = {row["code"] for row in read_rows(any_tables, "code_lists") if row["list_name"] == "fuel" and row["dim_no"] not in (None, 99)}
+    usable = {
+        row["code"]
+        for row in read_rows(any_tables, "code_lists")
+        if row["list_name"] == "fuel" and row["dim_no"] not in (None, 99)
+    }
     drives = defaultdict(set)
     for row in read_rows(any_tables, "type_approvals"):
         drives[row["approval_code"]].update({row["power_code"]} & usable)
@@ -166,7 +191,14 @@ def test_predicted_drives_beat_the_commonest_of_the_family(spark, any_tables):
 
 @pytest.mark.parametrize("own_drive", ["P", "H", "D", "ND", "S", None])
 def test_a_prediction_ignores_the_approvals_own_drive(spark, own_drive):
-    relatives = [("M-1-1", "P", "H"), ("M-1-1", "P", "H"), ("M-1-2", "D", "D"), ("M-1-3", "D", "D"), ("M-2-1", "P", "P"), ("M-2-2", "P", "P")]
+    relatives = [
+        ("M-1-1", "P", "H"),
+        ("M-1-1", "P", "H"),
+        ("M-1-2", "D", "D"),
+        ("M-1-3", "D", "D"),
+        ("M-2-1", "P", "P"),
+        ("M-2-2", "P", "P"),
+    ]
     approvals = frame(spark, "type_approvals", ("M-1-0", "P", own_drive), *relatives)
     predicted = imputation.predict_drives(approvals, frame(spark, "code_lists", *FUELS))
     assert predicted.where("approval_code = 'M-1-0'").first().predicted_power_code == "H"
@@ -174,7 +206,10 @@ def test_a_prediction_ignores_the_approvals_own_drive(spark, own_drive):
 
 def test_the_only_labelled_approval_gets_no_prediction(spark):
     approvals = frame(spark, "type_approvals", ("alone", "P", "H"), ("", None, None), (None, "P", "P"))
-    assert_rows(imputation.predict_drives(approvals, frame(spark, "code_lists", *FUELS)), [("alone", "H", None), ("", None, "H")])
+    assert_rows(
+        imputation.predict_drives(approvals, frame(spark, "code_lists", *FUELS)),
+        [("alone", "H", None), ("", None, "H")],
+    )
 
 
 @pytest.mark.parametrize("step", [1, 3], ids=["monthly", "quarterly"])
@@ -200,13 +235,23 @@ def test_a_planted_season_is_recovered_despite_a_gap_and_a_typing_error(spark, s
 def test_adjusted_short_yearly_and_rolling_series_are_not_decomposed(spark):
     indicators = frame(spark, "indicators", {"series_key": "M.Y"}, {}, {}, {"feed": "rolling"}, COMMODITY)
     shapes = {1: (48, 1), 2: (20, 1), 3: (15, 12), 4: (48, 1), 5: (48, 1)}
-    rows = (row for no, (length, step) in shapes.items() for row in monthly_values([1.0] * length, step=step, indicator_id=no))
-    assert_rows(seasonal.decompose(frame(spark, "stored_values", *rows), indicators).select("indicator_id").distinct(), [(5,)])
+    rows = (
+        row
+        for no, (length, step) in shapes.items()
+        for row in monthly_values([1.0] * length, step=step, indicator_id=no)
+    )
+    assert_rows(
+        seasonal.decompose(frame(spark, "stored_values", *rows), indicators).select("indicator_id").distinct(), [(5,)]
+    )
 
 
 def test_smoothing_carries_its_state_across_arrow_batches(spark):
     values = [10.0, None, 20.0, math.nan, 20.0]
-    fact = frame(spark, "stored_values", *monthly_values(values, vehicle_type=0), *monthly_values([7.0], vehicle_type=1))
+    fact = frame(
+        spark, "stored_values", *monthly_values(values, vehicle_type=0), *monthly_values([7.0], vehicle_type=1)
+    )
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         smoothed = smoothing.smooth_freight(fact, frame(spark, "indicators", {"feed": "freight"}))
-        assert_rows(smoothed.select("smooth_level", "next_value"), [(10.0, 10.0), (13.0, 13.3), (15.31, 15.811), (7.0, 7.0)])
+        assert_rows(
+            smoothed.select("smooth_level", "next_value"), [(10.0, 10.0), (13.0, 13.3), (15.31, 15.811), (7.0, 7.0)]
+        )

@@ -24,7 +24,9 @@ def test_conforming_casts_and_applies_the_default(spark):
 
 
 def test_the_greatest_row_wins_even_with_a_null_value(spark):
-    rows = spark.createDataFrame([("a", 5.0, 1), ("a", None, 2), ("b", 7.0, 1), ("b", 7.0, 1)], "key string, value double, line int")
+    rows = spark.createDataFrame(
+        [("a", 5.0, 1), ("a", None, 2), ("b", 7.0, 1), ("b", 7.0, 1)], "key string, value double, line int"
+    )
     assert_rows(greatest_per_key(rows, ["key"], ["line"]), [("a", None, 2), ("b", 7.0, 1)])
 
 
@@ -38,7 +40,9 @@ def test_matching_keeps_stored_duplicates_and_one_batch_row_per_key(spark):
     ddl = "series int, step int, value int"
     stored = spark.createDataFrame([(1, 1, 10), (1, 1, 11), (1, 2, None)], ddl)
     batch = spark.createDataFrame([(1, 1, 5), (1, 3, 6), (1, 3, 7), (2, 2, None)], ddl)
-    matched = match_series(stored, batch, ["series"], "step").selectExpr("series", "step", "to_json(stored)", "to_json(incoming)")
+    matched = match_series(stored, batch, ["series"], "step").selectExpr(
+        "series", "step", "to_json(stored)", "to_json(incoming)"
+    )
     assert_rows(
         matched,
         [
@@ -60,7 +64,9 @@ def test_rows_are_numbered_consecutively_across_partitions(spark):
 
 
 def test_the_two_latest_rules_differ(spark):
-    fact = spark.createDataFrame([("a", 20241231), ("a", 20250105), ("a", 20250120), ("b", 20241130)], "fuel string, date_key int")
+    fact = spark.createDataFrame(
+        [("a", 20241231), ("a", 20250105), ("a", 20250120), ("b", 20241130)], "fuel string, date_key int"
+    )
     assert_rows(
         fact.select("date_key", in_latest_month(fact), on_latest_day(["fuel"])),
         [(20241231, False, False), (20250105, True, False), (20250120, True, True), (20241130, False, True)],
@@ -69,7 +75,9 @@ def test_the_two_latest_rules_differ(spark):
 
 def test_key_violations(spark):
     rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), (None, 2), ("b", None)], "code string, no int")
-    assert_rows(broken_keys(rows, ["code", "no"]), [("duplicate", "a|1", 2), ("null_key", "|2", 1), ("null_key", "b|", 1)])
+    assert_rows(
+        broken_keys(rows, ["code", "no"]), [("duplicate", "a|1", 2), ("null_key", "|2", 1), ("null_key", "b|", 1)]
+    )
 
     parents = {"code": spark.sql("VALUES ('b'), ('b'), (NULL), ('2')"), "no": spark.sql("VALUES (1)")}
     assert_rows(missing_parents(rows, parents), [("code", "a", 3), ("no", "2", 2)])

@@ -70,7 +70,11 @@ def test_no_cross_join_single_task_python_step_or_growing_broadcast(spark, small
 
 
 def test_register_filters_and_columns_reach_the_scans(spark, small_tables):
-    scans = [scan for scan in subtrees(plan_of(register.registration_counts(spark, small_tables)), "FileScan") if "_registrations" in scan]
+    scans = [
+        scan
+        for scan in subtrees(plan_of(register.registration_counts(spark, small_tables)), "FileScan")
+        if "_registrations" in scan
+    ]
     assert len(scans) == 4
     for scan in scans:
         day = "document_on" if "heavy_" in scan else "registered_on"
@@ -80,7 +84,9 @@ def test_register_filters_and_columns_reach_the_scans(spark, small_tables):
 
 
 def test_entries_are_counted_before_they_are_shuffled_by_approval(spark, small_tables):
-    shuffles = subtrees(plan_of(register.registration_counts(spark, small_tables)), "Exchange hashpartitioning(approval_code")
+    shuffles = subtrees(
+        plan_of(register.registration_counts(spark, small_tables)), "Exchange hashpartitioning(approval_code"
+    )
     assert shuffles
     assert all("HashAggregate" in shuffle.splitlines()[1] for shuffle in shuffles)
 

@@ -4,8 +4,8 @@ from datetime import date, datetime
 
 import pytest
 
-from motormart.queries import register as queries
 from motormart.queries import register_sql
+from motormart.queries import register as queries
 from motormart.register import audits, counts, reports
 from motormart.register.counts import Register
 from motormart.sources.inputs import Inputs
@@ -21,7 +21,13 @@ CODE_LISTS = [
     ("fuel", "S", "SOLAR", None),
     ("fuel", "ND", "ND", 99),
 ]
-APPROVALS = [("A-1-0", "P", "H"), ("solar", "S", "S"), ("listed", "ND", "ND"), ("unlisted", "?", None), (None, "P", "P")]
+APPROVALS = [
+    ("A-1-0", "P", "H"),
+    ("solar", "S", "S"),
+    ("listed", "ND", "ND"),
+    ("unlisted", "?", None),
+    (None, "P", "P"),
+]
 
 
 @pytest.fixture
@@ -57,7 +63,10 @@ def test_heavy_entries_are_selected_by_document_but_counted_by_registration(regi
     ]
     assert_rows(
         counts.labelled_counts(register(heavy=heavy), RUN),
-        [("heavy", "LORRIES", "PETROL", date(2022, 12, 30), 20221230, 1), ("heavy", "LORRIES", "PETROL", None, None, 1)],
+        [
+            ("heavy", "LORRIES", "PETROL", date(2022, 12, 30), 20221230, 1),
+            ("heavy", "LORRIES", "PETROL", None, None, 1),
+        ],
     )
 
 
@@ -74,7 +83,10 @@ def test_loadable_and_dropped_counts_add_up(register):
     )
     encoded = counts.encoded_counts(entries, RUN)
     assert_rows(counts.loadable_counts(encoded), [(20250303, 1, 7, 1), (20250303, 1, 99, 1), (19900102, 0, 2, 1)])
-    assert_rows(counts.dropped_counts(encoded).select("reason"), [("unmapped_market",), ("unmapped_fuel",), ("bad_date",), ("bad_date",)])
+    assert_rows(
+        counts.dropped_counts(encoded).select("reason"),
+        [("unmapped_market",), ("unmapped_fuel",), ("bad_date",), ("bad_date",)],
+    )
 
 
 def test_an_entry_counts_once_per_approval_row_but_once_in_the_funnel(register):
@@ -84,7 +96,12 @@ def test_an_entry_counts_once_per_approval_row_but_once_in_the_funnel(register):
 
 
 def test_a_late_entry_brings_its_whole_day_back_even_if_it_does_not_count(register):
-    light = [{}, {"is_new": 0, "loaded_at": datetime(2025, 9, 15)}, {"registered_on": date(2025, 3, 4)}, {"registered_on": date(2025, 9, 1)}]
+    light = [
+        {},
+        {"is_new": 0, "loaded_at": datetime(2025, 9, 15)},
+        {"registered_on": date(2025, 3, 4)},
+        {"registered_on": date(2025, 9, 1)},
+    ]
     touched = counts.touched_since(register(light), date(2025, 9, 15), RUN.run_date)
     assert_rows(touched.entries.select("registration_id"), [(1,), (2,), (4,)])
 

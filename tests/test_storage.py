@@ -25,7 +25,9 @@ def test_a_draft_is_invisible_until_it_is_published(spark, store):
 def test_one_failed_write_publishes_no_table(spark, store):
     store.publish({"a": spark.range(1)})
     with pytest.raises(Exception, match="made-up failure"):
-        store.publish({"a": spark.range(5), "b": spark.range(1).selectExpr("INT(raise_error('made-up failure')) AS id")})
+        store.publish(
+            {"a": spark.range(5), "b": spark.range(1).selectExpr("INT(raise_error('made-up failure')) AS id")}
+        )
     assert store.read("a").count() == 1
     with pytest.raises(MissingTableError):
         store.read("b")

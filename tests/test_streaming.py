@@ -67,7 +67,9 @@ def test_indicator_fact(spark, run_with_stops, store, damaged_tables):
 
 
 def test_registration_counts(run_with_stops, store, damaged_tables):
-    run_with_stops(partial(registrations.count_registrations, periods=RUN), "light_registrations", "heavy_registrations")
+    run_with_stops(
+        partial(registrations.count_registrations, periods=RUN), "light_registrations", "heavy_registrations"
+    )
     assert_matches_sql(store.read(registrations.DAILY_COUNTS), damaged_tables, register_sql.DAILY_COUNTS_SQL)
 
 
@@ -99,7 +101,11 @@ def test_a_small_delivery_rewrites_one_bucket_and_a_late_older_line_loses(spark,
 
     def arrive(*lines: tuple) -> dict:
         columns = ("line_id", "area", "time_period", "obs_value")
-        deliver(tmp_path, "series_observations", arrow_table("series_observations", (dict(zip(columns, line)) for line in lines)))
+        deliver(
+            tmp_path,
+            "series_observations",
+            arrow_table("series_observations", (dict(zip(columns, line)) for line in lines)),
+        )
         indicators.refresh_indicators(Inputs(spark, tmp_path), store, FILE_BY_FILE).awaitTermination()
         return store.current().tables[FACT_INDICATOR.name].folders
 
@@ -110,7 +116,10 @@ def test_a_small_delivery_rewrites_one_bucket_and_a_late_older_line_loses(spark,
 
     fact = store.read(FACT_INDICATOR.name)
     assert (len(first), len(first.items() - second.items())) == (4, 1)
-    assert_rows(fact.where("indicator_id = 0").select("date_key", "obs_value", "is_latest"), [(20250101, 1.0, False), (20250201, 3.0, True)])
+    assert_rows(
+        fact.where("indicator_id = 0").select("date_key", "obs_value", "is_latest"),
+        [(20250101, 1.0, False), (20250201, 3.0, True)],
+    )
     assert_rows(fact.orderBy("value_id").limit(20).select(*first_ids.columns), first_ids)
     assert_rows(store.read(REJECTED_OBSERVATIONS).select("reason"), [("bad_value",)])
 
@@ -120,7 +129,13 @@ def test_an_old_report_that_lands_late_and_an_unreadable_one_change_nothing(spar
     for file_id, (month, value) in enumerate([("Agosto", "1"), ("Luglio", "2"), ("Settembre", None)], start=1):
         table = sheet_xml({35: [None, None, None, "Luglio"], 36: [None, None, "Effetto Volumi", value]})
         payload = workbook({"Auto-Rolling MERCATO": table}) if value else b"made-up damage"
-        file = {"file_id": file_id, "file_kind": "workbook", "subject": "report", "file_name": f"R {month} 2025.xlsx", "payload": payload}
+        file = {
+            "file_id": file_id,
+            "file_kind": "workbook",
+            "subject": "report",
+            "file_name": f"R {month} 2025.xlsx",
+            "payload": payload,
+        }
         deliver(tmp_path, "landed_files", arrow_table("landed_files", [file]))
         reports.load_report_workbooks(Inputs(spark, tmp_path), store).awaitTermination()
     assert_rows(store.read(reports.REPORT_OBSERVATIONS).select("obs_value", "file_id"), [(1.0, 1)])

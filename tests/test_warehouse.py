@@ -16,7 +16,7 @@ from motormart.storage.store import Draft, Store
 from motormart.warehouse.exports import LATIN1_CSV, ExportError, ExportStyle, export_views
 from motormart.warehouse.facts import insert_absent_values, upsert_values
 from motormart.warehouse.integrity import IntegrityError
-from tests.building import RUN, arrow_table, copy_tables, deliver, frame, read_rows, sheet
+from tests.building import RUN, arrow_table, copy_tables, deliver, frame, read_rows, sheet, sheet_xml, workbook
 from tests.comparing import assert_rows, configured, ordered
 
 
@@ -40,19 +40,34 @@ def warehouse(inputs, store) -> Store:
 
 
 def test_an_upsert_overwrites_with_null_keeps_ids_and_moves_the_flag(spark):
-    stored = frame(spark, "stored_values", *({"date_key": key, "obs_value": 1.0, "is_latest": True} for key in (1, 2, 3)))
-    batch = spark.createDataFrame([(1, 1, None), (1, 2, 1.0), (1, 4, None)], "indicator_id int, date_key int, obs_value double")
+    stored = frame(
+        spark, "stored_values", *({"date_key": key, "obs_value": 1.0, "is_latest": True} for key in (1, 2, 3))
+    )
+    batch = spark.createDataFrame(
+        [(1, 1, None), (1, 2, 1.0), (1, 4, None)], "indicator_id int, date_key int, obs_value double"
+    )
     assert_rows(
-        upsert_values(stored, batch).selectExpr("least(value_id, 4)", "date_key", "vehicle_type", "obs_value", "is_latest", "outcome"),
-        [(1, 1, 2, None, False, "updated"), (2, 2, 2, 1.0, False, "unchanged"), (3, 3, 2, 1.0, False, "kept"), (4, 4, 2, None, True, "inserted")],
+        upsert_values(stored, batch).selectExpr(
+            "least(value_id, 4)", "date_key", "vehicle_type", "obs_value", "is_latest", "outcome"
+        ),
+        [
+            (1, 1, 2, None, False, "updated"),
+            (2, 2, 2, 1.0, False, "unchanged"),
+            (3, 3, 2, 1.0, False, "kept"),
+            (4, 4, 2, None, True, "inserted"),
+        ],
     )
 
 
 def test_new_ids_are_distinct_and_do_not_depend_on_partitioning(spark):
-    batch = spark.range(30_000).selectExpr("id DIV 6 AS indicator_id", "id % 3 AS date_key", "id % 2 AS vehicle_type", "1 AS obs_value")
+    batch = spark.range(30_000).selectExpr(
+        "id DIV 6 AS indicator_id", "id % 3 AS date_key", "id % 2 AS vehicle_type", "1 AS obs_value"
+    )
     results = []
     for partitions in (1, 13):
-        with configured(spark, {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"}):
+        with configured(
+            spark, {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"}
+        ):
             results.append(ordered(upsert_values(frame(spark, "stored_values"), batch.repartition(partitions))))
     assert results[0] == results[1]
     assert len({row[0] for row in results[0] if row[0] > 0}) == 30_000
@@ -60,23 +75,32 @@ def test_new_ids_are_distinct_and_do_not_depend_on_partitioning(spark):
 
 def test_absent_values_are_numbered_from_one_in_an_empty_fact(spark):
     batch = spark.createDataFrame([(2, 20240101, 2, 1.0), (1, 20240201, 2, None)], OBSERVATIONS.ddl)
-    assert_rows(insert_absent_values(frame(spark, "stored_values"), batch).select("value_id", "indicator_id"), [(1, 1), (2, 2)])
+    assert_rows(
+        insert_absent_values(frame(spark, "stored_values"), batch).select("value_id", "indicator_id"), [(1, 1), (2, 2)]
+    )
 
 
 def test_a_second_bootstrap_adds_members_and_changes_none(spark, store):
     def run(name: str, *fuels: tuple) -> None:
-        tables = {"indicators": frame(spark, "indicators", {"indicator_name": name}), "code_lists": frame(spark, "code_lists", *fuels)}
+        tables = {
+            "indicators": frame(spark, "indicators", {"indicator_name": name}),
+            "code_lists": frame(spark, "code_lists", *fuels),
+        }
         bootstrap(Inputs(spark, "", **tables), store)
 
     run("first", ("fuel", "P1", "later code", 0), ("fuel", "P", None, 0))
     run("renamed", ("fuel", "A", "renamed", 0), ("fuel", "D", "Diesel", 7), ("fuel", "S", "Solar", None))
     assert_rows(spark.table("dim_fuel"), [(0, "P", None), (7, "D", "Diesel")])
     assert_rows(spark.table("dim_indicator").select("indicator_name"), [("first",)])
-    assert [spark.table(view).count() for view in ("dim_date", "fact_indicator", "fact_registration", "star_view")] == [18_262, 0, 0, 0]
+    assert [
+        spark.table(view).count() for view in ("dim_date", "fact_indicator", "fact_registration", "star_view")
+    ] == [18_262, 0, 0, 0]
 
 
 @pytest.mark.parametrize("variant", [refresh.SERIES_FED, refresh.CROSSTAB_FED], ids=["series", "crosstabs"])
-def test_a_stopped_refresh_changes_nothing_and_a_repeated_one_nothing_more(inputs, warehouse, exports, monkeypatch, variant):
+def test_a_stopped_refresh_changes_nothing_and_a_repeated_one_nothing_more(
+    inputs, warehouse, exports, monkeypatch, variant
+):
     before = facts(warehouse)
     with monkeypatch.context() as patch:
         patch.setattr(Draft, "publish", stop)
@@ -123,14 +147,21 @@ def test_delivered_files_go_from_their_bytes_into_the_fact(spark, tmp_path):
         {"file_kind": "workbook", "subject": "freight", "payload": freight},
         {"file_kind": "workbook", "subject": "freight", "payload": freight[:50]},
         {"file_kind": "workbook", "subject": "report", "file_name": "R Marzo 2025.xlsx", "payload": report},
-        {"file_kind": "commodity_csv", "payload": b"indicator.id,time_period,obs_value\nGOLD,2025-M01,1\nGOLD,2025-01,2.675"},
+        {
+            "file_kind": "commodity_csv",
+            "payload": b"indicator.id,time_period,obs_value\nGOLD,2025-M01,1\nGOLD,2025-01,2.675",
+        },
     ]
     indicators = [
         {"feed": "freight", "source_label": "North"},
         {"feed": "price", "source_label": "YTD"},
         {"feed": "commodity", "series_key": "GOLD"},
     ]
-    tables = {"landed_files": files, "indicators": indicators, "stored_values": [{"date_key": 20250102, "obs_value": 9.0}]}
+    tables = {
+        "landed_files": files,
+        "indicators": indicators,
+        "stored_values": [{"date_key": 20250102, "obs_value": 9.0}],
+    }
     for name, rows in tables.items():
         deliver(tmp_path, name, arrow_table(name, rows))
     assert_rows(
@@ -142,14 +173,20 @@ def test_delivered_files_go_from_their_bytes_into_the_fact(spark, tmp_path):
 def test_stored_violations_are_reported_and_kept_and_sheets_are_optional(spark, small_tables, tmp_path, store, exports):
     copy_tables(small_tables, tmp_path / "in", *(INPUT_TABLES.keys() - {"sheet_rows"}))
     twin = {**read_rows(small_tables, "stored_values")[0], "value_id": -1}
-    deliver(tmp_path / "in", "stored_values", arrow_table("stored_values", [twin, {"value_id": -2, "indicator_id": 777, "date_key": 20250231}]))
+    deliver(
+        tmp_path / "in",
+        "stored_values",
+        arrow_table("stored_values", [twin, {"value_id": -2, "indicator_id": 777, "date_key": 20250231}]),
+    )
     inputs = Inputs(spark, tmp_path / "in")
     adopt_facts(inputs, store)
     refresh.refresh(inputs, store, exports, RUN)
 
     assert store.read("fact_indicator").where("value_id < 0").count() == 2
     assert_rows(
-        store.read(refresh.VIOLATIONS).where("table_name = 'fact_indicator'").select("problem", "column_name", "row_count"),
+        store.read(refresh.VIOLATIONS)
+        .where("table_name = 'fact_indicator'")
+        .select("problem", "column_name", "row_count"),
         [("duplicate", None, 2), ("missing_parent", "indicator_id", 1), ("missing_parent", "date_key", 1)],
     )
 
@@ -174,7 +211,9 @@ def test_a_refresh_whose_own_rows_break_a_key_publishes_nothing(spark, inputs, w
         loads.add_unseen_macro_figures,
         loads.backfill_reports,
         maintenance.correct,
-        pytest.param(lambda inputs, warehouse: loads.load_registrations(inputs, warehouse, RUN), id="load_registrations"),
+        pytest.param(
+            lambda inputs, warehouse: loads.load_registrations(inputs, warehouse, RUN), id="load_registrations"
+        ),
     ],
 )
 def test_loading_twice_equals_loading_once(inputs, warehouse, job):
@@ -191,11 +230,22 @@ def test_a_backfill_names_the_winning_report_and_lists_drafts(spark, store):
         table = {35: [None, None, None, "Luglio"], 36: [None, None, "Effetto Volumi", value]}
         return sheet(table, feed="report", sheet="Auto-Rolling MERCATO", file_name=name)
 
-    rows = frame(spark, "sheet_rows", *report("R Luglio 2025.xlsx", "1"), *report("R Agosto 2025.xlsx", "2"), *report("draft.xlsx", "3"))
+    rows = frame(
+        spark,
+        "sheet_rows",
+        *report("R Luglio 2025.xlsx", "1"),
+        *report("R Agosto 2025.xlsx", "2"),
+        *report("draft.xlsx", "3"),
+    )
     indicators = frame(spark, "indicators", {"feed": "rolling", "source_label": "Effetto Volumi"})
-    store.publish({"fact_indicator": frame(spark, "stored_values", {"date_key": 20250601, "vehicle_type": 0, "obs_value": 9.0})})
+    store.publish(
+        {"fact_indicator": frame(spark, "stored_values", {"date_key": 20250601, "vehicle_type": 0, "obs_value": 9.0})}
+    )
     loads.backfill_reports(Inputs(spark, "", sheet_rows=rows, indicators=indicators), store)
-    assert_rows(store.read("fact_indicator").select("date_key", "obs_value", "report_month_key"), [(20250601, 9.0, None), (20250701, 2.0, 202508)])
+    assert_rows(
+        store.read("fact_indicator").select("date_key", "obs_value", "report_month_key"),
+        [(20250601, 9.0, None), (20250701, 2.0, 202508)],
+    )
     assert_rows(store.read("undated_reports").select("file_name"), [("draft.xlsx",)])
 
 
@@ -203,7 +253,11 @@ def test_a_rollback_changes_both_facts_or_neither(inputs, warehouse, exports, mo
     bootstrap(inputs, warehouse)
     before, write = facts(warehouse), Draft.write
     with monkeypatch.context() as patch:
-        patch.setattr(Draft, "write", lambda draft, name, rows: stop() if name == "fact_registration" else write(draft, name, rows))
+        patch.setattr(
+            Draft,
+            "write",
+            lambda draft, name, rows: stop() if name == "fact_registration" else write(draft, name, rows),
+        )
         with pytest.raises(InterruptedError):
             maintenance.roll_back(warehouse, exports, 20250731)
     assert facts(warehouse) == before
@@ -212,12 +266,16 @@ def test_a_rollback_changes_both_facts_or_neither(inputs, warehouse, exports, mo
     once = facts(warehouse)
     maintenance.roll_back(warehouse, exports, 20250731)
     assert facts(warehouse) == once
-    assert exports.read("fact_registration").where("is_latest = 'True'").selectExpr("collect_set(left(date_key, 6))").first()[0] == ["202507"]
+    assert exports.read("fact_registration").where("is_latest = 'True'").selectExpr(
+        "collect_set(left(date_key, 6))"
+    ).first()[0] == ["202507"]
 
 
 def test_awkward_text_survives_the_csv_export_for_any_reader(spark, exports):
     texts = [" padded\t", 'say "hi", twice', "a\r\nb\nc\r", "back\\", '\\"', "#note", "∆città€5", "€", None]
-    view = spark.createDataFrame([(text, number, number > 0) for number, text in enumerate(texts)], "text string, no int, flag boolean")
+    view = spark.createDataFrame(
+        [(text, number, number > 0) for number, text in enumerate(texts)], "text string, no int, flag boolean"
+    )
     export_views({"view": view}, exports, LATIN1_CSV)
 
     cleaned = [*texts[:6], "città5", None, None]
@@ -230,7 +288,9 @@ def test_awkward_text_survives_the_csv_export_for_any_reader(spark, exports):
 
 
 def test_nulls_can_be_exported_as_a_word(spark, exports):
-    export_views({"view": spark.sql("SELECT DOUBLE(NULL) AS value, false AS flag")}, exports, ExportStyle(null_text="nan"))
+    export_views(
+        {"view": spark.sql("SELECT DOUBLE(NULL) AS value, false AS flag")}, exports, ExportStyle(null_text="nan")
+    )
     assert_rows(exports.read("view"), [("nan", "False")])
 
 

@@ -18,7 +18,10 @@ def opened(spark, *payloads: bytes | None, **options: object):
 
 
 def test_every_kind_of_cell(spark):
-    shared = '<si><t xml:space="preserve"> a &amp; b </t></si><si><r><t>bo</t></r><r><t>ld</t></r><rPh><t>hint</t></rPh></si><si><t/></si>'
+    shared = (
+        '<si><t xml:space="preserve"> a &amp; b </t></si>'
+        "<si><r><t>bo</t></r><r><t>ld</t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
+    )
     rows = (
         '<row r="3"><c r="A3" t="s"><v>0</v></c><c t="s"><v>1</v></c><c r="C3" t="s"><v>2</v></c><c r="D3" s="1"/>'
         '<c r="AB3"><v>0.10</v></c></row>'
@@ -54,9 +57,15 @@ def test_a_damaged_file_gives_no_cells_at_all(spark):
 def test_sheets_survive_a_trip_through_xlsx(spark, medium_tables, tmp_path):
     files = defaultdict(lambda: defaultdict(dict))
     for row in read_rows(medium_tables, "sheet_rows"):
-        files[row["feed"], row["area"], row["file_name"], row["modified_at"]][row["sheet"]][row["row_idx"]] = row["cells"]
+        files[
+            row["feed"], row["area"], row["file_name"], row["modified_at"]
+        ][row["sheet"]][row["row_idx"]] = row["cells"]
     payloads = (workbook({name: sheet_xml(rows) for name, rows in sheets.items()}) for sheets in files.values())
-    deliver(tmp_path, "landed_files", arrow_table("landed_files", ({"file_kind": "workbook", "payload": payload} for payload in payloads)))
+    deliver(
+        tmp_path,
+        "landed_files",
+        arrow_table("landed_files", ({"file_kind": "workbook", "payload": payload} for payload in payloads)),
+    )
     expected = [
         (file_id, sheet_no, row_idx, col_idx, name, text)
         for file_id, sheets in enumerate(files.values(), start=1)
@@ -80,5 +89,7 @@ def test_a_folder_of_files_is_numbered_by_age(spark, tmp_path):
         (folder / name).write_bytes(workbook({"one": sheet_xml({0: [name]})}))
         os.utime(folder / name, (age, age))
     rows = open_workbooks(scan_folder(spark, str(tmp_path))).select("file_id", "area", "subject", "file_name")
-    assert_rows(rows, [(1, "North", "report", "Parts Luglio 2025.xlsx"), (2, "North", "report", "Parts Agosto 2025.xlsx")])
+    assert_rows(
+        rows, [(1, "North", "report", "Parts Luglio 2025.xlsx"), (2, "North", "report", "Parts Agosto 2025.xlsx")]
+    )
     assert scan_folder(spark, str(tmp_path), "* Settembre 2025.xlsx").isEmpty()
