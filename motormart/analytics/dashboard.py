@@ -38,10 +38,9 @@ def latest_cards(fact: DataFrame, indicators: DataFrame) -> DataFrame:
         f"max_by(obs_value, date_key) {earlier} AS previous_value",
         "max(obs_value) FILTER (WHERE date_key = latest - 10000L) AS year_ago_value",
     )
+    figures = [name for name in cards.columns if name not in SERIES_KEY]
     return cards.join(indicators, "indicator_id").selectExpr(
-        *SERIES_KEY, "area", "indicator_name", "unit", *cards.columns[
-            len(SERIES_KEY) :
-        ], "obs_value - previous_value AS value_change"
+        *SERIES_KEY, "area", "indicator_name", "unit", *figures, "obs_value - previous_value AS value_change"
     )
 
 

@@ -50,11 +50,9 @@ def demand_correlation(fact: DataFrame, monthly_cars: DataFrame) -> DataFrame:
     demand = monthly_cars.select(month_key("month").alias("month_key"), "registrations")
     values = fact.where(is_finite("obs_value")).selectExpr("*", "INT(date_key DIV 100) AS month_key")
     months = summarize(
-        values.join(F.broadcast(demand), "month_key"), [
-            *SERIES_KEY,
-            "month_key",
-            "registrations",
-        ], steady_mean("obs_value").alias("value")
+        values.join(F.broadcast(demand), "month_key"),
+        [*SERIES_KEY, "month_key", "registrations"],
+        steady_mean("obs_value").alias("value"),
     )
     series = summarize(
         months, SERIES_KEY, "count(*) AS month_count", correlation("registrations", "value").alias("correlation")

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from motormart.periods import HISTORY_START, RunPeriods, key_of
 from motormart.plans import bootstrap, ingest, loads, maintenance, refresh
 from motormart.queries import analytics, files, register, series, sheets, streams, warehouse
+from motormart.register.extract import extract_closed_months
 from motormart.session import build_session
+from motormart.sources.database import Database
 from motormart.sources.inputs import Inputs, MissingInputError
 from motormart.storage.store import FORMATS, MissingTableError, Store
 from motormart.streaming import commodities, deliveries, indicators, registrations, reports
@@ -34,6 +38,7 @@ JOBS = {
     "repair-flags": maintenance.repair_flags,
     "rollback": maintenance.roll_back,
     "export": maintenance.export_warehouse,
+    "extract-register": extract_closed_months,
     "convert-csv": ingest.convert_series_files,
     "unpack-workbooks": ingest.unpack_workbooks,
     "harvest-dataflows": ingest.harvest_dataflows,
@@ -61,6 +66,8 @@ _OPTIONS = {
     "warehouse": {"--warehouse": {"required": True, "help": "location of the star schema"}},
     "exports": {"--exports": {"required": True, "help": "location of the dashboard's exports"}},
     "store": {"--output": {"required": True, "help": "location in which to publish"}},
+    "database": {"--database": {"type": Path, "required": True, "help": "JSON file with the JDBC url and options"}},
+    "source": {"--table": {"dest": "source", "required": True, "help": "the table in the database"}},
     "periods": {
         "--run-date": {**_DAY, "required": True, "help": "the months before this day's are closed"},
         "--start": {**_DAY, "default": HISTORY_START, "help": "first day to recount (default: %(default)s)"},
@@ -129,6 +136,8 @@ def _argument(name: str, spark: SparkSession, options: argparse.Namespace) -> ob
             return Store(spark, getattr(options, name))
         case "store":
             return Store(spark, options.output)
+        case "database":
+            return Database(**json.loads(options.database.read_text()))
         case "periods":
             return RunPeriods(options.run_date, options.start)
         case "cutoff":

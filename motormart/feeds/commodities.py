@@ -43,9 +43,8 @@ def normalize_prices(prices: DataFrame, indicators: DataFrame, years: tuple[int,
         "reason", F.expr("IF(indicator_id IS NULL, 'unmapped', reason)")
     )
     return Normalized(
-        as_observations(winners), as_rejects(
-            judged, "'commodity'", ["line_id", "commodity", "time_period", "obs_value"]
-        )
+        as_observations(winners),
+        as_rejects(judged, "'commodity'", ["line_id", "commodity", "time_period", "obs_value"]),
     )
 
 

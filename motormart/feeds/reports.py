@@ -69,9 +69,8 @@ def effect_cells(*bases: str) -> Layout:
 
     def layout(rows: DataFrame) -> DataFrame:
         sheets = rows.where("feed = 'report'").where(F.col("sheet").isin(names))
-        cells = unpivot(
-            with_computed(under_header(sheets, _by_sheet("header_row"), _dated_columns), label=_row_label())
-        )
+        data = under_header(sheets, _by_sheet("header_row"), _dated_columns)
+        cells = unpivot(with_computed(data, label=_row_label()))
         return with_computed(cells, must_map=~is_blank("raw_value")).where("must_map OR route = 'rolling'")
 
     return layout
@@ -91,9 +90,9 @@ def _by_sheet(setting: str) -> str:
 
 
 def _row_label() -> Column:
-    return F.regexp_replace(
-        trimmed(F.get("cells", LABEL_POSITION)), rf"\A{REVENUE_LABEL_AS_PRINTED}\z", EFFECT_LABELS[0]
-    )
+    """A row's trimmed label, with the revenue row's symbol spelled out as the indicators have it."""
+    label = trimmed(F.get("cells", LABEL_POSITION))
+    return F.regexp_replace(label, rf"\A{REVENUE_LABEL_AS_PRINTED}\z", EFFECT_LABELS[0])
 
 
 def _month_headings() -> Column:
@@ -149,10 +148,9 @@ def select_reports(rows: DataFrame, indicators: DataFrame, run_dates: Sequence[d
         rows.where("feed = 'report'"), ["area", "file_name", "modified_at"], "count(DISTINCT sheet) AS sheet_count"
     )
     chosen = greatest_per_key(
-        with_computed(files, report_month=report_month("file_name")), ["area", "report_month"], [
-            "modified_at",
-            "file_name",
-        ]
+        with_computed(files, report_month=report_month("file_name")),
+        ["area", "report_month"],
+        ["modified_at", "file_name"],
     )
     lags = {"report_month": REPORT_LAG_MONTHS, "price_month": PRICE_LAG_MONTHS, "lookback_start": LOOKBACK_MONTHS}
     days = ", ".join(f"DATE '{day}'" for day in run_dates)

@@ -90,11 +90,9 @@ def normalize_sheets(
 
     precedence = "struct(report_month, saved, file_name, row_idx, position) AS precedence"
     winners = summarize(
-        cells.where("reason IS NULL"), [
-            *_TARGET,
-            "date_key",
-            "vehicle_type",
-        ], f"max(struct({precedence}, number)) AS winner"
+        cells.where("reason IS NULL"),
+        [*_TARGET, "date_key", "vehicle_type"],
+        f"max(struct({precedence}, number)) AS winner",
     )
     observations = winners.join(targets, _TARGET).selectExpr(
         "indicator_id",

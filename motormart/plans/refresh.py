@@ -98,9 +98,10 @@ def refresh(
 
     def load_counts() -> None:
         encoded = encoded_counts(
-            Register.read(
-                inputs
-            ), periods, light_by_drive=variant.light_by_drive, first_day=variant.first_registration_day
+            Register.read(inputs),
+            periods,
+            light_by_drive=variant.light_by_drive,
+            first_day=variant.first_registration_day,
         )
         stage_counts(draft, encoded, variant.flag_per_segment)
 

@@ -94,9 +94,11 @@ def forecast_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backtest of each market's daily light registrations in the third quarter of 2025."""
     inputs = Inputs(spark, data_dir)
     return forecasts.backtest_registrations(
-        inputs["light_registrations"], inputs["code_lists"], first_day=date(2022, 1, 1), cutoff=date(
-            2025, 6, 30
-        ), last_day=date(2025, 9, 30)
+        inputs["light_registrations"],
+        inputs["code_lists"],
+        first_day=date(2022, 1, 1),
+        cutoff=date(2025, 6, 30),
+        last_day=date(2025, 9, 30),
     )
 
 

@@ -122,9 +122,8 @@ def labelled_counts(register: Register, periods: RunPeriods) -> DataFrame:
 
     An unknown fuel is named only after grouping, so it stays apart from a fuel listed under that name.
     """
-    counts = summarize(
-        _classified(register, periods, True), ["branch", "market_label", "fuel_label", "registered_on"], TOTAL
-    )
+    classified = _classified(register, periods, light_by_drive=True)
+    counts = summarize(classified, ["branch", "market_label", "fuel_label", "registered_on"], TOTAL)
     return counts.select(
         "branch",
         F.expr("market_label AS market"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from motormart.operators.frames import conform
+from motormart.operators.frames import conform, estimated_bytes
 from motormart.operators.numbering import number_rows
 from motormart.schemas import INPUT_TABLES
 
@@ -26,9 +26,15 @@ TRANSFER_PROBLEM = (
 _ROWS_PER_BATCH = 10_000
 
 
-def files_of_kind(landed: DataFrame, kind: str) -> DataFrame:
-    """The landed files of one kind."""
-    return landed.where(F.col("file_kind") == kind)
+def files_of_kind(landed: DataFrame, kind: str, bytes_per_task: int = 2 << 20) -> DataFrame:
+    """The landed files of one kind, spread over enough tasks to open them in parallel.
+
+    Opening a payload costs far more than reading it, so a table stored in fewer pieces than there are
+    cores is dealt out anew, a task for every ``bytes_per_task``. A table of many pieces is not shuffled.
+    """
+    files = landed.where(F.col("file_kind") == kind)
+    tasks = min(landed.sparkSession.sparkContext.defaultParallelism, estimated_bytes(files) // bytes_per_task)
+    return files.repartition(tasks, "file_id") if tasks > len(files.inputFiles()) else files
 
 
 def scan_folder(spark: SparkSession, root: str, name_glob: str = "*") -> DataFrame:
@@ -52,15 +58,6 @@ def scan_folder(spark: SparkSession, root: str, name_glob: str = "*") -> DataFra
     return conform(described, INPUT_TABLES["landed_files"])
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Deal the files out over all cores if their table has too few pieces for the scan to do so.
-
-    Opening a payload costs far more than reading it. A large table is left unshuffled.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if len(files.inputFiles()) >= cores else files.repartition(cores, "file_id")
-
-
 def open_files(
     files: DataFrame,
     keep: Sequence[str],

@@ -13,12 +13,13 @@ from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame
 
-from motormart.sources.landed import files_of_kind, open_files, spread_files
+from motormart.sources.landed import files_of_kind, open_files
 
 FIRST_SHEET = 0
 
 _FILE_COLUMNS = ("file_id", "area", "subject", "file_name", "modified_at")
 _ROW_DDL = "sheet_no int, sheet string, row_idx int, cells array<string>"
+_ZIPPED_BYTES_PER_TASK = 256 << 10
 _ADDRESS = re.compile(r"([A-Z]{1,3})([1-9][0-9]{0,6})")
 # What cut-off, encrypted or otherwise damaged archives and their parts raise.
 _DAMAGE = (
@@ -40,10 +41,9 @@ def open_workbooks(landed: DataFrame, sheets: Collection[str | int] | None = Non
     of each are left out. Rows and cells keep the positions of their addresses, counted from 0. Values
     are spelled as in the file; a formula gives its cached value.
     """
-    files = spread_files(files_of_kind(landed, "workbook"))
-    return open_files(
-        files, _FILE_COLUMNS, partial(_workbook_rows, sheets=sheets, skip_rows=skip_rows), _ROW_DDL, _DAMAGE
-    )
+    files = files_of_kind(landed, "workbook", _ZIPPED_BYTES_PER_TASK)
+    parse = partial(_workbook_rows, sheets=sheets, skip_rows=skip_rows)
+    return open_files(files, _FILE_COLUMNS, parse, _ROW_DDL, _DAMAGE)
 
 
 def workbook_cells(opened: DataFrame) -> DataFrame:

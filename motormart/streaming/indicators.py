@@ -27,27 +27,23 @@ def refresh_indicators(inputs: Inputs, warehouse: Store, settings: StreamSetting
     """
     indicators = inputs["indicators"]
 
-    def upsert(observations: DataFrame, draft: Draft) -> None:
-        # Once the fact is bucketed only part of it is read, so its greatest id is carried from batch to batch.
-        known_id = draft.note(FACT_INDICATOR.name, "last_value_id")
-
-        def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-            return upsert_values(
-                stored, batch, "line_id", None if known_id is None else F.lit(known_id)
-            ).drop("outcome")
-
-        written = merge_into(draft, FACT_INDICATOR.name, observations, merge, NEIGHBOURING_INDICATORS, settings)
-        (last_id,) = written.selectExpr(f"greatest(max(value_id), {known_id or 0})").first()
-        draft.annotate(FACT_INDICATOR.name, last_value_id=last_id)
-
     def fold(lines: DataFrame, draft: Draft) -> None:
         feed = normalize_macro(lines, indicators)
-        run_together(
-            inputs.spark, [
-                partial(upsert, feed.observations, draft),
-                partial(draft.append, REJECTED_OBSERVATIONS, feed.rejects),
-            ]
-        )
+        quarantine = partial(draft.append, REJECTED_OBSERVATIONS, feed.rejects)
+        run_together(inputs.spark, [partial(_upsert, draft, feed.observations, settings), quarantine])
 
     stream = inputs.stream("series_observations", settings.files_per_batch).drop("fetched_at", "obs_status")
     return fold_stream("indicators", stream, warehouse, {FACT_INDICATOR.name: FACT_INDICATOR.ddl}, fold, settings)
+
+
+def _upsert(draft: Draft, observations: DataFrame, settings: StreamSettings) -> None:
+    """Once the fact is bucketed only part of it is read, so its greatest id is carried from batch to batch."""
+    known_id = draft.note(FACT_INDICATOR.name, "last_value_id")
+    last_id = None if known_id is None else F.lit(known_id)
+
+    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return upsert_values(stored, batch, rank="line_id", last_id=last_id).drop("outcome")
+
+    written = merge_into(draft, FACT_INDICATOR.name, observations, merge, NEIGHBOURING_INDICATORS, settings)
+    (greatest_id,) = written.selectExpr(f"greatest(max(value_id), {known_id or 0})").first()
+    draft.annotate(FACT_INDICATOR.name, last_value_id=greatest_id)

@@ -42,10 +42,11 @@ def count_registrations(
         encoded = materialize(encoded_counts(Register.around(entries, inputs), periods))
         totals = summarize(stack([draft.read(DAILY_COUNTS), loadable_counts(encoded)]), COUNT_KEY, TOTAL)
         run_together(
-            inputs.spark, [
+            inputs.spark,
+            [
                 partial(draft.write, DAILY_COUNTS, totals),
                 partial(draft.append, REJECTED_COUNTS, dropped_counts(encoded)),
-            ]
+            ],
         )
 
     stream = stack(

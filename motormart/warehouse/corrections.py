@@ -14,11 +14,8 @@ from motormart.sources.csv_files import read_csv_files
 def read_corrections(landed: DataFrame) -> DataFrame:
     """The records of all correction files, with ``value_id``, ``number``, and a ``reason`` if they are unusable."""
     records = read_csv_files(landed, "corrections", {"value_id": "raw_id", "obs_value": "raw_value"}, required=True)
-    parsed = with_computed(
-        records, value_id=F.when(
-            matches("raw_id", "[0-9]+"), F.expr("try_cast(raw_id AS bigint)")
-        ), number=to_number("raw_value")
-    )
+    value_id = F.when(matches("raw_id", "[0-9]+"), F.expr("try_cast(raw_id AS bigint)"))
+    parsed = with_computed(records, value_id=value_id, number=to_number("raw_value"))
     bad_value = F.when(F.expr("number IS NULL") & ~is_blank("raw_value"), "bad_value")
     return parsed.withColumn("reason", F.coalesce("problem", F.expr("IF(value_id IS NULL, 'bad_id', NULL)"), bad_value))
 
