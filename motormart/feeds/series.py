@@ -22,8 +22,11 @@ from motormart.functions.dates import (
     quarter_last_month,
 )
 from motormart.functions.text import fits_key_pattern, trimmed
-from motormart.operators.frames import summarize, with_computed
-from motormart.schemas import NO_VEHICLE
+from motormart.operators.frames import conform, narrow_before_join, summarize, with_computed
+from motormart.operators.numbering import number_rows
+from motormart.schemas import INPUT_TABLES, NO_VEHICLE
+from motormart.sources.csv_files import read_csv_files
+from motormart.storage.scratch import materialize
 
 SERIES_FEEDS = ("macro", "rate")
 
@@ -31,6 +34,22 @@ _RAW_TEXT = ("series_key", "title", "time_period", "obs_value")
 _EVIDENCE = ("line_id", "dataflow", *_RAW_TEXT)
 
 
+def downloaded_lines(landed: DataFrame) -> DataFrame:
+    """The sound records of landed SDMX-CSV files as series lines, numbered in the order of files and records.
+
+    A file's dimensions are its columns between DATAFLOW and AREA; joined by dots, they are the series key.
+    """
+    columns = {"DATAFLOW": "dataflow", "AREA": "stated_area", "TIME_PERIOD": "time_period", "OBS_VALUE": "obs_value"}
+    records = read_csv_files(landed, "series_csv", columns, required=True)
+    lines = records.where("problem IS NULL AND dataflow IS NOT NULL").selectExpr(
+        *("file_id", "record_no", "area", "dataflow", "time_period", "obs_value"),
+        "modified_at AS fetched_at",
+        "array_join(slice(fields, places[0] + 1, greatest(places[1] - places[0] - 1, 0)), '.') AS series_key",
+    )
+    numbered = number_rows(lines, ["file_id", "record_no"], "line_id")
+    return conform(numbered.selectExpr("*", "NULL AS title", "NULL AS obs_status"), INPUT_TABLES["series_observations"])
+
+
 def screen_lines(lines: DataFrame) -> DataFrame:
     """Series lines with their period and value parsed; see ``screen``."""
     return screen(lines, period_start("time_period"), "obs_value")
@@ -88,12 +107,13 @@ def normalize_rates(lines: DataFrame, indicators: DataFrame) -> Normalized:
     """Rate changes as observations on their own day; days between changes are not filled.
 
     A key may be reused for another rate, so a delivery is loaded only if its first line bears the
-    indicator's title.
+    indicator's title. Rate lines are a sliver of the table and are needed several times, so they are set aside.
     """
     requests = indicators.where("feed = 'rate'").select(
         "indicator_id", "area", "dataflow", "series_key", "source_label"
     )
-    answers = lines.join(requests, ["area", "dataflow", "series_key"])
+    of_rate_flows = narrow_before_join(lines, requests, "dataflow")
+    answers = materialize(of_rate_flows.join(requests, ["area", "dataflow", "series_key"]))
     delivery = ["indicator_id", "fetched_at"]
     titled = F.coalesce(trimmed("title") == F.col("source_label"), F.lit(False))
     mislabelled = summarize(answers, delivery, F.min_by(~titled, "line_id").alias("mislabelled")).where("mislabelled")

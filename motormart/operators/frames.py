@@ -66,3 +66,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimated size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= threshold
+
+
+def narrow_before_join(rows: DataFrame, lookup: DataFrame, column: str, most_values: int = 1000) -> DataFrame:
+    """Drop at the scan the rows that an inner join with a large ``lookup`` on ``column`` would shuffle in vain.
+
+    This helps where the lookup is large but holds few values in that column. If it holds more than
+    ``most_values``, or will be broadcast anyway, all rows stay and the join alone decides.
+    """
+    if fits_broadcast(lookup):
+        return rows
+    values = [value for (value,) in lookup.select(column).distinct().take(most_values + 1)]
+    return rows if len(values) > most_values else rows.where(F.col(column).isin(values))

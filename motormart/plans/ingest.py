@@ -13,7 +13,7 @@ from motormart.functions.numbers import to_number
 from motormart.schemas import UNOPENED_WORKBOOKS
 from motormart.sources.csv_files import read_csv_files
 from motormart.sources.inputs import Inputs
-from motormart.sources.workbooks import open_workbooks, unopened_workbooks, workbook_cells
+from motormart.sources.workbooks import open_workbooks, unopened_workbooks
 from motormart.storage.parallel import run_together
 from motormart.storage.scratch import materialize
 from motormart.storage.store import Output, Store
@@ -40,9 +40,14 @@ def convert_series_files(inputs: Inputs, store: Store) -> None:
 def unpack_workbooks(
     inputs: Inputs, store: Store, sheets: Collection[str | int] | None = None, skip_rows: int = 0
 ) -> None:
-    """Publish ``workbook_cells`` and ``unopened_workbooks``; see ``open_workbooks`` for the options."""
-    opened = materialize(open_workbooks(inputs["landed_files"], sheets, skip_rows))
-    store.publish({"workbook_cells": workbook_cells(opened), UNOPENED_WORKBOOKS: unopened_workbooks(opened)})
+    """Publish the rows of all workbooks as ``opened_workbooks``, and the list of ``unopened_workbooks``.
+
+    ``sheets`` picks sheets by name or position, and the top ``skip_rows`` rows of each are left out.
+    """
+    draft = store.draft()
+    draft.write("opened_workbooks", open_workbooks(inputs["landed_files"], sheets, skip_rows))
+    draft.write(UNOPENED_WORKBOOKS, unopened_workbooks(draft.read("opened_workbooks")))
+    draft.publish()
 
 
 def harvest_dataflows(inputs: Inputs, store: Store) -> None:

@@ -115,24 +115,23 @@ def monthly_batch(inputs: Inputs, periods: RunPeriods, variant: Variant = SERIES
     """All the indicator feeds of a run, stacked."""
     indicators, lines = inputs["indicators"], inputs["series_observations"]
     years = variant.first_commodity_year and (variant.first_commodity_year, periods.report_month.year)
-    feeds = [normalize_macro(lines, indicators)] if variant.macro_series else []
+    feeds = [partial(normalize_macro, lines, indicators)] if variant.macro_series else []
     feeds += [
-        normalize_rates(lines, indicators),
-        normalize_prices(inputs["commodity_prices"], indicators, years),
-        normalize_sheets(
-            _current_sheets(inputs, periods, variant), indicators, (*variant.sheet_layouts, *REPORT_LAYOUTS)
-        ),
+        partial(normalize_rates, lines, indicators),
+        partial(normalize_prices, inputs["commodity_prices"], indicators, years),
+        partial(_normalize_current_sheets, inputs, periods, variant),
     ]
-    return stack_feeds(feeds)
+    return stack_feeds(run_together(inputs.spark, feeds))
 
 
-def _current_sheets(inputs: Inputs, periods: RunPeriods, variant: Variant) -> DataFrame:
+def _normalize_current_sheets(inputs: Inputs, periods: RunPeriods, variant: Variant) -> Normalized:
     """Each area's newest file per feed and newest report of the month; a feed without a file gives no rows.
 
-    They are set aside once, because every layout reads them twice and the archive is far larger.
+    The files are set aside once, because every layout reads them twice and the archive is far larger.
     """
     wanted = F.col("feed").isin(*variant.sheet_feeds) | is_report_of(periods.report_month)
-    return materialize(newest_files(inputs.optional("sheet_rows").where(wanted)))
+    rows = materialize(newest_files(inputs.optional("sheet_rows").where(wanted)))
+    return normalize_sheets(rows, inputs["indicators"], (*variant.sheet_layouts, *REPORT_LAYOUTS))
 
 
 def _check_keys(draft: Draft, old_counts: DataFrame) -> None:

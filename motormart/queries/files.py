@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motormart.catalog import codes, harvest
 from motormart.feeds.commodities import read_price_files
+from motormart.feeds.series import downloaded_lines
 from motormart.plans import ingest
 from motormart.queries.settings import new_store
 from motormart.schemas import REJECTED_OBSERVATIONS
 from motormart.sources.inputs import Inputs
+from motormart.sources.workbooks import workbook_cells
 from motormart.storage.scratch import materialize
 from motormart.storage.store import Store
 
@@ -26,10 +28,14 @@ def _ingested(spark: SparkSession, data_dir: str, job: Callable[[Inputs, Store],
 def read_workbooks(
     spark: SparkSession, data_dir: str, sheets: Collection[str | int] | None = None, skip_rows: int = 0
 ) -> DataFrame:
-    """The cells of every workbook, optionally of some sheets, by name or position, and below some rows."""
-    return _ingested(
-        spark, data_dir, partial(ingest.unpack_workbooks, sheets=sheets, skip_rows=skip_rows), "workbook_cells"
-    )
+    """The cells of every workbook; ``sheets`` picks some by name or position, 0 being the first."""
+    job = partial(ingest.unpack_workbooks, sheets=sheets, skip_rows=skip_rows)
+    return workbook_cells(_ingested(spark, data_dir, job, "opened_workbooks"))
+
+
+def scan_sdmx_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistical CSV downloads as series lines with their dimension key, ready for any job that reads series."""
+    return downloaded_lines(Inputs(spark, data_dir)["landed_files"])
 
 
 def convert_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from motormart.functions.dates import in_calendar, month_key
 from motormart.functions.text import ascii_upper, trimmed
-from motormart.operators.frames import stack, summarize, with_computed
+from motormart.operators.frames import summarize, with_computed
 from motormart.periods import LOOKBACK_MONTHS, RunPeriods, key_of
 from motormart.register.counts import (
     IN_REPORTED_MARKET,
     REPORTING_DAY,
+    STANDS,
     TOTAL,
     UNKNOWN_FUEL_LABEL,
     Register,
@@ -31,19 +32,16 @@ def exclusion_funnel(register: Register, periods: RunPeriods) -> DataFrame:
 
     Entries are counted per approval before they meet the approvals, so a popular one is a few rows.
     """
-    cancelled = register.entries.where("is_cancelled = 1").join(
-        register.restored_ids.selectExpr("*", "true AS overridden"), ["branch", "registration_id"], "left"
-    )
-    entries = stack([register.entries.where("is_cancelled IS DISTINCT FROM 1"), cancelled])
-    judged = entries.join(code_list(register.code_lists, "market"), "market_code", "left").selectExpr(
+    entries = register.with_overrides().join(code_list(register.code_lists, "market"), "market_code", "left")
+    judged = entries.selectExpr(
         "branch",
         "year(loaded_at) * 100 + month(loaded_at) AS load_month",
         f"""CASE WHEN is_new IS DISTINCT FROM 1 THEN 'not_new'
                  WHEN plate IS NULL THEN 'no_plate'
-                 WHEN (is_cancelled = 0 OR overridden) IS NOT TRUE THEN 'cancelled'
+                 WHEN {STANDS} IS NOT TRUE THEN 'cancelled'
                  WHEN ({periods.closed(REPORTING_DAY)}) IS NOT TRUE THEN 'outside_window'
                  WHEN branch = 'heavy' AND ({IN_REPORTED_MARKET} AND market_listed) IS NOT TRUE THEN 'other_market'
-                 WHEN overridden THEN 'restored'
+                 WHEN restored THEN 'restored'
                  ELSE 'counted' END AS outcome""",
         "outcome IN ('restored', 'counted') AS needs_approval",
         "IF(needs_approval, approval_code, NULL) AS approval_code",

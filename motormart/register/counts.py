@@ -25,6 +25,7 @@ FIRST_REAL_DAY = CALENDAR_START + timedelta(days=1)
 # Heavy vehicles belong to a run by the date of their document, yet are counted on the day of registration.
 REPORTING_DAY = "IF(branch = 'heavy', document_on, registered_on)"
 IN_REPORTED_MARKET = f"(branch = 'light' OR market_code IN {HEAVY_MARKETS})"
+STANDS = "(is_cancelled = 0 OR restored)"
 TOTAL = "sum(registrations) AS registrations"
 
 
@@ -47,10 +48,17 @@ class Register:
         """A register of the given entries, such as one batch of a stream."""
         return cls(entries, inputs["type_approvals"], inputs["cancel_overrides"], inputs["code_lists"])
 
-    @property
-    def restored_ids(self) -> DataFrame:
-        """Each (branch, registration_id) that is reported although cancelled, once."""
-        return self.overrides.select("branch", "registration_id").distinct()
+    def with_overrides(self) -> DataFrame:
+        """The entries with ``restored``, which is true where one is cancelled and yet listed in the overrides.
+
+        If the overrides are too many to broadcast, only the few cancelled entries are shuffled to meet them.
+        """
+        entry = ["branch", "registration_id", "is_cancelled"]
+        listed = self.overrides.distinct().selectExpr("*", "1 AS is_cancelled", "true AS restored")
+        if fits_broadcast(self.overrides):
+            return self.entries.join(F.broadcast(listed), entry, "left")
+        cancelled = self.entries.where("is_cancelled = 1").join(listed, entry, "left")
+        return stack([self.entries.where("is_cancelled IS DISTINCT FROM 1"), cancelled])
 
 
 def tag_branch(entries: DataFrame, branch: str) -> DataFrame:
@@ -82,15 +90,12 @@ def counted_entries(register: Register, periods: RunPeriods, detail: Sequence[st
     One approval may hold a large share of the register. Approvals that are too many to broadcast are
     therefore joined only after the entries have been counted, which leaves that code one row per detail.
     """
-    candidates = register.entries.where(
-        f"is_new = 1 AND plate IS NOT NULL AND {periods.closed(REPORTING_DAY)} AND {IN_REPORTED_MARKET}"
-    )
-    # Only the few cancelled entries meet the overrides, so the register is never shuffled by id.
-    restored = candidates.where("is_cancelled = 1").join(
-        register.restored_ids, ["branch", "registration_id"], "left_semi"
+    standing = (
+        register.with_overrides()
+        .where(f"is_new = 1 AND plate IS NOT NULL AND {STANDS}")
+        .where(f"{periods.closed(REPORTING_DAY)} AND {IN_REPORTED_MARKET}")
+        .selectExpr("approval_code", *detail)
     )
-    standing = stack([candidates.where("is_cancelled = 0"), restored]).selectExpr("approval_code", *detail)
-
     approvals = summarize(
         register.approvals.selectExpr("approval_code", "fuel_code AS burnt_code", "power_code AS drive_code"),
         ["approval_code", "burnt_code", "drive_code"],
@@ -134,13 +139,10 @@ def labelled_counts(register: Register, periods: RunPeriods) -> DataFrame:
     )
 
 
-def encoded_counts(
-    register: Register, periods: RunPeriods, *, light_by_drive: bool = True, first_day: date = FIRST_REAL_DAY
-) -> DataFrame:
-    """Everything counted, per day and warehouse category, with a ``reason`` where it cannot be loaded.
+def _encoded(register: Register, periods: RunPeriods, light_by_drive: bool, first_day: date) -> DataFrame:
+    """Counted entries with their warehouse categories, and a ``reason`` where they cannot be loaded.
 
-    Null and unlisted codes fall into the unknown category, while a listed code without a category is
-    unmapped. ``light_by_drive`` classes light vehicles by their whole drive, which tells hybrids apart.
+    Null and unlisted codes fall into the unknown category, while a listed code without a category is unmapped.
     """
     numbered = _classified(register, periods, light_by_drive).selectExpr(
         "registered_on",
@@ -148,7 +150,7 @@ def encoded_counts(
         f"IF(market_listed, market_no, {UNKNOWN_CATEGORY}) AS market_no",
         "registrations",
     )
-    return summarize(numbered, ["registered_on", "fuel_no", "market_no"], TOTAL).selectExpr(
+    return numbered.selectExpr(
         "*",
         f"""CASE WHEN market_no IS NULL THEN 'unmapped_market'
                  WHEN fuel_no IS NULL THEN 'unmapped_fuel'
@@ -157,6 +159,17 @@ def encoded_counts(
     )
 
 
+def encoded_counts(
+    register: Register, periods: RunPeriods, *, light_by_drive: bool = True, first_day: date = FIRST_REAL_DAY
+) -> DataFrame:
+    """Everything counted, per day and warehouse category, with a ``reason`` where it cannot be loaded.
+
+    ``light_by_drive`` classes light vehicles by their whole drive, which tells hybrids apart.
+    """
+    encoded = _encoded(register, periods, light_by_drive, first_day)
+    return summarize(encoded, ["registered_on", "fuel_no", "market_no", "reason"], TOTAL)
+
+
 def loadable_counts(encoded: DataFrame) -> DataFrame:
     """The encoded counts that fit the registration fact, one row per key."""
     return (
@@ -173,7 +186,7 @@ def dropped_counts(encoded: DataFrame) -> DataFrame:
 
 def monthly_counts(register: Register, periods: RunPeriods, by: Sequence[str]) -> DataFrame:
     """Loadable counts per ``month``, its first day, and the categories in ``by``."""
-    loadable = encoded_counts(register, periods).where("reason IS NULL")
+    loadable = _encoded(register, periods, light_by_drive=True, first_day=FIRST_REAL_DAY).where("reason IS NULL")
     return summarize(loadable, [F.expr("trunc(registered_on, 'month') AS month"), *by], TOTAL)
 
 

@@ -22,7 +22,7 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 _BYTE_ORDER_MARK = "\ufeff"
-_FILE_COLUMNS = ("file_id", "area", "file_name")
+_FILE_COLUMNS = ("file_id", "area", "file_name", "modified_at")
 
 
 def read_csv_files(
@@ -31,7 +31,8 @@ def read_csv_files(
     """The records of every landed file of a kind: ``record_no`` from 1, the wanted fields as text, ``problem``.
 
     ``columns`` maps header names to output names. The first of a repeated name counts, and an absent
-    column or empty field is null. ``tidy_header`` trims and lowers the header's names first.
+    column or empty field is null. ``tidy_header`` trims and lowers the header's names first. ``fields``
+    holds the whole record, and ``places`` the position of each wanted column in it, from 1.
 
     A record with more or fewer fields than the header has the problem ``broken_record``. A file that is
     unusable, or lacks a column although they are ``required``, gives one row without a ``record_no``.
@@ -60,6 +61,8 @@ def read_csv_files(
     return with_computed(records, fields=_fields(F.col("line"))).selectExpr(
         *_FILE_COLUMNS,
         "position + 1 AS record_no",
+        "fields",
+        "places",
         *(f"nullif(get(fields, INT(places[{no}]) - 1), '') AS {name}" for no, name in enumerate(columns.values())),
         "coalesce(file_problem, IF(size(fields) = width, NULL, 'broken_record')) AS problem",
     )

@@ -169,9 +169,11 @@ class Draft:
     def write_buckets(self, name: str, rows: DataFrame, bucket: Column, bucket_count: int) -> None:
         """Replace the buckets in which ``rows`` fall and keep the others.
 
-        A table that is not bucketed yet is replaced as a whole.
+        A table that is not bucketed yet is replaced as a whole. The rebalance gives few files per
+        bucket, yet lets several tasks write a large one.
         """
-        folder = self._save(name, Output(rows.withColumn("bucket", bucket), split_by=["bucket"]))
+        bucketed = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        folder = self._save(name, Output(bucketed, split_by=["bucket"]))
         written = {
             entry.removeprefix("bucket="): f"{folder}/{entry}"
             for entry in self.store.files.names(f"{self.store.root}/{folder}")
@@ -196,7 +198,6 @@ class Draft:
     def _save(self, name: str, output: Output) -> str:
         folder = f"{name}/{self.base.number + 1:010d}-{uuid4().hex[:12]}"
         source, options = FORMATS[output.file_format]
-        # A rebalance gives few files per subfolder, yet lets several tasks write a large one.
-        rows = output.rows.hint("rebalance", *output.split_by) if output.split_by else output.rows
-        rows.write.save(f"{self.store.root}/{folder}", source, partitionBy=list(output.split_by) or None, **options)
+        split_by = list(output.split_by) or None
+        output.rows.write.save(f"{self.store.root}/{folder}", source, partitionBy=split_by, **options)
         return folder

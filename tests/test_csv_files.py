@@ -8,7 +8,7 @@ import math
 import random
 import re
 
-from motormart.queries.files import convert_series_csv, read_commodity_csv
+from motormart.queries.files import convert_series_csv, read_commodity_csv, scan_sdmx_series
 from motormart.queries.warehouse import correct_values
 from motormart.sources.csv_files import read_csv_files
 from motormart.warehouse.corrections import apply_corrections, read_corrections, skipped_corrections
@@ -24,7 +24,7 @@ def sound_records(files: list[dict], kind: str, tidy: bool = False):
             for record in lines[1:]:
                 names = [name.strip().lower() if tidy else name for name in lines[0]]
                 if len(record) == len(names):
-                    yield file, dict(reversed(list(zip(names, record))))
+                    yield file, {name: record[names.index(name)] for name in names}
 
 
 def number(text: str | None) -> float | None:
@@ -90,6 +90,16 @@ def test_series_files_convert_like_a_plain_reading(spark, any_tables):
     assert_rows(convert_series_csv(spark, any_tables), expected)
 
 
+def test_downloads_become_lines_keyed_by_their_dimensions(spark, any_tables):
+    files = sorted(read_rows(any_tables, "landed_files"), key=lambda file: file["file_id"])
+    expected = []
+    for line_id, (file, record) in enumerate(sound_records(files, "series_csv"), start=1):
+        key = ".".join(list(record.values())[1 : list(record).index("AREA")])
+        figure = record["TIME_PERIOD"] or None, record["OBS_VALUE"] or None
+        expected.append((line_id, file["modified_at"], file["area"], record["DATAFLOW"], key, None, *figure, None))
+    assert_rows(scan_sdmx_series(spark, any_tables), expected)
+
+
 def test_commodity_files_read_like_a_plain_reading(spark, any_tables):
     wanted = [row for row in read_rows(any_tables, "indicators") if row["feed"] == "commodity"]
     expected = [

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from motormart.operators.constraints import broken_keys, missing_parents
-from motormart.operators.frames import conform, greatest_per_key
+from motormart.operators.frames import conform, greatest_per_key, narrow_before_join
 from motormart.operators.hierarchy import resolve_paths
 from motormart.operators.latest import in_latest_month, on_latest_day
 from motormart.operators.merge import match_series, replace_rows
@@ -30,6 +30,13 @@ def test_the_greatest_row_wins_even_with_a_null_value(spark):
     assert_rows(greatest_per_key(rows, ["key"], ["line"]), [("a", None, 2), ("b", 7.0, 1)])
 
 
+def test_narrowing_keeps_all_rows_when_the_lookup_has_too_many_values(spark):
+    rows, lookup = spark.range(10), spark.range(3)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(narrow_before_join(rows, lookup, "id", most_values=3), lookup)
+        assert_rows(narrow_before_join(rows, lookup, "id", most_values=2), rows)
+
+
 def test_replacing_keeps_keys_that_the_batch_lacks(spark):
     stored = spark.createDataFrame([(1, "a"), (2, "b")], "key int, value string")
     batch = spark.createDataFrame([(2, None), (3, "c")], stored.schema)
