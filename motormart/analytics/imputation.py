@@ -71,4 +71,7 @@ def _predictions(profiles: DataFrame) -> DataFrame:
     maker_share = f"({others('in_maker')} + {overall_share}) / ({all_others('in_maker')} + 1)"
     burns_fuel = f"IF(fuel = '', 1D, ({others('in_fuel')} + {_UNSEEN}D) / (everywhere - is_own + 1))"
     loss = f"-({others('in_family')} + {maker_share}) * {burns_fuel}"
-    return summarize(candidates, ["profile"], f"min(struct({loss} AS loss, drive)).drive AS predicted_power_code")
+    # Grouping by the parts leaves the join on the whole profile a shuffle of its own, which Spark can split.
+    parts = profiles.schema["profile"].dataType.names
+    best = summarize(candidates, parts, f"min(struct({loss} AS loss, drive)) AS best")
+    return best.selectExpr(f"struct({', '.join(parts)}) AS profile", "best.drive AS predicted_power_code")

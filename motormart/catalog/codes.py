@@ -45,5 +45,5 @@ def invalid_codes(lines: DataFrame, constraints: DataFrame) -> DataFrame:
                     array(struct(0 AS slot_no, coalesce(series_key, '') AS code, 'KEY' AS dimension))))""",
         )
     )
-    violations = used.join(allowed, [*flow, "slot_no", "code"], "left_anti")
-    return summarize(violations, [*flow, "slot_no", "code", "dimension"], "sum(line_count) AS line_count")
+    code = [*flow, "slot_no", "code"]
+    return summarize(used, [*code, "dimension"], "sum(line_count) AS line_count").join(allowed, code, "left_anti")

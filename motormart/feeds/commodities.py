@@ -55,8 +55,8 @@ def _panel_slice(prices: DataFrame, years: tuple[int, int]) -> DataFrame:
 
 def slice_panel(prices: DataFrame, indicators: DataFrame, years: tuple[int, int]) -> DataFrame:
     """The raw monthly dollar lines of the wanted commodities in a range of years, each once."""
-    wanted = _panel_slice(prices, years).join(_wanted(indicators), _COMMODITY, "left_semi")
-    return wanted.select("line_id", "fetched_at", *_COMMODITY, "time_period", "obs_value").distinct()
+    lines = _panel_slice(prices, years).select("line_id", "fetched_at", *_COMMODITY, "time_period", "obs_value")
+    return lines.distinct().join(_wanted(indicators), _COMMODITY, "left_semi").select(*lines.columns)
 
 
 def availability(prices: DataFrame, indicators: DataFrame, years: tuple[int, int]) -> DataFrame:

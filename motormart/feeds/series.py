@@ -115,8 +115,8 @@ def normalize_rates(lines: DataFrame, indicators: DataFrame) -> Normalized:
     of_rate_flows = narrow_before_join(lines, requests, "dataflow")
     answers = materialize(of_rate_flows.join(requests, ["area", "dataflow", "series_key"]))
     delivery = ["indicator_id", "fetched_at"]
-    titled = F.coalesce(trimmed("title") == F.col("source_label"), F.lit(False))
-    mislabelled = summarize(answers, delivery, F.min_by(~titled, "line_id").alias("mislabelled")).where("mislabelled")
+    titles = summarize(answers, [*delivery, "source_label"], trimmed(F.min_by("title", "line_id")).alias("first_title"))
+    mislabelled = titles.where("(first_title = source_label) IS NOT TRUE").selectExpr(*delivery, "true AS mislabelled")
     screened = (
         screen(answers, period_start("time_period", ["day"]), "obs_value")
         .join(mislabelled, delivery, "left")
@@ -127,13 +127,17 @@ def normalize_rates(lines: DataFrame, indicators: DataFrame) -> Normalized:
 
 
 def unloadable_lines(lines: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Every line that nobody requested, or whose period or value is bad, once and with its first reason."""
+    """Every line that nobody requested, or whose period or value is bad, once and with its first reason.
+
+    Copies are dropped by id alone. A distinct over all columns would lean on the join's partitioning by
+    area, and Spark would then leave a hot area in one task.
+    """
     return (
         match_requests(screen_lines(lines), indicators, SERIES_FEEDS, "left")
         .withColumn("reason", F.expr("IF(indicator_id IS NULL, 'unmapped', reason)"))
         .where("reason IS NOT NULL")
         .select("line_id", "reason", "area", "dataflow", "series_key", "time_period", "obs_value")
-        .distinct()
+        .dropDuplicates(["line_id"])
     )
 
 
@@ -168,24 +172,27 @@ def ambiguous_periods(lines: DataFrame, indicators: DataFrame) -> DataFrame:
 def revision_history(lines: DataFrame, indicators: DataFrame) -> DataFrame:
     """Every published version of each macro figure, with the fetch times between which it was valid.
 
-    The windows see one row per delivery of a single figure, and share one shuffle.
+    An area may be fetched so often that one figure's deliveries are too many for a task. Repeats are
+    therefore dropped within each hour first, and only what is left is compared across the whole history.
     """
+    figure = "indicator_id, date_key"
+
+    def without_repeats(deliveries: DataFrame, within: str) -> DataFrame:
+        in_time = f"OVER (PARTITION BY {within} ORDER BY fetched_at)"
+        is_repeat = f"row_number() {in_time} > 1 AND number <=> lag(number) {in_time} AS is_repeat"
+        return deliveries.selectExpr("*", is_repeat).where("NOT is_repeat").drop("is_repeat")
+
     answers = match_requests(screen_lines(lines).where("reason IS NULL"), indicators, ["macro"])
     delivered = winning_lines(answers, ["indicator_id", "date_key", "fetched_at"])
-    in_time = "OVER (PARTITION BY indicator_id, date_key ORDER BY fetched_at)"
-    return (
-        delivered.selectExpr(
-            "*", f"row_number() {in_time} = 1 OR number IS DISTINCT FROM lag(number) {in_time} AS is_revision"
-        )
-        .where("is_revision")
-        .selectExpr(
-            "indicator_id",
-            "date_key",
-            f"row_number() {in_time} AS version_no",
-            "number AS obs_value",
-            "fetched_at AS valid_from",
-            f"lead(fetched_at) {in_time} AS valid_to",
-        )
+    versions = without_repeats(without_repeats(delivered, f"{figure}, DATE(fetched_at), hour(fetched_at)"), figure)
+    history = f"OVER (PARTITION BY {figure} ORDER BY fetched_at)"
+    return versions.selectExpr(
+        "indicator_id",
+        "date_key",
+        f"row_number() {history} AS version_no",
+        "number AS obs_value",
+        "fetched_at AS valid_from",
+        f"lead(fetched_at) {history} AS valid_to",
     )
 
 

@@ -1,8 +1,8 @@
-"""Jobs that repair or export the warehouse without loading a feed."""
+"""Jobs that repair or export an existing warehouse without loading a feed."""
 
 from __future__ import annotations
 
-from motormart.plans.bootstrap import read_fact, star_draft
+from motormart.plans.bootstrap import read_fact
 from motormart.schemas import FACT_INDICATOR, FACT_REGISTRATION
 from motormart.sources.inputs import Inputs
 from motormart.storage.store import Store
@@ -22,7 +22,7 @@ def roll_back(warehouse: Store, exports: Store, cutoff: int) -> None:
 
     The two facts change in one release, so a stop never leaves only one of them rolled back.
     """
-    draft = star_draft(warehouse)
+    draft = warehouse.draft()
     remaining = f"date_key <= {cutoff:d}"
     draft.write_all(
         {
@@ -36,7 +36,7 @@ def roll_back(warehouse: Store, exports: Store, cutoff: int) -> None:
 
 def repair_flags(warehouse: Store) -> None:
     """Move the indicator fact's latest flags to where they belong."""
-    draft = star_draft(warehouse)
+    draft = warehouse.draft()
     draft.write(FACT_INDICATOR.name, repair_value_flags(read_fact(draft, FACT_INDICATOR)))
     draft.publish()
 
@@ -44,7 +44,7 @@ def repair_flags(warehouse: Store) -> None:
 def correct(inputs: Inputs, warehouse: Store) -> None:
     """Apply all delivered correction files, and list the records that had no effect."""
     records = read_corrections(inputs["landed_files"])
-    draft = star_draft(warehouse)
+    draft = warehouse.draft()
     fact = read_fact(draft, FACT_INDICATOR)
     draft.write_all(
         {

@@ -82,7 +82,7 @@ CROSSTAB_FED = Variant(
 def refresh(
     inputs: Inputs, warehouse: Store, exports: Store, periods: RunPeriods, variant: Variant = SERIES_FED
 ) -> None:
-    """Run a month's refresh.
+    """Load every feed and the register into the two facts, and export the views for the dashboard.
 
     Facts, dimensions, rejects and violations are published in one step, after the keys have been checked,
     so a run that fails or is stopped leaves the previous warehouse in place. Running it again finishes

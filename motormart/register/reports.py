@@ -31,7 +31,8 @@ def car_totals(register: Register, periods: RunPeriods) -> DataFrame:
 def market_trends(register: Register, periods: RunPeriods) -> DataFrame:
     """Each market's closed months as single month, year to date and rolling year, with yearly growth.
 
-    Months without registrations are filled in with 0, so that row offsets are month offsets.
+    Months without registrations are filled in with 0, so that row offsets are month offsets. For that a
+    market's totals are gathered in a map, which holds one entry per closed month.
     """
     monthly = monthly_counts(register, periods, ["market_no"]).where(periods.closed("last_day(month)"))
     filled = (

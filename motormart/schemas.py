@@ -65,7 +65,7 @@ DIM_VEHICLE_TYPE = Table(
 FACTS = (FACT_INDICATOR, FACT_REGISTRATION)
 DIMENSIONS = (DIM_DATE, DIM_INDICATOR, DIM_MARKET, DIM_FUEL, DIM_VEHICLE_TYPE)
 
-# The quarantine tables that loads publish beside the facts.
+# The quarantine tables. A batch load replaces them with its own rejects, and a stream adds to them.
 REJECTED_OBSERVATIONS = "rejected_observations"
 REJECTED_COUNTS = "rejected_counts"
 UNOPENED_WORKBOOKS = "unopened_workbooks"

@@ -141,6 +141,8 @@ class Draft:
 
     def read(self, name: str, buckets: Collection[int] | None = None) -> DataFrame:
         """A table as this draft has it, or only some buckets of a bucketed one."""
+        if name not in self.tables:
+            raise MissingTableError(f"{self.store.root} has no table {name}")
         table = self.tables[name]
         if buckets is not None:
             table = replace(table, folders={key: path for key, path in table.folders.items() if int(key) in buckets})

@@ -24,6 +24,7 @@ def refresh_indicators(inputs: Inputs, warehouse: Store, settings: StreamSetting
     """Upsert each batch of series lines, move the latest flags, and add the bad lines to the quarantine.
 
     The fact remembers the ``line_id`` behind each value, so an earlier line that arrives late never wins.
+    A batch job that rewrites the fact forgets these ids, so do not replay old lines after one.
     """
     indicators = inputs["indicators"]
 

@@ -35,3 +35,9 @@ def test_a_query_can_be_published(spark, small_tables, store):
 def test_a_missing_input_is_a_message_and_a_failure_status(spark, tmp_path, caplog):
     assert cli.main(["bootstrap", f"--inputs={tmp_path}", f"--warehouse={tmp_path}/mart"]) == 1
     assert "lacks indicators, code_lists" in caplog.text
+
+
+def test_maintenance_on_a_mistyped_location_creates_nothing(spark, tmp_path, caplog):
+    assert cli.main(["repair-flags", f"--warehouse={tmp_path}/mart"]) == 1
+    assert "has no table fact_indicator" in caplog.text
+    assert list(tmp_path.iterdir()) == []

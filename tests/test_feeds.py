@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -73,14 +73,20 @@ def test_the_first_line_labels_a_whole_rate_delivery(spark):
     )
 
 
-def test_a_figure_that_returns_to_an_old_value_is_a_new_version(spark, macro):
-    days = [datetime(2025, 9, day) for day in range(1, 7)]
+@pytest.mark.parametrize("minutes_apart", [1, 25, 1440])
+def test_a_figure_that_returns_to_an_old_value_is_a_new_version(spark, macro, minutes_apart):
+    times = [datetime(2025, 9, 1) + timedelta(minutes=minutes_apart * step) for step in range(6)]
     delivered = lines(
-        spark, *(("2024", value, {"fetched_at": day}) for value, day in zip(["", None, "1", "1.0", "2", "1"], days))
+        spark, *(("2024", value, {"fetched_at": time}) for value, time in zip(["", None, "1", "1.0", "2", "1"], times))
     )
     assert_rows(
         series.revision_history(delivered, macro).drop("indicator_id", "date_key"),
-        [(1, None, days[0], days[2]), (2, 1.0, days[2], days[4]), (3, 2.0, days[4], days[5]), (4, 1.0, days[5], None)],
+        [
+            (1, None, times[0], times[2]),
+            (2, 1.0, times[2], times[4]),
+            (3, 2.0, times[4], times[5]),
+            (4, 1.0, times[5], None),
+        ],
     )
 
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 from datetime import date, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +94,18 @@ def test_periods_are_keyed_on_their_first_day(check):
     check(lambda label: dates.date_key(dates.period_start(label)), real | dict.fromkeys(unreal))
 
 
+def test_a_jumble_of_period_parts_is_a_period_only_if_it_spells_a_real_one(check):
+    real = {}
+    for day in (date(2023, 1, 1) + timedelta(offset) for offset in range(731)):
+        quarter = (day.month + 2) // 3
+        quarters = (f"{day.year}{hyphen}{letter}{quarter}" for hyphen in ("", "-") for letter in "Qq")
+        for label in (f"{day}", f"{day:%Y}", f"{day:%Y-%m}", f"{day:%Y-M%m}", *quarters):
+            real.setdefault(label, day)
+    parts = ["", "-", "M", "Q", "q", "0", "1", "4", "02", "-02", "-13", "-29", " ", "T"]
+    labels = {"".join(pieces) for pieces in product(["2023", "2024", "+2024"], parts, parts, parts)}
+    check(dates.period_start, {label: real.get(label.strip()) for label in labels | real.keys()})
+
+
 def test_a_period_of_another_grain_is_refused(check):
     check(
         lambda label: dates.period_start(label, ["month"]),

@@ -9,10 +9,12 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from motormart.feeds.series import unloadable_lines
 from motormart.queries import analytics, register, series, sheets, warehouse
 from motormart.sources.inputs import Inputs
+from motormart.storage.scratch import materialize
 from motormart.warehouse.facts import upsert_values
-from tests.comparing import configured
+from tests.comparing import assert_rows, configured
 
 
 @pytest.fixture(autouse=True)
@@ -95,6 +97,23 @@ def test_best_sellers_are_cut_down_before_the_ranking_shuffle(spark, small_table
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(register.top_approvals(spark, small_tables)))
 
 
+def test_the_join_of_a_hot_area_is_split_over_tasks(spark, medium_tables):
+    inputs = Inputs(spark, medium_tables)
+    lines = inputs["series_observations"]
+    hot_flow = lines.join(lines.limit(1), ["area", "dataflow"], "left_semi")
+    copies = hot_flow.selectExpr("*", "explode(sequence(1, 100)) AS copy").repartition(8, "copy").drop("copy")
+    rejects = unloadable_lines(materialize(lines.unionByName(copies)), inputs["indicators"])
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with configured(spark, scaled_down):
+        assert_rows(rejects, unloadable_lines(lines, inputs["indicators"]))
+    assert "skew=true" in plan_of(rejects)
+
+
 def test_an_upsert_shuffles_and_sorts_the_fact_once(spark, small_tables):
     stored = Inputs(spark, small_tables)["stored_values"]
     plan = plan_of(upsert_values(stored, stored))

@@ -95,12 +95,17 @@ STATED_BUT_FOR_NEW_IDS = {
     streams.stream_indicator_refresh: streams_sql.FOLDED_VALUES_SQL,
 }
 
+# Running a query on both sets of tables in a row lets Spark reuse the code that it generated.
+on_both_tables = pytest.mark.parametrize("any_tables", ["medium_tables", "damaged_tables"], indirect=True)
 
+
+@on_both_tables
 @pytest.mark.parametrize("query", STATED_EXACTLY)
 def test_query_gives_the_stated_rows(spark, any_tables, query):
     assert_matches_sql(query(spark, any_tables), any_tables, STATED_EXACTLY[query])
 
 
+@on_both_tables
 @pytest.mark.parametrize("query", STATED_BUT_FOR_NEW_IDS)
 def test_load_gives_the_stated_rows_and_distinct_new_ids(spark, any_tables, query):
     fact = query(spark, any_tables).drop("report_month_key")
