@@ -112,18 +112,27 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="motormart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job).replace("``", "")
+        description = _described(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in _parameters(job):
             for flag, settings in _OPTIONS[parameter].items():
                 command.add_argument(flag, **settings)
-    query = commands.add_parser("query", help="Show or publish the result of a ready-made query.")
-    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
+    query = commands.add_parser(
+        "query",
+        help="Show or publish the result of a ready-made query.",
+        epilog="queries:\n" + "\n".join(f"  {name}\n      {_described(query)}" for name, query in QUERIES.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     query.add_argument("--inputs", required=True, help="folder of the input tables")
     query.add_argument("--output", help="publish the whole result here instead of showing its first rows")
     return parser
 
 
+def _described(function: Callable) -> str:
+    return inspect.getdoc(function).replace("``", "")
+
+
 def _parameters(job: Callable) -> list[str]:
     return [name for name in inspect.signature(job).parameters if name in _OPTIONS]
 

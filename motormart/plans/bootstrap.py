@@ -27,15 +27,20 @@ def bootstrap(inputs: Inputs, warehouse: Store) -> None:
 
 
 def adopt_facts(inputs: Inputs, warehouse: Store, facts: tuple[Table, ...] = FACTS) -> None:
-    """Start from facts that an earlier system left among the inputs, without copying them.
+    """Start from facts that an earlier system left among the inputs; their files are not copied.
 
     A fact that the warehouse has already adopted or loaded stays as it is.
     """
     inputs.require(*(_FACT_INPUTS[fact.name] for fact in facts))
     draft = star_draft(warehouse)
     for fact in facts:
-        if not draft.tables[fact.name].folders:
-            draft.link(fact.name, fact.ddl, inputs.location(_FACT_INPUTS[fact.name]))
+        source = _FACT_INPUTS[fact.name]
+        if draft.tables[fact.name].folders:
+            continue
+        if source in inputs.given:
+            draft.write(fact.name, inputs[source])
+        else:
+            draft.link(fact.name, fact.ddl, inputs.location(source))
     draft.publish()
 
 

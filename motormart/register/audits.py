@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motormart.functions.dates import in_calendar, month_key
-from motormart.functions.text import ascii_upper, trimmed
+from motormart.functions.text import ascii_upper, matches, trimmed
 from motormart.operators.frames import summarize, with_computed
 from motormart.periods import LOOKBACK_MONTHS, RunPeriods, key_of
 from motormart.register.counts import (
@@ -59,7 +59,9 @@ def repeated_plates(entries: DataFrame) -> DataFrame:
 
     A placeholder plate may sit on a large share of the register; both steps aggregate before they shuffle.
     """
-    plated = with_computed(entries.where("is_new = 1 AND is_cancelled = 0"), clean=ascii_upper(trimmed("plate")))
+    is_clean = matches("plate", "[0-9A-Z]*+")
+    clean = F.when(is_clean, F.col("plate")).otherwise(ascii_upper(trimmed("plate")))
+    plated = with_computed(entries.where("is_new = 1 AND is_cancelled = 0"), clean=clean)
     return summarize(
         plated.where("clean != ''"),
         [F.expr("clean AS plate")],

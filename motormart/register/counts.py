@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motormart.functions.dates import CALENDAR_END, CALENDAR_START, date_key, in_calendar
-from motormart.operators.frames import fits_broadcast, stack, summarize
+from motormart.operators.frames import estimated_bytes, fits_broadcast, stack, summarize
 from motormart.periods import RunPeriods, month_start
 from motormart.schemas import COUNT_KEY, UNKNOWN_CATEGORY
 from motormart.sources.inputs import Inputs
@@ -28,6 +28,8 @@ IN_REPORTED_MARKET = f"(branch = 'light' OR market_code IN {HEAVY_MARKETS})"
 STANDS = "(is_cancelled = 0 OR restored)"
 TOTAL = "sum(registrations) AS registrations"
 
+_MOST_CODE_LIST_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Register:
@@ -69,15 +71,14 @@ def tag_branch(entries: DataFrame, branch: str) -> DataFrame:
 def code_list(code_lists: DataFrame, list_name: str, role: str | None = None) -> DataFrame:
     """One list as the lookup ``<role>_code``, ``<role>_label``, ``<role>_no`` and ``<role>_listed``.
 
-    The lists are the warehouse's few dozen fixed categories. They do not grow with the data, so they
-    are broadcast.
+    The lists are the warehouse's few dozen fixed categories and do not grow with the data. They are
+    broadcast whatever the session's threshold, unless their size says otherwise.
     """
     role = role or list_name
-    return F.broadcast(
-        code_lists.where(f"list_name = '{list_name}'").selectExpr(
-            f"code AS {role}_code", f"code_label AS {role}_label", f"dim_no AS {role}_no", f"true AS {role}_listed"
-        )
+    lookup = code_lists.where(f"list_name = '{list_name}'").selectExpr(
+        f"code AS {role}_code", f"code_label AS {role}_label", f"dim_no AS {role}_no", f"true AS {role}_listed"
     )
+    return F.broadcast(lookup) if estimated_bytes(code_lists) <= _MOST_CODE_LIST_BYTES else lookup
 
 
 def counted_entries(register: Register, periods: RunPeriods, detail: Sequence[str]) -> DataFrame:

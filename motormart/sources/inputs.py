@@ -27,7 +27,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str, **frames: DataFrame):
         self.spark = spark
         self.folder = str(folder)
-        self._given = set(frames)
+        self.given = frozenset(frames)
         self._frames = {name: conform(frame, INPUT_TABLES[name]) for name, frame in frames.items()}
 
     def location(self, name: str) -> str:
@@ -42,7 +42,7 @@ class Inputs:
     def missing(self, *names: str) -> list[str]:
         """Those of the named tables that are not there."""
         files = Files(self.spark)
-        return [name for name in names if name not in self._given and not files.exists(self.location(name))]
+        return [name for name in names if name not in self.given and not files.exists(self.location(name))]
 
     def require(self, *names: str) -> None:
         """Fail now, naming every absent table, rather than in the middle of a run."""
@@ -57,7 +57,7 @@ class Inputs:
             if absent := [column for column in INPUT_TABLES[name].columns if column not in found]:
                 raise MissingInputError(f"{self.location(name)} lacks the column {', '.join(absent)}")
 
-        run_together(self.spark, (partial(check, name) for name in names if name not in self._given))
+        run_together(self.spark, (partial(check, name) for name in names if name not in self.given))
 
     def optional(self, name: str) -> DataFrame:
         """The table, or no rows if it is not there."""

@@ -7,6 +7,7 @@ import posixpath
 import re
 import zipfile
 import zlib
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from functools import partial
 from xml.etree import ElementTree
@@ -114,16 +115,16 @@ def _string(item: ElementTree.Element) -> str:
 
 def _sheet_rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, list[str | None]]]:
     """Rows and cells may leave out their address, and then follow the one before."""
-    row_idx = -1
+    row_idx, values = -1, defaultdict(dict)
     for row in _elements(archive, part, "row"):
         row_idx = _position(f"A{row.get('r')}")[0] if row.get("r") else row_idx + 1
-        col_idx, values = -1, {}
+        col_idx = -1
         for cell in row.iterfind("{*}c"):
             row_idx, col_idx = _position(cell.get("r")) if cell.get("r") else (row_idx, col_idx + 1)
             if value := _cell_value(cell, shared):
-                values[col_idx] = value
-        if values:
-            yield row_idx, [values.get(position) for position in range(max(values) + 1)]
+                values[row_idx][col_idx] = value
+    for row_idx, cells in values.items():
+        yield row_idx, [cells.get(position) for position in range(max(cells) + 1)]
 
 
 def _position(address: str) -> tuple[int, int]:

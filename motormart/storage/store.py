@@ -23,6 +23,8 @@ from motormart.storage.parallel import run_together
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    # Left unset this is NUL, which is then swallowed in front of a quote; U+FFFF is no character at all.
+    "charToEscapeQuoteEscaping": "\uffff",
     "emptyValue": "",
     "lineSep": "\n",
     "multiLine": "true",

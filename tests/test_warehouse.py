@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import random
 from pathlib import Path
 
 import pytest
@@ -225,6 +226,12 @@ def test_loading_twice_equals_loading_once(inputs, warehouse, job):
     assert facts(warehouse) == once != before
 
 
+def test_a_fact_that_is_given_as_a_frame_is_adopted_too(spark, small_tables, store):
+    counts = frame(spark, "stored_counts", {"date_key": 20250101, "registrations": 3})
+    adopt_facts(Inputs(spark, small_tables, stored_counts=counts), store)
+    assert_rows(store.read("fact_registration"), counts)
+
+
 def test_a_backfill_names_the_winning_report_and_lists_drafts(spark, store):
     def report(name: str, value: str) -> list[dict]:
         table = {35: [None, None, None, "Luglio"], 36: [None, None, "Effetto Volumi", value]}
@@ -287,6 +294,16 @@ def test_awkward_text_survives_the_csv_export_for_any_reader(spark, exports):
     assert read_by_python == dict(enumerate(cleaned))
 
 
+def test_any_jumble_of_awkward_characters_is_read_back_from_the_csv_export(spark, exports):
+    dice = random.Random(6)
+    rows = [
+        ["".join(dice.choices('"",\\\r\n \t#\'aÿ\x00\x85', k=dice.randint(1, 7))) for _ in range(3)]
+        for _ in range(5000)
+    ]
+    export_views({"view": spark.createDataFrame(rows, "a string, b string, c string")}, exports, LATIN1_CSV)
+    assert_rows(exports.read("view"), rows)
+
+
 def test_nulls_can_be_exported_as_a_word(spark, exports):
     export_views(
         {"view": spark.sql("SELECT DOUBLE(NULL) AS value, false AS flag")}, exports, ExportStyle(null_text="nan")

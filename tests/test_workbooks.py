@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import os
+import re
+import string
+import zipfile
 from collections import defaultdict
+from xml.dom import minidom
 
 from motormart.queries.files import read_workbooks
 from motormart.sources.landed import scan_folder
@@ -17,6 +22,43 @@ def opened(spark, *payloads: bytes | None, **options: object):
     return open_workbooks(files, **options)
 
 
+def plain_cells(payload: bytes) -> list[tuple]:
+    """The cells of a workbook whose parts have their customary names, read as whole documents."""
+    archive = zipfile.ZipFile(io.BytesIO(payload))
+    columns = [first + second for first in ["", *string.ascii_uppercase] for second in string.ascii_uppercase]
+
+    def elements(part: str, tag: str) -> list:
+        return minidom.parseString(archive.read(f"xl/{part}")).getElementsByTagNameNS("*", tag)
+
+    def text(node, tag: str) -> str:
+        return "".join(piece.data for found in node.getElementsByTagNameNS("*", tag) for piece in found.childNodes)
+
+    targets = {
+        link.getAttribute("Id"): link.getAttribute("Target").removeprefix("/xl/")
+        for link in elements("_rels/workbook.xml.rels", "Relationship")
+    }
+    shared = elements("sharedStrings.xml", "si") if "xl/sharedStrings.xml" in archive.namelist() else []
+    cells = []
+    for sheet_no, tab in enumerate(elements("workbook.xml", "sheet")):
+        for cell in elements(targets[tab.getAttribute("r:id")], "c"):
+            letters, digits = re.fullmatch("([A-Z]+)([0-9]+)", cell.getAttribute("r")).groups()
+            value = text(cell, "v") or text(cell, "t")
+            value = text(shared[int(value)], "t") if cell.getAttribute("t") == "s" else value
+            cells.append((sheet_no, int(digits) - 1, columns.index(letters), tab.getAttribute("name"), value))
+    return [cell for cell in cells if cell[-1]]
+
+
+def test_landed_workbooks_open_like_a_plain_reading(spark, any_tables):
+    expected = [
+        (file["file_id"], *cell)
+        for file in read_rows(any_tables, "landed_files")
+        if file["file_kind"] == "workbook" and (file["url"] is None or file["http_status"] == 200)
+        if zipfile.is_zipfile(io.BytesIO(file["payload"]))
+        for cell in plain_cells(file["payload"])
+    ]
+    assert_rows(read_workbooks(spark, any_tables), expected)
+
+
 def test_every_kind_of_cell(spark):
     shared = (
         '<si><t xml:space="preserve"> a &amp; b </t></si>'
