@@ -79,7 +79,7 @@ def registration_count_drift(spark: SparkSession, data_dir: str, periods: RunPer
 
 
 def registration_vintages(spark: SparkSession, data_dir: str, periods: RunPeriods = RUN) -> DataFrame:
-    """How each month's light total grew with late entries, to judge how far back a refresh must look."""
+    """How each month's light total grew with late entries, to show how far back a refresh must look."""
     return audits.vintages(_register(spark, data_dir, "light"), periods)
 
 
