@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from motormart.feeds.commodities import monthly_dollar_lines
 from motormart.functions.numbers import finite
-from motormart.operators.frames import greatest_per_key
-from motormart.operators.merge import replace_rows
+from motormart.operators.frames import greatest_per_key, stack
 from motormart.sources.inputs import Inputs
 from motormart.storage.store import Draft, Store
 from motormart.streaming.folding import CATCH_UP, StreamSettings, fold_stream, merge_into
@@ -23,14 +20,17 @@ _KEY = ("area", "commodity")
 def track_latest_prices(inputs: Inputs, store: Store, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
     """Keep the table ``price_board`` at the last line of each commodity's newest month, even if it has no price.
 
-    Spark's aggregation state holds one line per area and commodity, and hands on those that a batch touched.
+    The board remembers the month and line behind each price, so it is all the state that the stream needs.
     """
     lines = monthly_dollar_lines(inputs.stream("commodity_prices", settings.files_per_batch))
     usable = lines.where("reason IS NULL AND commodity IS NOT NULL")
     priced = usable.select(*_KEY, "date_key", "line_id", finite("obs_value").alias("obs_value"))
-    newest = greatest_per_key(priced, _KEY, ["date_key", "line_id"])
 
-    def fold(changed: DataFrame, draft: Draft) -> None:
-        merge_into(draft, PRICE_BOARD, changed, partial(replace_rows, key=_KEY), "area", settings)
+    def fold(batch: DataFrame, draft: Draft) -> None:
+        merge_into(draft, PRICE_BOARD, _newest(batch), _newest, "area", settings)
+
+    return fold_stream("prices", priced, store, {PRICE_BOARD: _DDL}, fold, settings)
+
 
-    return fold_stream("prices", newest, store, {PRICE_BOARD: _DDL}, fold, settings, output_mode="update")
+def _newest(*lines: DataFrame) -> DataFrame:
+    return greatest_per_key(stack(lines), _KEY, ["date_key", "line_id"])

@@ -39,7 +39,6 @@ def fold_stream(
     tables: Mapping[str, str],
     fold: Callable[[DataFrame, Draft], None],
     settings: StreamSettings,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that lets ``fold`` write each batch into a draft of the store, and publishes it.
 
@@ -58,14 +57,10 @@ def fold_stream(
         if batch_id > draft.base.notes.get(last_batch, -1):
             fold(batch, draft)
             draft.publish(**{last_batch: batch_id})
-        else:
-            # Spark's own state advances only if the batch is consumed.
-            batch.write.save(format="noop", mode="append")
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(fold_once)
-        .outputMode(output_mode)
         .trigger(**trigger)
         .start(checkpointLocation=f"{store.root}/_checkpoints/{name}")
     )
