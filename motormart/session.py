@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +24,16 @@ SETTINGS = {
 def build_session(name: str = "motormart", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master, memory and partition counts are left to the deployment."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Use these values meanwhile, except where the session has made its own choice."""
+    unset = [key for key in values if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, values[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

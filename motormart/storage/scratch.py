@@ -3,30 +3,40 @@
 from __future__ import annotations
 
 import tempfile
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motormart.session import settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_WHILE_WRITING = {
+    # Once the copy is written nothing needs its shuffles, which would otherwise fill the disks until they are collected.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+
+@cache
+def _single_process_folder() -> str:
+    return tempfile.mkdtemp(prefix="motormart-")
 
 
 def scratch_folder(spark: SparkSession, purpose: str = "step") -> str:
     """The location of a new folder under the session's ``spark.checkpoint.dir``.
 
     Where that is unset, a single-process session gets a temporary folder and a cluster gets an error,
-    because its executors could not see a folder of this machine.
+    because its executors could not see a folder of this machine. The session itself is not changed.
     """
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        shared = tempfile.mkdtemp(prefix="motormart-")
-        spark.sparkContext.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/motormart/{purpose}-{uuid4().hex}"
+    if not shared and spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return f"{(shared or _single_process_folder()).rstrip('/')}/motormart/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and continue from a Parquet copy, which also gives later joins its true size."""
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    with settings(rows.sparkSession, _WHILE_WRITING):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
