@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
+    """Add or replace columns by the fields of a struct, without a helper column whose name could clash."""
+    return rows.withColumn(names[0], struct).withColumns({name: F.col(names[0])[name] for name in names})
+
+
+def bit(position: Column) -> Column:
+    """The 64-bit integer in which only this bit is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+
+
+def positions_where(values: Column, condition: Callable[[Column], Column]) -> Column:
+    """The positions, from 0, of the elements that meet a condition."""
+    return F.array_remove(F.transform(values, lambda value, at: F.when(condition(value), at).otherwise(-1)), -1)
+
+
 def total(numbers: Column) -> Column:
     """The sum of an array as a double; 0 for an empty one."""
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)

@@ -12,6 +12,7 @@ import math
 import os
 import re
 import struct
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 from itertools import pairwise
 
@@ -23,28 +24,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motormart.llm.batches import mapped
-from motormart.llm.expressions import or_empty
+from motormart.llm.expressions import or_empty, with_fields
 
 SPACE = "▁"
 ID_BYTES = 4
-_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
+_WORD = re.compile(" +[^ ]*")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
-_CACHED_WORDS = 1 << 18
+_CACHED_WORDS = 600_000
+_CACHED_PAIRS = 1_000_000
 _LONGEST_CACHED_WORD = 64
 _PROBE = " Unbelievably  Ａﬁne tokenization,\t1234 \U0001f9ff internationalisations "
 
 
+def _as_text(raw: bytes) -> str:
+    try:
+        return raw.decode()
+    except UnicodeDecodeError:
+        return _STRAY_BYTE.sub("\ufffd", raw.decode(errors="surrogateescape"))
+
+
 class _WordCache(dict):
     """Remembers the encodings of a bounded number of short words."""
 
-    def __init__(self, encode_word):
+    def __init__(self, encode_word: Callable[[str], bytes]):
         super().__init__()
         self._encode_word = encode_word
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._encode_word(word)
+        ids = self._encode_word(word.replace(" ", SPACE))
         if len(self) >= _CACHED_WORDS:
-            self.clear()
+            # Common words are met early, so it is the newest entries that make room.
+            for _ in range(_CACHED_WORDS // 4):
+                self.popitem()
         if len(word) <= _LONGEST_CACHED_WORD:
             self[word] = ids
         return ids
@@ -74,8 +85,10 @@ class PieceModel:
                 if piece.startswith(SPACE):
                     self._word_starts.add(number)
         self._surfaces = np.array(surfaces, object)
-        self._history = lru_cache(None)(self._merge_history)
-        self._compatible = lru_cache(1 << 16)(self._stay_apart)
+        self._is_control = np.array([not surface for surface in surfaces])
+        self._history = lru_cache(2 * len(model))(self._merge_history)
+        self._follows = {piece: {} for piece in self._scores if len(piece) > 1}
+        self._pairs_tested = 0
         self._words = _WordCache(self._encode_word)
         if (
             len(self._byte_ids) < 256
@@ -85,7 +98,7 @@ class PieceModel:
             raise ValueError("expected a BPE model with byte fallback, no normalisation and no piece across words")
 
     def __reduce__(self):
-        return type(self), (self._serialized,)
+        return _restored, (self._serialized,)
 
     @classmethod
     def load(cls, path: str | None = None) -> PieceModel:
@@ -95,7 +108,7 @@ class PieceModel:
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text, between the begin and end ids."""
-        words = _WORD.findall(SPACE + text.replace(" ", SPACE)) if text else ()
+        words = _WORD.findall(" " + text.replace(SPACE, " ")) if text else ()
         return self._begin + b"".join(map(self._words.__getitem__, words)) + self._end
 
     def decode(self, ids: np.ndarray) -> str | None:
@@ -104,34 +117,43 @@ class PieceModel:
             return None
         surfaces = self._surfaces[ids].tolist()
         first = next((number for number, surface in zip(ids, surfaces) if surface), None)
-        text = b"".join(surfaces)[first in self._word_starts :]
-        try:
-            return text.decode()
-        except UnicodeDecodeError:
-            return _STRAY_BYTE.sub("�", text.decode(errors="surrogateescape"))
+        # A control id shows nothing, but bytes on either side of it never form a character.
+        cuts = [0, *np.flatnonzero(self._is_control[ids]).tolist(), len(ids)]
+        text = "".join(_as_text(b"".join(surfaces[start:end])) for start, end in pairwise(cuts))
+        return text[first in self._word_starts :]
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
-        for piece in self._scores:
-            if len(piece) > 1:
-                automaton.add_word(piece, piece)
+        for piece, follows in self._follows.items():
+            automaton.add_word(piece, (piece, len(piece), follows))
         automaton.make_automaton()
         return automaton
 
     def _encode_word(self, word: str) -> bytes:
         # Where no longer piece is compatible, the last piece of a prefix can only be its last character.
-        last_piece = list(word)
-        for end, piece in self._automaton.iter(word):
-            before = end - len(piece)
-            if len(last_piece[end]) == 1 and self._compatible(last_piece[before] if before >= 0 else "", piece):
-                last_piece[end] = piece
+        # The extra entry, found at position -1, stands for the empty prefix.
+        last_piece, settled = [*word, ""], -1
+        for end, (piece, length, follows) in self._automaton.iter(word):
+            if end != settled:
+                before = last_piece[end - length]
+                if follows[before] if before in follows else self._test_pair(before, piece):
+                    last_piece[end], settled = piece, end
         ids, end = [], len(word) - 1
         while end >= 0:
             piece = last_piece[end]
-            ids.append(self._ids.get(piece) or b"".join(self._byte_ids[byte] for byte in piece.encode()))
+            ids.append(self._ids.get(piece) or b"".join(map(self._byte_ids.get, piece.encode())))
             end -= len(piece)
-        return b"".join(reversed(ids))
+        return b"".join(ids[::-1])
+
+    def _test_pair(self, left: str, right: str) -> bool:
+        """Whether two pieces are compatible; a bounded number of answers is kept."""
+        self._pairs_tested += 1
+        if self._pairs_tested % _CACHED_PAIRS == 0:
+            for follows in self._follows.values():
+                follows.clear()
+        compatible = self._follows[right][left] = self._stay_apart(left, right)
+        return compatible
 
     def _merge_history(self, piece: str) -> list[tuple[str, str, float]]:
         """The first symbol, last symbol and next merge's score as a piece forms; empty if merging never forms it."""
@@ -163,6 +185,22 @@ class PieceModel:
                 first, _, right_score = next(rights)
 
 
+@lru_cache(1)
+def _restored(serialized: bytes) -> PieceModel:
+    """A worker keeps one model, and so one set of caches, however many jobs send it."""
+    return PieceModel(serialized)
+
+
+def _id_column(encoded: list[bytes], packed: bool) -> pa.Array:
+    if packed:
+        return pa.array(encoded, pa.binary())
+    return pa.array([np.frombuffer(ids, "<i4") for ids in encoded], pa.list_(pa.int32()))
+
+
+def _id_type(packed: bool) -> str:
+    return "binary" if packed else "array<int>"
+
+
 def encode(docs: DataFrame, model: PieceModel, packed: bool = False) -> DataFrame:
     """Add or replace ``ids``: the ids of each whole ``text`` as an array, or ``packed`` into bytes.
 
@@ -171,18 +209,15 @@ def encode(docs: DataFrame, model: PieceModel, packed: bool = False) -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode_slice(texts: pa.Array) -> pa.Array:
-        ids = [shared.value.encode(text) for text in texts.to_pylist()]
-        if packed:
-            return pa.array(ids, pa.binary())
-        return pa.array([np.frombuffer(row, "<i4") for row in ids], pa.list_(pa.int32()))
+        return _id_column([shared.value.encode(text) for text in texts.to_pylist()], packed)
 
-    return docs.withColumn("ids", mapped(or_empty("text"), encode_slice, "binary" if packed else "array<int>"))
+    return docs.withColumn("ids", mapped(or_empty("text"), encode_slice, _id_type(packed)))
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     """Add or replace ``decoded``: the text of ``ids``, in either form that ``encode`` gives.
 
-    It is null where the ids are null or one of them is null or outside the vocabulary.
+    It is null where the ids are null or cut short, or one of them is null or outside the vocabulary.
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
@@ -191,7 +226,21 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
             return None
         if isinstance(ids, pa.ListScalar):
             return shared.value.decode(ids.values.fill_null(-1).to_numpy())
-        return shared.value.decode(np.frombuffer(ids.as_buffer(), "<u4"))
+        packed = ids.as_buffer()
+        return None if len(packed) % ID_BYTES else shared.value.decode(np.frombuffer(packed, "<u4"))
 
     decoded = mapped(F.col("ids"), lambda ids: pa.array(map(decode_row, ids), pa.string()), "string")
     return rows.withColumn("decoded", decoded)
+
+
+def round_trip(docs: DataFrame, model: PieceModel, packed: bool = False) -> DataFrame:
+    """The same as ``decode(encode(...))``, with one Python worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoded = [shared.value.encode(text) for text in texts.to_pylist()]
+        decoded = pa.array([shared.value.decode(np.frombuffer(ids, "<u4")) for ids in encoded], pa.string())
+        return pa.StructArray.from_arrays([_id_column(encoded, packed), decoded], ["ids", "decoded"])
+
+    both = mapped(or_empty("text"), there_and_back, f"ids {_id_type(packed)}, decoded string")
+    return with_fields(docs, both, "ids", "decoded")
