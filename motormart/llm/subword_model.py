@@ -1,48 +1,183 @@
 """A text classifier: the embeddings of a text's subwords, averaged and fed to a linear softmax.
 
-A word's subwords are the word itself and its character n-grams, hashed into a fixed number of buckets, so a
-misspelling that was never seen still shares most of its vectors with the right spelling (Joulin et al., 2017).
-Embeddings and softmax are trained together in NumPy on a bounded sample; scoring runs on the executors.
+A word's subwords are its character n-grams, hashed into a fixed number of buckets, so a misspelling that was never
+seen still shares most of its vectors with the right spelling (Joulin et al., 2017). Embeddings and softmax are
+trained together in NumPy on a bounded sample; scoring runs on the executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from motormart.llm.batches import mapped, slices
-from motormart.llm.expressions import or_empty
-from motormart.llm.words import NOT_LETTERS_OR_DIGITS, WordBags, character_ngrams, word_hashes
+from motormart.llm.sampling import labelled_sample
+from motormart.llm.words import NOT_LETTERS_OR_DIGITS, Ngrams, WordBags, character_ngrams
 
-BUCKETS = 1 << 21
-NGRAM_SIZES = (3, 4, 5, 6, 7)
+BUCKETS = 1 << 22
+MAX_CLASSES = 64
+_TOP_PACE = 30
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. The sample has at most ``max_rows`` labelled texts and ``max_bytes`` of text."""
+    """How a model is fitted.
 
-    max_rows: int = 16_000
-    max_bytes: int = 48 << 20
-    dimensions: int = 8
-    steps: int = 120
-    learning_rate: float = 0.1
+    The sample has at most ``max_rows`` labelled documents and ``max_bytes`` of text. A subword gets a vector if its
+    share in some class exceeds chance by ``confidence`` standard errors, and is among the ``max_subwords`` for which
+    that lead is greatest; all others count as the zero vector. Characters that match ``ignored`` are skipped.
+    """
+
+    max_rows: int = 12_000
+    max_bytes: int = 24 << 20
+    ngram_sizes: tuple[int, ...] = (3, 4, 5, 6, 7)
+    ignored: str | None = NOT_LETTERS_OR_DIGITS
+    confidence: float = 3.0
+    max_subwords: int = 4_000
+    dimensions: int = 16
+    steps: int = 60
+    learning_rate: float = 0.15
     seed: int = 0
 
 
-def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The word number and bucket of every subword."""
-    word, hashes = character_ngrams(words, NGRAM_SIZES)
-    whole = np.flatnonzero(np.bincount(word, minlength=len(words))).astype(np.int32)
-    hashes = np.concatenate([hashes, word_hashes(words)[whole]])
-    return np.concatenate([word, whole]), (hashes % BUCKETS).astype(np.int32)
+def _bucket(ngrams: Ngrams) -> np.ndarray:
+    return (ngrams.hashes & np.uint64(BUCKETS - 1)).view(np.int64)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True, initial=-np.inf))
     return odds / odds.sum(axis=1, keepdims=True)
+
+
+@dataclass(frozen=True)
+class SubwordModel:
+    """``embeddings`` has a row for each of the ``buckets``; ``weights`` and ``bias`` a column for each class."""
+
+    classes: list
+    training: Training
+    buckets: np.ndarray
+    embeddings: np.ndarray
+    weights: np.ndarray
+    bias: np.ndarray
+
+    def bags(self, texts: pa.Array) -> WordBags:
+        """The words of texts as the model reads them."""
+        return WordBags.of(texts, self.training.ignored)
+
+    def posteriors(self, bags: WordBags) -> np.ndarray:
+        """The probability of each class, one row per text. A text without words is judged by the bias alone."""
+        # Averaging is linear, so the softmax layer can be applied to the embeddings first, which is cheaper.
+        averaging = _Averaging(bags, self.buckets, self.training.ngram_sizes)
+        return _softmax(averaging.forward(self.embeddings @ self.weights) + self.bias)
+
+
+class _Averaging:
+    """The sparse linear map from vectors of ``buckets`` to each text's mean over all its subwords, by way of words."""
+
+    def __init__(self, bags: WordBags, buckets: np.ndarray, ngram_sizes: tuple[int, ...]):
+        self._n_texts, self._n_words, self._n_rows = bags.n_texts, len(bags.vocabulary), len(buckets)
+        has_vector, row_of = np.zeros(BUCKETS, bool), np.zeros(BUCKETS, np.int32)
+        has_vector[buckets], row_of[buckets] = True, np.arange(len(buckets))
+        sizes, words, rows = np.zeros((1, self._n_words)), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for ngrams in character_ngrams(bags.vocabulary, ngram_sizes):
+            sizes[0, ngrams.words] += ngrams.sum_per_word()
+            known = ngrams.where(has_vector[_bucket(ngrams)])
+            words.append(known.word + known.words.start)
+            rows.append(row_of[_bucket(known)])
+        self._owner, self._row = np.concatenate(words), np.concatenate(rows)
+        used = (np.bincount(self._owner, minlength=self._n_words) > 0)[bags.word]
+        self._word, self._text = bags.word[used].astype(np.int64), bags.text[used].astype(np.int64)
+        self._subwords = np.maximum(bags.sum_per_text(sizes)[0], 1)
+
+    def forward(self, vectors: np.ndarray) -> np.ndarray:
+        means = np.empty((self._n_texts, vectors.shape[1]))
+        for number, column in enumerate(vectors.T):
+            per_word = np.bincount(self._owner, column[self._row], self._n_words)
+            means[:, number] = np.bincount(self._text, per_word[self._word], self._n_texts) / self._subwords
+        return means
+
+    def backward(self, errors: np.ndarray) -> np.ndarray:
+        gradient = np.empty((self._n_rows, errors.shape[1]))
+        for number, column in enumerate(errors.T):
+            per_word = np.bincount(self._word, (column / self._subwords)[self._text], self._n_words)
+            gradient[:, number] = np.bincount(self._row, per_word[self._owner], self._n_rows)
+        return gradient
+
+
+def _leads(bags: WordBags, labels: np.ndarray, training: Training) -> np.ndarray:
+    """For each bucket, the log odds by which it surely favours some class: a Wilson bound against the class's share."""
+    n_words, z = max(len(bags.vocabulary), 1), training.confidence
+    counts = []
+    for label in np.unique(labels):
+        own = labels[bags.text] == label
+        pairs = np.sort(bags.text[own].astype(np.int64) * n_words + bags.word[own])
+        texts_with = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % n_words, minlength=n_words)
+        counts.append(texts_with.astype(np.float32))
+
+    def per_bucket(word_counts: np.ndarray) -> np.ndarray:
+        totals = np.zeros(BUCKETS, np.float32)
+        present = word_counts > 0
+        word_counts = word_counts[present]
+        for ngrams in character_ngrams(bags.vocabulary.filter(present[: len(bags.vocabulary)]), training.ngram_sizes):
+            np.add.at(totals, _bucket(ngrams), word_counts[ngrams.words][ngrams.word])
+        return totals
+
+    overall, leads = per_bucket(sum(counts)), np.zeros(BUCKETS, np.float32)
+    seen = np.flatnonzero(overall > 1)
+    for own in map(per_bucket, counts):
+        chance, hits, trials = (own.sum() + 1) / (overall.sum() + 2), own[seen], overall[seen]
+        share = (hits + z * z / 2 - z * np.sqrt(hits * (1 - hits / trials) + z * z / 4)) / (trials + z * z)
+        odds = np.maximum(share / (1 - share) * (1 - chance) / chance, 1)
+        leads[seen] = np.maximum(leads[seen], np.log(odds))
+    return leads
+
+
+class _Adam:
+    """Turns the gradients of one parameter into steps of about unit size (Kingma and Ba, 2015)."""
+
+    def __init__(self):
+        self._mean = self._square = self._count = 0
+
+    def step(self, gradient: np.ndarray) -> np.ndarray:
+        self._count += 1
+        self._mean = 0.9 * self._mean + 0.1 * gradient
+        self._square = 0.9 * self._square + 0.1 * gradient**2
+        unbiased = 1 - 0.9**self._count
+        return self._mean / unbiased / (np.sqrt(self._square / unbiased) + 1e-12)
+
+
+def fit(texts: pa.Array, labels: np.ndarray, classes: list, training: Training) -> SubwordModel:
+    """Minimise the cross-entropy of ``labels``, which are positions in ``classes``, by full-batch steps."""
+    bags = WordBags.of(texts, training.ignored)
+    leads = _leads(bags, labels, training) if len(set(labels)) > 1 else np.zeros(0)
+    buckets = np.flatnonzero(leads)
+    buckets = np.sort(buckets[np.argsort(-leads[buckets], kind="stable")[: training.max_subwords]])
+    averaging = _Averaging(bags, buckets, training.ngram_sizes)
+    # A telling subword is a tiny part of its text's average, so its vector has far to go; doubtful ones move slowly.
+    pace = _TOP_PACE * (leads[buckets, None] / leads.max(initial=1e-9)) ** 2
+
+    embeddings = np.zeros((len(buckets), training.dimensions))
+    weights = np.random.default_rng(training.seed).normal(size=(training.dimensions, len(classes)))
+    bias, wanted = np.zeros(len(classes)), np.eye(len(classes))[labels]
+    for_embeddings, for_weights, for_bias = _Adam(), _Adam(), _Adam()
+    for step in range(training.steps):
+        errors = (_softmax(averaging.forward(embeddings @ weights) + bias) - wanted) / max(len(labels), 1)
+        per_bucket = averaging.backward(errors)
+        rate = training.learning_rate * (1 - step / training.steps)
+        embeddings, weights, bias = (
+            embeddings - rate * pace * for_embeddings.step(per_bucket @ weights.T),
+            weights - rate * for_weights.step(embeddings.T @ per_bucket),
+            bias - rate * for_bias.step(errors.sum(axis=0)),
+        )
+    return SubwordModel(classes, training, buckets, embeddings, weights, bias)
+
+
+def train(docs: DataFrame, labels: DataFrame, training: Training) -> SubwordModel:
+    """Fit a model on a bounded sample of the ``docs`` that have a ``label`` in ``labels``, matched by ``doc_id``."""
+    sample, class_sizes = labelled_sample(docs, labels, training.max_rows, training.max_bytes, MAX_CLASSES)
+    table = sample.toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    classes = sorted(class_sizes)
+    numbers = np.array([classes.index(label) for label in table["label"].to_pylist()], int)
+    return fit(table["text"].combine_chunks(), numbers, classes, training)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +15,7 @@ NOT_LETTERS_OR_DIGITS = r"[^\pL\pM\pN]+"
 
 # The multipliers of the SplitMix64 generator.
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+_CHARACTERS_AT_ONCE = 1 << 16
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -30,6 +31,14 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(words))
 
 
+def flat_words(split: pa.ListArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of split texts in one array, and the number of the text that each is from."""
+    words = split.flatten()
+    text = np.repeat(np.arange(len(split), dtype=np.int32), split.value_lengths().to_numpy())
+    real = pc.binary_length(words).to_numpy() > 0
+    return (words if real.all() else words.filter(real)).dictionary_encode(), text[real]
+
+
 @dataclass(frozen=True)
 class WordBags:
     """The words of some texts: occurrence ``i`` is ``vocabulary[word[i]]`` in text number ``text[i]``."""
@@ -40,34 +49,53 @@ class WordBags:
     n_texts: int
 
     @classmethod
-    def of(cls, texts: pa.Array, ignored: str) -> WordBags:
-        """Split at white space, lower the case and delete the ``ignored`` characters. Null has no words."""
-        split = pc.utf8_split_whitespace(texts.fill_null(""))
-        raw = split.flatten().dictionary_encode()
-        clean = pc.replace_substring_regex(pc.utf8_lower(raw.dictionary), ignored, "").dictionary_encode()
-        text = np.repeat(np.arange(len(texts)), split.value_lengths().to_numpy())
-        return cls(clean.dictionary, clean.indices.to_numpy()[raw.indices.to_numpy()], text, len(texts))
-
-    def sum_per_word(self, word: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
-        """Add up, or count, values that each belong to a word of the vocabulary."""
-        return np.bincount(word, values, len(self.vocabulary))
+    def of(cls, texts: pa.Array, ignored: str | None = None) -> WordBags:
+        """Split at white space, lower the case and delete what matches ``ignored``. Null has no words."""
+        words, text = flat_words(pc.utf8_split_whitespace(texts.fill_null("")))
+        spellings = pc.utf8_lower(words.dictionary)
+        clean = (pc.replace_substring_regex(spellings, ignored, "") if ignored else spellings).dictionary_encode()
+        return cls(clean.dictionary, clean.indices.to_numpy()[words.indices.to_numpy()], text, len(texts))
+
+    def lengths(self) -> np.ndarray:
+        """The number of words in each text."""
+        return np.bincount(self.text, minlength=self.n_texts)
 
     def sum_per_text(self, word_values: np.ndarray) -> np.ndarray:
-        """Add up a value of each word over its occurrences in each text."""
-        return np.bincount(self.text, word_values[self.word], self.n_texts)
+        """Add up each row of values, one for every word of the vocabulary, over the words of each text."""
+        return np.array([np.bincount(self.text, row[self.word], self.n_texts) for row in word_values], float)
+
+
+@dataclass(frozen=True)
+class Ngrams:
+    """Hashed n-grams of a run of words: ``hashes[i]`` is from word ``word[i]`` of the slice ``words``."""
+
+    words: slice
+    word: np.ndarray
+    hashes: np.ndarray
+
+    def where(self, wanted: np.ndarray) -> Ngrams:
+        """Only some of the n-grams."""
+        return Ngrams(self.words, self.word[wanted], self.hashes[wanted])
+
+    def sum_per_word(self, values: np.ndarray | None = None) -> np.ndarray:
+        """Add up a value of each n-gram, or count the n-grams, for each of the words."""
+        return np.bincount(self.word, values, self.words.stop - self.words.start)
 
 
-def character_ngrams(words: pa.Array, sizes: Collection[int]) -> tuple[np.ndarray, np.ndarray]:
-    """The word number and hash of every n-gram of the words, each padded by a space. The empty word has none."""
+def character_ngrams(words: pa.Array, sizes: Collection[int]) -> Iterator[Ngrams]:
+    """Every n-gram of the words, each padded by a space, in runs that fit a cache. The empty word has none."""
     lengths = pc.utf8_length(words).to_numpy()
-    padded = "".join(f" {word} " for word in words.to_numpy(zero_copy_only=False) if word)
+    padded = f" {'  '.join(words.filter(lengths > 0).to_numpy(zero_copy_only=False))} "
     points = np.frombuffer(padded.encode("utf-32-le"), "<u4")
-    owner = np.repeat(np.arange(len(words), dtype=np.int32), np.where(lengths > 0, lengths + 2, 0))
-    owners, hashes, rolling = [], [], np.zeros(len(points) + 1, np.uint64)
-    for size in range(1, max(sizes) + 1):
-        rolling = scramble(rolling[:-1] + points[size - 1 :])
-        if size in sizes:
-            inside = owner[: len(rolling)] == owner[size - 1 :]
-            owners.append(owner[size - 1 :][inside])
-            hashes.append(rolling[inside])
-    return np.concatenate(owners), np.concatenate(hashes)
+    owners = np.repeat(np.arange(len(words), dtype=np.int32), np.where(lengths > 0, lengths + 2, 0))
+    for start in range(0, len(owners), _CHARACTERS_AT_ONCE):
+        run = slice(start, start + _CHARACTERS_AT_ONCE + max(sizes) - 1)
+        owner = owners[run] - owners[start]
+        word, hashes, rolling = [], [], np.zeros(len(owner) + 1, np.uint64)
+        for size in range(1, max(sizes) + 1):
+            rolling = scramble(rolling[:-1] + points[run][size - 1 :])
+            if size in sizes:
+                inside = np.flatnonzero((owner[: len(rolling)] == owner[size - 1 :])[:_CHARACTERS_AT_ONCE])
+                word.append(owner[inside])
+                hashes.append(rolling[inside])
+        yield Ngrams(slice(owners[start], owners[start] + owner[-1] + 1), np.concatenate(word), np.concatenate(hashes))
