@@ -22,8 +22,12 @@ from motormart.llm import shingles
 from motormart.llm.components import connected_components
 from motormart.llm.sampling import uniform
 from motormart.llm.skew import each_part, join_groups, part_of, salts_met, with_group_values
+from motormart.session import settings
 from motormart.storage.scratch import materialize
 
+# Few texts are needed for verification, so a Bloom filter of their ids pays off on a scan of any size.
+_FILTER_ANY_SCAN = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -68,15 +72,32 @@ class _Join:
         members = join_groups(self._linkable.select("digest", "doc_id"), originals, ["digest"], "doc_id")
         return members.where("doc_id <> original").select("doc_id", "original")
 
+    def _bands(self) -> Column:
+        """The one or two bands of set sizes for a prefix entry; a shingle has a posting list in each band.
+
+        Two sets meet in the band of the larger, so a set is also listed in the band of the largest partner that its
+        position allows. The bands shift from shingle to shingle, so that no group is always cut in the same place.
+        """
+        band_width = math.log(1.01 / self.similarity.threshold**2)
+        sizes = (F.col("n_shingles"), F.greatest("n_shingles", "largest_partner"))
+        return F.sequence(*(F.floor(F.log(size) / band_width + uniform("shingle")) for size in sizes))
+
     def _shared_postings(self) -> DataFrame:
-        """Most prefix shingles belong to one set alone; they are dropped while their rows are still narrow."""
-        entries = self._sets.select("doc_id", F.posexplode("prefix").alias("position", "shingle"))
-        shared = entries.groupBy("shingle").agg(F.count("*").alias("n_sets"), salts_met("doc_id")).where("n_sets > 1")
-        met = join_groups(entries, shared, ["shingle"], "doc_id")
-        positions = met.groupBy("doc_id").agg(F.collect_list("position").alias("positions"))
-        sets = self._sets.select("doc_id", "n_shingles", "prefix", "parity").join(positions, "doc_id")
+        """Most lists can give no pair; their entries are dropped while they are still narrow."""
+        above, below = self.similarity.fraction.as_integer_ratio()
+        entries = (
+            self._sets.select("doc_id", "n_shingles", F.posexplode("prefix").alias("position", "shingle"))
+            .withColumn("largest_partner", F.expr(f"(n_shingles * {below} - position * {below + above}L) DIV {above}"))
+            .withColumn("band", F.explode(self._bands()))
+            .withColumn("list", F.xxhash64("shingle", "band"))
+        )
+        can_pair = (F.count("*") > 1) & F.bool_or(F.col("largest_partner") >= F.col("n_shingles"))
+        shared = entries.groupBy("list").agg(can_pair.alias("can_pair"), salts_met("doc_id")).where("can_pair")
+        met = join_groups(entries, shared, ["list"], "doc_id")
+        listed = met.groupBy("doc_id").agg(F.collect_list(F.struct("list", "position")).alias("entries"))
+        sets = self._sets.select("doc_id", "n_shingles", "prefix", "parity").join(listed, "doc_id")
         posting = F.struct("position", "n_shingles", "doc_id", "suffix")
-        return shingles.postings(sets).select("shingle", "doc_id", posting.alias("posting"))
+        return shingles.postings(sets).select("list", "doc_id", posting.alias("posting"))
 
     def _filtered(self, meetings: DataFrame) -> DataFrame:
         """The distinct pairs of a ``posting`` and an ``other`` that may link.
@@ -100,28 +121,24 @@ class _Join:
         )
 
     def pivot_candidates(self) -> DataFrame:
-        """At most one candidate per posting: the set of about its size that has the fewest rarer shingles.
+        """At most one candidate per posting: the set on its list that has the fewest rarer shingles.
 
-        That set is the most typical of its kind, so these pairs already connect most near copies. The size bands
-        shift from shingle to shingle, so that no group is always cut in the same place.
+        That set is the most typical of its kind, so these pairs already connect most near copies.
         """
-        band_width = math.log(1.01 / self.similarity.threshold**2)
-        band = F.floor(F.log("posting.n_shingles") / band_width + uniform("shingle"))
-        banded = self._postings.withColumn("band", band)
-        return self._filtered(with_group_values(banded, ["shingle", "band"], "doc_id", other=F.min("posting")))
+        return self._filtered(with_group_values(self._postings, ["list"], "doc_id", other=F.min("posting")))
 
     def candidates(self, connected: DataFrame | None = None) -> DataFrame:
         """All candidates, but for pairs within one of the ``connected`` components.
 
-        The largest component on a shingle never meets itself, so a large group of near copies costs no square.
+        The largest component on a list never meets itself, so a large group of near copies costs no square.
         """
         members = self._postings.withColumn("component", F.col("doc_id"))
         if connected is not None:
             members = _relabelled(members, connected)
         lists = materialize(
-            members.groupBy("shingle", "component")
+            members.groupBy("list", "component")
             .agg(F.count("*").alias("n"), salts_met("doc_id"))
-            .groupBy("shingle")
+            .groupBy("list")
             .agg(
                 F.max_by("component", "n").alias("largest"),
                 F.ceil(F.sum("n") / self.similarity.block_size).alias("columns"),
@@ -130,9 +147,9 @@ class _Join:
             )
             .where(F.col("rows") > 0)
         )
-        listed = materialize(join_groups(members, lists, ["shingle"], "doc_id"))
+        listed = materialize(join_groups(members, lists, ["list"], "doc_id"))
         outsiders = listed.where("component <> largest").select(
-            "shingle",
+            "list",
             part_of("doc_id", F.col("rows")).alias("row"),
             each_part(F.col("columns")).alias("column"),
             F.col("posting").alias("other"),
@@ -140,7 +157,7 @@ class _Join:
         )
         everyone = listed.withColumn("row", each_part(F.col("rows")))
         everyone = everyone.withColumn("column", part_of("doc_id", F.col("columns")))
-        meetings = everyone.join(outsiders, ["shingle", "row", "column"])
+        meetings = everyone.join(outsiders, ["list", "row", "column"])
         return self._filtered(meetings.where("component = largest OR component < other_component"))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
@@ -150,9 +167,11 @@ class _Join:
             return F.max(F.when(F.col("doc_id") == F.col(side), F.col("text")))
 
         sides = materialize(pairs).selectExpr("*", "stack(2, first_id, second_id, second_id, first_id) (doc_id, mate)")
-        texts = self.docs.join(sides.groupBy("doc_id").agg(salts_met("mate")), "doc_id")
+        needed = materialize(sides.groupBy("doc_id").agg(salts_met("mate")))
+        # Spark builds a runtime Bloom filter only from a side that has a predicate; this one holds for every row.
+        texts = self.docs.join(needed.where("salts <> 0"), "doc_id")
         above, below = self.similarity.fraction.as_integer_ratio()
-        return materialize(
+        judged = (
             join_groups(sides, texts, ["doc_id"], "mate")
             .groupBy("first_id", "second_id")
             .agg(text_of("first_id").alias("first"), text_of("second_id").alias("second"))
@@ -164,6 +183,8 @@ class _Join:
                 f"{below} * sizes.n_shared >= {above} * sizes.n_union AS linked",
             )
         )
+        with settings(self.docs.sparkSession, _FILTER_ANY_SCAN):
+            return materialize(judged)
 
 
 def _relabelled(rows: DataFrame, connected: DataFrame) -> DataFrame:

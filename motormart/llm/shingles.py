@@ -100,7 +100,7 @@ def signatures(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
 
 
 def postings(sets: DataFrame) -> DataFrame:
-    """A row for each of the ``positions`` in a signature's prefix, with the parity bitmap of the ``suffix`` after it.
+    """A row for each of a signature's ``entries``, with the parity bitmap of the ``suffix`` after its ``position``.
 
     Where two bitmaps differ, one suffix has a shingle that the other lacks, so they bound the suffixes' distance.
     """
@@ -113,14 +113,15 @@ def postings(sets: DataFrame) -> DataFrame:
             flipped[np.arange(len(shingles)), word] = 1 << place
             np.bitwise_xor.accumulate(flipped, out=flipped)
 
-            owner = np.repeat(np.arange(len(batch)), batch["positions"].value_lengths().to_numpy())
-            position, end = batch["positions"].flatten(), np.cumsum(lengths)[owner]
+            owner = np.repeat(np.arange(len(batch)), batch["entries"].value_lengths().to_numpy())
+            entries, end = batch["entries"].flatten(), np.cumsum(lengths)[owner]
+            position = entries.field("position")
             at = end - lengths[owner] + position.to_numpy()
             after_prefix = np.frombuffer(b"".join(batch["parity"].to_pylist()), "<i8").reshape(-1, PARITY_WORDS)
             suffixes = (after_prefix[owner] ^ flipped[end - 1] ^ flipped[at]).ravel()
             yield pa.record_batch(
                 {
-                    "shingle": shingles[at],
+                    "list": entries.field("list"),
                     "doc_id": batch["doc_id"].take(owner),
                     "n_shingles": batch["n_shingles"].take(owner),
                     "position": position,
@@ -128,7 +129,7 @@ def postings(sets: DataFrame) -> DataFrame:
                 }
             )
 
-    return sets.mapInArrow(post, "shingle long, doc_id long, n_shingles long, position int, suffix array<long>")
+    return sets.mapInArrow(post, "list long, doc_id long, n_shingles long, position int, suffix array<long>")
 
 
 def overlap(first_text: Column, second_text: Column, size: int) -> Column:
