@@ -1,14 +1,16 @@
 """Grouping commodity series by how their prices moved through a year.
 
-This is k-means with a start that depends on the data alone. MLlib's start depends on how the rows
-happen to be partitioned, so the same input could give other groups on another cluster.
+This is k-means from several starts, all drawn from and scored on every profile. The draws are hashes of the profiles;
+MLlib's depend on how the rows happen to be partitioned, so the same input could give other groups on another cluster.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import json
+import math
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from motormart.analytics.values import WITHOUT_VEHICLE, finite_values
 from motormart.operators.frames import summarize
@@ -16,23 +18,19 @@ from motormart.storage.scratch import materialize
 
 _MONTHS = range(1, 13)
 _PROFILE = [f"move_{month}" for month in _MONTHS]
-# The starting centres are fitted to this many profiles; all profiles take part in every step after that.
-_SEED_PROFILES = 512
-_SEED_ATTEMPTS = 10
-_MAX_STEPS = 100
-_SETTLED = 1e-6
+_STARTS = 12
+# A start has settled once a step takes less than this share off its squared distance.
+_SETTLED = 1e-9
+
+# The centres of each start that is still running.
+Starts = dict[int, list[list[float]]]
 
 
 def cluster_trends(fact: DataFrame, indicators: DataFrame, year: int, clusters: int = 3) -> DataFrame:
     """Give a ``cluster_no`` to every commodity series priced in each month of ``year`` and the December before."""
     profiles = materialize(_profiles(fact, indicators, year))
-    seeds = profiles.select(*_PROFILE).distinct().orderBy(F.xxhash64(*_PROFILE), *_PROFILE).take(_SEED_PROFILES)
-    centres = (
-        _refined(profiles, _starting_centres(np.array(seeds), clusters)) if seeds else np.zeros((1, len(_PROFILE)))
-    )
-    return profiles.selectExpr(
-        "indicator_id", "area", "indicator_no", "year_ratio", f"{_nearest(centres)} AS cluster_no"
-    )
+    assigned = _assigned(profiles, {0: _best_centres(profiles, clusters)}, clusters)
+    return assigned.select("indicator_id", "area", "indicator_no", "year_ratio", "cluster_no")
 
 
 def _profiles(fact: DataFrame, indicators: DataFrame, year: int) -> DataFrame:
@@ -57,49 +55,51 @@ def _profiles(fact: DataFrame, indicators: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _nearest(centres: np.ndarray) -> str:
-    """SQL for the number of the centre nearest to a row's profile."""
+def _assigned(profiles: DataFrame, starts: Starts, clusters: int) -> DataFrame:
+    """Each profile once for each ``start``, with its nearest centre and its squared ``distance`` from it."""
+    listed = json.dumps([{"start": start, "centres": centres} for start, centres in starts.items()])
     distances = ", ".join(
-        " + ".join(f"pow({name} - ({float(value)!r}D), 2)" for name, value in zip(_PROFILE, centre))
-        for centre in centres
+        " + ".join(f"pow({name} - get(centres, {cluster})[{month}], 2)" for month, name in enumerate(_PROFILE))
+        for cluster in range(clusters)
+    )
+    rows = profiles.selectExpr(
+        "*", f"inline(from_json('{listed}', 'array<struct<start: int, centres: array<array<double>>>>'))"
     )
-    return f"INT(array_position(array({distances}), array_min(array({distances})))) - 1"
-
-
-def _refined(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's steps over all profiles; each is one aggregate that returns a row per cluster."""
-    before = centres
-    for _ in range(_MAX_STEPS):
-        assigned = profiles.selectExpr(f"{_nearest(centres)} AS cluster_no", *_PROFILE)
-        means = np.array(sorted(assigned.groupBy("cluster_no").avg(*_PROFILE).collect()))[:, 1:]
-        if len(means) < len(centres):
-            return before
-        if np.abs(means - centres).max() <= _SETTLED * np.ptp(means, axis=0).max():
+    return rows.selectExpr("*", f"array({distances}) AS distances").selectExpr(
+        "*", "array_min(distances) AS distance", "INT(array_position(distances, distance)) - 1 AS cluster_no"
+    )
+
+
+def _filled(profiles: DataFrame, starts: Starts, clusters: int) -> Starts:
+    """Draw the centres that starts lack, each profile with a chance in proportion to its squared distance.
+
+    A start stays short only if every profile is a centre already.
+    """
+    moves = ", ".join(_PROFILE)
+    luck = f"-ln((pmod(xxhash64(start, size(centres), {moves}), {1 << 52}) + 0.5D) / {1 << 52})"
+    while short := {start: centres for start, centres in starts.items() if len(centres) < clusters}:
+        free = _assigned(profiles, short, clusters).where("distance IS DISTINCT FROM 0")
+        drawn = summarize(free, ["start"], f"max_by(array({moves}), coalesce(distance, 1) / {luck})").collect()
+        if not drawn:
             break
-        before, centres = centres, means
-    return centres
-
-
-def _starting_centres(points: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of several k-means++ fits to a few distinct profiles."""
-    if len(points) <= clusters:
-        return points
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def fit() -> np.ndarray:
-        centres = random.choice(points, 1)
-        while len(centres) < clusters:
-            gaps = distances(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
-        for _ in range(_MAX_STEPS):
-            nearest = distances(centres).argmin(axis=1)
-            means = np.array([points[nearest == cluster].mean(axis=0) for cluster in range(clusters)])
-            if np.array_equal(means, centres) or len(set(distances(means).argmin(axis=1))) < clusters:
-                break
-            centres = means
-        return centres
-
-    return min((fit() for _ in range(_SEED_ATTEMPTS)), key=lambda centres: distances(centres).min(axis=1).sum())
+        starts = starts | {start: [*starts[start], centre] for start, centre in drawn}
+    return starts
+
+
+def _best_centres(profiles: DataFrame, clusters: int) -> list[list[float]]:
+    """Lloyd's steps until every start has settled; one aggregate serves all starts. An emptied cluster is redrawn."""
+    running: Starts = {start: [] for start in range(_STARTS)}
+    costs, settled = dict.fromkeys(running, math.inf), []
+    while running:
+        running = _filled(profiles, running, clusters)
+        measures = ("sum(distance)", *(f"avg({name})" for name in _PROFILE))
+        groups = summarize(_assigned(profiles, running, clusters), ["start", "cluster_no"], *measures)
+        means, before, costs = defaultdict(list), costs, defaultdict(float)
+        for start, _, distance, *mean in sorted(groups.collect()):
+            means[start].append(mean)
+            costs[start] += distance
+        done = {start for start in means if costs[start] == 0 or costs[start] >= before[start] * (1 - _SETTLED)}
+        # Costs are compared to nine digits, so that the order in which they were summed cannot choose the winner.
+        settled += [(-len(means[start]), float(f"{costs[start]:.8e}"), start, running[start]) for start in done]
+        running = {start: centres for start, centres in means.items() if start not in done}
+    return sorted(min(settled)[-1]) if settled else []

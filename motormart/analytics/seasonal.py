@@ -6,13 +6,18 @@ measured in months, not rows, which serves both frequencies and keeps gaps from
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from motormart.analytics.quality import with_robust_score
 from motormart.analytics.relations import MONTHLY_PRICE_CHANGE
 from motormart.analytics.values import SERIES, month_start_values
 from motormart.schemas import OBSERVATION_COLUMNS
 
+# The indicators that arrive adjusted, which a request with wildcards does not reveal: GDP growth and confidence.
+ADJUSTED_AT_SOURCE = (2, 5)
 # The SDMX code with which a series key asks for figures that the publisher has adjusted already.
 ADJUSTED_CODE = "Y"
 # Rolling and year-to-date figures span the seasons, and rates and freight are not kept by month.
@@ -26,13 +31,16 @@ _MIN_COVERAGE = 0.75
 _SEASON = f"{SERIES}, month % 12"
 
 
-def decompose(fact: DataFrame, indicators: DataFrame) -> DataFrame:
+def decompose(fact: DataFrame, indicators: DataFrame, adjusted: Collection[int] = ADJUSTED_AT_SOURCE) -> DataFrame:
     """Split each finite value of the unadjusted series into ``trend`` + ``seasonal`` + ``irregular``.
 
-    ``adjusted_value`` is the value without its seasonal part. A series is left out unless every month or
-    quarter of the year can be compared with a centred yearly average, which takes two years of values.
+    ``adjusted`` holds the indicator numbers to leave alone. ``adjusted_value`` is the value without its seasonal
+    part. A series' components are null unless its ``status`` is ``decomposed``. It is ``too_short`` until every month
+    or quarter of the year can be compared with a centred yearly average, which takes two years of values, and of
+    ``other_frequency`` if it is neither monthly nor quarterly.
     """
-    scored = with_robust_score(month_start_values(fact, indicators, UNADJUSTED))
+    unadjusted = indicators.where(~F.col("indicator_no").isin(list(adjusted)))
+    scored = with_robust_score(month_start_values(fact, unadjusted, UNADJUSTED))
     values = scored.selectExpr(
         *OBSERVATION_COLUMNS, "month", f"IF(abs(score) > {_GROSS_ERROR}, NULL, obs_value) AS trusted"
     )
@@ -55,6 +63,9 @@ def decompose(fact: DataFrame, indicators: DataFrame) -> DataFrame:
             "seasonal",
             "obs_value - trend - seasonal AS irregular",
             "obs_value - seasonal AS adjusted_value",
+            """CASE WHEN seasonal IS NOT NULL THEN 'decomposed'
+                    WHEN periods_per_year IS NULL AND least_spacing IS NOT NULL THEN 'other_frequency'
+                    ELSE 'too_short' END AS status""",
         )
     )
 
@@ -64,7 +75,7 @@ def _around(months: int) -> str:
 
 
 def _with_frequency(values: DataFrame) -> DataFrame:
-    """Tell monthly and quarterly series by the spacing of their values, and drop the others."""
+    """Tell monthly and quarterly series by the spacing of their values; others get no frequency."""
     return (
         values.selectExpr("*", f"nullif(month - lag(month) OVER ({SERIES} ORDER BY month), 0) AS spacing")
         .selectExpr(
@@ -72,9 +83,9 @@ def _with_frequency(values: DataFrame) -> DataFrame:
             f"""CASE WHEN min(spacing) OVER ({SERIES}) = 1 THEN 12
                      WHEN min(spacing) OVER ({SERIES}) = 3 AND max(spacing % 3) OVER ({SERIES}) = 0 THEN 4
                 END AS periods_per_year""",
+            f"min(spacing) OVER ({SERIES}) AS least_spacing",
             f"month BETWEEN min(month) OVER ({SERIES}) + 6 AND max(month) OVER ({SERIES}) - 6 AS has_centred_year",
         )
-        .where("periods_per_year IS NOT NULL")
     )
 
 
@@ -94,8 +105,8 @@ def _with_seasonal(values: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "*",
-            f"effect - avg(IF(opens_season, effect, NULL)) OVER ({SERIES}) AS seasonal",
+            f"effect - avg(IF(opens_season, effect, NULL)) OVER ({SERIES}) AS centred_effect",
             f"count(IF(opens_season, effect, NULL)) OVER ({SERIES}) AS seasons",
         )
-        .where("seasons = periods_per_year")
+        .selectExpr("*", "IF(seasons = periods_per_year, centred_effect, NULL) AS seasonal")
     )

@@ -21,6 +21,11 @@ from motormart.schemas import INPUT_TABLES
 
 RUN = RunPeriods(date(2025, 10, 15))
 NOON = datetime(2025, 10, 1, 12)
+# What a sound light entry needs in order to be counted.
+REGISTER_LOOKUPS = {
+    "type_approvals": [("A-1-0", "P", "P")],
+    "code_lists": [("market", "07", "Cars", 7), ("market", "08", "Others", None), ("fuel", "P", "Petrol", 0)],
+}
 
 _ENTRY = {
     "plate": "AA000AA",
@@ -70,11 +75,17 @@ def frame(spark: SparkSession, name: str, *rows: Mapping | tuple) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), StructType.fromDDL(INPUT_TABLES[name].ddl))
 
 
-def deliver(folder: Path, name: str, rows: pa.Table) -> None:
+def deliver(folder: Path, name: str, rows: pa.Table, file_name: str | None = None) -> None:
     """Add a file to an input table that is a folder."""
     target = folder / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, target / f"{uuid4().hex}.parquet")
+    pq.write_table(rows, target / f"{file_name or uuid4().hex}.parquet")
+
+
+def deliver_all(folder: Path, **tables: Iterable[Mapping | tuple]) -> None:
+    """Deliver every input table; those that are not given are empty."""
+    for name in INPUT_TABLES:
+        deliver(folder, name, arrow_table(name, tables.get(name, ())))
 
 
 def copy_tables(source: str, folder: Path, *names: str) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from motormart.analytics import clustering, forecasts, imputation, seasonal, smoothing
 from motormart.queries import analytics as queries
 from motormart.sources.inputs import Inputs
-from tests.building import frame, monthly_values, read_rows
+from tests.building import deliver_all, frame, monthly_values, read_rows
 from tests.comparing import assert_rows, configured, ordered
 
 COMMODITY = {"feed": "commodity", "indicator_no": 24}
@@ -136,7 +136,7 @@ def test_every_profile_is_nearest_to_the_mean_of_its_own_cluster(spark, any_tabl
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == assigned).all()
 
 
-def test_planted_groups_are_found_among_more_series_than_the_start_looks_at(spark):
+def test_planted_groups_are_found(spark):
     indicators = spark.range(2000).selectExpr(
         "id AS indicator_id", "'A' AS area", "INT(id % 3) AS indicator_no", "'commodity' AS feed"
     )
@@ -153,6 +153,26 @@ def test_planted_groups_are_found_among_more_series_than_the_start_looks_at(spar
     assert_rows(first, second)
 
 
+def test_a_few_distant_profiles_get_their_own_cluster_under_any_partitioning(spark):
+    indicators = spark.range(20_000).selectExpr(
+        "id AS indicator_id", "'A' AS area", "INT(IF(id < 12, 2, id % 2)) AS indicator_no", "'commodity' AS feed"
+    )
+    fact = indicators.selectExpr("*", "explode(sequence(0, 12)) AS month").selectExpr(
+        "indicator_id",
+        "IF(month = 0, 20231201, 20240001 + 100 * month) AS date_key",
+        "2 AS vehicle_type",
+        """exp(0.02 * month * (indicator_no % 2) + hash(indicator_id, month) / 1e11)
+            * IF(indicator_no = 2 AND month = 6, 100, 1) AS obs_value""",
+    )
+    results = []
+    for partitions in (1, 7):
+        with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            clustered = clustering.cluster_trends(fact.repartition(partitions), indicators, 2024)
+            results.append(ordered(clustered.groupBy("indicator_no", "cluster_no").count()))
+    assert results[0] == results[1] and [size for *_, size in results[0]] == [9994, 9994, 12]
+    assert {cluster for _, cluster, _ in results[0]} == {0, 1, 2}
+
+
 @pytest.mark.parametrize(("growth", "clusters"), [([], 0), ([1, 1], 1), ([1, 2, 2, 1], 2), ([1, 2, 3, 4, 4], 3)])
 def test_there_are_fewer_clusters_only_for_fewer_distinct_profiles(spark, growth, clusters):
     series = (
@@ -232,16 +252,22 @@ def test_a_planted_season_is_recovered_despite_a_gap_and_a_typing_error(spark, s
         assert row.adjusted_value + row.seasonal == pytest.approx(row.obs_value)
 
 
-def test_adjusted_short_yearly_and_rolling_series_are_not_decomposed(spark):
-    indicators = frame(spark, "indicators", {"series_key": "M.Y"}, {}, {}, {"feed": "rolling"}, COMMODITY)
-    shapes = {1: (48, 1), 2: (20, 1), 3: (15, 12), 4: (48, 1), 5: (48, 1)}
+def test_adjusted_and_rolling_series_are_left_alone_and_others_say_why_they_are_not_decomposed(spark, tmp_path):
+    energy, confidence = {"indicator_no": 7}, {"indicator_no": 5, "series_key": ".."}
+    indicators = [{**energy, "series_key": "M.Y"}, {**energy, "feed": "rolling"}, confidence]
+    indicators += [{"indicator_no": 16, "feed": "month"}, energy, energy, COMMODITY]
+    shapes = [(48, 1), (48, 1), (48, 1), (20, 1), (1, 1), (15, 12), (48, 1)]
     rows = (
         row
-        for no, (length, step) in shapes.items()
+        for no, (length, step) in enumerate(shapes, start=1)
         for row in monthly_values([1.0] * length, step=step, indicator_id=no)
     )
+    deliver_all(tmp_path, indicators=indicators, stored_values=rows)
+    result = queries.seasonally_adjust_indicators(spark, str(tmp_path))
     assert_rows(
-        seasonal.decompose(frame(spark, "stored_values", *rows), indicators).select("indicator_id").distinct(), [(5,)]
+        result.groupBy("indicator_id", "status").agg(F.count("*"), F.count("trend"), F.count("adjusted_value")),
+        [(4, "too_short", 20, 0, 0), (5, "too_short", 1, 0, 0), (6, "other_frequency", 15, 0, 0)]
+        + [(7, "decomposed", 48, 48, 48)],
     )
 
 
