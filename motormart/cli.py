@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from motormart.periods import HISTORY_START, RunPeriods, key_of
-from motormart.plans import bootstrap, ingest, loads, maintenance, refresh
+from motormart.plans import bootstrap, ingest, loads, maintenance, onboarding, refresh
 from motormart.queries import analytics, files, register, series, sheets, streams, warehouse
 from motormart.register.extract import extract_closed_months
 from motormart.session import build_session
@@ -22,7 +22,7 @@ from motormart.sources.inputs import Inputs, MissingInputError
 from motormart.storage.store import FORMATS, MissingTableError, Store
 from motormart.streaming import commodities, deliveries, indicators, registrations, reports
 from motormart.streaming.folding import StreamSettings
-from motormart.warehouse.exports import ExportError, ExportStyle
+from motormart.warehouse.exports import ExportError, Exports, ExportStyle
 from motormart.warehouse.integrity import IntegrityError
 
 JOBS = {
@@ -33,11 +33,14 @@ JOBS = {
     "add-unseen": loads.add_unseen_macro_figures,
     "load-files": loads.load_delivered_files,
     "load-registrations": loads.load_registrations,
+    "load-database": loads.load_register_database,
+    "onboard": onboarding.onboard,
     "backfill-reports": loads.backfill_reports,
     "correct": maintenance.correct,
     "repair-flags": maintenance.repair_flags,
     "rollback": maintenance.roll_back,
     "export": maintenance.export_warehouse,
+    "publish": maintenance.publish_sources,
     "extract-register": extract_closed_months,
     "convert-csv": ingest.convert_series_files,
     "unpack-workbooks": ingest.unpack_workbooks,
@@ -58,7 +61,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 
-_VARIANTS = {"series": refresh.SERIES_FED, "crosstabs": refresh.CROSSTAB_FED}
+_VARIANTS = {"series": refresh.SERIES_FED, "crosstabs": refresh.CROSSTAB_FED, "files": refresh.FILE_FED}
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 # The command-line options behind each parameter that a job may have.
 _OPTIONS = {
@@ -67,6 +70,11 @@ _OPTIONS = {
     "exports": {"--exports": {"required": True, "help": "location of the dashboard's exports"}},
     "store": {"--output": {"required": True, "help": "location in which to publish"}},
     "database": {"--database": {"type": Path, "required": True, "help": "JSON file with the JDBC url and options"}},
+    "register_database": {"--register-database": {"type": Path, "help": "JSON file with the register's JDBC url"}},
+    "inbox": {"--inbox": {"help": "folder of delivered files, as <area>/<file_kind>/<subject>/<file_name>"}},
+    "schema": {"--schema": {"default": "motormart", "help": "catalog schema of the views (default: %(default)s)"}},
+    "seeds": {"--seed": {"nargs": 3, "action": "append", "required": True, "metavar": ("NUMBER", "CODE", "NAME")}},
+    "before_rollback": {"--before-rollback": {"action": "store_true", "help": "the files predate the last rollback"}},
     "source": {"--table": {"dest": "source", "required": True, "help": "the table in the database"}},
     "periods": {
         "--run-date": {**_DAY, "required": True, "help": "the months before this day's are closed"},
@@ -85,7 +93,7 @@ _OPTIONS = {
     "settings": {
         "--every": {"help": "keep running at this interval, such as '5 minutes', instead of stopping when caught up"},
         "--files-per-batch": {"type": int, "help": "most input files in one batch"},
-        "--buckets": {"type": int, "help": "parts into which a new table is split (default: one per core)"},
+        "--rows-per-part": {"type": int, "default": StreamSettings.rows_per_part, "help": "default: %(default)s"},
     },
 }
 
@@ -141,12 +149,16 @@ def _argument(name: str, spark: SparkSession, options: argparse.Namespace) -> ob
     match name:
         case "inputs":
             return Inputs(spark, options.inputs)
-        case "warehouse" | "exports":
-            return Store(spark, getattr(options, name))
+        case "warehouse":
+            return Store(spark, options.warehouse)
+        case "exports":
+            return Exports(spark, options.exports)
         case "store":
             return Store(spark, options.output)
-        case "database":
-            return Database(**json.loads(options.database.read_text()))
+        case "database" | "register_database":
+            return getattr(options, name) and Database(**json.loads(getattr(options, name).read_text()))
+        case "seeds":
+            return [onboarding.Seed(int(number), code, label) for number, code, label in options.seed]
         case "periods":
             return RunPeriods(options.run_date, options.start)
         case "cutoff":
@@ -158,7 +170,7 @@ def _argument(name: str, spark: SparkSession, options: argparse.Namespace) -> ob
         case "sheets":
             return options.sheet and [int(sheet) if sheet.isdecimal() else sheet for sheet in options.sheet]
         case "settings":
-            return StreamSettings(options.files_per_batch, options.every, options.buckets)
+            return StreamSettings(options.files_per_batch, options.every, options.rows_per_part)
         case _:
             return getattr(options, name)
 

@@ -9,9 +9,11 @@ from motormart.feeds.screening import PERIOD_PROBLEM, Normalized, as_rejects, sc
 from motormart.feeds.series import as_observations, winning_lines
 from motormart.functions.dates import date_key, period_start
 from motormart.functions.numbers import to_cents
-from motormart.operators.frames import conform, greatest_per_key, summarize, with_computed
+from motormart.operators.frames import conform, greatest_per_key, may_be_among, summarize, with_computed
+from motormart.operators.merge import absent_rows
 from motormart.schemas import OBSERVATIONS
 from motormart.sources.csv_files import read_csv_files
+from motormart.storage.scratch import materialize
 
 # The first year for which the panel is requested.
 FIRST_PANEL_YEAR = 2000
@@ -39,7 +41,9 @@ def normalize_prices(prices: DataFrame, indicators: DataFrame, years: tuple[int,
     wanted = _wanted(indicators)
     loadable = lines.where("reason IS NULL").withColumn("number", to_cents("obs_value"))
     winners = winning_lines(loadable, [*_COMMODITY, "date_key"]).join(wanted, _COMMODITY)
-    judged = lines.join(wanted, _COMMODITY, "left").withColumn(
+    codes = prices.where(_MONTHLY_DOLLARS).select(*_COMMODITY).distinct()
+    suspects = lines.where(F.expr("reason IS NOT NULL") | may_be_among(absent_rows(codes, wanted, _COMMODITY)))
+    judged = suspects.join(wanted, _COMMODITY, "left").withColumn(
         "reason", F.expr("IF(indicator_id IS NULL, 'unmapped', reason)")
     )
     return Normalized(
@@ -73,7 +77,8 @@ def availability(prices: DataFrame, indicators: DataFrame, years: tuple[int, int
 
 def read_price_files(landed: DataFrame, indicators: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Hand-downloaded price files as typed rows that carry their indicator, and the records and files left out."""
-    records = read_csv_files(landed, "commodity_csv", _CSV_COLUMNS, tidy_header=True, required=True)
+    parsed = read_csv_files(landed, "commodity_csv", _CSV_COLUMNS, tidy_header=True, required=True)
+    records = materialize(parsed.select("file_id", "record_no", "area", "problem", *_CSV_COLUMNS.values()))
     judged = (
         screen(records, period_start("time_period", ["month"]), "obs_value")
         .join(_wanted(indicators), _COMMODITY, "left")

@@ -29,25 +29,37 @@ from motormart.sources.csv_files import read_csv_files
 from motormart.storage.scratch import materialize
 
 SERIES_FEEDS = ("macro", "rate")
+# The names that publishers give to the area dimension.
+AREA_COLUMNS = ("AREA", "REF_AREA", "ITTER107")
 
 _RAW_TEXT = ("series_key", "title", "time_period", "obs_value")
 _EVIDENCE = ("line_id", "dataflow", *_RAW_TEXT)
 
 
-def downloaded_lines(landed: DataFrame) -> DataFrame:
-    """The sound records of landed SDMX-CSV files as series lines, numbered in the order of files and records.
+def downloaded_lines(landed: DataFrame, area_columns: Sequence[str] = AREA_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """Landed SDMX-CSV files as series lines, numbered by file and record, and the files and records left out.
 
-    A file's dimensions are its columns between DATAFLOW and AREA; joined by dots, they are the series key.
+    A line has its file's area, and its file's subject as dataflow. Its series key is the fields between DATAFLOW and
+    TIME_PERIOD joined by dots, less those of ``area_columns`` that the file has, wherever they stand.
     """
-    columns = {"DATAFLOW": "dataflow", "AREA": "stated_area", "TIME_PERIOD": "time_period", "OBS_VALUE": "obs_value"}
-    records = read_csv_files(landed, "series_csv", columns, required=True)
-    lines = records.where("problem IS NULL AND dataflow IS NOT NULL").selectExpr(
-        *("file_id", "record_no", "area", "dataflow", "time_period", "obs_value"),
-        "modified_at AS fetched_at",
-        "array_join(slice(fields, places[0] + 1, greatest(places[1] - places[0] - 1, 0)), '.') AS series_key",
+    columns = {"DATAFLOW": "stated_flow", "TIME_PERIOD": "time_period", "OBS_VALUE": "obs_value"}
+    dimensions = f"""filter(sequence(1, size(header)), place -> (place - places[0]) * (place - places[1]) < 0
+        AND NOT array_contains(CAST(array({", ".join(map(repr, area_columns))}) AS array<string>),
+                               get(header, place - 1))) AS dimensions"""
+    records = materialize(
+        read_csv_files(landed, "series_csv", columns, required=True, per_file=[dimensions]).selectExpr(
+            *("file_id", "file_name", "record_no", "area", "time_period", "obs_value"),
+            "subject AS dataflow",
+            "modified_at AS fetched_at",
+            "array_join(transform(dimensions, place -> get(fields, place - 1)), '.') AS series_key",
+            "problem AS reason",
+        )
     )
-    numbered = number_rows(lines, ["file_id", "record_no"], "line_id")
-    return conform(numbered.selectExpr("*", "NULL AS title", "NULL AS obs_status"), INPUT_TABLES["series_observations"])
+    numbered = number_rows(records.where("reason IS NULL").drop("file_name"), ["file_id", "record_no"], "line_id")
+    lines = numbered.selectExpr("*", "NULL AS title", "NULL AS obs_status")
+    unplaced = records.selectExpr("*", "BIGINT(NULL) AS indicator_id")
+    skipped = as_rejects(unplaced, "'series_csv'", ["file_id", "file_name", "record_no"])
+    return conform(lines, INPUT_TABLES["series_observations"]), skipped
 
 
 def screen_lines(lines: DataFrame) -> DataFrame:
@@ -103,25 +115,25 @@ def normalize_macro(lines: DataFrame, indicators: DataFrame, first_wins: bool =
     )
 
 
-def normalize_rates(lines: DataFrame, indicators: DataFrame) -> Normalized:
+def normalize_rates(lines: DataFrame, indicators: DataFrame, check_titles: bool = True) -> Normalized:
     """Rate changes as observations on their own day; days between changes are not filled.
 
     A key may be reused for another rate, so a delivery is loaded only if its first line bears the
-    indicator's title. Rate lines are a sliver of the table and are needed several times, so they are set aside.
+    indicator's title, unless the source has no titles to check. Rate lines are a sliver of the table and are
+    needed several times, so they are set aside.
     """
     requests = indicators.where("feed = 'rate'").select(
         "indicator_id", "area", "dataflow", "series_key", "source_label"
     )
     of_rate_flows = narrow_before_join(lines, requests, "dataflow")
     answers = materialize(of_rate_flows.join(requests, ["area", "dataflow", "series_key"]))
-    delivery = ["indicator_id", "fetched_at"]
-    titles = summarize(answers, [*delivery, "source_label"], trimmed(F.min_by("title", "line_id")).alias("first_title"))
-    mislabelled = titles.where("(first_title = source_label) IS NOT TRUE").selectExpr(*delivery, "true AS mislabelled")
-    screened = (
-        screen(answers, period_start("time_period", ["day"]), "obs_value")
-        .join(mislabelled, delivery, "left")
-        .withColumn("reason", F.expr("IF(mislabelled, 'mislabelled_delivery', reason)"))
-    )
+    screened = screen(answers, period_start("time_period", ["day"]), "obs_value")
+    if check_titles:
+        delivery, first_title = ["indicator_id", "fetched_at"], trimmed(F.min_by("title", "line_id"))
+        titles = summarize(answers, [*delivery, "source_label"], first_title.alias("first_title"))
+        wrong = titles.where("(first_title = source_label) IS NOT TRUE").selectExpr(*delivery, "true AS mislabelled")
+        reason = F.expr("IF(mislabelled, 'mislabelled_delivery', reason)")
+        screened = screened.join(wrong, delivery, "left").withColumn("reason", reason)
     winners = winning_lines(screened.where("reason IS NULL"), ["indicator_id", "date_key"])
     return Normalized(as_observations(winners), as_rejects(screened, "'rate'", _EVIDENCE))
 

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from motormart.feeds.screening import Normalized, as_rejects, screen
 from motormart.functions.dates import month_number
 from motormart.functions.text import is_blank, trimmed
-from motormart.operators.frames import greatest_per_key, stack, summarize, with_computed
+from motormart.operators.frames import greatest_per_key, may_be_among, stack, summarize, with_computed
+from motormart.operators.merge import absent_rows
 from motormart.schemas import NO_VEHICLE
 
 Layout = Callable[[DataFrame], DataFrame]
@@ -47,7 +48,7 @@ def report_month(file_name: Column | str) -> Column:
 def newest_files(rows: DataFrame) -> DataFrame:
     """All rows of the most recently saved file of each area and feed; the greater name settles a tie."""
     file = ["area", "feed", "modified_at", "file_name"]
-    return rows.join(greatest_per_key(rows.select(*file), file[:2], file[2:]), file, "left_semi")
+    return rows.join(greatest_per_key(rows.select(*file).distinct(), file[:2], file[2:]), file, "left_semi")
 
 
 def under_header(rows: DataFrame, header_row: str, read_header: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -85,7 +86,8 @@ def normalize_sheets(
     ``label`` and ``indicator_no``. Rejects are the bad cells of wanted series and the unknown labels.
     """
     rows = rows.withColumnRenamed(recency, "saved")
-    cells = screen(stack(_as_cells(layout(rows)) for layout in layouts), F.col("day"), "raw_value")
+    laid_out = [layout(rows) for layout in layouts]
+    cells = screen(stack(map(_as_cells, laid_out)), F.col("day"), "raw_value")
     targets = _targets(indicators)
 
     precedence = "struct(report_month, saved, file_name, row_idx, position) AS precedence"
@@ -105,7 +107,10 @@ def normalize_sheets(
     )
 
     is_spacer = F.expr("first_day IS NULL") & is_blank("raw_period") & is_blank("raw_value")
-    suspects = cells.where("reason IS NOT NULL OR must_map").where(~is_spacer)
+    is_suspect = F.expr("reason IS NOT NULL")
+    if strict := [each.where("must_map").select(*_TARGET) for each in laid_out if "must_map" in each.columns]:
+        is_suspect |= F.col("must_map") & may_be_among(absent_rows(stack(strict).distinct(), targets, _TARGET))
+    suspects = cells.where(is_suspect).where(~is_spacer)
     judged = suspects.join(targets, _TARGET, "left").withColumn(
         "reason", F.expr("CASE WHEN indicator_id IS NOT NULL THEN reason WHEN must_map THEN 'unknown_label' END")
     )

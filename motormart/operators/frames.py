@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from motormart.schemas import Table
 
+_FILTER_WORDS = 1 << 14
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union frames by column name, keeping repeated rows; a column that one lacks is null there."""
@@ -78,3 +80,17 @@ def narrow_before_join(rows: DataFrame, lookup: DataFrame, column: str, most_val
         return rows
     values = [value for (value,) in lookup.select(column).distinct().take(most_values + 1)]
     return rows if len(values) > most_values else rows.where(F.col(column).isin(values))
+
+
+def may_be_among(keys: DataFrame) -> Column:
+    """True for every row whose columns of the same names equal a row of ``keys``, nulls too, and for few others.
+
+    The keys are hashed into a bitmap of a million bits, so rows are discarded before any shuffle, whatever the
+    number of keys. An exact join has to follow.
+    """
+    slot = f"pmod(xxhash64({', '.join(keys.columns)}), {64 * _FILTER_WORDS})"
+    word, mask = f"INT({slot} DIV 64)", f"shiftleft(1L, INT({slot} % 64))"
+    blank = keys.sparkSession.range(0, _FILTER_WORDS, 1, 1).selectExpr("INT(id) AS word", "0L AS bits")
+    words = summarize(blank.union(keys.selectExpr(word, mask)), ["word"], "bit_or(bits) AS bits")
+    bitmap = words.selectExpr("sort_array(collect_list(struct(word, bits))).bits").scalar()
+    return F.get(bitmap, F.expr(word)).bitwiseAND(F.expr(mask)) != 0

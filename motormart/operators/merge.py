@@ -20,15 +20,15 @@ def absent_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
 
 def replace_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every row of ``batch``, and the stored rows whose key it does not mention."""
-    return absent_rows(stored, batch, key).unionByName(batch)
+    return stack([absent_rows(stored, batch, key), batch])
 
 
 def match_series(stored: DataFrame, batch: DataFrame, series: Sequence[str], step: str) -> DataFrame:
     """Line up a time-series table with a batch on ``series`` and ``step``, as a full outer join would.
 
     Each result row has the key, a ``lane``, and each side's other columns as the structs ``stored`` and
-    ``incoming``, null where that side lacks the key. Stored duplicates all stay. Of several batch rows
-    for one key the greatest wins, comparing their other columns in order.
+    ``incoming``, null where that side lacks the key. Stored duplicates all stay, and ``stored_rows``
+    counts them. Of several batch rows for one key the greatest wins, comparing their other columns in order.
 
     Unlike a join, this leaves the rows partitioned by lane and sorted by lane and key. Windows over
     ``lane`` and ``series``, and ``lane_id``, then need no further shuffle or sort, so a whole upsert
@@ -42,12 +42,14 @@ def match_series(stored: DataFrame, batch: DataFrame, series: Sequence[str], ste
         return rows.selectExpr(lane, *key, f"struct({payload}) AS {side}")
 
     same_key = f"PARTITION BY lane, {', '.join(key)} ORDER BY stored DESC NULLS LAST"
+    whole_key = f"{same_key} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     return (
         stack([packed(stored, "stored"), packed(batch, "incoming")])
         .repartition("lane")
         .selectExpr(
             "* EXCEPT (incoming)",
-            f"max(incoming) OVER ({same_key} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS incoming",
+            f"max(incoming) OVER ({whole_key}) AS incoming",
+            f"count(stored) OVER ({whole_key}) AS stored_rows",
             f"row_number() OVER ({same_key}) AS place",
         )
         .where("stored IS NOT NULL OR place = 1")

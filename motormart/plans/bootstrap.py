@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from motormart.operators.merge import absent_rows
 from motormart.schemas import DIMENSIONS, FACT_INDICATOR, FACT_REGISTRATION, FACTS, Table
@@ -12,8 +13,12 @@ from motormart.sources.inputs import Inputs
 from motormart.storage.parallel import run_together
 from motormart.storage.store import Draft, Store
 from motormart.warehouse.dimensions import dimension_members
-from motormart.warehouse.views import define_views, star_tables
+from motormart.warehouse.facts import SOURCE_LINE, last_value_id
+from motormart.warehouse.views import define_views, publish_star, star_tables
 
+# Notes that keep the greatest value id given so far: as of the last rollback, and as a stream left the fact.
+ID_AT_ROLLBACK = "last_value_id_at_rollback"
+ID_AFTER_BATCH = "last_value_id"
 _FACT_INPUTS = {FACT_INDICATOR.name: "stored_values", FACT_REGISTRATION.name: "stored_counts"}
 
 
@@ -22,7 +27,7 @@ def bootstrap(inputs: Inputs, warehouse: Store) -> None:
     inputs.require("indicators", "code_lists")
     draft = star_draft(warehouse)
     seed_dimensions(inputs, draft)
-    draft.publish()
+    publish_star(draft)
     define_views(star_tables(warehouse))
 
 
@@ -41,7 +46,7 @@ def adopt_facts(inputs: Inputs, warehouse: Store, facts: tuple[Table, ...] = FAC
             draft.write(fact.name, inputs[source])
         else:
             draft.link(fact.name, fact.ddl, inputs.location(source))
-    draft.publish()
+    publish_star(draft)
 
 
 def star_draft(warehouse: Store) -> Draft:
@@ -55,17 +60,25 @@ def star_draft(warehouse: Store) -> Draft:
 
 def read_fact(draft: Draft, fact: Table) -> DataFrame:
     """A fact's declared columns, without the audit columns that its last load wrote beside them."""
-    return draft.read(fact.name).selectExpr(*fact.columns)
+    rows = draft.read(fact.name)
+    return rows.selectExpr(*fact.columns, *{SOURCE_LINE}.intersection(rows.columns))
+
+
+def last_given_id(draft: Draft) -> Column:
+    """The greatest value id that the warehouse has ever given out, even to a row that is deleted by now."""
+    known = draft.note(FACT_INDICATOR.name, ID_AFTER_BATCH)
+    stored = last_value_id(draft.read(FACT_INDICATOR.name)) if known is None else F.lit(known)
+    return F.greatest(stored, F.lit(draft.base.notes.get(ID_AT_ROLLBACK)).cast("bigint"))
+
+
+def add_members(draft: Draft, dimension: Table, members: DataFrame) -> None:
+    """Add to a dimension those of the members that it lacks."""
+    if dimension.name in draft.tables:
+        members = absent_rows(members, draft.read(dimension.name), dimension.key)
+    draft.append(dimension.name, members)
 
 
 def seed_dimensions(inputs: Inputs, draft: Draft) -> None:
     """Add to each dimension the members that it lacks."""
     members = dimension_members(inputs["indicators"], inputs["code_lists"])
-
-    def seed(dimension: Table) -> None:
-        rows = members[dimension.name]
-        if dimension.name in draft.tables:
-            rows = absent_rows(rows, draft.read(dimension.name), dimension.key)
-        draft.append(dimension.name, rows)
-
-    run_together(inputs.spark, (partial(seed, dimension) for dimension in DIMENSIONS))
+    run_together(inputs.spark, (partial(add_members, draft, table, members[table.name]) for table in DIMENSIONS))

@@ -1,6 +1,6 @@
 """Jobs that turn landed files into tables. They carry on past bad files, and publish a list of them.
 
-Payloads that Python has to open are opened once, and all outputs are cut from that result.
+Payloads are opened once, and all outputs are cut from that result.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ SERIES_CSV_COLUMNS = ("DATAFLOW", "FREQ", "CLASSE_ETA", "EDI", "TIME_PERIOD", "O
 def convert_series_files(inputs: Inputs, store: Store) -> None:
     """Publish the wanted columns of all statistical CSV downloads as ``series_records``, with ``skipped_records``."""
     columns = {name: name.lower() for name in SERIES_CSV_COLUMNS}
-    records = read_csv_files(inputs["landed_files"], "series_csv", columns)
+    parsed = read_csv_files(inputs["landed_files"], "series_csv", columns)
+    records = materialize(parsed.select("file_id", "file_name", "record_no", "problem", *columns.values()))
     sound = records.where("problem IS NULL").select("file_id", *columns.values())
     store.publish(
         {

@@ -2,35 +2,71 @@
 
 from __future__ import annotations
 
-from motormart.plans.bootstrap import read_fact
-from motormart.schemas import FACT_INDICATOR, FACT_REGISTRATION
+import posixpath
+
+from pyspark.sql import functions as F
+
+from motormart.plans.bootstrap import ID_AT_ROLLBACK, last_given_id, read_fact
+from motormart.schemas import FACT_INDICATOR, FACT_REGISTRATION, OBSERVATION_COLUMNS
 from motormart.sources.inputs import Inputs
+from motormart.storage.scratch import materialize
 from motormart.storage.store import Store
 from motormart.warehouse.corrections import apply_corrections, read_corrections, skipped_corrections
-from motormart.warehouse.exports import TEXT_PARQUET, ExportStyle, export_views
+from motormart.warehouse.exports import LATIN1_CSV, TEXT_PARQUET, ExportError, Exports, ExportStyle, export_views
 from motormart.warehouse.facts import flag_counts, flag_values, repair_value_flags
-from motormart.warehouse.views import define_views, star_tables
+from motormart.warehouse.views import SERVED_TABLES, VIEW_SCHEMA, define_views, publish_star, star_tables
+
+DELETED_VALUES = "deleted_values"
+SKIPPED_CORRECTIONS = "skipped_corrections"
+# The subfolders in which a published warehouse is exported.
+CHANNELS = {"parquet": TEXT_PARQUET, "csv": LATIN1_CSV}
+_PUBLISHED_TO = "published_to"
+
+
+def export_warehouse(warehouse: Store, exports: Exports, style: ExportStyle = TEXT_PARQUET) -> None:
+    """Point the session's SQL views at the current release and export the seven serving views.
+
+    A location to which the warehouse was published gets all its channels again, so that none goes stale.
+    """
+    views, failures = define_views(star_tables(warehouse)), {}
+    published = warehouse.files.absolute(exports.root) == warehouse.current().notes.get(_PUBLISHED_TO)
+    for channel, channel_style in (CHANNELS if published else {"": style}).items():
+        try:
+            export_views(views, Exports(exports.spark, f"{exports.root}/{channel}"), channel_style)
+        except ExportError as error:
+            failures |= {posixpath.join(channel, name): reason for name, reason in error.failures.items()}
+    if failures:
+        raise ExportError(failures)
+
 
+def publish_sources(warehouse: Store, exports: Exports, schema: str = "motormart") -> None:
+    """Serve the warehouse as permanent views in a catalog schema, and as Parquet and CSV at fixed paths.
 
-def export_warehouse(warehouse: Store, exports: Store, style: ExportStyle = TEXT_PARQUET) -> None:
-    """Point the SQL views at the current release and export the seven serving views."""
-    export_views(define_views(star_tables(warehouse)), exports, style)
+    From then on every job that changes the warehouse moves the views along. The paths are ``parquet/<view>`` and
+    ``csv/<view>`` in the export location.
+    """
+    warehouse.require([table.name for table in SERVED_TABLES])
+    publish_star(warehouse.draft(), **{VIEW_SCHEMA: schema, _PUBLISHED_TO: warehouse.files.absolute(exports.root)})
+    export_warehouse(warehouse, exports)
 
 
-def roll_back(warehouse: Store, exports: Store, cutoff: int) -> None:
+def roll_back(warehouse: Store, exports: Exports, cutoff: int) -> None:
     """Delete both facts after the date key ``cutoff``, flag what is now latest, and export again.
 
-    The two facts change in one release, so a stop never leaves only one of them rolled back.
+    The two facts change in one release, so a stop never leaves only one of them rolled back. The deleted
+    indicator values are listed in ``deleted_values``, and their ids are never given out again.
     """
     draft = warehouse.draft()
-    remaining = f"date_key <= {cutoff:d}"
+    values, remaining = read_fact(draft, FACT_INDICATOR), f"date_key <= {cutoff:d}"
+    (last_id,) = warehouse.spark.range(0, 1, 1, 1).select(last_given_id(draft)).first()
     draft.write_all(
         {
-            FACT_INDICATOR.name: flag_values(read_fact(draft, FACT_INDICATOR).where(remaining)),
+            FACT_INDICATOR.name: flag_values(values.where(remaining)),
             FACT_REGISTRATION.name: flag_counts(read_fact(draft, FACT_REGISTRATION).where(remaining)),
         }
     )
-    draft.publish()
+    draft.append(DELETED_VALUES, values.where(f"NOT {remaining}").select("value_id", *OBSERVATION_COLUMNS))
+    publish_star(draft, **{ID_AT_ROLLBACK: last_id})
     export_warehouse(warehouse, exports)
 
 
@@ -38,18 +74,25 @@ def repair_flags(warehouse: Store) -> None:
     """Move the indicator fact's latest flags to where they belong."""
     draft = warehouse.draft()
     draft.write(FACT_INDICATOR.name, repair_value_flags(read_fact(draft, FACT_INDICATOR)))
-    draft.publish()
+    publish_star(draft)
+
 
+def correct(inputs: Inputs, warehouse: Store, before_rollback: bool = False) -> None:
+    """Apply all delivered correction files, and list the records that had no effect.
 
-def correct(inputs: Inputs, warehouse: Store) -> None:
-    """Apply all delivered correction files, and list the records that had no effect."""
-    records = read_corrections(inputs["landed_files"])
+    If the files date from ``before_rollback``, an id that was given out since can only be a typing error.
+    """
+    inputs.require("landed_files")
     draft = warehouse.draft()
-    fact = read_fact(draft, FACT_INDICATOR)
+    fact, records = read_fact(draft, FACT_INDICATOR), materialize(read_corrections(inputs["landed_files"]))
+    if before_rollback and ID_AT_ROLLBACK in draft.base.notes:
+        too_new = F.when(F.col("value_id") > draft.base.notes[ID_AT_ROLLBACK], "unknown_id")
+        records = records.withColumn("reason", F.coalesce("reason", too_new))
+    deleted = draft.read(DELETED_VALUES) if DELETED_VALUES in draft.tables else None
     draft.write_all(
         {
             FACT_INDICATOR.name: apply_corrections(fact, records),
-            "skipped_corrections": skipped_corrections(fact, records),
+            SKIPPED_CORRECTIONS: skipped_corrections(fact, records, deleted),
         }
     )
-    draft.publish()
+    publish_star(draft)

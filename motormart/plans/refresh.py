@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from motormart.feeds.commodities import FIRST_PANEL_YEAR, normalize_prices
 from motormart.feeds.crosstabs import CROSSTABS, confidence_cells, crosstab_cells
+from motormart.feeds.delivered import delivered_batch
 from motormart.feeds.freight import freight_cells
 from motormart.feeds.reports import REPORT_LAYOUTS, is_report_of
 from motormart.feeds.screening import Normalized, stack_feeds
@@ -21,31 +22,27 @@ from motormart.periods import RunPeriods
 from motormart.plans.bootstrap import read_fact, seed_dimensions, star_draft
 from motormart.plans.loads import stage_counts, stage_values
 from motormart.plans.maintenance import export_warehouse
-from motormart.register.counts import FIRST_REAL_DAY, Register, encoded_counts
+from motormart.plans.onboarding import with_onboarded
+from motormart.register.counts import FIRST_REAL_DAY, REGISTER_TABLES, Register, encoded_counts
+from motormart.register.extract import with_register_from
 from motormart.schemas import COUNT_KEY, DIMENSIONS, FACT_INDICATOR, FACT_REGISTRATION
-from motormart.sources.inputs import Inputs
+from motormart.sources.database import Database
+from motormart.sources.inputs import Inputs, MissingInputError
+from motormart.sources.landed import scan_folder
+from motormart.storage.filesystem import Files
 from motormart.storage.parallel import run_together
 from motormart.storage.scratch import materialize
 from motormart.storage.store import Draft, Store
-from motormart.warehouse.exports import LATIN1_CSV, TEXT_PARQUET, ExportStyle
+from motormart.warehouse.exports import LATIN1_CSV, TEXT_PARQUET, Exports, ExportStyle
 from motormart.warehouse.integrity import IntegrityError, star_violations
+from motormart.warehouse.views import publish_star
 
-REQUIRED_INPUTS = (
-    "indicators",
-    "code_lists",
-    "series_observations",
-    "commodity_prices",
-    "light_registrations",
-    "heavy_registrations",
-    "type_approvals",
-    "cancel_overrides",
-)
 VIOLATIONS = "key_violations"
 
 
 @dataclass(frozen=True)
 class Variant:
-    """The choices in which the two monthly runs differ. Both load rates, commodities and the month's report."""
+    """The choices in which the monthly runs differ. All load rates, commodities and the month's report."""
 
     macro_series: bool
     sheet_feeds: tuple[str, ...]
@@ -55,6 +52,7 @@ class Variant:
     first_registration_day: date
     flag_per_segment: bool
     export_style: ExportStyle
+    from_files: bool = False
 
 
 SERIES_FED = Variant(
@@ -77,20 +75,28 @@ CROSSTAB_FED = Variant(
     flag_per_segment=True,
     export_style=LATIN1_CSV,
 )
+FILE_FED = replace(SERIES_FED, from_files=True)
 
 
 def refresh(
-    inputs: Inputs, warehouse: Store, exports: Store, periods: RunPeriods, variant: Variant = SERIES_FED
+    inputs: Inputs,
+    warehouse: Store,
+    exports: Exports,
+    periods: RunPeriods,
+    variant: Variant = SERIES_FED,
+    inbox: str | None = None,
+    register_database: Database | None = None,
 ) -> None:
     """Load every feed and the register into the two facts, and export the views for the dashboard.
 
-    Facts, dimensions, rejects and violations are published in one step, after the keys have been checked,
-    so a run that fails or is stopped leaves the previous warehouse in place. Running it again finishes
-    the work, and changes nothing if it was finished already.
+    Given an ``inbox``, the feeds come from the xlsx and CSV files in that folder; given a ``register_database``,
+    the register comes from there. Facts, dimensions, rejects and violations are published in one step, after the
+    keys have been checked, so a run that fails or is stopped leaves the previous warehouse in place. Running it
+    again finishes the work, and changes nothing if it was finished already.
     """
-    inputs.require(*REQUIRED_INPUTS)
-    inputs.check_columns(*REQUIRED_INPUTS)
+    variant = replace(variant, from_files=True) if inbox else variant
     draft = star_draft(warehouse)
+    inputs = with_onboarded(_gathered(inputs, variant, inbox, register_database), draft)
     old_counts = read_fact(draft, FACT_REGISTRATION)
 
     def load_values() -> None:
@@ -107,12 +113,29 @@ def refresh(
 
     run_together(inputs.spark, [load_values, load_counts, partial(seed_dimensions, inputs, draft)])
     _check_keys(draft, old_counts)
-    draft.publish(run_date=str(periods.run_date))
+    publish_star(draft, run_date=str(periods.run_date))
     export_warehouse(warehouse, exports, variant.export_style)
 
 
+def _gathered(inputs: Inputs, variant: Variant, inbox: str | None, register_database: Database | None) -> Inputs:
+    """All that a run reads, each from its source. Whatever is missing fails here, before anything is written."""
+    required = ["indicators", *(() if register_database else REGISTER_TABLES)]
+    if not variant.from_files:
+        required += ["series_observations", "commodity_prices", *{"sheet_rows"} - set(inputs.missing("sheet_rows"))]
+    elif not inbox:
+        required += ["landed_files"]
+    elif not Files(inputs.spark).exists(inbox):
+        raise MissingInputError(f"there is no folder {inbox}")
+    inputs.require(*required)
+    if register_database:
+        inputs = with_register_from(register_database, inputs)
+    return inputs.replacing(landed_files=scan_folder(inputs.spark, inbox)) if inbox else inputs
+
+
 def monthly_batch(inputs: Inputs, periods: RunPeriods, variant: Variant = SERIES_FED) -> Normalized:
     """All the indicator feeds of a run, stacked."""
+    if variant.from_files:
+        return delivered_batch(inputs["landed_files"], inputs["indicators"], periods.report_month)
     indicators, lines = inputs["indicators"], inputs["series_observations"]
     years = variant.first_commodity_year and (variant.first_commodity_year, periods.report_month.year)
     feeds = [partial(normalize_macro, lines, indicators)] if variant.macro_series else []

@@ -34,8 +34,10 @@ def read_workbooks(
 
 
 def scan_sdmx_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistical CSV downloads as series lines with their dimension key, ready for any job that reads series."""
-    return downloaded_lines(Inputs(spark, data_dir)["landed_files"])
+    """Statistical CSV downloads as series lines with their dimension key; what is left out is quarantined."""
+    lines, skipped = downloaded_lines(Inputs(spark, data_dir)["landed_files"])
+    new_store(spark, "quarantine").publish({REJECTED_OBSERVATIONS: skipped})
+    return lines
 
 
 def convert_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:

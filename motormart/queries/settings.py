@@ -9,14 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from motormart.feeds.screening import Normalized
 from motormart.periods import RunPeriods
 from motormart.plans.bootstrap import adopt_facts
+from motormart.plans.onboarding import Seed
 from motormart.schemas import FACTS, OBSERVATION_COLUMNS, REJECTED_OBSERVATIONS, Table
 from motormart.sources.inputs import Inputs
 from motormart.storage.scratch import scratch_folder
 from motormart.storage.store import Store
+from motormart.warehouse.exports import Exports
 
 RUN_DAY = 15
 RUN = RunPeriods(run_date=date(2025, 10, RUN_DAY))
 LAST_RUN = date(2025, 9, RUN_DAY)
+ROLLBACK_CUTOFF = 20250731
+# Gold, zinc, rubber and nickel.
+FURTHER_COMMODITIES = (
+    Seed(24, "CORO", "Oro"),
+    Seed(40, "CZINCO", "QuotaZinco"),
+    Seed(41, "CGOMMA", "QuotaGomma"),
+    Seed(42, "CNICHEL", "QuotaNichel"),
+)
 
 
 def new_store(spark: SparkSession, purpose: str) -> Store:
@@ -24,6 +34,11 @@ def new_store(spark: SparkSession, purpose: str) -> Store:
     return Store(spark, scratch_folder(spark, purpose))
 
 
+def new_exports(spark: SparkSession) -> Exports:
+    """An empty export location on the session's shared storage."""
+    return Exports(spark, scratch_folder(spark, "exports"))
+
+
 def new_warehouse(inputs: Inputs, *facts: Table) -> Store:
     """A new warehouse that starts from the stored facts among the inputs, or from only some of them."""
     warehouse = new_store(inputs.spark, "warehouse")

@@ -2,58 +2,93 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from motormart.operators.frames import stack, summarize
 from motormart.periods import RunPeriods
-from motormart.plans import loads, maintenance
+from motormart.plans import loads, maintenance, onboarding
 from motormart.plans.bootstrap import bootstrap
-from motormart.plans.refresh import CROSSTAB_FED, SERIES_FED, Variant, monthly_batch, refresh
-from motormart.queries.settings import LAST_RUN, RUN, new_store, new_warehouse
+from motormart.plans.refresh import CROSSTAB_FED, FILE_FED, SERIES_FED, Variant, monthly_batch, refresh
+from motormart.queries.settings import (
+    FURTHER_COMMODITIES,
+    LAST_RUN,
+    ROLLBACK_CUTOFF,
+    RUN,
+    new_exports,
+    new_store,
+    new_warehouse,
+)
+from motormart.register.counts import Register, dropped_counts, encoded_counts
 from motormart.schemas import DIM_DATE, DIM_INDICATOR, FACT_INDICATOR, FACT_REGISTRATION, Table
 from motormart.sources.inputs import Inputs
-from motormart.storage.store import Store
+from motormart.storage.parallel import run_together
+from motormart.storage.store import FORMATS, Store
 from motormart.warehouse import integrity, views
 from motormart.warehouse.dimensions import CATEGORY_DIMENSIONS, calendar, dimension_members
-from motormart.warehouse.exports import LATIN1_CSV, TEXT_PARQUET, ExportStyle, export_views
+from motormart.warehouse.exports import LATIN1_CSV, TEXT_PARQUET, Exports, ExportStyle, export_views
 from motormart.warehouse.facts import preview_upsert
 
 
 def _fact_after(job: Callable[..., None], fact: Table, inputs: Inputs, *arguments: object) -> DataFrame:
     warehouse = new_warehouse(inputs, fact)
     job(inputs, warehouse, *arguments)
-    return warehouse.read(fact.name)
+    return warehouse.read(fact.name).drop("shares_key")
 
 
-def _both_facts(warehouse: Store) -> DataFrame:
-    facts = stack(
-        warehouse.read(fact.name).selectExpr(f"'{name}' AS fact", *fact.columns)
-        for name, fact in (("indicator", FACT_INDICATOR), ("registration", FACT_REGISTRATION))
-    )
+def _stacked(values: DataFrame, counts: DataFrame) -> DataFrame:
+    return stack([values.selectExpr("'indicator' AS fact", "*"), counts.selectExpr("'registration' AS fact", "*")])
+
+
+def _both_facts(warehouse: Store, *more: str) -> DataFrame:
+    facts = _stacked(warehouse.read(FACT_INDICATOR.name), warehouse.read(FACT_REGISTRATION.name))
     return facts.select(
         *("fact", "value_id", "indicator_id", "vehicle_type", "market_no", "fuel_no"),
-        *("date_key", "obs_value", "registrations", "is_latest"),
+        *("date_key", "obs_value", "registrations", "is_latest", *more),
     )
 
 
+def _as_a_newcomer_sees(spark: SparkSession, schema: str, root: str, stage: str) -> DataFrame:
+    """What a new session that knows only the schema's name and the export location finds in each channel."""
+    session = spark.newSession()
+
+    def described(channel: str, view: str) -> DataFrame:
+        if channel in maintenance.CHANNELS:
+            source, options = FORMATS[maintenance.CHANNELS[channel].file_format]
+            rows = session.read.load(f"{root}/{channel}/{view}", source, **options)
+        else:
+            rows = session.table(f"{schema}.{view}")
+        is_fact = "is_latest" in rows.columns
+        return rows.selectExpr(
+            *(f"'{stage}' AS stage", f"'{channel}' AS channel", f"'{view}' AS view_name", "count(*) AS row_count"),
+            f"INT({'max(INT(date_key))' if is_fact else 'NULL'}) AS newest_date_key",
+            f"BIGINT({'count_if(BOOLEAN(is_latest))' if is_fact else 'NULL'}) AS latest_rows",
+        )
+
+    sources = [(channel, table.name) for channel in ("view", *maintenance.CHANNELS) for table in views.SERVED_TABLES]
+    seen = stack(run_together(session, (partial(described, *each) for each in [*sources, ("view", views.STAR_VIEW)])))
+    return new_store(spark, "audit").publish_table(stage, seen)
+
+
 def _refreshed(spark: SparkSession, data_dir: str, periods: RunPeriods, variant: Variant) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = new_warehouse(inputs)
-    refresh(inputs, warehouse, new_store(spark, "exports"), periods, variant)
+    refresh(inputs, warehouse, new_exports(spark), periods, variant)
     return _both_facts(warehouse)
 
 
-def _exported(spark: SparkSession, data_dir: str, style: ExportStyle) -> Store:
+def _exported(spark: SparkSession, data_dir: str, style: ExportStyle) -> Exports:
     inputs = Inputs(spark, data_dir)
     tables = {
         FACT_INDICATOR.name: inputs["stored_values"],
         FACT_REGISTRATION.name: inputs["stored_counts"],
         **dimension_members(inputs["indicators"], inputs["code_lists"]),
     }
-    exports = new_store(spark, "exports")
+    exports = new_exports(spark)
     export_views(views.define_views(tables), exports, style)
     return exports
 
@@ -88,6 +123,11 @@ def crosstab_refresh(spark: SparkSession, data_dir: str, periods: RunPeriods = R
     return _refreshed(spark, data_dir, periods, CROSSTAB_FED)
 
 
+def refresh_from_landed_files(spark: SparkSession, data_dir: str, periods: RunPeriods = RUN) -> DataFrame:
+    """The monthly run that opens the delivered workbooks and CSV downloads itself; returns both facts."""
+    return _refreshed(spark, data_dir, periods, FILE_FED)
+
+
 def union_feeds(spark: SparkSession, data_dir: str, periods: RunPeriods = RUN) -> DataFrame:
     """The observations that the monthly run would load, from all its feeds."""
     return monthly_batch(Inputs(spark, data_dir), periods).observations.drop("feed_rank")
@@ -100,20 +140,79 @@ def preview_refresh(spark: SparkSession, data_dir: str, periods: RunPeriods = RU
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str, periods: RunPeriods = RUN) -> DataFrame:
-    """What the monthly run would reject, per area, feed and reason, each with one example to start from."""
-    rejects = monthly_batch(Inputs(spark, data_dir), periods).rejects
-    return summarize(rejects, ["area", "feed", "reason"], "count(*) AS row_count", "min(evidence) AS example")
+    """What the monthly run would reject, per area, feed and reason, with an example and the vehicles concerned."""
+    inputs = Inputs(spark, data_dir)
+    counts = dropped_counts(encoded_counts(Register.read(inputs), periods)).selectExpr(
+        "'register' AS feed", "reason", "registrations", "to_json(struct(* EXCEPT (reason))) AS evidence"
+    )
+    return summarize(
+        stack([monthly_batch(inputs, periods).rejects, counts]),
+        ["area", "feed", "reason"],
+        "count(*) AS row_count",
+        "sum(registrations) AS vehicles",
+        "min(evidence) AS example",
+    )
 
 
-def rollback_to_cutoff(spark: SparkSession, data_dir: str, cutoff: int = 20250731) -> DataFrame:
+def rollback_to_cutoff(spark: SparkSession, data_dir: str, cutoff: int = ROLLBACK_CUTOFF) -> DataFrame:
     """Delete both facts after a date key, reflag and export again; returns both facts."""
     inputs = Inputs(spark, data_dir)
     warehouse = new_warehouse(inputs)
     bootstrap(inputs, warehouse)
-    maintenance.roll_back(warehouse, new_store(spark, "exports"), cutoff)
+    maintenance.roll_back(warehouse, new_exports(spark), cutoff)
     return _both_facts(warehouse)
 
 
+def reload_after_rollback(
+    spark: SparkSession, data_dir: str, periods: RunPeriods = RUN, cutoff: int = ROLLBACK_CUTOFF
+) -> DataFrame:
+    """Roll back, refresh and apply the old corrections again; returns both facts with each row's origin."""
+    inputs, exports = Inputs(spark, data_dir), new_exports(spark)
+    warehouse = new_warehouse(inputs)
+    bootstrap(inputs, warehouse)
+    maintenance.roll_back(Store(spark, warehouse.root), exports, cutoff)
+    refresh(inputs, Store(spark, warehouse.root), exports, periods)
+    maintenance.correct(inputs, Store(spark, warehouse.root), before_rollback=True)
+    maintenance.export_warehouse(warehouse, exports)
+
+    key = "struct(fact, indicator_id, vehicle_type, market_no, fuel_no, date_key) AS key"
+    stored = _stacked(inputs["stored_values"], inputs["stored_counts"])
+    origins = stored.selectExpr(key, f"IF(date_key <= {cutoff:d}, 'survived', 'reloaded') AS origin").distinct()
+    facts = _both_facts(warehouse, "corrected").selectExpr("*", key).join(origins, "key", "left")
+    return facts.selectExpr(
+        "* EXCEPT (key, corrected, origin)", "coalesce(origin, 'new') AS origin", "corrected IS TRUE AS corrected"
+    )
+
+
+def publish_dashboard_sources(spark: SparkSession, data_dir: str, cutoff: int = ROLLBACK_CUTOFF) -> DataFrame:
+    """Publish lasting views and exports, then roll back; returns what a new session reads before and after."""
+    inputs, exports, schema = Inputs(spark, data_dir), new_exports(spark), f"motormart_{uuid4().hex}"
+    warehouse = new_warehouse(inputs)
+    bootstrap(inputs, warehouse)
+    maintenance.publish_sources(warehouse, exports, schema)
+    before = _as_a_newcomer_sees(spark, schema, exports.root, "before")
+    maintenance.roll_back(warehouse, exports, cutoff)
+    return before.union(_as_a_newcomer_sees(spark, schema, exports.root, "after"))
+
+
+def onboard_indicators(
+    spark: SparkSession, data_dir: str, seeds: Sequence[onboarding.Seed] = FURTHER_COMMODITIES
+) -> DataFrame:
+    """Start tracking further commodities; returns every indicator, old or new, with its values."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = new_warehouse(inputs, FACT_INDICATOR)
+    onboarding.onboard(inputs, warehouse, seeds)
+    return (
+        warehouse.read(DIM_INDICATOR.name)
+        .join(warehouse.read(onboarding.ONBOARDED).selectExpr("indicator_id", "true AS added"), "indicator_id", "left")
+        .join(warehouse.read(FACT_INDICATOR.name), "indicator_id", "left")
+        .selectExpr(
+            *("area", "indicator_no", "indicator_id", "indicator_name", "added IS TRUE AS new_member"),
+            *("value_id", "date_key", "vehicle_type", "obs_value", "is_latest"),
+        )
+    )
+
+
 def upsert_indicator_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator fact after merging revised macro series, with what happened to each row."""
     return _fact_after(loads.load_macro_series, FACT_INDICATOR, Inputs(spark, data_dir))

@@ -5,6 +5,8 @@ Where a job is free to choose the ids of new rows, the statement leaves their ``
 
 from __future__ import annotations
 
+import re
+
 from motormart.queries import series_sql, sheets_sql
 from motormart.queries.register_sql import DAILY_COUNTS_SQL, daily_counts
 from motormart.queries.shared_sql import CALENDAR, EVERY_CALENDAR_DAY, date_key, keyed_day
@@ -219,3 +221,47 @@ SELECT indicator_id::VARCHAR AS indicator_id, nullif({_latin1("area")}, '') AS a
        (SELECT count(*) FROM stored_values v WHERE v.indicator_id = i.indicator_id) AS fact_rows
 FROM indicators i
 """
+
+_ROLLED_BACK = "FROM (FROM {} WHERE date_key <= 20250731) s"
+
+# The corrections are left out, since SQL cannot open their files.
+RELOADED_FACTS_SQL = f"""
+SELECT *, CASE WHEN NOT (EXISTS (FROM stored_values v WHERE (v.indicator_id, v.vehicle_type, v.date_key)
+                                                          = (f.indicator_id, f.vehicle_type, f.date_key))
+                      OR EXISTS (FROM stored_counts c WHERE (c.market_no, c.fuel_no, c.date_key)
+                                                          = (f.market_no, f.fuel_no, f.date_key))) THEN 'new'
+               WHEN date_key <= 20250731 THEN 'survived' ELSE 'reloaded' END AS origin
+FROM ({re.sub(r"FROM (stored_\w+) s", lambda table: _ROLLED_BACK.format(table[1]), REFRESHED_FACTS_SQL)}) f
+"""
+
+PUBLISHED_SOURCES_SQL = f"""
+WITH facts AS (
+    SELECT 'before' AS stage, * FROM ({_both_facts("FROM stored_values", "FROM stored_counts")})
+    UNION ALL SELECT 'after', * FROM ({ROLLED_BACK_FACTS_SQL})
+), served AS (
+    SELECT stage, 'fact_' || fact AS view_name, date_key, is_latest FROM facts
+    UNION ALL SELECT stage, 'star_view', date_key, is_latest FROM facts JOIN indicators USING (indicator_id)
+              WHERE date_key IN ({_CALENDAR_KEYS})
+    UNION ALL SELECT unnest(['before', 'after']), 'dim_' || dimension, NULL, NULL FROM ({DIMENSION_MEMBERS_SQL})
+)
+SELECT stage, channel, view_name, count(*) AS row_count, max(date_key) AS newest_date_key,
+       sum(is_latest::INT)::BIGINT AS latest_rows
+FROM served, (SELECT unnest(['view', 'parquet', 'csv']) AS channel)
+WHERE channel = 'view' OR view_name <> 'star_view' GROUP BY ALL
+"""
+
+# New members are numbered by area and number, which is one of the numberings that would be right.
+ONBOARDED_VALUES_SQL = f"""
+WITH added AS (
+    SELECT (SELECT max(indicator_id) FROM (FROM indicators UNION ALL BY NAME FROM stored_values))
+           + row_number() OVER (ORDER BY area, indicator_no) AS indicator_id, 'commodity' AS feed, *
+    FROM (FROM (SELECT DISTINCT area FROM indicators),
+               (VALUES (24, 'CORO', 'Oro'), (40, 'CZINCO', 'QuotaZinco'), (41, 'CGOMMA', 'QuotaGomma'),
+                       (42, 'CNICHEL', 'QuotaNichel')) seeds(indicator_no, series_key, indicator_name))
+    ANTI JOIN indicators USING (area, indicator_no))
+SELECT area, indicator_no, indicator_id, indicator_name, new_member, value_id, date_key, vehicle_type, obs_value,
+       is_latest
+FROM (SELECT *, false AS new_member FROM indicators UNION ALL BY NAME SELECT *, true AS new_member FROM added)
+LEFT JOIN ({_upserted_values(series_sql.COMMODITY_OBSERVATIONS_SQL.replace("indicators", "added"))})
+    USING (indicator_id)
+"""

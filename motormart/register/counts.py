@@ -16,6 +16,7 @@ from motormart.schemas import COUNT_KEY, UNKNOWN_CATEGORY
 from motormart.sources.inputs import Inputs
 
 BRANCHES = ("light", "heavy")
+REGISTER_TABLES = ("light_registrations", "heavy_registrations", "type_approvals", "cancel_overrides", "code_lists")
 # The market codes under which heavy vehicles are reported: buses, lorries and heavy trailers.
 HEAVY_MARKETS = ("01", "02", "04")
 UNKNOWN_FUEL_LABEL = "ND"
@@ -27,6 +28,7 @@ REPORTING_DAY = "IF(branch = 'heavy', document_on, registered_on)"
 IN_REPORTED_MARKET = f"(branch = 'light' OR market_code IN {HEAVY_MARKETS})"
 STANDS = "(is_cancelled = 0 OR restored)"
 TOTAL = "sum(registrations) AS registrations"
+ENCODED_KEY = ("registered_on", "fuel_no", "market_no", "reason")
 
 _MOST_CODE_LIST_BYTES = 1 << 20
 
@@ -50,6 +52,10 @@ class Register:
         """A register of the given entries, such as one batch of a stream."""
         return cls(entries, inputs["type_approvals"], inputs["cancel_overrides"], inputs["code_lists"])
 
+    def where(self, condition: str) -> Register:
+        """The register with only the entries that meet a SQL condition."""
+        return replace(self, entries=self.entries.where(condition))
+
     def with_overrides(self) -> DataFrame:
         """The entries with ``restored``, which is true where one is cancelled and yet listed in the overrides.
 
@@ -111,11 +117,11 @@ def counted_entries(register: Register, periods: RunPeriods, detail: Sequence[st
     )
 
 
-def _classified(register: Register, periods: RunPeriods, light_by_drive: bool) -> DataFrame:
+def _classified(register: Register, periods: RunPeriods, light_by_drive: bool, by: Sequence[str] = ()) -> DataFrame:
     """Counted entries with the list rows of their market and fuel. Heavy vehicles go by the fuel burnt."""
     fuel_code = "IF(branch = 'light', drive_code, burnt_code)" if light_by_drive else "burnt_code"
     return (
-        counted_entries(register, periods, ["branch", "market_code", "registered_on"])
+        counted_entries(register, periods, sorted({"branch", "market_code", "registered_on", *by}))
         .selectExpr("*", f"{fuel_code} AS fuel_code")
         .join(code_list(register.code_lists, "market"), "market_code", "left")
         .join(code_list(register.code_lists, "fuel"), "fuel_code", "left")
@@ -140,12 +146,15 @@ def labelled_counts(register: Register, periods: RunPeriods) -> DataFrame:
     )
 
 
-def _encoded(register: Register, periods: RunPeriods, light_by_drive: bool, first_day: date) -> DataFrame:
+def _encoded(
+    register: Register, periods: RunPeriods, light_by_drive: bool, first_day: date, by: Sequence[str] = ()
+) -> DataFrame:
     """Counted entries with their warehouse categories, and a ``reason`` where they cannot be loaded.
 
     Null and unlisted codes fall into the unknown category, while a listed code without a category is unmapped.
     """
-    numbered = _classified(register, periods, light_by_drive).selectExpr(
+    numbered = _classified(register, periods, light_by_drive, by).selectExpr(
+        *by,
         "registered_on",
         f"IF(fuel_listed, fuel_no, {UNKNOWN_CATEGORY}) AS fuel_no",
         f"IF(market_listed, market_no, {UNKNOWN_CATEGORY}) AS market_no",
@@ -161,14 +170,25 @@ def _encoded(register: Register, periods: RunPeriods, light_by_drive: bool, firs
 
 
 def encoded_counts(
-    register: Register, periods: RunPeriods, *, light_by_drive: bool = True, first_day: date = FIRST_REAL_DAY
+    register: Register,
+    periods: RunPeriods,
+    *,
+    light_by_drive: bool = True,
+    first_day: date = FIRST_REAL_DAY,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Everything counted, per day and warehouse category, with a ``reason`` where it cannot be loaded.
 
-    ``light_by_drive`` classes light vehicles by their whole drive, which tells hybrids apart.
+    ``light_by_drive`` classes light vehicles by their whole drive, which tells hybrids apart. ``by`` names
+    further columns of the entries to count by.
     """
-    encoded = _encoded(register, periods, light_by_drive, first_day)
-    return summarize(encoded, ["registered_on", "fuel_no", "market_no", "reason"], TOTAL)
+    return summarize(_encoded(register, periods, light_by_drive, first_day, by), [*by, *ENCODED_KEY], TOTAL)
+
+
+def branch_counts(register: Register, periods: RunPeriods) -> DataFrame:
+    """The encoded counts, with each branch's part as ``light_count`` and ``heavy_count``."""
+    parts = (f"sum(IF(branch = '{branch}', registrations, 0)) AS {branch}_count" for branch in BRANCHES)
+    return summarize(encoded_counts(register, periods, by=["branch"]), ENCODED_KEY, TOTAL, *parts)
 
 
 def loadable_counts(encoded: DataFrame) -> DataFrame:
@@ -176,7 +196,7 @@ def loadable_counts(encoded: DataFrame) -> DataFrame:
     return (
         encoded.where("reason IS NULL")
         .withColumn("date_key", date_key("registered_on"))
-        .select(*COUNT_KEY, "registrations")
+        .select(*COUNT_KEY, *(name for name in encoded.columns if name not in ENCODED_KEY))
     )
 
 
@@ -198,10 +218,9 @@ def touched_since(register: Register, last_run: date, run_date: date) -> Registe
     old. All entries of such a day stay, because its count is replaced and not added to.
     """
     first_closed = month_start(last_run)
-    newly_closed = register.entries.sparkSession.range(0, (month_start(run_date) - first_closed).days, 1, 1).selectExpr(
-        f"date_add(DATE '{first_closed}', INT(id)) AS registered_on"
-    )
-    arrived = register.entries.where(f"loaded_at >= TIMESTAMP_NTZ '{last_run}'").select("registered_on")
-    # At most one row per calendar day.
-    days = stack([newly_closed, arrived]).where(in_calendar("registered_on")).distinct()
-    return replace(register, entries=register.entries.join(F.broadcast(days), "registered_on", "left_semi"))
+    days = {str(first_closed + timedelta(days=no)) for no in range((month_start(run_date) - first_closed).days)}
+    arrived = register.entries.where(f"loaded_at >= TIMESTAMP_NTZ '{last_run}'").where(in_calendar("registered_on"))
+    # The calendar bounds the days; as literals they reach the scans.
+    days.update(arrived.selectExpr("CAST(collect_set(registered_on) AS array<string>)").first()[0])
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days)) or "NULL"
+    return register.where(f"registered_on IN ({listed})")

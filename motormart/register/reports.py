@@ -21,11 +21,9 @@ def monthly_cars(register: Register, periods: RunPeriods) -> DataFrame:
 
 def car_totals(register: Register, periods: RunPeriods) -> DataFrame:
     """The control total of a run: new cars in each month of the year being reported."""
-    return (
-        monthly_cars(register, periods)
-        .where(f"year(month) = {periods.report_month.year}")
-        .selectExpr("left(STRING(month), 7) AS year_month", "registrations")
-    )
+    year = periods.report_month.year
+    cars = monthly_cars(register.where(f"registered_on BETWEEN DATE '{year}-01-01' AND DATE '{year}-12-31'"), periods)
+    return cars.selectExpr("left(STRING(month), 7) AS year_month", "registrations")
 
 
 def market_trends(register: Register, periods: RunPeriods) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Split a hot join partition even where the next step then needs a shuffle of its own.
+SPLIT_HOT_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join partition even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_HOT_JOINS,
     # A refresh generates more classes than the default cache holds, and a stream needs them again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +23,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_lock = threading.Lock()
+_users: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(name: str = "motormart", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master, memory and partition counts are left to the deployment."""
@@ -28,12 +34,18 @@ def build_session(name: str = "motormart", overrides: Mapping[str, str] | None =
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Use these values meanwhile, except where the session has made its own choice."""
-    unset = [key for key in values if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, values[key])
+    """Use these values meanwhile, except where the session has made its own choice. Threads may overlap."""
+    with _lock:
+        ours = [key for key in values if _users[spark, key] or spark.conf.get(key, None) is None]
+        for key in ours:
+            _users[spark, key] += 1
+            spark.conf.set(key, values[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _lock:
+            for key in ours:
+                _users[spark, key] -= 1
+                if not _users[spark, key]:
+                    del _users[spark, key]
+                    spark.conf.unset(key)

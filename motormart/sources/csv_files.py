@@ -6,7 +6,7 @@ columns and in the order of them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,17 +22,27 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 _BYTE_ORDER_MARK = "\ufeff"
-_FILE_COLUMNS = ("file_id", "area", "file_name", "modified_at")
+_FILE_COLUMNS = ("file_id", "area", "subject", "file_name", "modified_at")
+
+# Why a file cannot be opened as text; null if it can.
+TEXT_PROBLEM = f"coalesce({TRANSFER_PROBLEM}, IF(try_validate_utf8(STRING(payload)) <> '', NULL, 'malformed'))"
 
 
 def read_csv_files(
-    landed: DataFrame, kind: str, columns: Mapping[str, str], *, tidy_header: bool = False, required: bool = False
+    landed: DataFrame,
+    kind: str,
+    columns: Mapping[str, str],
+    *,
+    tidy_header: bool = False,
+    required: bool = False,
+    per_file: Sequence[str] = (),
 ) -> DataFrame:
     """The records of every landed file of a kind: ``record_no`` from 1, the wanted fields as text, ``problem``.
 
     ``columns`` maps header names to output names. The first of a repeated name counts, and an absent
     column or empty field is null. ``tidy_header`` trims and lowers the header's names first. ``fields``
     holds the whole record, and ``places`` the position of each wanted column in it, from 1.
+    ``per_file`` adds SQL columns that are computed once from a file's ``header`` and ``places``.
 
     A record with more or fewer fields than the header has the problem ``broken_record``. A file that is
     unusable, or lacks a column although they are ``required``, gives one row without a ``record_no``.
@@ -49,6 +59,7 @@ def read_csv_files(
         *_FILE_COLUMNS,
         "lines",
         "places",
+        *per_file,
         "size(header) AS width",
         f"coalesce({TRANSFER_PROBLEM}, CASE WHEN header IS NULL THEN 'malformed' "
         f"WHEN {required} AND array_contains(places, 0) THEN 'missing_column' END) AS file_problem",
@@ -59,10 +70,8 @@ def read_csv_files(
         "posexplode_outer(IF(file_problem IS NULL, slice(lines, 2, size(lines)), NULL)) AS (position, line)",
     ).where("line IS NOT NULL OR file_problem IS NOT NULL")
     return with_computed(records, fields=_fields(F.col("line"))).selectExpr(
-        *_FILE_COLUMNS,
+        "* EXCEPT (position, line, width, file_problem)",
         "position + 1 AS record_no",
-        "fields",
-        "places",
         *(f"nullif(get(fields, INT(places[{no}]) - 1), '') AS {name}" for no, name in enumerate(columns.values())),
         "coalesce(file_problem, IF(size(fields) = width, NULL, 'broken_record')) AS problem",
     )

@@ -5,13 +5,19 @@ from __future__ import annotations
 import posixpath
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from motormart.operators.frames import conform
 from motormart.schemas import INPUT_TABLES
 from motormart.storage.filesystem import Files
 from motormart.storage.parallel import run_together
 
+# What is read for ``obs_value`` from a file without that column. Null would pass for a blank and erase stored values.
+_ABSENT_VALUE = {"series_observations": "'<no such column>'", "commodity_prices": "-1.234567E308D"}
+
 
 class MissingInputError(FileNotFoundError):
     """A table or column that a job cannot do without is not there."""
@@ -30,13 +36,17 @@ class Inputs:
         self.given = frozenset(frames)
         self._frames = {name: conform(frame, INPUT_TABLES[name]) for name, frame in frames.items()}
 
+    def replacing(self, **frames: DataFrame) -> Inputs:
+        """The same inputs, but for these tables."""
+        return Inputs(self.spark, self.folder, **{name: self[name] for name in self.given} | frames)
+
     def location(self, name: str) -> str:
         """Where a table's files lie."""
         return posixpath.join(self.folder, f"{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self.spark.read.schema(INPUT_TABLES[name].ddl).parquet(self.location(name))
+            self._frames[name] = self._read(self.spark.read, name, self.location(name))
         return self._frames[name]
 
     def missing(self, *names: str) -> list[str]:
@@ -45,28 +55,38 @@ class Inputs:
         return [name for name in names if name not in self.given and not files.exists(self.location(name))]
 
     def require(self, *names: str) -> None:
-        """Fail now, naming every absent table, rather than in the middle of a run."""
+        """Fail now rather than in the middle of a run, naming every absent table, or else the absent columns."""
         if missing := self.missing(*names):
             raise MissingInputError(f"{self.folder} lacks {', '.join(missing)}")
 
-    def check_columns(self, *names: str) -> None:
-        """Fail if a table's files lack a declared column, which would be read as nulls and erase stored values."""
-
         def check(name: str) -> None:
             found = {column.lower() for column in self.spark.read.parquet(self.location(name)).columns}
             if absent := [column for column in INPUT_TABLES[name].columns if column not in found]:
                 raise MissingInputError(f"{self.location(name)} lacks the column {', '.join(absent)}")
 
-        run_together(self.spark, (partial(check, name) for name in names if name not in self.given))
+        on_file = (name for name in names if name not in self.given and self[name].inputFiles())
+        run_together(self.spark, (partial(check, name) for name in on_file))
 
     def optional(self, name: str) -> DataFrame:
         """The table, or no rows if it is not there."""
-        return self.spark.read.schema(INPUT_TABLES[name].ddl).parquet() if self.missing(name) else self[name]
+        if self.missing(name):
+            return self.spark.read.schema(INPUT_TABLES[name].ddl).parquet()
+        return self[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, present and future."""
-        reader = self.spark.readStream.schema(INPUT_TABLES[name].ddl)
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses the plain path of a single file; as a glob it takes files and folders alike.
-        return reader.parquet(posixpath.join(self.folder, f"{{{name}}}.parquet"))
+        return self._read(reader, name, posixpath.join(self.folder, f"{{{name}}}.parquet"))
+
+    def _read(self, reader: DataFrameReader | DataStreamReader, name: str, path: str) -> DataFrame:
+        """``require`` looks at one file of a table; any other that lacks the values stops the job that reads it."""
+        if name not in _ABSENT_VALUE:
+            return reader.schema(INPUT_TABLES[name].ddl).parquet(path)
+        schema = StructType.fromDDL(INPUT_TABLES[name].ddl)
+        schema["obs_value"].metadata = {"EXISTS_DEFAULT": _ABSENT_VALUE[name]}
+        refusal = F.raise_error(f"a file of {self.location(name)} lacks the column obs_value")
+        checked = F.when(F.expr(f"obs_value = {_ABSENT_VALUE[name]}"), refusal).otherwise(F.col("obs_value"))
+        return reader.schema(schema).parquet(path).withColumn("obs_value", checked)

@@ -53,3 +53,10 @@ class Files:
             stream.close()
         if system.exists(path) or not system.rename(pending, path):
             raise FileExistsError(location)
+
+    def move(self, location: str, target: str) -> None:
+        """Give a file or folder another place, which must be free."""
+        (system, path), (_, new_path) = self._locate(location), self._locate(target)
+        system.mkdirs(new_path.getParent())
+        if system.exists(new_path) or not system.rename(path, new_path):
+            raise OSError(f"cannot move {location} to {target}")

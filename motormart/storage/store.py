@@ -16,8 +16,10 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from motormart.session import SPLIT_HOT_JOINS, settings
 from motormart.storage.filesystem import Files
 from motormart.storage.parallel import run_together
+from motormart.storage.scratch import materialize
 
 # Conventional CSV: a header, doubled quotes, and fields left exactly as they are.
 _CSV_OPTIONS = {
@@ -50,10 +52,16 @@ class Output:
     file_format: str = "parquet"
     split_by: Sequence[str] = ()
 
+    def save(self, folder: str) -> None:
+        """Write the rows to a folder that does not exist yet."""
+        source, options = FORMATS[self.file_format]
+        with settings(self.rows.sparkSession, SPLIT_HOT_JOINS):
+            self.rows.write.save(folder, source, partitionBy=list(self.split_by) or None, **options)
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's files are. ``folders`` is keyed by bucket number if the table is bucketed."""
+    """Where a table's files are. ``folders`` is keyed by part if the table is written in parts."""
 
     schema: str
     folders: dict[str, str]
@@ -103,10 +111,14 @@ class Store:
 
     def read_all(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Several tables, all of the same release."""
+        return {name: self.scan(table) for name, table in self.require(names).items()}
+
+    def require(self, names: Sequence[str]) -> dict[str, StoredTable]:
+        """Where the newest release keeps these tables; fails unless it has them all."""
         tables = self.current().tables
         if missing := [name for name in names if name not in tables]:
             raise MissingTableError(f"{self.root} has no table {', '.join(missing)}")
-        return {name: self.scan(tables[name]) for name in names}
+        return {name: tables[name] for name in names}
 
     def locations(self, table: StoredTable) -> list[str]:
         """The folders of a table; those inside the store are recorded relative to its root."""
@@ -141,15 +153,19 @@ class Draft:
         self.base = store.current()
         self.tables = dict(self.base.tables)
 
-    def read(self, name: str, buckets: Collection[int] | None = None) -> DataFrame:
-        """A table as this draft has it, or only some buckets of a bucketed one."""
+    def read(self, name: str, parts: Collection[int] | None = None) -> DataFrame:
+        """A table as this draft has it, or only some of its parts."""
         if name not in self.tables:
             raise MissingTableError(f"{self.store.root} has no table {name}")
         table = self.tables[name]
-        if buckets is not None:
-            table = replace(table, folders={key: path for key, path in table.folders.items() if int(key) in buckets})
+        if parts is not None:
+            table = replace(table, folders={key: path for key, path in table.folders.items() if int(key) in parts})
         return self.store.scan(table)
 
+    def parts(self, name: str) -> list[int]:
+        """The parts of a table in order; none if it was last written as a whole."""
+        return sorted(map(int, self.tables[name].folders)) if self.note(name, "in_parts") else []
+
     def link(self, name: str, schema: str, location: str | None = None) -> None:
         """Define a table without writing: empty, or consisting of Parquet files that lie elsewhere."""
         self.tables[name] = StoredTable(schema, {"0": self.store.files.absolute(location)} if location else {})
@@ -164,27 +180,33 @@ class Draft:
         run_together(self.store.spark, (partial(self.write, name, rows) for name, rows in tables.items()))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if it is absent."""
-        table = self.tables.get(name) or StoredTable(rows.schema.toDDL(), {})
-        self.tables[name] = replace(
-            table, folders={**table.folders, str(len(table.folders)): self._save(name, Output(rows))}
-        )
+        """Add rows to a table, creating it if it is absent. Adding no rows changes nothing.
 
-    def write_buckets(self, name: str, rows: DataFrame, bucket: Column, bucket_count: int) -> None:
-        """Replace the buckets in which ``rows`` fall and keep the others.
-
-        A table that is not bucketed yet is replaced as a whole. The rebalance gives few files per
-        bucket, yet lets several tasks write a large one.
+        Two folders that hold equally many appends are merged, so a million appends leave at most twenty to read.
+        """
+        if name not in self.tables:
+            self.write(name, rows)
+        elif not (rows := materialize(rows)).isEmpty():
+            table, folders, appends = self.tables[name], dict(self.tables[name].folders), 1
+            while str(appends) in folders:
+                rows = self.store.scan(replace(table, folders={"0": folders.pop(str(appends))})).unionByName(rows)
+                appends *= 2
+            self.tables[name] = replace(table, folders={**folders, str(appends): self._save(name, Output(rows))})
+
+    def write_parts(self, name: str, rows: DataFrame, part: Column, replaced: Collection[int] | None) -> None:
+        """Put ``rows``, each in its ``part``, in place of the ``replaced`` parts, or with None of the whole table.
+
+        The rebalance gives few files per part, yet lets several tasks write a large one.
         """
-        bucketed = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
-        folder = self._save(name, Output(bucketed, split_by=["bucket"]))
+        folder = self._save(name, Output(rows.withColumn("part", part).hint("rebalance", "part"), split_by=["part"]))
         written = {
-            entry.removeprefix("bucket="): f"{folder}/{entry}"
+            entry.removeprefix("part="): f"{folder}/{entry}"
             for entry in self.store.files.names(f"{self.store.root}/{folder}")
-            if entry.startswith("bucket=")
+            if entry.startswith("part=")
         }
-        kept = self.tables[name].folders if self.note(name, "bucket_count") else {}
-        self.tables[name] = StoredTable(rows.schema.toDDL(), {**kept, **written}, notes={"bucket_count": bucket_count})
+        earlier = {} if replaced is None else self.tables[name].folders
+        kept = {key: path for key, path in earlier.items() if int(key) not in replaced}
+        self.tables[name] = StoredTable(rows.schema.toDDL(), {**kept, **written}, notes={"in_parts": 1})
 
     def note(self, name: str, key: str) -> int | None:
         """A figure recorded with a table; None if the table is absent or was rewritten since."""
@@ -201,7 +223,5 @@ class Draft:
 
     def _save(self, name: str, output: Output) -> str:
         folder = f"{name}/{self.base.number + 1:010d}-{uuid4().hex[:12]}"
-        source, options = FORMATS[output.file_format]
-        split_by = list(output.split_by) or None
-        output.rows.write.save(f"{self.store.root}/{folder}", source, partitionBy=split_by, **options)
+        output.save(f"{self.store.root}/{folder}")
         return folder

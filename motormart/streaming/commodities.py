@@ -22,12 +22,13 @@ def track_latest_prices(inputs: Inputs, store: Store, settings: StreamSettings =
 
     The board remembers the month and line behind each price, so it is all the state that the stream needs.
     """
+    inputs.require("commodity_prices")
     lines = monthly_dollar_lines(inputs.stream("commodity_prices", settings.files_per_batch))
     usable = lines.where("reason IS NULL AND commodity IS NOT NULL")
     priced = usable.select(*_KEY, "date_key", "line_id", finite("obs_value").alias("obs_value"))
 
     def fold(batch: DataFrame, draft: Draft) -> None:
-        merge_into(draft, PRICE_BOARD, _newest(batch), _newest, "area", settings)
+        merge_into(draft, PRICE_BOARD, _newest(batch), _newest, "xxhash64(area)", settings)
 
     return fold_stream("prices", priced, store, {PRICE_BOARD: _DDL}, fold, settings)
 

@@ -9,7 +9,7 @@ from motormart.feeds.series import screen_lines
 from motormart.operators.frames import stack, summarize
 from motormart.sources.inputs import Inputs
 from motormart.storage.store import Draft, Store
-from motormart.streaming.folding import CATCH_UP, StreamSettings, bucket_of, fold_stream, merge_into
+from motormart.streaming.folding import CATCH_UP, StreamSettings, fold_stream, merge_into
 
 MONITOR = "delivery_monitor"
 SEEN_LINES = "delivery_lines"
@@ -26,7 +26,9 @@ _MONITOR_DDL = (
     f"{', '.join(f'{tally} bigint' for tally in _TALLIES)}, newest_date_key int"
 )
 _NEWEST = "max(newest_date_key) AS newest_date_key"
-_FETCH_DAY = "DATE(fetched_at)"
+# Ordered by day, area and delivery, so that even one area's traffic of one day can be split.
+_LOCALITY = """shiftleft(BIGINT(unix_date(DATE(fetched_at))), 40)
+    + shiftleft(xxhash64(area) & 1048575, 20) + (xxhash64(dataflow, fetched_at) & 1048575)"""
 
 
 def monitor_deliveries(inputs: Inputs, store: Store, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
@@ -36,6 +38,7 @@ def monitor_deliveries(inputs: Inputs, store: Store, settings: StreamSettings =
     streaming state for ever, ``delivery_lines`` holds one bit per line and tally, in words of 64
     neighbouring ids. Setting a bit twice changes nothing, and copies collapse before the shuffle.
     """
+    inputs.require("series_observations")
     marks = screen_lines(inputs.stream("series_observations", settings.files_per_batch)).selectExpr(
         *_DELIVERY,
         "shiftright(line_id, 6) AS word_no",
@@ -44,12 +47,9 @@ def monitor_deliveries(inputs: Inputs, store: Store, settings: StreamSettings =
     )
 
     def fold(batch: DataFrame, draft: Draft) -> None:
-        words = merge_into(draft, SEEN_LINES, _merged(batch), _merged, _FETCH_DAY, settings)
+        words = merge_into(draft, SEEN_LINES, _merged(batch), _merged, _LOCALITY, settings)
         counts = (f"sum(bit_count({tally})) AS {tally}" for tally in _TALLIES)
-        bucket_count = draft.note(SEEN_LINES, "bucket_count")
-        draft.write_buckets(
-            MONITOR, summarize(words, _DELIVERY, *counts, _NEWEST), bucket_of(_FETCH_DAY, bucket_count), bucket_count
-        )
+        draft.write_parts(MONITOR, summarize(words.rows, _DELIVERY, *counts, _NEWEST), words.part, words.replaced)
 
     tables = {MONITOR: _MONITOR_DDL, SEEN_LINES: f"{_MONITOR_DDL}, word_no bigint"}
     return fold_stream("deliveries", marks, store, tables, fold, settings)

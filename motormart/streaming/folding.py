@@ -5,28 +5,36 @@ None of these streams has a watermark: a revision or a registration of any age m
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from motormart.operators.frames import stack
+from motormart.operators.ranges import range_start
 from motormart.storage.scratch import materialize
 from motormart.storage.store import Draft, Store
+from motormart.warehouse.views import update_lasting_views
+
+_SAMPLES_PER_PART = 32
 
 
 @dataclass(frozen=True)
 class StreamSettings:
     """How a stream runs.
 
-    Without an ``interval``, such as ``"5 minutes"``, it stops once it has caught up. ``buckets`` fixes
-    into how many parts a table is split when it is first written; by default, one per core.
+    Without an ``interval``, such as ``"5 minutes"``, it stops once it has caught up. A growing table
+    is kept in parts of about ``rows_per_part`` rows, and a part that has doubled is split.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
-    buckets: int | None = None
+    rows_per_part: int = 25_000
 
 
 CATCH_UP = StreamSettings()
@@ -57,6 +65,7 @@ def fold_stream(
         if batch_id > draft.base.notes.get(last_batch, -1):
             fold(batch, draft)
             draft.publish(**{last_batch: batch_id})
+        update_lasting_views(store)
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     return (
@@ -66,9 +75,12 @@ def fold_stream(
     )
 
 
-def bucket_of(locality: str, bucket_count: int) -> Column:
-    """The bucket of a row; rows equal in the SQL expression ``locality`` share one."""
-    return F.expr(f"pmod(xxhash64({locality}), {bucket_count})")
+class Rewrite(NamedTuple):
+    """The ``rows`` that took the place of the ``replaced`` parts, or of the whole table, and each row's ``part``."""
+
+    rows: DataFrame
+    part: Column
+    replaced: set[int] | None
 
 
 def merge_into(
@@ -78,19 +90,25 @@ def merge_into(
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     locality: str,
     settings: StreamSettings,
-) -> DataFrame:
-    """Rewrite only the buckets that ``changes`` touch, as ``merge(stored rows, changes)``, and return them.
+) -> Rewrite:
+    """Rewrite only the parts that ``changes`` touch, as ``merge(stored rows, changes)``.
 
-    ``locality`` should keep together what arrives together, so that a batch costs in proportion to its own
-    size and not to the table's. A table that is not bucketed yet is rewritten whole, once.
+    A part is a range of ``locality``, a SQL integer that should keep together what arrives together. Parts are bounded
+    in size and grow in number, so a batch costs what it touches. A table that has no parts yet is rewritten once.
     """
-    touched = None
-    if bucket_count := draft.note(name, "bucket_count"):
-        changes = materialize(changes)
-        touched = set(changes.select(F.collect_set(bucket_of(locality, bucket_count))).first()[0])
-    else:
-        bucket_count = settings.buckets or draft.store.spark.sparkContext.defaultParallelism
-    draft.write_buckets(
-        name, merge(draft.read(name, touched), changes), bucket_of(locality, bucket_count), bucket_count
-    )
-    return draft.read(name, touched)
+    key, starts, changes = F.expr(locality), draft.parts(name), materialize(changes)
+    touched = set(changes.select(F.collect_set(range_start(key, starts))).first()[0]) if starts else None
+    stored = draft.read(name, touched)
+    part = range_start(key, [*starts, *_splits([stored, changes], key, starts, settings.rows_per_part)])
+    draft.write_parts(name, merge(stored, changes), part, touched)
+    untouched = set(starts).difference(touched or ())
+    return Rewrite(draft.read(name, set(draft.parts(name)) - untouched), part, touched)
+
+
+def _splits(tables: list[DataFrame], key: Column, starts: list[int], rows_per_part: int) -> list[int]:
+    """Where to cut the parts that have outgrown their size, judged by a few sampled keys for each."""
+    one_in = max(rows_per_part // _SAMPLES_PER_PART, 1)
+    sample = stack(rows.where(f"xxhash64(*) % {one_in} = 0").select(key.alias("key")) for rows in tables)
+    keys, step = sorted(row.key for row in sample.dropna().collect()), rows_per_part // one_in
+    by_part = (list(own) for _, own in groupby(keys, lambda sampled: bisect_right(starts, sampled)))
+    return [cut for own in by_part for cut in own[step : len(own) - step + 1 : step]]

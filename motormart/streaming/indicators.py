@@ -5,27 +5,27 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motormart.feeds.series import normalize_macro
+from motormart.plans.bootstrap import ID_AFTER_BATCH, last_given_id
 from motormart.schemas import FACT_INDICATOR, REJECTED_OBSERVATIONS
 from motormart.sources.inputs import Inputs
 from motormart.storage.parallel import run_together
 from motormart.storage.store import Draft, Store
 from motormart.streaming.folding import CATCH_UP, StreamSettings, fold_stream, merge_into
-from motormart.warehouse.facts import upsert_values
+from motormart.warehouse.facts import SOURCE_LINE, upsert_values
 
-# An area's indicators have neighbouring ids, so a delivery touches few buckets; a series never spans two.
-NEIGHBOURING_INDICATORS = "indicator_id DIV 64"
+# An area's indicators have neighbouring ids, so a delivery touches few parts; a series never spans two.
+NEIGHBOURING_INDICATORS = "indicator_id"
 
 
 def refresh_indicators(inputs: Inputs, warehouse: Store, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
     """Upsert each batch of series lines, move the latest flags, and add the bad lines to the quarantine.
 
     The fact remembers the ``line_id`` behind each value, so an earlier line that arrives late never wins.
-    A batch job that rewrites the fact forgets these ids, so do not replay old lines after one.
     """
+    inputs.require("series_observations", "indicators")
     indicators = inputs["indicators"]
 
     def fold(lines: DataFrame, draft: Draft) -> None:
@@ -38,13 +38,12 @@ def refresh_indicators(inputs: Inputs, warehouse: Store, settings: StreamSetting
 
 
 def _upsert(draft: Draft, observations: DataFrame, settings: StreamSettings) -> None:
-    """Once the fact is bucketed only part of it is read, so its greatest id is carried from batch to batch."""
-    known_id = draft.note(FACT_INDICATOR.name, "last_value_id")
-    last_id = None if known_id is None else F.lit(known_id)
+    """Only some parts of the fact are read, so its greatest id is carried from batch to batch."""
+    known_id, last_id = draft.note(FACT_INDICATOR.name, ID_AFTER_BATCH), last_given_id(draft)
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return upsert_values(stored, batch, rank="line_id", last_id=last_id).drop("outcome")
+        return upsert_values(stored, batch, SOURCE_LINE, last_id).select(*FACT_INDICATOR.columns, SOURCE_LINE)
 
     written = merge_into(draft, FACT_INDICATOR.name, observations, merge, NEIGHBOURING_INDICATORS, settings)
-    (greatest_id,) = written.selectExpr(f"greatest(max(value_id), {known_id or 0})").first()
-    draft.annotate(FACT_INDICATOR.name, last_value_id=greatest_id)
+    (greatest_id,) = written.rows.selectExpr(f"greatest(max(value_id), {known_id or 0})").first()
+    draft.annotate(FACT_INDICATOR.name, **{ID_AFTER_BATCH: greatest_id})

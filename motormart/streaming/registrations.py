@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motormart.operators.frames import stack, summarize
-from motormart.periods import RunPeriods
+from motormart.periods import RunPeriods, key_of
 from motormart.register.counts import (
     BRANCHES,
+    ENCODED_KEY,
+    REGISTER_TABLES,
+    REPORTING_DAY,
     TOTAL,
     Register,
     dropped_counts,
@@ -18,37 +23,46 @@ from motormart.register.counts import (
     loadable_counts,
     tag_branch,
 )
-from motormart.schemas import COUNT_KEY, REJECTED_COUNTS
+from motormart.schemas import REJECTED_COUNTS
 from motormart.sources.inputs import Inputs
-from motormart.storage.parallel import run_together
-from motormart.storage.scratch import materialize
 from motormart.storage.store import Draft, Store
 from motormart.streaming.folding import CATCH_UP, StreamSettings, fold_stream
 
 DAILY_COUNTS = "daily_counts"
+ALL_COUNTS = "counts_by_reporting_month"
 _DDL = "date_key int, fuel_no int, market_no int, registrations bigint"
 
 
 def count_registrations(
     inputs: Inputs, store: Store, periods: RunPeriods, settings: StreamSettings = CATCH_UP
 ) -> StreamingQuery:
-    """Add each batch's counts to the table ``daily_counts``, however late its entries are.
+    """Keep the table ``daily_counts`` at the counts of the closed months, however late their entries arrive.
 
-    A batch is counted by the batch code, with its handling of popular approvals. The table is bounded by
-    days, fuels and markets, so it is simply rewritten.
+    Entries of every month are counted as they come, and the closed months are picked only on publishing. So a stream
+    that is started again with a later run date shows the month that has closed meanwhile. The tables are bounded by
+    days, fuels and markets, and are simply rewritten.
     """
+    inputs.require(*REGISTER_TABLES)
+    closed_until = key_of(periods.last_closed_day)
+
+    def show_closed_months(draft: Draft) -> None:
+        closed = draft.read(ALL_COUNTS).where(f"reporting_month <= DATE '{periods.last_closed_day}'")
+        totals = summarize(closed, ENCODED_KEY, TOTAL)
+        draft.write_all({DAILY_COUNTS: loadable_counts(totals), REJECTED_COUNTS: dropped_counts(totals)})
+        draft.annotate(DAILY_COUNTS, closed_until=closed_until)
 
     def fold(entries: DataFrame, draft: Draft) -> None:
-        encoded = materialize(encoded_counts(Register.around(entries, inputs), periods))
-        totals = summarize(stack([draft.read(DAILY_COUNTS), loadable_counts(encoded)]), COUNT_KEY, TOTAL)
-        run_together(
-            inputs.spark,
-            [
-                partial(draft.write, DAILY_COUNTS, totals),
-                partial(draft.append, REJECTED_COUNTS, dropped_counts(encoded)),
-            ],
-        )
+        register = Register.around(entries.withColumn("reporting_month", F.trunc(F.expr(REPORTING_DAY), "mm")), inputs)
+        counts = [encoded_counts(register, replace(periods, run_date=date.max), by=["reporting_month"])]
+        if ALL_COUNTS in draft.tables:
+            counts.append(draft.read(ALL_COUNTS))
+        draft.write(ALL_COUNTS, summarize(stack(counts), ["reporting_month", *ENCODED_KEY], TOTAL))
+        show_closed_months(draft)
 
+    opening = store.draft()
+    if ALL_COUNTS in opening.tables and opening.note(DAILY_COUNTS, "closed_until") != closed_until:
+        show_closed_months(opening)
+        opening.publish()
     stream = stack(
         tag_branch(inputs.stream(f"{branch}_registrations", settings.files_per_batch), branch) for branch in BRANCHES
     )

@@ -36,6 +36,7 @@ def load_report_workbooks(inputs: Inputs, store: Store, settings: StreamSettings
     Each observation remembers the report and cell it came from, so an old report that lands late
     never replaces a newer one.
     """
+    inputs.require("landed_files", "indicators")
     indicators = inputs["indicators"]
 
     def fold(files: DataFrame, draft: Draft) -> None:

@@ -10,6 +10,8 @@ from motormart.functions.text import is_blank, matches
 from motormart.operators.frames import stack, summarize, with_computed
 from motormart.sources.csv_files import read_csv_files
 
+_RECORD = ("file_id", "file_name", "record_no", "raw_id", "raw_value")
+
 
 def read_corrections(landed: DataFrame) -> DataFrame:
     """The records of all correction files, with ``value_id``, ``number``, and a ``reason`` if they are unusable."""
@@ -17,7 +19,8 @@ def read_corrections(landed: DataFrame) -> DataFrame:
     value_id = F.when(matches("raw_id", "[0-9]+"), F.expr("try_cast(raw_id AS bigint)"))
     parsed = with_computed(records, value_id=value_id, number=to_number("raw_value"))
     bad_value = F.when(F.expr("number IS NULL") & ~is_blank("raw_value"), "bad_value")
-    return parsed.withColumn("reason", F.coalesce("problem", F.expr("IF(value_id IS NULL, 'bad_id', NULL)"), bad_value))
+    reason = F.coalesce("problem", F.expr("IF(value_id IS NULL, 'bad_id', NULL)"), bad_value)
+    return parsed.select(*_RECORD, "value_id", "number", reason.alias("reason"))
 
 
 def apply_corrections(fact: DataFrame, records: DataFrame) -> DataFrame:
@@ -32,9 +35,11 @@ def apply_corrections(fact: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def skipped_corrections(fact: DataFrame, records: DataFrame) -> DataFrame:
-    """The files and records that change nothing because they are unusable or name no stored row."""
-    unknown = records.where("reason IS NULL").join(fact.select("value_id"), "value_id", "left_anti")
-    return stack([records.where("reason IS NOT NULL"), unknown.withColumn("reason", F.lit("unknown_id"))]).select(
-        "file_id", "file_name", "record_no", "raw_id", "raw_value", "reason"
-    )
+def skipped_corrections(fact: DataFrame, records: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
+    """The files and records that change nothing: they are unusable, or name a ``deleted`` or an unknown row."""
+    unmatched = records.where("reason IS NULL").join(fact.select("value_id"), "value_id", "left_anti")
+    if deleted is not None:
+        gone = deleted.selectExpr("value_id", "'deleted_id' AS reason")
+        unmatched = unmatched.drop("reason").join(gone, "value_id", "left")
+    skipped = stack([records.where("reason IS NOT NULL"), unmatched.fillna({"reason": "unknown_id"})])
+    return skipped.select(*_RECORD, "reason")

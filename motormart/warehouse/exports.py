@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,10 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motormart.functions.text import latin1_only
+from motormart.storage.filesystem import Files
 from motormart.storage.parallel import run_together
-from motormart.storage.store import Output, Store
+from motormart.storage.store import FORMATS, Output
 
 _log = logging.getLogger(__name__)
+_MARKER = "_export.json"
 
 
 class ExportError(RuntimeError):
@@ -56,23 +60,62 @@ def as_latin1_text(view: DataFrame) -> DataFrame:
     return view.withColumns({name: text(name, kind) for name, kind in view.dtypes})
 
 
-def export_views(views: Mapping[str, DataFrame], exports: Store, style: ExportStyle = TEXT_PARQUET) -> None:
-    """Write each view to its own folder, and publish them together in place of the last export.
+class Exports:
+    """The dashboard's folder. ``<root>/<view>`` holds that view's current export and nothing else.
 
-    A view that fails keeps its last export and does not hold up the others. It is logged, named in the
-    release, and raised as ``ExportError`` once the rest are published.
+    An export is written under ``_staged`` and then renamed into place. The one before it is kept under
+    ``_superseded``, so nothing is ever deleted, and a folder that is no export is left alone.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = str(root).rstrip("/")
+        self._files = Files(spark)
+
+    def path(self, view: str) -> str:
+        """The fixed folder of a view."""
+        return f"{self.root}/{view}"
+
+    def read(self, view: str) -> DataFrame:
+        """A view's current export, in the format in which it was written."""
+        written = json.loads(self._files.read_text(f"{self.path(view)}/{_MARKER}"))
+        source, options = FORMATS[written["format"]]
+        return self.spark.read.schema(written["schema"]).load(self.path(view), source, **options)
+
+    def replace(self, view: str, output: Output) -> None:
+        """Make ``output`` the view's export. If that fails, the last export stays in place."""
+        current, run = self.path(view), uuid4().hex
+        staged, superseded = (f"{self.root}/{area}/{view}/{run}" for area in ("_staged", "_superseded"))
+        occupied = self._files.exists(current)
+        if occupied and not self._files.exists(f"{current}/{_MARKER}"):
+            raise FileExistsError(f"{current} is not an export")
+        output.save(staged)
+        description = {"format": output.file_format, "schema": output.rows.schema.toDDL()}
+        self._files.create_text(f"{staged}/{_MARKER}", json.dumps(description))
+        if occupied:
+            self._files.move(current, superseded)
+        try:
+            self._files.move(staged, current)
+        finally:
+            if occupied and not self._files.exists(current):
+                self._files.move(superseded, current)
+
+
+def export_views(views: Mapping[str, DataFrame], exports: Exports, style: ExportStyle = TEXT_PARQUET) -> None:
+    """Write each view to its own fixed folder, in place of its last export.
+
+    A view that fails keeps its last export and does not hold up the others. It is logged, and raised as
+    ``ExportError`` once the rest are in place.
     """
-    draft = exports.draft()
     failures = {}
 
     def export(name: str) -> None:
         try:
-            draft.write(name, style.render(views[name]))
-        except (PySparkException, Py4JJavaError) as error:
+            exports.replace(name, style.render(views[name]))
+        except (PySparkException, Py4JJavaError, OSError) as error:
             _log.exception("export of %s failed", name)
             failures[name] = str(error)
 
     run_together(exports.spark, (partial(export, name) for name in views))
-    draft.publish(failed_views=sorted(failures))
     if failures:
         raise ExportError(failures)

@@ -11,7 +11,6 @@ from motormart.operators.merge import absent_rows, lane_id, match_series, replac
 from motormart.operators.numbering import number_rows
 from motormart.schemas import (
     COUNT_KEY,
-    FACT_INDICATOR,
     OBSERVATION_COLUMNS,
     OBSERVATION_KEY,
     OBSERVATIONS,
@@ -19,6 +18,9 @@ from motormart.schemas import (
     SERIES_KEY,
 )
 
+# The series line behind each value, which the fact keeps once a stream has written it.
+SOURCE_LINE = "line_id"
+
 
 def last_value_id(fact: DataFrame) -> Column:
     """The greatest id in the indicator fact, 0 if it is empty, as a scalar subquery."""
@@ -31,7 +33,8 @@ def upsert_values(
     """Overwrite or add the batch's observations, nulls too, and flag each series' newest row afresh.
 
     Stored rows keep their ``value_id``, and new ones get ids above ``last_id``, by default the greatest
-    stored. ``outcome`` tells whether a row was inserted, updated, unchanged or kept.
+    stored. ``outcome`` tells whether a row was inserted, updated, unchanged or kept, and ``shares_key``
+    whether another stored row has its key.
 
     ``rank`` names a batch column that decides between rows of one key and is carried into the result. If
     the fact has that column too, a batch row never overwrites a stored row of higher rank.
@@ -53,7 +56,9 @@ def upsert_values(
                     WHEN NOT applies THEN 'kept'
                     WHEN incoming.obs_value <=> stored.obs_value THEN 'unchanged'
                     ELSE 'updated' END AS outcome""",
+            "stored_rows > 1 AS shares_key",
             *(f"IF(applies, incoming.{name}, {stored_rank}) AS {name}" for name in carried),
+            *(f"stored.{name}" for name in stored.columns if name == SOURCE_LINE != rank),
         )
     )
 
@@ -73,16 +78,17 @@ def preview_upsert(stored: DataFrame, batch: DataFrame, indicators: DataFrame) -
     )
 
 
-def insert_absent_values(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add the observations whose key is new, numbered on from the greatest id in key order, and reflag.
+def insert_absent_values(stored: DataFrame, batch: DataFrame, last_id: Column | None = None) -> DataFrame:
+    """Add the observations whose key is new, numbered on from ``last_id`` or the greatest stored, and reflag.
 
     No stored value changes. ``inserted`` marks the new rows. The batch must hold each key once.
     """
     unseen = absent_rows(conform(batch, OBSERVATIONS), stored, OBSERVATION_KEY)
+    last_id = last_value_id(stored) if last_id is None else last_id
     added = number_rows(unseen, OBSERVATION_KEY, "row_no").select(
-        (last_value_id(stored) + F.col("row_no")).alias("value_id"), *OBSERVATION_COLUMNS, F.expr("true AS inserted")
+        (last_id + F.col("row_no")).alias("value_id"), *OBSERVATION_COLUMNS, F.expr("true AS inserted")
     )
-    return flag_values(stack([stored.selectExpr(*FACT_INDICATOR.columns, "false AS inserted"), added]))
+    return flag_values(stack([stored.withColumn("inserted", F.lit(False)), added]))
 
 
 def flag_values(fact: DataFrame) -> DataFrame:
@@ -106,4 +112,4 @@ def flag_counts(counts: DataFrame, per_segment: bool = False) -> DataFrame:
 
 def upsert_counts(stored: DataFrame, fresh: DataFrame, per_segment: bool = False) -> DataFrame:
     """Replace or add daily counts, never adding to a stored one, and flag the result afresh."""
-    return flag_counts(replace_rows(stored.select(*fresh.columns), fresh, COUNT_KEY), per_segment)
+    return flag_counts(replace_rows(stored.select(*COUNT_KEY, "registrations"), fresh, COUNT_KEY), per_segment)

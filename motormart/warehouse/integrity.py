@@ -98,7 +98,8 @@ def _overrides_without_entry(register: Register) -> DataFrame:
 def star_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every broken unique and foreign key of the two facts, which mark their newly added rows ``is_new``.
 
-    A violation is ``blocking`` if a new row takes part in it; those already stored are only reported.
+    A violation is ``blocking`` if a new row takes part in it; those already stored are only reported. Of a fact
+    that marks with ``shares_key`` the rows whose key is repeated, no other row is shuffled.
     """
     tallies = {**ROW_COUNT, "new_rows": "count_if(is_new)"}
     found = {}
@@ -108,6 +109,8 @@ def star_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         orphans = missing_parents(rows, parents, tallies).selectExpr(
             "'missing_parent' AS problem", "column_name", "missing_value AS key_text", *tallies
         )
+        if "shares_key" in rows.columns:
+            rows = rows.where(" OR ".join(["shares_key", *(f"{part} IS NULL" for part in fact.key)]))
         found[fact.name] = stack([orphans, broken_keys(rows, fact.key, tallies)])
     return _by_table(found).selectExpr("*", f"new_rows > 0 AND ({_IS_BUILT_IN}) IS NOT TRUE AS blocking")
 

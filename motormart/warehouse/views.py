@@ -3,24 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motormart.schemas import DIM_DATE, DIM_INDICATOR, DIMENSIONS, FACT_INDICATOR, FACTS, OBSERVATION_COLUMNS
-from motormart.storage.store import Store
+from motormart.schemas import DIM_DATE, DIM_INDICATOR, DIMENSIONS, FACT_INDICATOR, FACTS, OBSERVATION_COLUMNS, Table
+from motormart.storage.parallel import run_together
+from motormart.storage.store import Draft, Store
 
 STAR_VIEW = "star_view"
+SERVED_TABLES = (*FACTS, *DIMENSIONS)
+# The note in which a warehouse remembers the catalog schema that holds its lasting views.
+VIEW_SCHEMA = "view_schema"
+
+_STAR_COLUMNS = (
+    *OBSERVATION_COLUMNS,
+    *("year", "month", "day", "quarter", "full_date"),
+    *("area", "source_name", "source_desc", "indicator_name", "unit", "is_percent"),
+    "is_latest",
+)
 
 
 def star_tables(warehouse: Store) -> dict[str, DataFrame]:
     """The two facts and five dimensions, all from the same release."""
-    return warehouse.read_all([table.name for table in (*FACTS, *DIMENSIONS)])
+    return warehouse.read_all([table.name for table in SERVED_TABLES])
 
 
 def serving_views(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The declared columns of each table, without what loads keep beside them; values as 32-bit floats."""
-    views = {table.name: tables[table.name].selectExpr(*table.columns) for table in (*FACTS, *DIMENSIONS)}
+    views = {table.name: tables[table.name].selectExpr(*table.columns) for table in SERVED_TABLES}
     views[FACT_INDICATOR.name] = views[FACT_INDICATOR.name].withColumn("obs_value", F.expr("FLOAT(obs_value)"))
     return views
 
@@ -30,16 +42,7 @@ def star_view(fact: DataFrame, days: DataFrame, indicators: DataFrame) -> DataFr
 
     The calendar has a fixed size and is broadcast; the indicators grow, so Spark decides for them.
     """
-    return (
-        fact.join(F.broadcast(days), "date_key")
-        .join(indicators, "indicator_id")
-        .selectExpr(
-            *OBSERVATION_COLUMNS,
-            *("year", "month", "day", "quarter", "full_date"),
-            *("area", "source_name", "source_desc", "indicator_name", "unit", "is_percent"),
-            "is_latest",
-        )
-    )
+    return fact.join(F.broadcast(days), "date_key").join(indicators, "indicator_id").selectExpr(*_STAR_COLUMNS)
 
 
 def define_views(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -49,3 +52,45 @@ def define_views(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     for name, view in {**views, STAR_VIEW: flat}.items():
         view.createOrReplaceTempView(name)
     return views
+
+
+def publish_star(draft: Draft, **notes: object) -> None:
+    """Publish a draft of the warehouse, and let its lasting views follow."""
+    draft.publish(**notes)
+    update_lasting_views(draft.store)
+
+
+def update_lasting_views(warehouse: Store) -> None:
+    """Point the catalog's permanent views at the current release, if the warehouse has been given a schema for them."""
+    schema = warehouse.current().notes.get(VIEW_SCHEMA)
+    if not schema:
+        return
+    fact, days, members = (_stored_sql(warehouse, table) for table in (FACT_INDICATOR, DIM_DATE, DIM_INDICATOR))
+    queries = {table.name: _stored_sql(warehouse, table, obs_value="float") for table in SERVED_TABLES}
+    queries[STAR_VIEW] = (
+        f"SELECT /*+ BROADCAST(days) */ {', '.join(_STAR_COLUMNS)} FROM ({fact}) "
+        f"JOIN ({days}) days USING (date_key) JOIN ({members}) USING (indicator_id)"
+    )
+    name = ".".join(map(_quoted, schema.split(".")))
+    home = warehouse.files.absolute(f"{warehouse.root}/_catalog")
+    warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {home!r}")
+    statements = (f"CREATE OR REPLACE VIEW {name}.{view} AS {query}" for view, query in queries.items())
+    run_together(warehouse.spark, (partial(warehouse.spark.sql, statement) for statement in statements))
+
+
+def _stored_sql(warehouse: Store, table: Table, **other_types: str) -> str:
+    """A query for a table's current files that needs nothing but Spark."""
+    folders = list(warehouse.current().tables[table.name].folders.values())
+    columns = ", ".join(
+        f"CAST({name if folders else 'NULL'} AS {other_types.get(name, kind)}) AS {name}"
+        for name, kind in table.columns.items()
+    )
+    paths = [folder for folder in folders if ":/" in folder]
+    if inside := [folder for folder in folders if ":/" not in folder]:
+        paths.append(f"{warehouse.files.absolute(warehouse.root)}/{{{','.join(inside)}}}")
+    scans = (f"SELECT {columns} FROM parquet.{_quoted(path)}" for path in paths)
+    return " UNION ALL ".join(scans) or f"SELECT {columns} WHERE false"
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"

@@ -7,6 +7,7 @@ import pytest
 
 from motormart.session import build_session
 from motormart.storage.store import Store
+from motormart.warehouse.exports import Exports
 from tests.damaging import damaged_copy
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -67,5 +68,5 @@ def store(spark, tmp_path) -> Store:
 
 
 @pytest.fixture
-def exports(spark, tmp_path) -> Store:
-    return Store(spark, tmp_path / "exports")
+def exports(spark, tmp_path) -> Exports:
+    return Exports(spark, tmp_path / "exports")

@@ -3,7 +3,6 @@ from __future__ import annotations
 import pytest
 
 from motormart import cli
-from motormart.storage.store import Store
 
 
 @pytest.mark.parametrize("command", [*cli.JOBS, "query"])
@@ -19,12 +18,12 @@ def test_a_warehouse_from_creation_to_rollback(spark, small_tables, tmp_path):
         ["bootstrap", inputs, warehouse],
         ["adopt", inputs, warehouse],
         ["load-registrations", inputs, warehouse, "--run-date=2025-10-15", "--last-run=2025-09-15"],
-        ["stream-indicators", inputs, warehouse, "--buckets=2"],
+        ["stream-indicators", inputs, warehouse, "--rows-per-part=500"],
         ["rollback", warehouse, exports, "--cutoff=2025-06-30"],
         ["export", warehouse, exports, "--typed"],
     ):
         assert cli.main(command) == 0
-    assert Store(spark, tmp_path / "out").read("fact_registration").selectExpr("max(date_key)").first()[0] == 20250630
+    assert spark.read.parquet(f"{tmp_path}/out/fact_registration").selectExpr("max(date_key)").first()[0] == 20250630
 
 
 def test_a_query_can_be_published(spark, small_tables, store):

@@ -96,7 +96,7 @@ def test_downloads_become_lines_keyed_by_their_dimensions(spark, any_tables):
     for line_id, (file, record) in enumerate(sound_records(files, "series_csv"), start=1):
         key = ".".join(list(record.values())[1 : list(record).index("AREA")])
         figure = record["TIME_PERIOD"] or None, record["OBS_VALUE"] or None
-        expected.append((line_id, file["modified_at"], file["area"], record["DATAFLOW"], key, None, *figure, None))
+        expected.append((line_id, file["modified_at"], file["area"], file["subject"], key, None, *figure, None))
     assert_rows(scan_sdmx_series(spark, any_tables), expected)
 
 

@@ -5,15 +5,22 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from motormart.feeds.commodities import normalize_prices
+from motormart.feeds.reports import REPORT_LAYOUTS
 from motormart.feeds.series import unloadable_lines
-from motormart.queries import analytics, register, series, sheets, warehouse
+from motormart.feeds.sheets import normalize_sheets
+from motormart.operators.frames import may_be_among
+from motormart.queries import analytics, files, register, series, sheets, warehouse
+from motormart.register.counts import Register, encoded_counts, touched_since
 from motormart.sources.inputs import Inputs
 from motormart.storage.scratch import materialize
 from motormart.warehouse.facts import upsert_values
+from tests.building import RUN
 from tests.comparing import assert_rows, configured
 
 
@@ -118,3 +125,61 @@ def test_an_upsert_shuffles_and_sorts_the_fact_once(spark, small_tables):
     stored = Inputs(spark, small_tables)["stored_values"]
     plan = plan_of(upsert_values(stored, stored))
     assert (plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (1, 1)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of everything that is written during a test, from any thread."""
+    plans = []
+
+    def recording(write):
+        def record(writer: DataFrameWriter, *arguments, **options) -> None:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            write(writer, *arguments, **options)
+
+        return record
+
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return plans
+
+
+def test_a_refresh_shuffles_the_whole_fact_only_to_upsert_it(spark, small_tables, written_plans):
+    warehouse.monthly_refresh(spark, small_tables)
+    assert sum(plan.count("Exchange hashpartitioning(lane") for plan in written_plans) == 1
+    (key_check,) = (plan for plan in written_plans if "null_key" in plan)
+    by_key = [each for each in subtrees(key_check, "Exchange hashpartitioning(indicator_id") if "Expand" not in each]
+    assert by_key and all("EqualTo(shares_key,true)" in shuffle for shuffle in by_key)
+
+
+@pytest.mark.parametrize(
+    "query", [files.convert_series_csv, files.read_commodity_csv, files.scan_sdmx_series, warehouse.correct_values]
+)
+def test_csv_payloads_are_parsed_once(spark, small_tables, written_plans, query):
+    result = plan_of(query(spark, small_tables))
+    assert sum(plan.count("landed_files.parquet") for plan in (*written_plans, result)) == 1
+
+
+def test_good_rows_are_not_shuffled_to_find_the_rejects(spark, small_tables):
+    inputs = Inputs(spark, small_tables)
+    prices = normalize_prices(inputs["commodity_prices"], inputs["indicators"])
+    for feed in (prices, normalize_sheets(inputs["sheet_rows"], inputs["indicators"], REPORT_LAYOUTS)):
+        below_the_join = subtrees(plan_of(feed.rejects), "Exchange hashpartitioning(area")[0]
+        assert re.search("Filter .*Subquery", below_the_join)
+
+
+def test_the_bitmap_filter_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("nullif(id, 0) AS id")
+    kept = rows.where(may_be_among(rows.where("id IS NULL OR id % 200 = 0")))
+    wanted, others = kept.selectExpr("count_if(id IS NULL OR id % 200 = 0)", "count_if(id % 200 > 0)").first()
+    assert wanted == 1000 and others < 400
+
+
+def test_the_year_and_the_touched_days_reach_the_register_scans(spark, small_tables):
+    touched = touched_since(Register.read(Inputs(spark, small_tables)), date(2025, 10, 14), RUN.run_date)
+    for rows, pushed in (
+        (register.monthly_car_totals(spark, small_tables), "GreaterThanOrEqual(registered_on,2025-01-01)"),
+        (encoded_counts(touched, RUN), "In(registered_on"),
+    ):
+        scans = [scan for scan in subtrees(plan_of(rows), "FileScan") if "_registrations" in scan]
+        assert len(scans) == 4 and all(pushed in scan for scan in scans)

@@ -84,6 +84,7 @@ STATED_EXACTLY = {
     analytics.car_demand_correlation: analytics_sql.DEMAND_CORRELATION_SQL,
     analytics.fit_energy_pass_through: analytics_sql.PASS_THROUGH_SQL,
     analytics.smooth_freight_index: analytics_sql.SMOOTHED_FREIGHT_SQL,
+    warehouse.publish_dashboard_sources: warehouse_sql.PUBLISHED_SOURCES_SQL,
     streams.stream_latest_commodity_prices: streams_sql.PRICE_BOARD_SQL,
     streams.stream_delivery_monitor: streams_sql.DELIVERY_MONITOR_SQL,
 }

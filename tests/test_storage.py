@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from motormart.session import settings
 from motormart.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from motormart.storage.store import MissingTableError, Output, Store
 from tests.comparing import assert_rows, configured
@@ -46,23 +47,37 @@ def test_the_newest_of_many_releases_is_found(spark, store):
         assert Store(spark, store.root).current().notes == {"made": number}
 
 
-def test_appending_keeps_earlier_rows(spark, store):
-    for start in (0, 2):
+def test_appending_keeps_earlier_rows_in_few_folders_and_nothing_adds_none(spark, store):
+    for start in range(0, 16, 2):
         draft = store.draft()
         draft.append("log", spark.range(start, start + 2))
         draft.publish()
-    assert_rows(store.read("log"), spark.range(4))
+    assert_rows(store.read("log"), spark.range(16))
+    assert len(store.current().tables["log"].folders) == 4
 
+    draft, folders = store.draft(), store.files.names(f"{store.root}/log")
+    draft.append("log", spark.range(0))
+    assert draft.tables == store.current().tables and store.files.names(f"{store.root}/log") == folders
 
-def test_only_written_buckets_are_replaced(spark, store):
+
+def test_only_the_named_parts_are_replaced(spark, store):
     draft = store.draft()
-    draft.write_buckets("t", spark.range(6), F.expr("id % 3"), 3)
+    draft.write_parts("t", spark.range(6), F.expr("id % 3"), None)
     untouched = draft.read("t", [0, 2]).inputFiles()
-    draft.write_buckets("t", spark.range(10, 11), F.expr("id % 3"), 3)
+    draft.write_parts("t", spark.range(10, 11), F.expr("id % 3"), [1])
     assert_rows(draft.read("t"), [(0,), (2,), (3,), (5,), (10,)])
     assert sorted(draft.read("t", [0, 2]).inputFiles()) == sorted(untouched)
 
 
+def test_settings_for_a_step_yield_to_the_session_and_are_taken_back(spark):
+    ours, theirs = "spark.sql.cbo.enabled", "spark.sql.shuffle.partitions"
+    with settings(spark, {ours: "true", theirs: "3"}):
+        with settings(spark, {ours: "true"}):
+            pass
+        assert (spark.conf.get(ours), spark.conf.get(theirs)) == ("true", "8")
+    assert spark.conf.get(ours, None) is None
+
+
 def test_an_empty_csv_table_still_has_its_header(spark, store, tmp_path):
     store.publish({"none": Output(spark.range(3).where("id < 0").selectExpr("id", "'x' AS name"), "csv")})
     assert [file.read_text() for file in tmp_path.rglob("*.csv")] == ["id,name\n"]

@@ -22,14 +22,14 @@ from motormart.streaming.folding import StreamSettings
 from tests.building import RUN, arrow_table, copy_tables, deliver, sheet_xml, workbook
 from tests.comparing import assert_matches_sql, assert_rows
 
-FILE_BY_FILE = StreamSettings(files_per_batch=1, buckets=4)
+FILE_BY_FILE = StreamSettings(files_per_batch=1, rows_per_part=100)
 
 
 @pytest.fixture
 def run_with_stops(spark, damaged_tables, tmp_path, store, monkeypatch):
     """Feed tables to a stream in three shuffled parts, stopping it once before and once just after it publishes."""
 
-    def run(start, *streamed: str) -> None:
+    def run(start, *streamed: str, settings: StreamSettings = FILE_BY_FILE) -> None:
         folder = tmp_path / "in"
         copy_tables(damaged_tables, folder, *(INPUT_TABLES.keys() - set(streamed)))
         publish = Draft.publish
@@ -48,8 +48,8 @@ def run_with_stops(spark, damaged_tables, tmp_path, store, monkeypatch):
             if interruption:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up stop"):
                     patch.setattr(Draft, "publish", interruption)
-                    start(Inputs(spark, folder), store, settings=FILE_BY_FILE).awaitTermination()
-            start(Inputs(spark, folder), store, settings=FILE_BY_FILE).awaitTermination()
+                    start(Inputs(spark, folder), store, settings=settings).awaitTermination()
+            start(Inputs(spark, folder), store, settings=settings).awaitTermination()
 
     return run
 
@@ -57,7 +57,7 @@ def run_with_stops(spark, damaged_tables, tmp_path, store, monkeypatch):
 def test_indicator_fact(spark, run_with_stops, store, damaged_tables):
     inputs = Inputs(spark, damaged_tables)
     adopt_facts(inputs, store)
-    run_with_stops(indicators.refresh_indicators, "series_observations")
+    run_with_stops(indicators.refresh_indicators, "series_observations", settings=StreamSettings(1, None, 3000))
 
     fact = store.read(FACT_INDICATOR.name).select(*FACT_INDICATOR.columns)
     (last_stored,) = inputs["stored_values"].selectExpr("max(value_id)").first()
@@ -74,7 +74,7 @@ def test_registration_counts(run_with_stops, store, damaged_tables):
 
 
 def test_price_board(run_with_stops, store, damaged_tables):
-    run_with_stops(commodities.track_latest_prices, "commodity_prices")
+    run_with_stops(commodities.track_latest_prices, "commodity_prices", settings=StreamSettings(1, None, 30))
     assert_matches_sql(store.read(commodities.PRICE_BOARD), damaged_tables, streams_sql.PRICE_BOARD_SQL)
 
 
@@ -95,7 +95,7 @@ def test_report_observations(spark, run_with_stops, store, damaged_tables, tmp_p
     assert_matches_sql(streamed.select(*OBSERVATION_COLUMNS), str(opened), warehouse_sql.REPORT_OBSERVATIONS_SQL)
 
 
-def test_a_small_delivery_rewrites_one_bucket_and_a_late_older_line_loses(spark, tmp_path, store):
+def test_a_small_delivery_rewrites_one_part_and_a_late_older_line_loses(spark, tmp_path, store):
     requests = [{"indicator_id": 1000 * no, "area": str(no), "dataflow": "F", "series_key": "M.X"} for no in range(20)]
     deliver(tmp_path, "indicators", arrow_table("indicators", requests))
 
@@ -106,7 +106,7 @@ def test_a_small_delivery_rewrites_one_bucket_and_a_late_older_line_loses(spark,
             "series_observations",
             arrow_table("series_observations", (dict(zip(columns, line)) for line in lines)),
         )
-        indicators.refresh_indicators(Inputs(spark, tmp_path), store, FILE_BY_FILE).awaitTermination()
+        indicators.refresh_indicators(Inputs(spark, tmp_path), store, StreamSettings(1, None, 5)).awaitTermination()
         return store.current().tables[FACT_INDICATOR.name].folders
 
     first = arrive(*((100 + no, str(no), "2025-01", "1") for no in range(20)))
@@ -124,6 +124,22 @@ def test_a_small_delivery_rewrites_one_bucket_and_a_late_older_line_loses(spark,
     assert_rows(store.read(REJECTED_OBSERVATIONS).select("reason"), [("bad_value",)])
 
 
+@pytest.mark.parametrize("areas", [100, 1000])
+def test_the_rows_rewritten_for_a_small_delivery_do_not_grow_with_the_table(spark, tmp_path, store, areas):
+    columns = ("id AS value_id", "id DIV 25 AS indicator_id", "INT(20250101 + id % 25) AS date_key")
+    fact = spark.range(1000 * areas).selectExpr(*columns, "2 AS vehicle_type", "1D AS obs_value", "false AS is_latest")
+    store.publish({FACT_INDICATOR.name: fact})
+    deliver(tmp_path, "indicators", arrow_table("indicators", [{"dataflow": "F", "series_key": "M.X"}]))
+    for line_id in (1, 2):
+        before = set(store.read(FACT_INDICATOR.name).inputFiles())
+        line = {"line_id": line_id, "time_period": "2025-02", "obs_value": "2"}
+        deliver(tmp_path, "series_observations", arrow_table("series_observations", [line]))
+        indicators.refresh_indicators(Inputs(spark, tmp_path), store).awaitTermination()
+    after = store.read(FACT_INDICATOR.name)
+    assert after.count() == 1000 * areas + 1
+    assert spark.read.parquet(*set(after.inputFiles()) - before).count() < 2 * StreamSettings.rows_per_part
+
+
 def test_an_old_report_that_lands_late_and_an_unreadable_one_change_nothing(spark, tmp_path, store):
     deliver(tmp_path, "indicators", arrow_table("indicators", [{"feed": "rolling", "source_label": "Effetto Volumi"}]))
     for file_id, (month, value) in enumerate([("Agosto", "1"), ("Luglio", "2"), ("Settembre", None)], start=1):

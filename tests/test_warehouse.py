@@ -17,7 +17,19 @@ from motormart.storage.store import Draft, Store
 from motormart.warehouse.exports import LATIN1_CSV, ExportError, ExportStyle, export_views
 from motormart.warehouse.facts import insert_absent_values, upsert_values
 from motormart.warehouse.integrity import IntegrityError
-from tests.building import RUN, arrow_table, copy_tables, deliver, frame, read_rows, sheet, sheet_xml, workbook
+from tests.building import (
+    REGISTER_LOOKUPS,
+    RUN,
+    arrow_table,
+    copy_tables,
+    deliver,
+    deliver_all,
+    frame,
+    read_rows,
+    sheet,
+    sheet_xml,
+    workbook,
+)
 from tests.comparing import assert_rows, configured, ordered
 
 
@@ -112,7 +124,7 @@ def test_a_stopped_refresh_changes_nothing_and_a_repeated_one_nothing_more(
     refresh.refresh(inputs, warehouse, exports, RUN, variant)
     once = facts(warehouse)
     assert once != before
-    assert len(exports.current().tables) == 7
+    assert len(list(Path(exports.root).glob("[!_]*"))) == 7
     assert exports.read("fact_indicator").count() == len(once[0])
     assert not warehouse.read(REJECTED_OBSERVATIONS).isEmpty()
     assert not warehouse.read(REJECTED_COUNTS).isEmpty()
@@ -138,7 +150,27 @@ def test_an_input_that_lost_a_column_is_refused(spark, small_tables, tmp_path, s
 def test_the_quarantine_summary_counts_what_a_refresh_rejects(spark, small_tables, inputs, warehouse, exports):
     refresh.refresh(inputs, warehouse, exports, RUN)
     rejected = warehouse.read(REJECTED_OBSERVATIONS).groupBy("area", "feed", "reason").count()
-    assert_rows(queries.quarantine_summary(spark, small_tables).drop("example"), rejected)
+    dropped = warehouse.read(REJECTED_COUNTS).groupBy("reason").count().selectExpr("NULL", "'register'", "*")
+    assert_rows(queries.quarantine_summary(spark, small_tables).drop("vehicles", "example"), rejected.union(dropped))
+
+
+def test_the_quarantine_summary_of_known_rejects(spark, tmp_path):
+    deliver_all(
+        tmp_path,
+        indicators=[{"dataflow": "F", "series_key": "M.X"}],
+        series_observations=[{"time_period": "2025-01", "obs_value": value} for value in ("1", "x", "1,5")],
+        commodity_prices=[{"time_period": "2025-01", "commodity": code} for code in ("TIN", None)],
+        light_registrations=[{}, *[{"market_code": "08"}] * 3],
+        **REGISTER_LOOKUPS,
+    )
+    assert_rows(
+        queries.quarantine_summary(spark, str(tmp_path)).drop("example"),
+        [
+            ("A", "macro", "bad_value", 2, None),
+            ("A", "commodity", "unmapped", 2, None),
+            (None, "register", "unmapped_market", 1, 3),
+        ],
+    )
 
 
 def test_delivered_files_go_from_their_bytes_into_the_fact(spark, tmp_path):
@@ -202,7 +234,7 @@ def test_a_refresh_whose_own_rows_break_a_key_publishes_nothing(spark, inputs, w
     monkeypatch.setattr(refresh, "monthly_batch", batch_with_a_stranger)
     with pytest.raises(IntegrityError):
         refresh.refresh(inputs, warehouse, exports, RUN)
-    assert (warehouse.current().number, exports.current().number) == (1, 0)
+    assert warehouse.current().number == 1 and not Path(exports.root).exists()
 
 
 @pytest.mark.parametrize(
@@ -316,5 +348,5 @@ def test_a_failed_export_is_reported_and_holds_up_no_other(spark, exports):
     broken = spark.range(3).selectExpr("INT(raise_error('made-up failure')) AS id")
     with pytest.raises(ExportError) as raised:
         export_views({"good": spark.range(3), "bad": broken}, exports)
-    assert list(raised.value.failures) == exports.current().notes["failed_views"] == ["bad"]
+    assert list(raised.value.failures) == ["bad"]
     assert (exports.read("good").count(), exports.read("bad").count()) == (3, 1)
