@@ -23,9 +23,12 @@ from motormart.llm.subword_model import SubwordModel, Training
 from motormart.storage.scratch import materialize
 
 # Domains show in most words of a text and in its punctuation, so a small sample and short n-grams are enough.
-DOMAIN_TRAINING = Training(max_bytes=3 << 20, ngram_sizes=(1, 2, 3), ignored=None, steps=30, learning_rate=0.12)
-# Each pass tries these multiples of the step that is sure to descend.
-_STEP_SIZES = 2.0 ** np.arange(8)
+DOMAIN_TRAINING = Training(
+    max_bytes=3 << 20, ngram_sizes=(1, 2, 3), ignored=None, with_shape=True, steps=30, learning_rate=0.12
+)
+# Each pass tries these multiples of the step that is sure to descend, and that step rescaled with these dampings.
+_STEP_SIZES = 4.0 ** np.arange(3)
+_DAMPINGS = 0.3 ** np.arange(1, 10)
 
 
 @dataclass(frozen=True)
@@ -100,22 +103,34 @@ def _rates(posteriors: np.ndarray, steps: Sequence[np.ndarray], max_rate: float)
     return rates
 
 
-def _totals(members: DataFrame, steps: Sequence[np.ndarray], trials: np.ndarray, max_rate: float) -> np.ndarray:
-    """One pass that gives the expected tokens of each domain after ``steps`` and each row of ``trials``."""
+def _try_steps(
+    members: DataFrame, steps: Sequence[np.ndarray], trials: np.ndarray, max_rate: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """One pass that gives, after ``steps`` and each row of ``trials``, the expected tokens of each domain, and the
+    matrix by which they would respond to a further step. Documents whose rate is at a bound do not respond."""
+    shape = (len(trials), 1 + trials.shape[1], trials.shape[1])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(trials.shape)
+        sums = np.zeros(shape)
         for batch in slices(batches):
             posteriors = _matrix(batch["posterior"])
-            rates = (_rates(posteriors, steps, max_rate) + trials @ posteriors.T).clip(0, max_rate)
-            sums += rates * batch["n_tokens"].to_numpy() @ posteriors
+            tokens = posteriors * batch["n_tokens"].to_numpy()[:, None]
+            for own, unclipped in zip(sums, _rates(posteriors, steps, max_rate) + trials @ posteriors.T):
+                rates = unclipped.clip(0, max_rate)
+                own += np.vstack([rates, posteriors.T * (rates == unclipped)]) @ tokens
         yield pa.record_batch({"cell": np.arange(sums.size), "tokens": sums.ravel()})
 
-    if not trials.size:
-        return trials
+    sums = np.zeros(shape)
     partial_sums = members.select("n_tokens", "posterior").mapInArrow(add_up, "cell long, tokens double")
-    cells = dict(partial_sums.groupBy("cell").sum("tokens").collect())
-    return np.array([cells.get(cell, 0.0) for cell in range(trials.size)]).reshape(trials.shape)
+    for cell, tokens in partial_sums.groupBy("cell").sum("tokens").coalesce(len(trials)).collect():
+        sums.flat[cell] = tokens
+    return sums[:, 0], sums[:, 1:]
+
+
+def _trial_steps(gaps: np.ndarray, size: np.ndarray, response: np.ndarray) -> np.ndarray:
+    """Gradient steps, plain and scaled by the curvature; plain ones zigzag for long where domains overlap."""
+    scaled = [np.linalg.solve(response + damping * np.diag(size), gaps) for damping in _DAMPINGS]
+    return np.vstack([_STEP_SIZES[:, None] * gaps / size, *scaled])
 
 
 def fit_rates(members: DataFrame, domains: Sequence, targets: Targets = Targets(), tolerance: float = 1e-3) -> Mixture:
@@ -126,17 +141,17 @@ def fit_rates(members: DataFrame, domains: Sequence, targets: Targets = Targets(
     ``tolerance`` of its domain's size or target, or until no step closes that part of the remaining error.
     """
     members = materialize(members)
-    (natural,) = _totals(members, [], np.zeros((1, len(domains))), np.inf)
+    (natural,), (response,) = _try_steps(members, [], np.zeros((1, len(domains))), np.inf)
     target, size = targets.tokens(domains, natural), np.maximum(natural, 1)
     steps, expected, error = [], natural * min(1.0, targets.max_rate), np.inf
     while not (matched := bool(np.all(abs(target - expected) <= tolerance * np.where(target > 0, target, size)))):
-        trials = _STEP_SIZES[:, None] * (target - expected) / size
-        totals = _totals(members, steps, trials, targets.max_rate)
+        trials = _trial_steps(target - expected, size, response)
+        totals, responses = _try_steps(members, steps, trials, targets.max_rate)
         errors = ((target - totals) ** 2 / size).sum(axis=1)
         if errors.min() >= error * (1 - tolerance):
             break
         best = errors.argmin()
-        steps, expected, error = [*steps, trials[best]], totals[best], errors[best]
+        steps, expected, response, error = [*steps, trials[best]], totals[best], responses[best], errors[best]
 
     rate = mapped(F.col("posterior"), lambda rows: pa.array(_rates(_matrix(rows), steps, targets.max_rate)), "double")
     wanted, reached = (dict(zip(domains, tokens.tolist())) for tokens in (target, expected))

@@ -28,12 +28,14 @@ class Training:
     The sample has at most ``max_rows`` labelled documents and ``max_bytes`` of text. A subword gets a vector if its
     share in some class exceeds chance by ``confidence`` standard errors, and is among the ``max_subwords`` for which
     that lead is greatest; all others count as the zero vector. Characters that match ``ignored`` are skipped.
+    ``with_shape`` also shows the softmax what an average hides: how short and how repetitive a text is.
     """
 
     max_rows: int = 12_000
     max_bytes: int = 24 << 20
     ngram_sizes: tuple[int, ...] = (3, 4, 5, 6, 7)
     ignored: str | None = NOT_LETTERS_OR_DIGITS
+    with_shape: bool = False
     confidence: float = 3.0
     max_subwords: int = 4_000
     dimensions: int = 16
@@ -51,6 +53,16 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+def _bias_inputs(bags: WordBags, training: Training) -> np.ndarray:
+    constant = np.ones((bags.n_texts, 1))
+    if not training.with_shape:
+        return constant
+    n_words, n_distinct = bags.lengths() + 1, bags.distinct().lengths() + 1
+    # By Heaps' law the vocabulary of prose grows as about this power of its length.
+    repetition = np.maximum(0.85 * np.log(n_words) - np.log(n_distinct), 0)
+    return np.column_stack([constant, _TOP_PACE * repetition, _TOP_PACE * np.maximum(1 - n_words / 50, 0)])
+
+
 @dataclass(frozen=True)
 class SubwordModel:
     """``embeddings`` has a row for each of the ``buckets``; ``weights`` and ``bias`` a column for each class."""
@@ -70,7 +82,8 @@ class SubwordModel:
         """The probability of each class, one row per text. A text without words is judged by the bias alone."""
         # Averaging is linear, so the softmax layer can be applied to the embeddings first, which is cheaper.
         averaging = _Averaging(bags, self.buckets, self.training.ngram_sizes)
-        return _softmax(averaging.forward(self.embeddings @ self.weights) + self.bias)
+        logits = averaging.forward(self.embeddings @ self.weights)
+        return _softmax(logits + _bias_inputs(bags, self.training) @ self.bias)
 
 
 class _Averaging:
@@ -108,19 +121,15 @@ class _Averaging:
 
 def _leads(bags: WordBags, labels: np.ndarray, training: Training) -> np.ndarray:
     """For each bucket, the log odds by which it surely favours some class: a Wilson bound against the class's share."""
-    n_words, z = max(len(bags.vocabulary), 1), training.confidence
-    counts = []
-    for label in np.unique(labels):
-        own = labels[bags.text] == label
-        pairs = np.sort(bags.text[own].astype(np.int64) * n_words + bags.word[own])
-        texts_with = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % n_words, minlength=n_words)
-        counts.append(texts_with.astype(np.float32))
+    once, z = bags.distinct(), training.confidence
+    words_of = (once.word[labels[once.text] == label] for label in np.unique(labels))
+    counts = [np.bincount(words, minlength=len(bags.vocabulary)).astype(np.float32) for words in words_of]
 
     def per_bucket(word_counts: np.ndarray) -> np.ndarray:
         totals = np.zeros(BUCKETS, np.float32)
         present = word_counts > 0
         word_counts = word_counts[present]
-        for ngrams in character_ngrams(bags.vocabulary.filter(present[: len(bags.vocabulary)]), training.ngram_sizes):
+        for ngrams in character_ngrams(bags.vocabulary.filter(present), training.ngram_sizes):
             np.add.at(totals, _bucket(ngrams), word_counts[ngrams.words][ngrams.word])
         return totals
 
@@ -160,16 +169,17 @@ def fit(texts: pa.Array, labels: np.ndarray, classes: list, training: Training)
 
     embeddings = np.zeros((len(buckets), training.dimensions))
     weights = np.random.default_rng(training.seed).normal(size=(training.dimensions, len(classes)))
-    bias, wanted = np.zeros(len(classes)), np.eye(len(classes))[labels]
+    inputs, wanted = _bias_inputs(bags, training), np.eye(len(classes))[labels]
+    bias = np.zeros((inputs.shape[1], len(classes)))
     for_embeddings, for_weights, for_bias = _Adam(), _Adam(), _Adam()
     for step in range(training.steps):
-        errors = (_softmax(averaging.forward(embeddings @ weights) + bias) - wanted) / max(len(labels), 1)
+        errors = (_softmax(averaging.forward(embeddings @ weights) + inputs @ bias) - wanted) / max(len(labels), 1)
         per_bucket = averaging.backward(errors)
         rate = training.learning_rate * (1 - step / training.steps)
         embeddings, weights, bias = (
             embeddings - rate * pace * for_embeddings.step(per_bucket @ weights.T),
             weights - rate * for_weights.step(embeddings.T @ per_bucket),
-            bias - rate * for_bias.step(errors.sum(axis=0)),
+            bias - rate * for_bias.step(inputs.T @ errors),
         )
     return SubwordModel(classes, training, buckets, embeddings, weights, bias)
 

@@ -60,6 +60,12 @@ class WordBags:
         """The number of words in each text."""
         return np.bincount(self.text, minlength=self.n_texts)
 
+    def distinct(self) -> WordBags:
+        """The bags with each word once per text."""
+        pairs = np.sort(self.text.astype(np.int64) << 32 | self.word)
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        return WordBags(self.vocabulary, pairs.astype(np.int32), (pairs >> 32).astype(np.int32), self.n_texts)
+
     def sum_per_text(self, word_values: np.ndarray) -> np.ndarray:
         """Add up each row of values, one for every word of the vocabulary, over the words of each text."""
         return np.array([np.bincount(self.text, row[self.word], self.n_texts) for row in word_values], float)
