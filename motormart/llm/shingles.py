@@ -69,7 +69,8 @@ def commonness(docs: DataFrame, size: int) -> np.ndarray:
     table = np.zeros((_CHUNKS, _COUNTERS // _CHUNKS), np.float32)
     for chunk, counts in zip(sums["chunk"].to_pylist(), sums["counts"]):
         table[chunk] = np.frombuffer(counts.as_buffer(), np.float32)
-    return (table.ravel() - table.min()).clip(max=_RANKS).astype(np.uint16)
+    table -= table.min()
+    return table.clip(max=_RANKS, out=table).astype(np.uint16).ravel()
 
 
 def _partition(shingles: np.ndarray) -> np.ndarray:

@@ -2,11 +2,13 @@
 
 A word's subwords are its character n-grams, hashed into a fixed number of buckets, so a misspelling that was never
 seen still shares most of its vectors with the right spelling (Joulin et al., 2017). Embeddings and softmax are
-trained together in NumPy on a bounded sample; scoring runs on the executors.
+trained together in NumPy on a bounded sample; scoring covers all texts, slice by slice.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -185,9 +187,19 @@ def fit(texts: pa.Array, labels: np.ndarray, classes: list, training: Training)
 
 
 def train(docs: DataFrame, labels: DataFrame, training: Training) -> SubwordModel:
-    """Fit a model on a bounded sample of the ``docs`` that have a ``label`` in ``labels``, matched by ``doc_id``."""
+    """Fit a model on a bounded sample of the ``docs`` that have a ``label`` in ``labels``, matched by ``doc_id``.
+
+    The fit runs in a task, where memory for Python is provided, and only the few thousand vectors come back.
+    """
     sample, class_sizes = labelled_sample(docs, labels, training.max_rows, training.max_bytes, MAX_CLASSES)
-    table = sample.toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
     classes = sorted(class_sizes)
-    numbers = np.array([classes.index(label) for label in table["label"].to_pylist()], int)
-    return fit(table["text"].combine_chunks(), numbers, classes, training)
+    if not classes:
+        return fit(pa.array([], pa.string()), np.zeros(0, int), classes, training)
+
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(batches)).sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        numbers = np.array([classes.index(label) for label in table["label"].to_pylist()])
+        yield pa.record_batch({"model": [pickle.dumps(fit(table["text"].chunk(0), numbers, classes, training))]})
+
+    (fitted,) = sample.repartition(1).mapInArrow(fit_sample, "model binary").collect()
+    return pickle.loads(fitted.model)
