@@ -66,7 +66,9 @@ class _Index:
         entries = codes.select("id", "code", self._keys("code"))
         large = entries.groupBy("segment", "key").agg(F.ceil(F.count("*") / part_size).alias("parts"))
         self._large = materialize(large.where("parts > 1").orderBy(F.desc("parts")).limit(_MOST_SPLIT_BUCKETS))
-        self._entries = self._with_parts(entries).withColumn("part", part_of("id", F.col("parts"))).drop("parts")
+        parted = self._with_parts(entries).withColumn("part", part_of("id", F.col("parts"))).drop("parts")
+        # Spark's estimates ignore how many probes a query makes, and it would broadcast them all.
+        self._entries = parted.hint("merge")
 
     def _keys(self, code: str) -> Column:
         return F.posexplode(F.array(*(segment.of(F.col(code)) for segment in self.segments))).alias("segment", "key")
