@@ -43,12 +43,16 @@ class Files:
             stream.close()
 
     def create_text(self, location: str, text: str) -> None:
+        """Create a small UTF-8 file; see ``create``."""
+        self.create(location, text.encode())
+
+    def create(self, location: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
         system, path = self._locate(location)
         pending = path.suffix(f".{uuid4().hex}.pending")
         stream = system.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(path) or not system.rename(pending, path):
