@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import io
+import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motormart.storage.filesystem import Files
+from motormart.storage.scratch import scratch_folder
+
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 4096
 
@@ -21,6 +28,28 @@ def slices[Batch: (pa.Array, pa.RecordBatch)](batches: Iterable[Batch]) -> Itera
             yield batch
 
 
+@lru_cache(1)
+def _ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package. One that is itself loaded from an archive came with the job already."""
+    package = Path(__file__).parents[1]
+    if package.is_dir():
+        content, location = io.BytesIO(), f"{scratch_folder(spark, 'package')}.zip"
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        files = Files(spark)
+        files.create(location, content.getvalue())
+        spark.sparkContext.addPyFile(files.absolute(location))
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Like ``mapInArrow``, but the function gets slices of bounded size."""
+    _ship_package(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: function(slices(batches)), schema)
+
+
 def mapped(column: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column computed slice by slice by a pure function.
 
@@ -30,4 +59,5 @@ def mapped(column: Column, function: Callable[[pa.Array], pa.Array], result_type
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(function, slices(batches))
 
+    _ship_package(SparkSession.active())
     return F.arrow_udf(apply, result_type).asNondeterministic()(column)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from motormart.llm.batches import mapped, slices
+from motormart.llm.batches import map_batches, mapped
 from motormart.llm.expressions import with_fields
 from motormart.llm.sampling import labelled_sample
 from motormart.llm.words import NOT_LETTERS, WordBags, character_ngrams
@@ -83,7 +83,7 @@ class LanguageFilters:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in batches:
         for label in batch["label"].unique():
             bags = WordBags.of(batch["text"].filter(pc.equal(batch["label"], label)), NOT_LETTERS)
             uses = np.bincount(bags.word)
@@ -99,7 +99,7 @@ def train(docs: DataFrame, training: Training = Training()) -> LanguageFilters:
         raise ValueError(f"slot_bits must be between 1 and {64 // PROBES}")
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     sample, sizes = labelled_sample(docs, labels, training.max_rows, training.max_bytes, MAX_LANGUAGES)
-    partial_counts = sample.mapInArrow(_count_ngrams, "label string, ngram long, n double")
+    partial_counts = map_batches(sample, _count_ngrams, "label string, ngram long, n double")
     counts = materialize(partial_counts.groupBy("label", "ngram").agg(F.sum("n").alias("n")))
     members = (
         counts.join(F.broadcast(counts.groupBy("label").agg(F.sum("n").alias("total"))), "label")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motormart.llm import subword_model
-from motormart.llm.batches import mapped, slices
+from motormart.llm.batches import map_batches, mapped
 from motormart.llm.expressions import with_fields
 from motormart.llm.sampling import uniform
 from motormart.llm.subword_model import SubwordModel, Training
@@ -112,7 +112,7 @@ def _try_steps(
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
-        for batch in slices(batches):
+        for batch in batches:
             posteriors = _matrix(batch["posterior"])
             tokens = posteriors * batch["n_tokens"].to_numpy()[:, None]
             for own, unclipped in zip(sums, _rates(posteriors, steps, max_rate) + trials @ posteriors.T):
@@ -121,7 +121,7 @@ def _try_steps(
         yield pa.record_batch({"cell": np.arange(sums.size), "tokens": sums.ravel()})
 
     sums = np.zeros(shape)
-    partial_sums = members.select("n_tokens", "posterior").mapInArrow(add_up, "cell long, tokens double")
+    partial_sums = map_batches(members.select("n_tokens", "posterior"), add_up, "cell long, tokens double")
     for cell, tokens in partial_sums.groupBy("cell").sum("tokens").coalesce(len(trials)).collect():
         sums.flat[cell] = tokens
     return sums[:, 0], sums[:, 1:]

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motormart.llm.batches import mapped, slices
+from motormart.llm.batches import map_batches, mapped
 from motormart.llm.words import flat_words, scramble, word_hashes
 
 PARITY_WORDS = 8
@@ -51,7 +51,7 @@ def commonness(docs: DataFrame, size: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_COUNTERS, np.int64)
-        for batch in slices(batches):
+        for batch in batches:
             np.add.at(counts, np.concatenate(list(shingle_sets(batch["text"], size))) & (_COUNTERS - 1), 1)
         chunks = counts.clip(max=_RANKS).astype(np.uint16).reshape(_CHUNKS, -1)
         used = np.flatnonzero(chunks.any(axis=1))
@@ -65,7 +65,7 @@ def commonness(docs: DataFrame, size: int) -> np.ndarray:
         yield pa.record_batch({"chunk": [key[0].as_py()], "counts": [counts.astype(np.float32).tobytes()]})
 
     schema = "chunk long, counts binary"
-    sums = docs.select("text").mapInArrow(count, schema).groupBy("chunk").applyInArrow(add_up, schema).toArrow()
+    sums = map_batches(docs.select("text"), count, schema).groupBy("chunk").applyInArrow(add_up, schema).toArrow()
     table = np.zeros((_CHUNKS, _COUNTERS // _CHUNKS), np.float32)
     for chunk, counts in zip(sums["chunk"].to_pylist(), sums["counts"]):
         table[chunk] = np.frombuffer(counts.as_buffer(), np.float32)
@@ -107,7 +107,7 @@ def postings(sets: DataFrame) -> DataFrame:
     """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in batches:
             shingles, lengths = batch["prefix"].flatten().to_numpy(), batch["prefix"].value_lengths().to_numpy()
             word, place = np.divmod(_partition(shingles), 64)
             flipped = np.zeros((len(shingles), PARITY_WORDS), np.int64)
@@ -130,7 +130,7 @@ def postings(sets: DataFrame) -> DataFrame:
                 }
             )
 
-    return sets.mapInArrow(post, "list long, doc_id long, n_shingles long, position int, suffix array<long>")
+    return map_batches(sets, post, "list long, doc_id long, n_shingles long, position int, suffix array<long>")
 
 
 def overlap(first_text: Column, second_text: Column, size: int) -> Column:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from motormart.llm.batches import map_batches
 from motormart.llm.sampling import labelled_sample
 from motormart.llm.words import NOT_LETTERS_OR_DIGITS, Ngrams, WordBags, character_ngrams
 
@@ -201,5 +202,5 @@ def train(docs: DataFrame, labels: DataFrame, training: Training) -> SubwordMode
         numbers = np.array([classes.index(label) for label in table["label"].to_pylist()])
         yield pa.record_batch({"model": [pickle.dumps(fit(table["text"].chunk(0), numbers, classes, training))]})
 
-    (fitted,) = sample.repartition(1).mapInArrow(fit_sample, "model binary").collect()
+    (fitted,) = map_batches(sample.repartition(1), fit_sample, "model binary").collect()
     return pickle.loads(fitted.model)
