@@ -40,8 +40,8 @@ def spans_of(docs):
 
 def test_pattern_spans_and_their_redaction_equal_plain_python(spark):
     rng = random.Random(10)
-    pieces = ["token", "PassWord", "api_key", "\u017fecret", "to\u212aen", "=", ": ", '"', " ", "AKIA", "AB12CD", "\ufeff"]
-    pieces += ["token=", "abcdef0123456789", "\U0001f9ff", "\n", "é."]
+    pieces = ["token", "PassWord", "api_key", "\u017fecret", "to\u212aen", "=", ": ", '"', " "]
+    pieces += ["AKIA", "AB12CD", "\ufeff", "token=", "abcdef0123456789", "\U0001f9ff", "\n", "é."]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 60))) for _ in range(1500)]
     docs = documents(spark, texts)
     found = spans_of(docs)
