@@ -12,7 +12,7 @@ from motormart.session import settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _WHILE_WRITING = {
-    # Once the copy is written nothing needs its shuffles, which would otherwise fill the disks until they are collected.
+    # Once the copy is written nothing needs its shuffles, which would fill the disks until they are collected.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
