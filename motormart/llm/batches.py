@@ -9,7 +9,7 @@ from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from motormart.storage.filesystem import Files
@@ -50,6 +50,12 @@ def map_batches(
     return rows.mapInArrow(lambda batches: function(slices(batches)), schema)
 
 
+def map_groups(groups: GroupedData | PandasCogroupedOps, function: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """Like ``applyInArrow``. The function gets whole groups, so the caller has to keep them small."""
+    _ship_package(SparkSession.active())
+    return groups.applyInArrow(function, schema)
+
+
 def mapped(column: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column computed slice by slice by a pure function.
 

@@ -1,4 +1,4 @@
-"""Sets of word shingles, the order that puts rare ones first, and what the filters need to know of a set.
+"""Sets of word shingles, and what the filters need to know of a set.
 
 A shingle stands as its 64-bit hash. Two sets of a million shingles meet a collision once in ten million pairs.
 """
@@ -13,16 +13,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motormart.llm.batches import map_batches, mapped
+from motormart.llm import rarity
+from motormart.llm.batches import map_batches, map_groups, mapped, slices
+from motormart.llm.expressions import or_empty
+from motormart.llm.skew import each_part
 from motormart.llm.words import flat_words, scramble, word_hashes
 
 PARITY_WORDS = 8
-_COUNTERS = 1 << 22
-_CHUNKS = 256
-_RANKS = np.iinfo(np.uint16).max
+GROUP_BYTES = 4 << 20
+# What a row costs beside its text, so that a group of short texts stays small too.
+_ROW_BYTES = 64
+# Groups reach their tasks by hash; with several to a task, none gets much more than its share.
+_GROUPS_PER_TASK = 4
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -42,62 +47,66 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         start += n_words
 
 
-def commonness(docs: DataFrame, size: int) -> np.ndarray:
-    """A table of fixed size, indexed by a shingle's last bits, that counts the documents with such a shingle.
-
-    Shingles share counters, which blurs the order among rare ones. That can cost candidates but never a link, since
-    any order is right as long as all sets use the same, and it saves shuffling every shingle of the corpus twice.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_COUNTERS, np.int64)
-        for batch in batches:
-            np.add.at(counts, np.concatenate(list(shingle_sets(batch["text"], size))) & (_COUNTERS - 1), 1)
-        chunks = counts.clip(max=_RANKS).astype(np.uint16).reshape(_CHUNKS, -1)
-        used = np.flatnonzero(chunks.any(axis=1))
-        yield pa.record_batch({"chunk": used, "counts": pa.array([chunks[at].tobytes() for at in used], pa.binary())})
-
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_COUNTERS // _CHUNKS, np.int64)
-        for batch in batches:
-            for part in batch["counts"]:
-                counts += np.frombuffer(part.as_buffer(), np.uint16)
-        yield pa.record_batch({"chunk": [key[0].as_py()], "counts": [counts.astype(np.float32).tobytes()]})
-
-    schema = "chunk long, counts binary"
-    sums = map_batches(docs.select("text"), count, schema).groupBy("chunk").applyInArrow(add_up, schema).toArrow()
-    table = np.zeros((_CHUNKS, _COUNTERS // _CHUNKS), np.float32)
-    for chunk, counts in zip(sums["chunk"].to_pylist(), sums["counts"]):
-        table[chunk] = np.frombuffer(counts.as_buffer(), np.float32)
-    table -= table.min()
-    return table.clip(max=_RANKS, out=table).astype(np.uint16).ravel()
-
-
 def _partition(shingles: np.ndarray) -> np.ndarray:
     """The bit that each shingle flips in a parity bitmap."""
     return (shingles >> 32) & (64 * PARITY_WORDS - 1)
 
 
-def signatures(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
+def _in_groups(docs: DataFrame, group_bytes: int) -> tuple[DataFrame, int]:
+    """Each distinct row with its ``n_rows`` and its ``group``, and the number of groups.
+
+    The id spreads copies of a text over the groups, and the text spreads rows that share an id.
+    """
+    (n_bytes,) = docs.agg(F.sum(F.octet_length(or_empty("text")) + _ROW_BYTES)).first()
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_groups = max(math.ceil((n_bytes or 0) / group_bytes), _GROUPS_PER_TASK * n_tasks)
+    # A window needs only the sort that the groups need anyway, where an aggregate would hold the texts twice more.
+    same_row = Window.partitionBy("group", "doc_id", "text").orderBy("doc_id")
+    rows = (
+        docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_groups)).cast("int").alias("group"))
+        .repartition("group")
+        .withColumns({"n_rows": F.count("*").over(same_row), "repeat": F.row_number().over(same_row)})
+    )
+    return rows.where("repeat = 1").drop("repeat"), n_groups
+
+
+def signatures(docs: DataFrame, size: int, threshold: Fraction, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """For each row its ``doc_id``, ``n_shingles``, a ``digest`` of the set, and the set in rare-first order as its
-    ``prefix`` and the ``parity`` bitmap of the rest. Sets that reach the threshold share a prefix shingle."""
-    ranks = docs.sparkSession.sparkContext.broadcast(commonness(docs, size))
+    ``prefix`` and the ``parity`` bitmap of the rest. Sets that reach the threshold share a prefix shingle.
+
+    A task holds about ``group_bytes`` of text at a time.
+    """
+    rows, n_groups = _in_groups(docs, group_bytes)
+
+    def sets_of(group: pa.Table) -> list[np.ndarray]:
+        return [own for texts in slices(group["text"].chunks) for own in shingle_sets(texts, size)]
 
-    def sign(texts: pa.Array) -> pa.Array:
-        sizes, digests, prefixes, parities = [], [], [], []
-        for shingles in shingle_sets(texts, size):
-            ordered = shingles[np.argsort(ranks.value[shingles & (_COUNTERS - 1)], kind="stable")]
+    def ask(group: pa.Table) -> pa.Table:
+        return rarity.ask(group["group"][0].as_py(), sets_of(group), (n_groups - 1).bit_length())
+
+    def sign(group: pa.Table, answers: pa.Table) -> pa.Table:
+        sets, prefixes, parities = sets_of(group), [], []
+        for ordered in rarity.rare_first(sets, answers):
             cut = len(ordered) - math.ceil(threshold * len(ordered)) + 1
             odd = np.bincount(_partition(ordered[cut:]), minlength=64 * PARITY_WORDS) & 1
-            sizes.append(len(shingles))
-            digests.append(xxhash.xxh3_128_digest(shingles))
             prefixes.append(ordered[:cut])
             parities.append(np.packbits(odd, bitorder="little").tobytes())
-        return pa.StructArray.from_arrays([sizes, digests, prefixes, parities], names)
-
-    names = ["n_shingles", "digest", "prefix", "parity"]
-    signed = mapped(F.col("text"), sign, "n_shingles long, digest binary, prefix array<long>, parity binary")
-    return docs.select("doc_id", signed.alias("signed")).select("doc_id", "signed.*")
+        return pa.table(
+            {
+                "doc_id": group["doc_id"],
+                "n_rows": group["n_rows"],
+                "n_shingles": [len(own) for own in sets],
+                "digest": [xxhash.xxh3_128_digest(own) for own in sets],
+                "prefix": pa.array(prefixes, pa.list_(pa.int64())),
+                "parity": parities,
+            }
+        )
+
+    questions = map_groups(rows.groupBy("group"), ask, rarity.QUESTIONS)
+    answers = map_groups(questions.groupBy("range"), rarity.answer, rarity.ANSWERS)
+    schema = "doc_id long, n_rows long, n_shingles long, digest binary, prefix array<long>, parity binary"
+    signed = map_groups(rows.groupBy("group").cogroup(answers.groupBy("group")), sign, schema)
+    return signed.withColumn("n_rows", each_part(F.col("n_rows"))).drop("n_rows")
 
 
 def postings(sets: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@ from __future__ import annotations
 import itertools
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 
 import duckdb
+import pyarrow as pa
 import pytest
 
-from motormart.llm import jaccard_join, queries
+from motormart.llm import jaccard_join, queries, shingles
 from motormart.llm.components import connected_components
 from motormart.llm.jaccard_join import Similarity
 from tests.llm.building import ODD_TEXTS, by_id, documents, prose, table, with_clashing, words
@@ -73,6 +75,25 @@ def test_pairs_equal_brute_force_and_the_threshold_itself_links(spark):
     assert (0, 1) in expected and (1, 2) not in expected
 
 
+@pytest.mark.parametrize("group_bytes", [shingles.GROUP_BYTES, 1000])
+def test_prefixes_hold_the_shingles_that_are_rarest_in_the_whole_corpus(spark, group_bytes):
+    rng = random.Random(21)
+    texts = [prose(rng, rng.randint(1, 80)) for _ in range(400)]
+    sets = [own.tolist() for own in shingles.shingle_sets(pa.array(texts), 1)]
+    frequency = Counter(itertools.chain(*sets))
+    signed = shingles.signatures(documents(spark, texts), 1, Fraction(1, 5), group_bytes)
+    for own, prefix in zip(sets, by_id(signed, "prefix"), strict=True):
+        rarest = sorted(frequency[shingle] for shingle in own)[: len(prefix)]
+        assert prefix and [frequency[shingle] for shingle in prefix] == pytest.approx(rarest, rel=1 / 8)
+
+
+def test_repeated_rows_and_texts_without_words_all_get_a_signature(spark):
+    rows = [(1, "a b c d")] * 3000 + [(2, None), (2, None), (3, ""), (None, "a b c")]
+    signed = shingles.signatures(table(spark, rows, "doc_id long, text string"), 3, Fraction(9, 10))
+    sizes = Counter(map(tuple, signed.select("doc_id", "n_shingles").collect()))
+    assert sizes == {(1, 2): 3000, (2, 0): 2, (3, 0): 1, (None, 1): 1}
+
+
 def test_a_large_group_of_near_copies_costs_no_square_and_no_pair_twice(spark, monkeypatch):
     verified, verify = [], jaccard_join._Join.verified
 
