@@ -23,11 +23,11 @@ from motormart.llm.skew import each_part
 from motormart.llm.words import flat_words, scramble, word_hashes
 
 PARITY_WORDS = 8
-GROUP_BYTES = 4 << 20
+MAX_GROUP_BYTES = 16 << 20
 # What a row costs beside its text, so that a group of short texts stays small too.
 _ROW_BYTES = 64
-# Groups reach their tasks by hash; with several to a task, none gets much more than its share.
-_GROUPS_PER_TASK = 4
+# Every group asks every range, so both start as the square root of the number of questions of this much text.
+_QUESTION_BYTES = 2048
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -52,14 +52,13 @@ def _partition(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> 32) & (64 * PARITY_WORDS - 1)
 
 
-def _in_groups(docs: DataFrame, group_bytes: int) -> tuple[DataFrame, int]:
+def _in_groups(docs: DataFrame, max_group_bytes: int) -> tuple[DataFrame, int]:
     """Each distinct row with its ``n_rows`` and its ``group``, and the number of groups.
 
     The id spreads copies of a text over the groups, and the text spreads rows that share an id.
     """
-    (n_bytes,) = docs.agg(F.sum(F.octet_length(or_empty("text")) + _ROW_BYTES)).first()
-    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_groups = max(math.ceil((n_bytes or 0) / group_bytes), _GROUPS_PER_TASK * n_tasks)
+    n_bytes = docs.agg(F.sum(F.octet_length(or_empty("text")) + _ROW_BYTES)).first()[0] or 1
+    n_groups = math.ceil(max(math.sqrt(n_bytes / _QUESTION_BYTES), n_bytes / max_group_bytes))
     # A window needs only the sort that the groups need anyway, where an aggregate would hold the texts twice more.
     same_row = Window.partitionBy("group", "doc_id", "text").orderBy("doc_id")
     rows = (
@@ -70,13 +69,13 @@ def _in_groups(docs: DataFrame, group_bytes: int) -> tuple[DataFrame, int]:
     return rows.where("repeat = 1").drop("repeat"), n_groups
 
 
-def signatures(docs: DataFrame, size: int, threshold: Fraction, group_bytes: int = GROUP_BYTES) -> DataFrame:
+def signatures(docs: DataFrame, size: int, threshold: Fraction, max_group_bytes: int = MAX_GROUP_BYTES) -> DataFrame:
     """For each row its ``doc_id``, ``n_shingles``, a ``digest`` of the set, and the set in rare-first order as its
     ``prefix`` and the ``parity`` bitmap of the rest. Sets that reach the threshold share a prefix shingle.
 
-    A task holds about ``group_bytes`` of text at a time.
+    However large the corpus, a task holds no more than about ``max_group_bytes`` of text at a time.
     """
-    rows, n_groups = _in_groups(docs, group_bytes)
+    rows, n_groups = _in_groups(docs, max_group_bytes)
 
     def sets_of(group: pa.Table) -> list[np.ndarray]:
         return [own for texts in slices(group["text"].chunks) for own in shingle_sets(texts, size)]

@@ -75,7 +75,7 @@ def test_pairs_equal_brute_force_and_the_threshold_itself_links(spark):
     assert (0, 1) in expected and (1, 2) not in expected
 
 
-@pytest.mark.parametrize("group_bytes", [shingles.GROUP_BYTES, 1000])
+@pytest.mark.parametrize("group_bytes", [shingles.MAX_GROUP_BYTES, 1000])
 def test_prefixes_hold_the_shingles_that_are_rarest_in_the_whole_corpus(spark, group_bytes):
     rng = random.Random(21)
     texts = [prose(rng, rng.randint(1, 80)) for _ in range(400)]
