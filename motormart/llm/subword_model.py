@@ -32,6 +32,7 @@ class Training:
     share in some class exceeds chance by ``confidence`` standard errors, and is among the ``max_subwords`` for which
     that lead is greatest; all others count as the zero vector. Characters that match ``ignored`` are skipped.
     ``with_shape`` also shows the softmax what an average hides: how short and how repetitive a text is.
+    ``label_noise`` is the part of the rarest class's labels that may have no ground in their texts.
     """
 
     max_rows: int = 12_000
@@ -39,6 +40,7 @@ class Training:
     ngram_sizes: tuple[int, ...] = (3, 4, 5, 6, 7)
     ignored: str | None = NOT_LETTERS_OR_DIGITS
     with_shape: bool = False
+    label_noise: float = 0.0
     confidence: float = 3.0
     max_subwords: int = 4_000
     dimensions: int = 16
@@ -160,6 +162,16 @@ class _Adam:
         return self._mean / unbiased / (np.sqrt(self._square / unbiased) + 1e-12)
 
 
+def _errors(posteriors: np.ndarray, wanted: np.ndarray, by_mistake: float) -> np.ndarray:
+    """The gradient of the cross-entropy in the logits, if any text gets any label ``by_mistake`` that often.
+
+    A text counts by the chance that its label is no mistake, so one that nothing explains cannot bend the model.
+    """
+    explained = (posteriors * wanted).sum(axis=1, keepdims=True)
+    trust = explained / (explained + by_mistake) if by_mistake else 1
+    return (posteriors - wanted) * trust / max(len(wanted), 1)
+
+
 def fit(texts: pa.Array, labels: np.ndarray, classes: list, training: Training) -> SubwordModel:
     """Minimise the cross-entropy of ``labels``, which are positions in ``classes``, by full-batch steps."""
     bags = WordBags.of(texts, training.ignored)
@@ -174,9 +186,10 @@ def fit(texts: pa.Array, labels: np.ndarray, classes: list, training: Training)
     weights = np.random.default_rng(training.seed).normal(size=(training.dimensions, len(classes)))
     inputs, wanted = _bias_inputs(bags, training), np.eye(len(classes))[labels]
     bias = np.zeros((inputs.shape[1], len(classes)))
+    by_mistake = training.label_noise * min(wanted.sum(axis=0), default=0) / max(len(labels), 1)
     for_embeddings, for_weights, for_bias = _Adam(), _Adam(), _Adam()
     for step in range(training.steps):
-        errors = (_softmax(averaging.forward(embeddings @ weights) + inputs @ bias) - wanted) / max(len(labels), 1)
+        errors = _errors(_softmax(averaging.forward(embeddings @ weights) + inputs @ bias), wanted, by_mistake)
         per_bucket = averaging.backward(errors)
         rate = training.learning_rate * (1 - step / training.steps)
         embeddings, weights, bias = (

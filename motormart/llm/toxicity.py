@@ -12,9 +12,11 @@ from motormart.llm.batches import mapped
 from motormart.llm.subword_model import SubwordModel, Training
 
 THRESHOLD = 0.5
+# Raters disagree, and a label can outlive the words that earned it.
+TRAINING = Training(label_noise=0.1)
 
 
-def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> SubwordModel:
+def train(docs: DataFrame, labels: DataFrame, training: Training = TRAINING) -> SubwordModel:
     """Learn ``labels.toxic`` (0 or 1, by ``doc_id``) from the text alone, on the sample that ``training`` bounds.
 
     Null labels and labels of unknown documents are ignored; a document labelled both ways counts as toxic.

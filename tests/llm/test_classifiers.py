@@ -3,13 +3,14 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from motormart.llm import language, queries, toxicity, words
+from motormart.llm import language, queries, subword_model, toxicity, words
 from motormart.llm.sampling import labelled_sample
 from tests.llm.building import ODD_TEXTS, by_id, documents, plan_of, prose, table, with_clashing
 
@@ -64,6 +65,22 @@ def test_unseen_misspellings_are_toxic_and_clean_texts_are_not(spark, toxicity_m
     assert by_id(toxicity.score(documents(spark, texts), toxicity_model), "predicted") == [1] * 5 + [0] * 4
 
 
+@pytest.mark.parametrize("one_in", [2, 10, 100])
+def test_groundless_labels_neither_hide_a_rare_class_nor_taint_clean_texts(one_in):
+    rng = random.Random(10)
+    toxic = np.arange(3000) % one_in == 0
+    texts = pa.array([f"{prose(rng, 60)} {' '.join(rng.choices(INSULTS, k=3 * int(own)))}" for own in toxic])
+    mislabelled = np.arange(3000) % (10 * one_in) == 1
+
+    def unseen_scores(training):
+        model = subword_model.fit(texts[:2000], (toxic | mislabelled)[:2000].astype(int), [False, True], training)
+        return model.posteriors(model.bags(texts[2000:]))[:, 1]
+
+    scores, trusting = unseen_scores(toxicity.TRAINING), unseen_scores(replace(toxicity.TRAINING, label_noise=0))
+    assert np.array_equal(scores >= toxicity.THRESHOLD, toxic[2000:])
+    assert scores[~toxic[2000:]].mean() < trusting[~toxic[2000:]].mean()
+
+
 def test_toxicity_of_odd_and_long_rows(spark, toxicity_model):
     toxic_at_the_end = prose(random.Random(7), 400_000) + " quexling" * 40_000
     docs = with_clashing(documents(spark, [*ODD_TEXTS, toxic_at_the_end]), "score", "predicted")
@@ -87,7 +104,7 @@ def test_toxicity_on_held_out_documents(spark, tables_root):
     rows = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     outcomes = Counter((row.toxic, row.predicted) for row in rows if row.held_out)
-    assert outcomes[1, 1] > 6 * outcomes[1, 0] and outcomes[0, 0] > 150 * outcomes[0, 1]
+    assert outcomes[1, 1] > 10 * outcomes[1, 0] and outcomes[0, 0] > 150 * outcomes[0, 1]
 
 
 @pytest.mark.parametrize("slot_bits", [20, 12])
