@@ -22,15 +22,19 @@ _CLOSED_BY |= {"tr": {"tr"}, "a": {"a"}, "p": _BLOCK}
 
 # Element names, and words in a class, id or role, that mark the article or the page furniture around it.
 _ARTICLE_TAGS = {"article", "main"}
+_CONTAINERS = set("div section table td".split())
 _ARTICLE_WORDS = set("article content entry main post story".split())
 _FURNITURE_TAGS = set("aside dialog footer header menu nav search".split())
 _FURNITURE_WORDS = set(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
+    contentinfo cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo related replies reply respond share sidebar signup social sponsor sponsored subscribe
+    toolbar topbar widget""".split()
 )
 # Class names that only describe an element, as in "has-sidebar" or "category-social".
 _MODIFIERS = ("category-", "has-", "is-", "no-", "tag-", "with-")
+# The bits of a block's ``marking``: it lies in a wrapper such as <main>, or in an <article> element.
+IN_WRAPPER, IN_ARTICLE = 1, 2
 
 _MARKUP = re.compile(
     r"""<!(?=--).*?(?:--!?>|\Z)
@@ -49,7 +53,7 @@ class Block(NamedTuple):
     text: str
     n_words: int
     link_density: float
-    in_article: bool
+    marking: int
     in_furniture: bool
     is_headline: bool
 
@@ -58,7 +62,7 @@ class _Context(NamedTuple):
     """What the open elements say of the text inside them. An article may lie in a ``frame``, never in furniture."""
 
     tag: str = ""
-    article: bool = False
+    marking: int = 0
     furniture: bool = False
     frame: bool = False
     headline: bool = False
@@ -71,10 +75,11 @@ def _inside(outer: _Context, tag: str, labels: str, hidden: bool) -> _Context:
     names = () if tag in ("html", "body") else [name for name in labels.split() if not name.startswith(_MODIFIERS)]
     words = {word.lower() for name in names for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
     furniture = tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
-    article = not furniture and (tag in _ARTICLE_TAGS or bool(words & _ARTICLE_WORDS))
+    article = not furniture and (tag in _ARTICLE_TAGS or (tag in _CONTAINERS and bool(words & _ARTICLE_WORDS)))
+    marking = IN_ARTICLE if article and tag == "article" else IN_WRAPPER if article or tag == "main" else 0
     return _Context(
         tag,
-        article=outer.article or article or tag == "main",
+        marking=outer.marking | marking,
         furniture=tag != "main" and (outer.furniture or furniture),
         frame=tag == "form" or (outer.frame and not article),
         headline=outer.headline or tag == "h1",
@@ -100,7 +105,7 @@ class _Page:
             linked = sum(size for size, (_, context) in zip(sizes, pieces) if context.link) / sum(sizes)
             main = pieces[sizes.index(max(sizes))][1]
             in_furniture = main.furniture or main.frame
-            self.blocks.append(Block(" ".join(words), len(words), linked, main.article, in_furniture, main.headline))
+            self.blocks.append(Block(" ".join(words), len(words), linked, main.marking, in_furniture, main.headline))
 
     def start(self, tag: str, attributes: str) -> None:
         while tag in _CLOSED_BY.get(self._open[-1].tag, ()):

@@ -1,7 +1,7 @@
 """The small table of pages with their main text on which the block classifier is trained unless given another.
 
 The pages are made up: common layouts filled with placeholder words, since the classifier sees only the shape of a
-block. A third use semantic elements, a third class names, and a third bare ``div`` elements that reveal nothing.
+block. A quarter each use semantic elements, class names, bare ``div`` elements that reveal nothing, or a mix of these.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ _STYLES = ("elements", "classes", "bare")
 
 class _PageWriter:
     def __init__(self, number: int):
-        self._random, self._style = random.Random(number), _STYLES[number % len(_STYLES)]
+        self._random = random.Random(number)
+        styles = _STYLES[number % 4 : number % 4 + 1] or _STYLES
+        self._style = {name: self._random.choice(styles) for name in _PARTS}
         self.main_text: list[str] = []
 
     def _words(self, least: int, most: int) -> str:
@@ -42,11 +44,15 @@ class _PageWriter:
     def _maybe(self, chance: float) -> bool:
         return self._random.random() < chance
 
-    def _part(self, name: str, content: str) -> str:
-        element, class_name = _PARTS[name]
-        if self._style == "elements":
+    def _filler(self, name: str, least: int) -> str:
+        """The text of some furniture. It is long only where some markup tells it from the article."""
+        return self._words(least, 12 if self._style[name] == self._style["article"] == "bare" else 150)
+
+    def _part(self, name: str, content: str, style: str | None = None) -> str:
+        (element, class_name), style = _PARTS[name], style or self._style[name]
+        if style == "elements":
             return f"<{element}>{content}</{element}>"
-        return f'<div class="{class_name}">{content}</div>' if self._style == "classes" else f"<div>{content}</div>"
+        return f'<div class="{class_name}">{content}</div>' if style == "classes" else f"<div>{content}</div>"
 
     def _some_of(self, parts: dict[str, str]) -> str:
         return "".join(self._part(name, content) for name, content in parts.items() if self._maybe(0.6))
@@ -56,13 +62,17 @@ class _PageWriter:
         return f"<ul>{''.join(items)}</ul>"
 
     def _article(self) -> str:
-        marked = self._style != "bare"
-        pieces = [f"<h1>{self._main(1 if marked else 4, 14)}</h1>"]
+        marked = self._style["article"] != "bare"
+        above, pieces = "", [f"<h1>{self._main(1 if marked else 4, 14)}</h1>"]
         if marked and self._maybe(0.4):
-            pieces = [self._part("masthead", f"{pieces[0]}<p>{self._words(2, 10)}</p>")]
+            pieces = [self._part("masthead", f"{pieces[0]}<p>{self._words(2, 10)}</p>", self._style["article"])]
+        elif marked and self._maybe(0.2):
+            above, pieces = pieces[0], [f"<p>{self._main(20, 200)}</p>" for _ in range(4)]
         for _ in range(self._random.randint(1, 9)):
             if self._maybe(0.15):
                 pieces.append(f"<h2>{self._main(1, 8)}</h2>")
+            if self._maybe(0.15):
+                pieces.append(f"<p>{self._main(1, 18)}</p>")
             text = self._main(1 if marked else 18, 200)
             linked = int(len(text) * self._random.choice([0, 0, 0, 0, 0.1, 0.3]))
             pieces.append(f'<p><a href="/">{text[:linked]}</a>{text[linked:]}</p>')
@@ -70,29 +80,31 @@ class _PageWriter:
                 pieces.append(f'<p><a href="/">{self._main(1, 20)}</a></p><p>{self._main(1, 80)}</p>')
             elif marked and self._maybe(0.15):
                 pieces.append(self._part("advert", self._words(1, 60)))
-        return self._part("article", "".join(pieces) + self._links(5) * self._maybe(0.25))
+        return above + self._part("article", "".join(pieces) + self._links(5) * self._maybe(0.25))
+
+    def _comment(self) -> str:
+        author = f'<div><a href="/">{self._words(1, 2)}</a></div>' * self._maybe(0.7)
+        return author + "".join(f"<p>{self._filler('comments', 2)}</p>" for _ in range(self._random.choice([1, 1, 3])))
 
     def html(self) -> str:
-        longest = 12 if self._style == "bare" else 150
-        comment = f'<div><a href="/">{self._words(1, 2)}</a></div><p>{self._words(2, longest)}</p>'
         before = {
-            "notice": f'{self._words(5, longest)} <a href="/">{self._words(1, 3)}</a>',
+            "notice": f'{self._filler("notice", 5)} <a href="/">{self._words(1, 3)}</a>',
             "masthead": f'<h1><a href="/">{self._words(1, 4)}</a></h1>' if self._maybe(0.5) else self._words(1, 6),
             "menu": self._links(3),
-            "advert": self._words(1, longest),
+            "advert": self._filler("advert", 1),
         }
         after = {
             "related": self._links(10),
-            "comments": comment * self._random.randint(1, 3),
+            "comments": "".join(self._comment() for _ in range(self._random.randint(1, 3))),
             "sidebar": f"<h{self._random.choice('13')}>{self._words(1, 3)}</h1></h3>{self._links(6)}",
             "form": f"{self._words(2, 10)}<input><button>word</button>",
-            "footer": f"{self._links(2) * self._maybe(0.5)}{self._words(2, longest)}",
+            "footer": f"{self._links(2) * self._maybe(0.5)}{self._filler('footer', 2)}",
         }
         top, bottom = self._some_of(before), self._some_of(after)
         return f"<html><body>{top}{self._article()}{bottom}</body></html>"
 
 
-def labelled_pages(spark: SparkSession, count: int = 450, first_seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, count: int = 600, first_seed: int = 0) -> DataFrame:
     """``count`` pages with their ``html`` and main ``text``; the same seeds give the same pages."""
     writers = [_PageWriter(number) for number in range(first_seed, first_seed + count)]
     pages = [{"html": writer.html(), "text": "\n".join(writer.main_text)} for writer in writers]

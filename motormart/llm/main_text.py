@@ -18,11 +18,11 @@ from pyspark.sql.types import DataType
 from motormart.llm import decision_tree
 from motormart.llm.batches import mapped
 from motormart.llm.decision_tree import Tree
-from motormart.llm.expressions import let, or_empty
-from motormart.llm.html_blocks import text_blocks
+from motormart.llm.expressions import let, or_empty, total
+from motormart.llm.html_blocks import IN_ARTICLE, IN_WRAPPER, text_blocks
 
 _BLOCKS = """array<struct<text: string, n_words: int, link_density: double,
-    in_article: boolean, in_furniture: boolean, is_headline: boolean>>"""
+    marking: int, in_furniture: boolean, is_headline: boolean>>"""
 
 
 def blocks_of(html: Column | str) -> Column:
@@ -31,13 +31,38 @@ def blocks_of(html: Column | str) -> Column:
     return mapped(or_empty(html), lambda pages: pa.array(map(text_blocks, pages.to_pylist()), arrow_type), _BLOCKS)
 
 
+def _article_marking(blocks: Column) -> Column:
+    """The firmest marking that holds a headline with some text, or half of the page's prose; 0 if none does.
+
+    A teaser or a byline may be marked like an article, but holds neither.
+    """
+
+    def prose(some: Column) -> Column:
+        return total(F.transform(some, lambda block: block["n_words"] * (1 - block["link_density"])))
+
+    def among(eligible: Column) -> Column:
+        def is_article(marked: Column) -> Column:
+            headed = F.array_contains(marked["is_headline"], True) & F.array_contains(marked["is_headline"], False)
+            return headed | (2 * prose(marked) > prose(eligible))
+
+        def if_article(marking: int) -> Column:
+            marked = F.filter(eligible, lambda block: block["marking"].bitwiseAND(marking) > 0)
+            return F.when(let(marked, is_article), marking)
+
+        return F.coalesce(if_article(IN_ARTICLE), if_article(IN_WRAPPER), F.lit(0))
+
+    return let(F.filter(blocks, lambda block: block["is_headline"] | ~block["in_furniture"]), among)
+
+
 def _with_features(blocks: Column, result: Callable[[Column, dict[str, Column]], Column]) -> Column:
     """An array of what ``result`` makes of each block's text and features. A missing neighbour counts as empty."""
 
-    def on_page(has_article: Column) -> Column:
+    def on_page(article_marking: Column) -> Column:
         def of_block(block: Column, at: Column) -> Column:
-            features = {name: block[name] for name in ("in_furniture", "in_article", "is_headline")}
-            features["page_has_article"] = has_article
+            in_article = block["marking"].bitwiseAND(article_marking) > 0
+            set_apart = block["in_furniture"] | ((article_marking > 0) & ~in_article)
+            features = {"set_apart": set_apart, "in_article": in_article}
+            features |= {name: block[name] for name in ("in_furniture", "is_headline")}
             for prefix, shift in (("", 0), ("previous_", -1), ("next_", 1)):
                 for name in ("link_density", "n_words"):
                     features[prefix + name] = F.coalesce(F.get(blocks, at + shift)[name], F.lit(0))
@@ -45,7 +70,7 @@ def _with_features(blocks: Column, result: Callable[[Column, dict[str, Column]],
 
         return F.transform(blocks, of_block)
 
-    return let(F.exists(blocks, lambda block: block["in_article"] & ~block["in_furniture"]), on_page)
+    return let(_article_marking(blocks), on_page)
 
 
 def train(labelled: DataFrame, max_blocks: int = 200_000, max_depth: int = 9, min_leaf: int = 3) -> Tree:

@@ -71,6 +71,23 @@ def test_furniture_goes_and_the_article_stays(spark, tree):
     ]
 
 
+def test_pages_that_mark_only_some_of_their_parts(spark, tree):
+    other = "<div><p>" + "I have lived here for thirty years and never seen the like of it. " * 4 + "</div>"
+    title, body = "<h1>Bridge is late once again</h1>", f"<p>{LONG}<h2>Next</h2><p>No.<p>{LONG}"
+    layouts = [
+        f"{other}{MENU}<article>{title}{body}</article>{other * 5}<div>(c) Us</div>",
+        f"<nav>{MENU}</nav><main><article>{title}{body}</article>{other * 2}</main>",
+        f"<div id=content>{other}<article>{title}{body}</article>{MENU}{other}</div>",
+        f"{MENU}{title}<div class=story-body>{body}</div>{other}",
+        f"<nav>{MENU}</nav><div>{title}{body}</div><aside>{other}</aside><footer>{other}</footer>",
+        f"<nav>{MENU}</nav><div>{title.replace('<h1', '<h1 class=post-title')}{body}</div><footer>(c) Us</footer>",
+        f"<main>{title}{body}</main><article><a href='/'>Another story</a></article>",
+        f"<main><div class=gdpr>{other}</div>{title}{body}<div id=disqus_thread>{other}</div></main>",
+    ]
+    text = f"Bridge is late once again\n{LONG.strip()}\nNext\nNo.\n{LONG.strip()}"
+    assert [at for at, found in enumerate(extracted(spark, tree, *layouts)) if found != text] == []
+
+
 def test_marked_blocks_are_judged_alike_at_any_length(spark, tree):
     sizes = list(itertools.product((0, 1, 2, 5, 12, 30, 400), repeat=4))
     layout = "<nav>{}</nav><div class=ad>{}</div><article><h1>{}</h1><p>{}<p>{}</article><footer>{}</footer>"
