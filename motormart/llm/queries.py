@@ -101,7 +101,10 @@ QUALIFY rank <= 10
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the patterns find."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the patterns find.
+
+    A pattern's span is its whole match, so that of an assignment runs from the name to the end of the value.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -110,7 +113,7 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     by_pattern = [rule.kind for rule in secret_scan.PATTERN_RULES]
-    return secret_scan.find_secrets(read_table(spark, sf_dir, "documents")).select(
+    return secret_scan.find_secrets(read_table(spark, sf_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in by_pattern),
         F.sha2(listed(of_kind(*by_pattern)), 256).alias("base_sha256"),

@@ -42,7 +42,7 @@ _SPAN = "struct<start: int, rule: int, end: int, value: string>"
 _UTF32_MARK = b"\x00\x00\xfe\xff"
 
 
-def _matches(text: Column, rule: Rule) -> Column:
+def _matches(text: Column, rule: Rule, whole_matches: bool = False) -> Column:
     """Spark returns matches without positions; the lengths of the matches and of the gaps add up to them."""
 
     def extracted(group: int) -> Column:
@@ -55,7 +55,9 @@ def _matches(text: Column, rule: Rule) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(found))
         strides = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
         spans = F.zip_with(extracted(rule.group) if rule.group else found, running(strides, lambda a, b: a + b), span)
-        long_enough = F.filter(spans, lambda one: one["end"] - one["start"] >= rule.min_length)
+        if whole_matches and rule.group:
+            spans = F.zip_with(spans, found, lambda one, match: one.withField("start", one["end"] - F.length(match)))
+        long_enough = F.filter(spans, lambda one: F.length(one["value"]) >= rule.min_length)
         return F.when(F.size(found) > 0, long_enough).otherwise(F.array())
 
     return let(extracted(0), locate)
@@ -74,7 +76,7 @@ def _tested(token: Column) -> Column:
     return let(F.rtrim(token, F.lit("=")), test)
 
 
-def _secrets(docs: DataFrame, max_fdr: float) -> Column:
+def _secrets(docs: DataFrame, max_fdr: float, whole_matches: bool = False) -> Column:
     """The spans of each text in order. A first pass over all texts sets the cutoffs; copies of a token count once."""
     text = or_empty("text")
     tokens = docs.select(F.explode(F.regexp_extract_all(text, F.lit(RANDOM_RULE.pattern), 0)).alias("token"))
@@ -94,22 +96,23 @@ def _secrets(docs: DataFrame, max_fdr: float) -> Column:
 
         return let(running(spans["end"], F.greatest), keep)
 
-    by_pattern = [_matches(text, rule) for rule in PATTERN_RULES]
+    by_pattern = [_matches(text, rule, whole_matches) for rule in PATTERN_RULES]
     return let(F.sort_array(F.concat(*by_pattern, F.filter(_matches(text, RANDOM_RULE), is_random))), without_known)
 
 
-def find_secrets(docs: DataFrame, max_fdr: float = MAX_FDR) -> DataFrame:
+def find_secrets(docs: DataFrame, max_fdr: float = MAX_FDR, whole_matches: bool = False) -> DataFrame:
     """Add or replace ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in the whole ``text``.
 
     They are ordered by start, then as in ``KINDS``. Spans of different patterns may overlap; a ``random`` span is added
     only if no pattern's span covers it. A null or empty text has none. Every row stays, repeated or not.
+    An ``assign`` span is the value that ``redact`` replaces; with ``whole_matches`` it starts at the name before it.
     """
 
     def described(span: Column) -> Column:
         kind = F.lit(list(KINDS))[span["rule"]]
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
-    return docs.withColumn("secrets", F.transform(_secrets(docs, max_fdr), described))
+    return docs.withColumn("secrets", F.transform(_secrets(docs, max_fdr, whole_matches), described))
 
 
 def redact(docs: DataFrame, max_fdr: float = MAX_FDR, placeholder: str = PLACEHOLDER) -> DataFrame:

@@ -20,9 +20,9 @@ PATTERNS = [
 ]
 
 
-def pattern_spans(text):
+def pattern_spans(text, whole_matches=False):
     spans = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, pattern, group, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -99,6 +99,20 @@ def test_odd_and_long_rows(spark):
 def test_the_query_lists_and_digests_the_spans(spark, medium_tables):
     texts = by_id(queries.read_table(spark, medium_tables, "documents"), "text")
     for text, row in zip(texts, sorted(queries.secret_findings(spark, medium_tables).collect()), strict=True):
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in pattern_spans(text))
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in pattern_spans(text, whole_matches=True))
+        counts = [listed.count(kind) for kind, *_ in PATTERNS]
+        assert row[1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
+def test_the_query_starts_an_assignment_at_its_name_and_measures_only_its_value(spark, tmp_path):
+    expected = {
+        "\U0001f9ff Token = 'abcdefgh'": "assign:2:19",
+        "password = 'abcdefg'": "",
+        f"secret:{'ab' * 16}": "assign:0:39,hex:7:39",
+        "AKIA01234567TOKEN=abcdefgh": "access:0:17,assign:12:26",
+    }
+    documents(spark, expected).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    for row, listed in zip(rows, expected.values(), strict=True):
         counts = [listed.count(kind) for kind, *_ in PATTERNS]
         assert row[1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
