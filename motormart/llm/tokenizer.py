@@ -15,6 +15,7 @@ import struct
 from collections.abc import Callable
 from functools import cached_property, lru_cache
 from itertools import pairwise
+from sys import getsizeof
 
 import ahocorasick
 import numpy as np
@@ -31,6 +32,7 @@ ID_BYTES = 4
 _WORD = re.compile(" +[^ ]*")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 _CACHED_WORDS = 600_000
+_CACHED_BYTES = 32 << 20
 _CACHED_PAIRS = 1_000_000
 _LONGEST_CACHED_WORD = 64
 _PROBE = " Unbelievably  Ａﬁne tokenization,\t1234 \U0001f9ff internationalisations "
@@ -44,20 +46,22 @@ def _as_text(raw: bytes) -> str:
 
 
 class _WordCache(dict):
-    """Remembers the encodings of a bounded number of short words."""
+    """Remembers the encodings of short words, bounded in number and in bytes: one entry can take over a kilobyte."""
 
     def __init__(self, encode_word: Callable[[str], bytes]):
         super().__init__()
         self._encode_word = encode_word
+        self._n_bytes = 0
 
     def __missing__(self, word: str) -> bytes:
         ids = self._encode_word(word.replace(" ", SPACE))
-        if len(self) >= _CACHED_WORDS:
+        if len(self) >= _CACHED_WORDS or self._n_bytes >= _CACHED_BYTES:
             # Common words are met early, so it is the newest entries that make room.
-            for _ in range(_CACHED_WORDS // 4):
-                self.popitem()
+            for _ in range(len(self) // 4):
+                self._n_bytes -= sum(map(getsizeof, self.popitem()))
         if len(word) <= _LONGEST_CACHED_WORD:
             self[word] = ids
+            self._n_bytes += getsizeof(word) + getsizeof(ids)
         return ids
 
 
@@ -98,7 +102,8 @@ class PieceModel:
             raise ValueError("expected a BPE model with byte fallback, no normalisation and no piece across words")
 
     def __reduce__(self):
-        return _restored, (self._serialized,)
+        """Only the file travels. A worker's caches belong to the broadcast, and go when it turns to another job."""
+        return PieceModel, (self._serialized,)
 
     @classmethod
     def load(cls, path: str | None = None) -> PieceModel:
@@ -185,12 +190,6 @@ class PieceModel:
                 first, _, right_score = next(rights)
 
 
-@lru_cache(1)
-def _restored(serialized: bytes) -> PieceModel:
-    """A worker keeps one model, and so one set of caches, however many jobs send it."""
-    return PieceModel(serialized)
-
-
 def _id_column(encoded: list[bytes], packed: bool) -> pa.Array:
     if packed:
         return pa.array(encoded, pa.binary())

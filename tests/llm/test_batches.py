@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -14,6 +17,32 @@ def test_slices_are_bounded_unless_they_are_one_row():
     assert all(len(each) == 1 or 0 < each.nbytes <= batches.SLICE_BYTES for each in cut)
 
 
+def test_a_worker_is_sent_small_batches_unless_the_session_chose_their_size(spark):
+    def batch_sizes(texts):
+        return pa.array([texts.get_total_buffer_size()] * len(texts))
+
+    def largest_batch():
+        rows = spark.range(0, 2000, 1, 1).selectExpr("rpad(id, 10000, 'x') AS text")
+        return max(rows.select(batches.mapped(F.col("text"), batch_sizes, "long")).collect())[0]
+
+    assert largest_batch() <= 2 * batches.SLICE_BYTES
+    with configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "64m"}):
+        assert largest_batch() >= 20_000_000
+
+
+def test_a_finished_task_hands_its_freed_memory_back():
+    def resident_mb():
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) >> 10
+
+    def task():
+        blocks = [b"x" * 50_000 for _ in range(4000)]
+        # The blocks that stay in use keep the allocator from shrinking on its own.
+        yield resident_mb(), blocks[::-100]
+
+    ((peak, _),) = batches._releasing(task())
+    assert resident_mb() < peak - 150
+
+
 def test_the_package_is_sent_to_the_executors_once(spark):
     for _ in range(3):
         assert spark.range(1).select(batches.mapped(F.col("id"), lambda ids: ids, "long")).collect() == [(0,)]

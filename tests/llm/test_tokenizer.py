@@ -1,8 +1,12 @@
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
+import pickle
 import random
+import sys
+import weakref
 
 import numpy as np
 import pytest
@@ -80,3 +84,19 @@ def test_the_query_digests_what_the_library_gives(spark, medium_tables, library)
         for ids in library.encode([text or "" for text in texts], add_bos=True, add_eos=True)
     ]
     assert [row[1:] for row in sorted(queries.token_digests(spark, medium_tables).collect())] == expected
+
+
+def test_a_model_that_was_sent_is_freed_with_its_caches():
+    received = pickle.loads(pickle.dumps(tokenizer.PieceModel.load()))
+    assert received.encode("some words") == tokenizer.PieceModel.load().encode("some words")
+    received = weakref.ref(received)
+    gc.collect()
+    assert received() is None
+
+
+def test_words_with_many_ids_cannot_swell_the_cache():
+    cache = tokenizer._WordCache(lambda word: word.encode() * 4)
+    for number in range(60_000):
+        word = f"{number:\U0001f9ff>64}"
+        assert cache[word] == word.encode() * 4
+    assert 0 < sum(map(sys.getsizeof, (*cache, *cache.values()))) < 33 << 20
