Shuffle lines once to find ambiguous series periods

Symptom: ambiguous_series_periods shuffled 101 MB for 965,174 lines that take about 5 MB on disk.
Evidence: two of its three shuffles (36 and 47 MB) only built totals per series and period, which shrank 936,968 rows to 923,245 and still held lines that nobody requested.
Fix: match the requests first, shuffle the answers once by indicator, delivery and period, and find conflicts and copies in one sorted window; a first scan of the delivery columns finds any delivery large enough to crowd a task, which is spread by line.
Effect: at 1 GB of input CPU 338 -> 280 s, shuffle 1.15 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.07 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 152 MB; at 6 GB of input CPU 1148 -> 740 s, shuffle 9.36 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.40 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 671 -> 571 MB; with hot keys, at 1 GB of input CPU 318 -> 262 s, shuffle 1.14 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 336 -> 152 MB.

@@ -22,7 +22,7 @@ from motormart.functions.dates import (
     quarter_last_month,
 )
 from motormart.functions.text import fits_key_pattern, trimmed
-from motormart.operators.frames import conform, narrow_before_join, summarize, with_computed
+from motormart.operators.frames import conform, has_hot_key, narrow_before_join, summarize, with_computed
 from motormart.operators.numbering import number_rows
 from motormart.schemas import INPUT_TABLES, NO_VEHICLE
 from motormart.sources.csv_files import read_csv_files
@@ -154,31 +154,36 @@ def unloadable_lines(lines: DataFrame, indicators: DataFrame) -> DataFrame:
 
 
 def ambiguous_periods(lines: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Periods for which one delivery gave a macro request several values, so that only line order decides."""
-    per_series = summarize(
-        screen_lines(lines).where("reason IS NULL"),
-        ["area", "dataflow", "series_key", "fetched_at", "date_key"],
-        "count(DISTINCT line_id) AS line_count",
+    """Periods for which one delivery gave a macro request several values, so that only line order decides.
+
+    A period has about one line per series, so aggregating before a shuffle would save nothing. The answers are
+    shuffled once and sorted, which puts copies side by side, and periods with one value are dropped there.
+    A delivery that would crowd a task is spread by line instead, and its periods are judged once they are summed.
+    """
+    period = ["indicator_id", "fetched_at", "date_key"]
+    conflicts = "lowest < highest OR (has_null AND lowest IS NOT NULL)"
+    in_order = f"PARTITION BY {', '.join(period)}, IF(spread, line_id, 0) ORDER BY series_key, line_id"
+    whole_period = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    answers = match_requests(screen_lines(lines).where("reason IS NULL"), indicators, ["macro"])
+    compared = answers.withColumn("spread", has_hot_key(lines, "area", "dataflow", "fetched_at")).selectExpr(
+        "*",
+        f"min(number) OVER ({whole_period}) AS lowest",
+        f"max(number) OVER ({whole_period}) AS highest",
+        f"bool_or(number IS NULL) OVER ({whole_period}) AS has_null",
+        f"series_key IS DISTINCT FROM lag(series_key) OVER ({in_order}) AS other_key",
+        f"line_id IS DISTINCT FROM lag(line_id) OVER ({in_order}) AS other_id",
+    )
+    periods = summarize(
+        compared.where(f"spread OR {conflicts}"),
+        period,
+        "count(line_id) FILTER (WHERE other_key OR other_id) AS line_count",
+        "count_if(other_key AND NOT spread) + count(DISTINCT series_key) FILTER (WHERE spread) AS key_count",
         "min(number) AS lowest",
         "max(number) AS highest",
+        "max_by(number, line_id) AS loaded_value",
         "bool_or(number IS NULL) AS has_null",
-        "max(line_id) AS last_line",
-        "max_by(number, line_id) AS last_value",
-    )
-    return (
-        summarize(
-            match_requests(per_series, indicators, ["macro"]),
-            ["indicator_id", "fetched_at", "date_key"],
-            "sum(line_count) AS line_count",
-            "count(*) AS key_count",
-            "min(lowest) AS lowest",
-            "max(highest) AS highest",
-            "max_by(last_value, last_line) AS loaded_value",
-            "bool_or(has_null) AS has_null",
-        )
-        .where("lowest < highest OR (has_null AND lowest IS NOT NULL)")
-        .drop("has_null")
     )
+    return periods.where(conflicts).drop("has_null")
 
 
 def revision_history(lines: DataFrame, indicators: DataFrame) -> DataFrame:

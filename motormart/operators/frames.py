@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from motormart.schemas import Table
 
 _FILTER_WORDS = 1 << 14
+_KEY_BUCKETS = 1 << 14
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -59,6 +60,19 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     return winners.selectExpr(*(name if name in key else f"winner.{name}" for name in rows.columns))
 
 
+def has_hot_key(rows: DataFrame, *key: str) -> Column:
+    """True for the rows of every key that would crowd a shuffle partition, and for those that share its hash bucket.
+
+    The key is scanned now, and one count is collected for each of a fixed number of buckets. A bucket is hot if it
+    exceeds the mean by a quarter of an average partition's rows.
+    """
+    bucket = F.pmod(F.xxhash64(*key), F.lit(_KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total, partitions = sum(sizes.values()), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = total / _KEY_BUCKETS + total / partitions / 4
+    return bucket.isin([number for number, size in sizes.items() if size > most])
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's optimizer expects, without running a job; huge where it cannot tell."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -11,7 +11,7 @@ from motormart.feeds.freight import freight_cells
 from motormart.feeds.screening import Normalized
 from motormart.feeds.sheets import normalize_sheets
 from motormart.functions.dates import MONTH_NAMES
-from tests.building import frame, sheet
+from tests.building import NOON, frame, sheet
 from tests.comparing import assert_rows
 
 
@@ -90,6 +90,47 @@ def test_a_figure_that_returns_to_an_old_value_is_a_new_version(spark, macro, mi
     )
 
 
+@pytest.mark.parametrize("other_deliveries", [pytest.param(0, id="hot"), pytest.param(2000, id="ordinary")])
+def test_a_period_is_ambiguous_if_one_delivery_gives_it_different_values(spark, macro, other_deliveries):
+    other_series = {"series_key": "M.Y"}
+    delivered = lines(
+        spark,
+        # A line that is stored twice counts once.
+        ("2024-01", "1", {**other_series, "line_id": 101}),
+        ("2024-01", "1", {**other_series, "line_id": 101}),
+        ("2024-M01", "3", {"line_id": 102}),
+        ("2024-01", "2", {"line_id": 103}),
+        # A blank is a value of its own.
+        ("2024-02", "5"),
+        ("2024-02", " "),
+        # An id that two series share counts in each, and a missing id nowhere.
+        ("2024-03", "1", {"line_id": 104}),
+        ("2024-03", "1", {**other_series, "line_id": 104}),
+        ("2024-03", "2", {**other_series, "line_id": None}),
+        # None of these conflict.
+        ("2024-04", "1"),
+        ("2024-04", "1.0", other_series),
+        ("2024-04", "2", {"fetched_at": datetime(2025, 10, 2)}),
+        ("2024-04", "3", {"series_key": None}),
+        ("2024-04", "4", {"area": None}),
+        ("2024-04", "5,5"),
+        ("2024-05", None),
+        ("2024-05", "", other_series),
+        (None, "1"),
+        (None, "2"),
+        *(("2024-01", "9", {"fetched_at": NOON - timedelta(hours=1 + hours)}) for hours in range(other_deliveries)),
+    )
+    assert_rows(
+        series.ambiguous_periods(delivered, macro),
+        [
+            (1, NOON, 20240101, 3, 2, 1.0, 3.0, 2.0),
+            (1, NOON, 20240201, 2, 1, 5.0, 5.0, None),
+            (1, NOON, 20240301, 2, 2, 1.0, 2.0, 1.0),
+        ],
+    )
+    assert series.ambiguous_periods(lines(spark), macro).isEmpty()
+
+
 def test_commodity_lines_need_a_wanted_code_and_a_month(spark):
     gold = frame(spark, "indicators", {"feed": "commodity", "series_key": "GOLD"})
     prices = frame(

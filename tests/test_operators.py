@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from motormart.operators.constraints import broken_keys, missing_parents
-from motormart.operators.frames import conform, greatest_per_key, narrow_before_join
+from motormart.operators.frames import conform, greatest_per_key, has_hot_key, narrow_before_join
 from motormart.operators.hierarchy import resolve_paths
 from motormart.operators.latest import in_latest_month, on_latest_day
 from motormart.operators.merge import match_series, replace_rows
@@ -37,6 +37,14 @@ def test_narrowing_keeps_all_rows_when_the_lookup_has_too_many_values(spark):
         assert_rows(narrow_before_join(rows, lookup, "id", most_values=2), rows)
 
 
+def test_only_keys_that_would_crowd_a_partition_are_hot(spark):
+    rows = spark.range(100_000).selectExpr("CASE id % 5 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key")
+    flagged = rows.where(has_hot_key(rows, "key"))
+    hot, others = flagged.selectExpr("count_if(key IS NULL OR key = 0)", "count_if(key > 0)").first()
+    assert hot == 40_000 and others < 50
+    assert rows.where(has_hot_key(rows.where("key > 0"), "key")).isEmpty()
+
+
 def test_replacing_keeps_keys_that_the_batch_lacks(spark):
     stored = spark.createDataFrame([(1, "a"), (2, "b")], "key int, value string")
     batch = spark.createDataFrame([(2, None), (3, "c")], stored.schema)

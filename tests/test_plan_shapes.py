@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from motormart.feeds.commodities import normalize_prices
 from motormart.feeds.reports import REPORT_LAYOUTS
-from motormart.feeds.series import unloadable_lines
+from motormart.feeds.series import ambiguous_periods, unloadable_lines
 from motormart.feeds.sheets import normalize_sheets
 from motormart.operators.frames import may_be_among
 from motormart.queries import analytics, files, register, series, sheets, warehouse
@@ -20,7 +20,7 @@ from motormart.register.counts import Register, encoded_counts, touched_since
 from motormart.sources.inputs import Inputs
 from motormart.storage.scratch import materialize
 from motormart.warehouse.facts import upsert_values
-from tests.building import RUN
+from tests.building import RUN, frame
 from tests.comparing import assert_rows, configured
 
 
@@ -49,6 +49,11 @@ def subtrees(plan: str, node: str) -> list[str]:
     return found
 
 
+def shuffle_key(shuffle: str) -> list[str]:
+    """The columns by which an exchange deals out its rows."""
+    return re.findall(r"(\w+)#\d+", shuffle.splitlines()[0])
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -121,6 +126,22 @@ def test_the_join_of_a_hot_area_is_split_over_tasks(spark, medium_tables):
     assert "skew=true" in plan_of(rejects)
 
 
+def test_lines_are_shuffled_only_to_meet_their_requests_and_to_compare_a_period(spark, medium_tables):
+    plan = plan_of(series.ambiguous_series_periods(spark, medium_tables))
+    shuffles = [shuffle for shuffle in subtrees(plan, "Exchange") if "series_observations" in shuffle]
+    assert [shuffle_key(shuffle) for shuffle in shuffles] == [
+        ["indicator_id", "fetched_at", "date_key"],
+        ["area", "dataflow"],
+    ]
+
+
+def test_a_hot_period_is_spread_over_several_windows(spark):
+    lines = frame(spark, "series_observations", *[{"time_period": "2024", "obs_value": "1"}] * 10)
+    macro = frame(spark, "indicators", {"dataflow": "F", "series_key": "M."})
+    (window,) = subtrees(plan_of(ambiguous_periods(lines, macro)), "Window")
+    assert len(shuffle_key(subtrees(window, "Exchange")[0])) > len(["indicator_id", "fetched_at", "date_key"])
+
+
 def test_an_upsert_shuffles_and_sorts_the_fact_once(spark, small_tables):
     stored = Inputs(spark, small_tables)["stored_values"]
     plan = plan_of(upsert_values(stored, stored))
