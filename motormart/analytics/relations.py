Compute lagged cost correlations within each area

Symptom: cost_price_lag_correlation shuffled 116 MB for a fact table that takes about 8 MB on disk.
Evidence: the join on area and month scattered the pairs of each coefficient over the tasks, so 1,226,393 partial statistics (92 MB) were shuffled to make 144,921 rows; prices were also copied once per lag before their shuffle.
Fix: shuffle the monthly means once by area and pair the months in a range window, so each coefficient is finished in the task that makes its pairs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 326 -> 249 s, shuffle 1.66 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 428 -> 124 MB; at 6 GB of input CPU 1186 -> 563 s, shuffle 10.90 -> 1.25 GB, spill 6.01 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 51 -> 20 s, peak JVM execution memory of a task 1199 -> 604 MB; with hot keys, at 1 GB of input CPU 282 -> 231 s, shuffle 1.05 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 285 -> 115 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from motormart.analytics.values import WITHOUT_VEHICLE, month_start_values
 from motormart.functions.dates import month_key
 from motormart.functions.numbers import correlation, is_finite, steady_mean, varies
-from motormart.operators.frames import summarize
+from motormart.operators.frames import stack, summarize
 from motormart.schemas import SERIES_KEY
 
 MIN_MONTHS = 12
@@ -25,17 +25,27 @@ def _monthly(fact: DataFrame, indicators: DataFrame, wanted: str) -> DataFrame:
 
 
 def lagged_cost_correlation(fact: DataFrame, indicators: DataFrame, max_lag: int = 6) -> DataFrame:
-    """Per area, how closely spare-part price changes follow each commodity price of 0 to ``max_lag`` months before."""
+    """Per area, how closely spare-part price changes follow each commodity price of 0 to ``max_lag`` months before.
+
+    Months are paired in a window over the area, so a coefficient is computed where its pairs arise and they are
+    never shuffled. By then an area has one row per indicator number, vehicle type and month, however many it stored.
+    """
     costs = _monthly(fact.where(WITHOUT_VEHICLE), indicators, "feed = 'commodity'").selectExpr(
-        "area", "month AS cost_month", "indicator_no AS commodity_no", "value AS cost"
+        "area", "month", "indicator_no AS commodity_no", "value AS cost"
+    )
+    prices = _monthly(fact, indicators, f"indicator_no = {MONTHLY_PRICE_CHANGE}").selectExpr(
+        "area", "month", "struct(month AS price_month, vehicle_type, value AS price_change) AS price"
     )
-    prices = (
-        _monthly(fact, indicators, f"indicator_no = {MONTHLY_PRICE_CHANGE}")
-        .selectExpr("*", f"explode(sequence(0, {max_lag})) AS lag_months")
-        .selectExpr("area", "month - lag_months AS cost_month", "vehicle_type", "lag_months", "value AS price_change")
+    months_ahead = f"PARTITION BY area ORDER BY month RANGE BETWEEN CURRENT ROW AND {max_lag} FOLLOWING"
+    pairs = (
+        stack([costs, prices])
+        .where("area IS NOT NULL")
+        .selectExpr("*", f"collect_list(price) OVER ({months_ahead}) AS later_prices")
+        .where("cost IS NOT NULL")
+        .selectExpr("*", "inline(later_prices)")
     )
     return summarize(
-        prices.join(costs, ["area", "cost_month"]),
+        pairs.selectExpr("*", "price_month - month AS lag_months"),
         ["area", "commodity_no", "vehicle_type", "lag_months"],
         "count(*) AS pair_count",
         correlation("cost", "price_change").alias("correlation"),

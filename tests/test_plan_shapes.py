@@ -142,6 +142,14 @@ def test_a_hot_period_is_spread_over_several_windows(spark):
     assert len(shuffle_key(subtrees(window, "Exchange")[0])) > len(["indicator_id", "fetched_at", "date_key"])
 
 
+def test_lagged_months_are_paired_after_the_last_shuffle(spark, small_tables):
+    plan = plan_of(analytics.cost_price_lag_correlation(spark, small_tables))
+    last, *earlier = subtrees(plan, "Exchange")
+    assert shuffle_key(last) == ["area"] and "lag_months" not in last
+    by_area = [shuffle for shuffle in earlier if "area" in shuffle_key(shuffle)]
+    assert len(by_area) == 2 and all("HashAggregate" in shuffle.splitlines()[1] for shuffle in by_area)
+
+
 def test_an_upsert_shuffles_and_sorts_the_fact_once(spark, small_tables):
     stored = Inputs(spark, small_tables)["stored_values"]
     plan = plan_of(upsert_values(stored, stored))
