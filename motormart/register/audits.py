Shuffle register entries once to find repeated plates

Symptom: repeated_plates shuffled 104 MB for a register of about 57 MB, to report 30,747 plates.
Evidence: counting distinct approvals sent all 2.5 million standing entries through two shuffles (57 and 47 MB) that shrank almost nothing, and plates held once were dropped only at the end.
Fix: shuffle narrow rows once by plate, drop the lone ones and count approvals in one sorted window; a first scan of the plates finds any placeholder common enough to crowd a task, which is spread by id and keeps the distinct count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 368 -> 318 s, shuffle 1.13 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.53 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 570 -> 303 MB; at 6 GB of input CPU 1326 -> 967 s, shuffle 6.79 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 3.17 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 705 -> 303 MB; with hot keys, at 1 GB of input CPU 366 -> 330 s, shuffle 1.11 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.52 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 570 -> 303 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motormart.functions.dates import in_calendar, month_key
 from motormart.functions.text import ascii_upper, matches, trimmed
-from motormart.operators.frames import summarize, with_computed
+from motormart.operators.frames import has_hot_key, summarize, with_computed
 from motormart.periods import LOOKBACK_MONTHS, RunPeriods, key_of
 from motormart.register.counts import (
     IN_REPORTED_MARKET,
@@ -57,17 +57,29 @@ def exclusion_funnel(register: Register, periods: RunPeriods) -> DataFrame:
 def repeated_plates(entries: DataFrame) -> DataFrame:
     """Plates that several standing new entries hold, ignoring padding and ASCII case.
 
-    A placeholder plate may sit on a large share of the register; both steps aggregate before they shuffle.
+    The entries are shuffled once and sorted, which puts a plate's equal approvals side by side. A placeholder plate
+    may sit on a large share of the register; its entries are spread by id instead, and need a distinct count.
     """
     is_clean = matches("plate", "[0-9A-Z]*+")
     clean = F.when(is_clean, F.col("plate")).otherwise(ascii_upper(trimmed("plate")))
-    plated = with_computed(entries.where("is_new = 1 AND is_cancelled = 0"), clean=clean)
+    plated = (
+        with_computed(entries.where("is_new = 1 AND is_cancelled = 0"), clean=clean)
+        .where("clean != ''")
+        .selectExpr("registration_id", "branch = 'light' AS light", "registered_on", "clean AS plate", "approval_code")
+    )
+    is_hot = has_hot_key(plated, "plate")
+    in_order = "PARTITION BY plate, salt ORDER BY approval_code NULLS FIRST"
+    compared = plated.withColumn("salt", F.when(is_hot, F.col("registration_id")).otherwise(0)).selectExpr(
+        "*",
+        f"count(*) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS holders",
+        f"approval_code IS DISTINCT FROM lag(approval_code) OVER ({in_order}) AS other_approval",
+    )
     return summarize(
-        plated.where("clean != ''"),
-        [F.expr("clean AS plate")],
-        "count_if(branch = 'light') AS light_rows",
-        "count_if(branch = 'heavy') AS heavy_rows",
-        "count(DISTINCT approval_code) AS approvals",
+        compared.withColumn("spread", is_hot).where("spread OR holders > 1"),
+        ["plate"],
+        "count_if(light) AS light_rows",
+        "count_if(NOT light) AS heavy_rows",
+        "count_if(other_approval AND NOT spread) + count(DISTINCT approval_code) FILTER (WHERE spread) AS approvals",
         "min(registered_on) AS first_registered_on",
         "max(registered_on) AS last_registered_on",
     ).where("light_rows + heavy_rows > 1")

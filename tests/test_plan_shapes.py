@@ -16,7 +16,8 @@ from motormart.feeds.series import ambiguous_periods, unloadable_lines
 from motormart.feeds.sheets import normalize_sheets
 from motormart.operators.frames import may_be_among
 from motormart.queries import analytics, files, register, series, sheets, warehouse
-from motormart.register.counts import Register, encoded_counts, touched_since
+from motormart.register.audits import repeated_plates
+from motormart.register.counts import Register, encoded_counts, tag_branch, touched_since
 from motormart.sources.inputs import Inputs
 from motormart.storage.scratch import materialize
 from motormart.warehouse.facts import upsert_values
@@ -105,6 +106,18 @@ def test_entries_are_counted_before_they_are_shuffled_by_approval(spark, small_t
     assert all("HashAggregate" in shuffle.splitlines()[1] for shuffle in shuffles)
 
 
+def test_entries_are_shuffled_once_to_find_repeated_plates(spark, medium_tables):
+    (shuffle,) = subtrees(plan_of(register.repeated_plates(spark, medium_tables)), "Exchange")
+    assert shuffle_key(shuffle) == ["plate"]
+
+
+def test_a_hot_plate_is_spread_and_then_aggregated_before_each_shuffle(spark):
+    entries = tag_branch(frame(spark, "light_registrations", *[{}] * 10), "light")
+    *later, first = subtrees(plan_of(repeated_plates(entries)), "Exchange")
+    assert shuffle_key(first) == ["plate", "salt"]
+    assert later and all("HashAggregate" in shuffle.splitlines()[1] for shuffle in later)
+
+
 def test_best_sellers_are_cut_down_before_the_ranking_shuffle(spark, small_tables):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(register.top_approvals(spark, small_tables)))
 

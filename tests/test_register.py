@@ -95,6 +95,41 @@ def test_an_entry_counts_once_per_approval_row_but_once_in_the_funnel(register):
     assert_rows(audits.exclusion_funnel(entries, RUN), [("light", 202503, "counted", 2)])
 
 
+@pytest.mark.parametrize(
+    ("lone_plates", "placeholders"),
+    [pytest.param(0, 0, id="all_hot"), pytest.param(1000, 0, id="none_hot"), pytest.param(1000, 300, id="one_hot")],
+)
+def test_a_plate_is_repeated_whatever_its_branch_padding_or_case(register, lone_plates, placeholders):
+    # All plates are made up.
+    day, later = date(2025, 3, 3), date(2025, 4, 1)
+    light = [
+        {"plate": "AB123CD"},
+        {"plate": "\tab123cd\xa0", "approval_code": "a-1-0", "registered_on": later},
+        *[{"plate": "COPIED", "registration_id": 1, "approval_code": None, "registered_on": None}] * 2,
+        {"plate": "NOID", "registration_id": None},
+        {"plate": "NOID"},
+        *({"plate": plate} for plate in (None, None, "", " ", "É1", "é1", "ONCE")),
+        {"plate": "ONCE", "is_new": None},
+        {"plate": "ONCE", "is_cancelled": 1},
+        *({"plate": f"L{number}"} for number in range(lone_plates)),
+        *({"plate": "XXX", "approval_code": ("A", "B", None)[number % 3]} for number in range(placeholders)),
+    ]
+    heavy = [{"plate": "AB123CD", "approval_code": None, "registered_on": None}]
+    assert_rows(
+        audits.repeated_plates(register(light, heavy).entries),
+        [
+            ("AB123CD", 2, 1, 2, day, later),
+            ("COPIED", 2, 0, 0, None, None),
+            ("NOID", 2, 0, 1, day, day),
+            *([("XXX", placeholders, 0, 2, day, day)] if placeholders else []),
+        ],
+    )
+
+
+def test_an_empty_register_has_no_repeated_plates(register):
+    assert audits.repeated_plates(register().entries).isEmpty()
+
+
 def test_a_late_entry_brings_its_whole_day_back_even_if_it_does_not_count(register):
     light = [
         {},
